@@ -42,14 +42,17 @@ def json_object(column: ColumnOrName, fields: str) -> Column:
     """A struct with the DDL ``fields`` if the text is exactly one well-formed JSON object, otherwise null.
 
     ``from_json`` alone ignores whatever follows the first value and salvages parts of broken text. Parsing
-    the text as the only item of a list, with a marker behind it, turns both into a visible failure.
+    the text as one entry of a map, followed by an entry that the text cannot imitate, turns both into a visible
+    failure.
     """
-    envelope = F.concat(F.lit('{"items":['), as_column(column), F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"items ARRAY<STRUCT<{fields}>>, closed BOOLEAN, corrupt STRING", _STRICT_JSON)
+    text = as_column(column)
+    seal = F.xxhash64(text).cast("string")
+    envelope = F.concat(F.lit('{"parts":{"text":'), text, F.lit(',"'), seal, F.lit('":null}}'))
+    parsed = F.from_json(envelope, f"parts MAP<STRING, STRUCT<{fields}>>, corrupt STRING", _STRICT_JSON)
 
-    def only_item(result: Column) -> Column:
-        sound = result["corrupt"].isNull() & result["closed"] & (F.size(result["items"]) == 1)
-        return F.when(sound, F.get(result["items"], 0))
+    def if_intact(result: Column) -> Column:
+        intact = result["corrupt"].isNull() & (F.map_keys(result["parts"]) == F.array(F.lit("text"), seal))
+        return F.when(intact, result["parts"]["text"])
 
-    # The lambda binds the parsed value, so the text is parsed once although it is inspected four times.
-    return F.get(F.transform(F.array(parsed), only_item), 0)
+    # The lambda binds the parsed value, so the text is parsed once although it is inspected three times.
+    return F.get(F.transform(F.array(parsed), if_intact), 0)

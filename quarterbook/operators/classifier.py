@@ -1,7 +1,7 @@
 """Learning a company's strategy from its financial history."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,12 +40,14 @@ def classify_strategies(mart: DataFrame, companies: DataFrame) -> DataFrame:
     )
     means = examples.where(in_training).agg(*[F.avg(name).alias(name) for name in ("label", *features)]).first()
     if means["label"] in (None, 0.0, 1.0):
-        scored = examples.withColumn("probability", F.lit(0.5 if means["label"] is None else means["label"]))
+        probability = F.lit(0.5 if means["label"] is None else means["label"])
     else:
         filled = [F.coalesce(name, F.lit(means[name] or 0.0)) for name in features]
-        vectors = examples.withColumn("features", array_to_vector(F.array(*filled)))
-        model = LogisticRegression(regParam=RIDGE_PENALTY, tol=1e-4).fit(vectors.where(in_training))
-        scored = model.transform(vectors).withColumn("probability", vector_to_array(F.col("probability"))[1])
+        training = examples.where(in_training).select("label", array_to_vector(F.array(*filled)).alias("features"))
+        model = LogisticRegression(regParam=RIDGE_PENALTY, tol=1e-4).fit(training)
+        terms = [value * weight for value, weight in zip(filled, model.coefficients.toArray().tolist(), strict=True)]
+        probability = 1 / (1 + F.exp(-sum(terms, model.intercept)))
+    scored = examples.withColumn("probability", probability)
     predicted = F.when(F.col("probability") >= 0.5, DIFFERENTIATION).otherwise(COST_LEADERSHIP)
     return scored.select("company_id", "split_name", predicted.alias("predicted_strategy"), "probability")
 

@@ -29,7 +29,7 @@ def margin_profile_clusters(steadiness: DataFrame, clusters: int = CLUSTERS, res
     """
     profiles = _standardised_profiles(steadiness)
     assigned = profiles.withColumn("cluster_no", F.lit(0))
-    if not profiles.isEmpty():
+    if len(profiles.select("profile").distinct().take(clusters + 1)) > clusters:
         vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
         k_means = partial(KMeans, k=clusters, maxIter=50, tol=1e-2, predictionCol="cluster_no")
         fits = [partial(k_means(seed=seed).fit, vectors) for seed in range(restarts)]

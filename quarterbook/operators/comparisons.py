@@ -52,22 +52,11 @@ def comparison_view(comparisons: DataFrame, mart: DataFrame) -> DataFrame:
 
 def kpi_cards(view: DataFrame) -> DataFrame:
     """Each side's latest KPIs as report text. A range that hides the year before also hides the growth."""
-    shown_growth = F.when(F.col("has_prior"), F.col("revenue_yoy")).alias("growth")
+    shown_growth = F.when(F.col("has_prior"), F.col("revenue_yoy")).alias("revenue_yoy")
     kpis = F.struct("quarter_start", "revenue", "gross_margin", "operating_margin", shown_growth)
-    return (
-        view.groupBy("comparison_id", "side", "company_id")
-        .agg(F.max(kpis).alias("latest"))
-        .select(
-            "comparison_id",
-            "side",
-            "company_id",
-            "latest.quarter_start",
-            formats.money_text("latest.revenue").alias("revenue_text"),
-            formats.percent_text("latest.gross_margin").alias("gross_text"),
-            formats.percent_text("latest.operating_margin").alias("operating_text"),
-            formats.signed_percent_text("latest.growth").alias("yoy_text"),
-        )
-    )
+    card = ["comparison_id", "side", "company_id"]
+    latest = view.groupBy(*card).agg(F.max(kpis).alias("latest")).select(*card, "latest.*")
+    return latest.select(*card, "quarter_start", *dashboard.kpi_texts())
 
 
 def comparison_series(view: DataFrame) -> DataFrame:
@@ -103,16 +92,14 @@ def widest_gaps(gaps: DataFrame) -> DataFrame:
     )
 
 
-def macro_overlay(comparisons: DataFrame, view: DataFrame, mart: DataFrame) -> DataFrame:
+def macro_overlay(comparisons: DataFrame, view: DataFrame, calendar: dashboard.Calendar) -> DataFrame:
     """Both margins beside the chosen macro series, for every quarter of the fact table within the years."""
-    first, last = dashboard.year_bounds(mart)
-    start = F.greatest("year_from", F.lit(first))
-    end = F.least("year_to", F.lit(last))
-    years = F.when(F.lit(first is not None) & (start <= end), F.sequence(start, end))
-    calendar = F.broadcast(dashboard.macro_by_quarter(mart))
+    start = F.greatest("year_from", F.lit(calendar.first_year))
+    end = F.least("year_to", F.lit(calendar.last_year))
+    years = F.when(F.lit(calendar.first_year is not None) & (start <= end), F.sequence(start, end))
     macro_line = (
         comparisons.select("comparison_id", "macro_name", F.explode(years).alias("year"))
-        .join(calendar, "year")
+        .join(F.broadcast(calendar.quarters), "year")
         .select("comparison_id", "quarter_start", column_named_by("macro_name", MACROS).alias("macro_value"))
     )
     return macro_line.join(paired_margins(view), ["comparison_id", "quarter_start"], "left").select(
@@ -120,9 +107,10 @@ def macro_overlay(comparisons: DataFrame, view: DataFrame, mart: DataFrame) -> D
     )
 
 
-def comparison_summary(comparisons: DataFrame, view: DataFrame, gaps: DataFrame, mart: DataFrame) -> DataFrame:
+def comparison_summary(
+    comparisons: DataFrame, view: DataFrame, gaps: DataFrame, calendar: dashboard.Calendar
+) -> DataFrame:
     """One line for every comparison, with or without data: its years, its coverage and its widest gap."""
-    first, last = dashboard.year_bounds(mart)
     coverage = view.groupBy("comparison_id").agg(
         *[F.count(_on_side(side, "quarter_start")).alias(f"rows_{side}") for side in "ab"],
         *[F.max(_on_side(side, "quarter_start")).alias(f"latest_{side}") for side in "ab"],
@@ -133,8 +121,8 @@ def comparison_summary(comparisons: DataFrame, view: DataFrame, gaps: DataFrame,
     return (
         comparisons.select(
             "comparison_id",
-            F.coalesce("year_from", F.lit(first)).alias("first_year"),
-            F.coalesce("year_to", F.lit(last)).alias("last_year"),
+            F.coalesce("year_from", F.lit(calendar.first_year)).alias("first_year"),
+            F.coalesce("year_to", F.lit(calendar.last_year)).alias("last_year"),
         )
         .join(coverage, "comparison_id", "left")
         .join(gaps.groupBy("comparison_id").agg(F.count("*").alias("gap_quarters")), "comparison_id", "left")

@@ -1,21 +1,43 @@
 """Tables for showing the fact table as a whole: latest KPIs, the calendar, matrices and the ordered export."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.domain import MACROS, MARGINS
-from quarterbook.functions.formats import quarter_label
+from quarterbook.functions import formats
 from quarterbook.functions.periods import year_earlier
 from quarterbook.functions.ratios import billions
 from quarterbook.operators.frames import number_rows
 from quarterbook.operators.mart import dated
 from quarterbook.sources.scratch import materialize
+from quarterbook.sources.tables import literal_table
 
 LEADERS = 5
 
 
+def display_order() -> list[Column]:
+    """By company and then by quarter, a row without a quarter last."""
+    return [F.asc("company_id"), F.asc_nulls_last("quarter_start")]
+
+
+def kpi_texts() -> list[Column]:
+    """A fact row's revenue, margins and growth as report text."""
+    return [
+        formats.money_text("revenue").alias("revenue_text"),
+        formats.percent_text("gross_margin").alias("gross_text"),
+        formats.percent_text("operating_margin").alias("operating_text"),
+        formats.signed_percent_text("revenue_yoy").alias("yoy_text"),
+    ]
+
+
+def metric_series(mart: DataFrame, column: str) -> DataFrame:
+    """One column of the fact table as a line per company."""
+    return dated(mart).select("company_id", "company_name", "quarter_start", column)
+
+
 def with_prior_year_flag(mart: DataFrame) -> DataFrame:
     """The dated rows with ``has_prior``: whether the company has any row for the same quarter a year earlier."""
     return dated(mart).withColumn("has_prior", year_earlier("quarter_start").isNotNull())
@@ -42,9 +64,9 @@ def kpi_snapshot(mart: DataFrame) -> DataFrame:
     )
 
 
-def year_bounds(mart: DataFrame) -> tuple[int | None, int | None]:
-    """The first and last year of the fact table, which are the default range of a comparison."""
-    return tuple(mart.agg(F.min("year"), F.max("year")).first())
+def year_domain(mart: DataFrame) -> DataFrame:
+    """The years of the fact table, in order."""
+    return dated(mart).select("year").distinct().orderBy("year")
 
 
 def macro_by_quarter(mart: DataFrame) -> DataFrame:
@@ -61,6 +83,24 @@ def macro_by_quarter(mart: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class Calendar:
+    """The fact table's quarters with their macro values, and its range of years (``None`` if it is empty)."""
+
+    quarters: DataFrame
+    first_year: int | None
+    last_year: int | None
+
+    @classmethod
+    def of(cls, mart: DataFrame) -> "Calendar":
+        """Read the calendar off the fact table, in one pass."""
+        quarters = macro_by_quarter(mart)
+        rows = quarters.collect()
+        years = [row.year for row in rows]
+        table = literal_table(mart.sparkSession, rows, quarters.schema)
+        return cls(table, min(years, default=None), max(years, default=None))
+
+
 def company_matrix(mart: DataFrame, margin: str, companies: Mapping[str, str | None]) -> DataFrame:
     """One margin by quarter, with a column for each entry of ``companies`` (column name to company id).
 
@@ -87,12 +127,12 @@ def leader_margin_matrix(mart: DataFrame, margin: str = "operating_margin", lead
 def ordered_export(mart: DataFrame) -> DataFrame:
     """The fact table's chart columns, numbered and partitioned by company and then by quarter."""
     rows = mart.select("company_id", "company_name", "quarter_start", "revenue", *MARGINS)
-    return number_rows(rows, ["company_id", F.asc_nulls_last("quarter_start")]).select(
+    return number_rows(rows, display_order()).select(
         "row_no",
         "company_id",
         "company_name",
         "quarter_start",
-        quarter_label("quarter_start").alias("quarter_label"),
+        formats.quarter_label("quarter_start").alias("quarter_label"),
         billions("revenue").alias("revenue_b"),
         *MARGINS,
     )

@@ -41,14 +41,13 @@ def with_bodies(chosen: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def parse_facts(documents: DataFrame) -> DataFrame:
-    """Replace each body by its nested ``facts``: taxonomy, concept, unit, entries. Null if unreadable."""
-    return with_computed_once(documents, facts=json_object("body", schemas.FACTS_BODY)["facts"]).drop("body")
+    """Replace each body by its ``content``, nested by taxonomy, concept and unit. Null if unreadable."""
+    return with_computed_once(documents, content=json_object("body", schemas.FACTS_BODY)).drop("body")
 
 
 def parse_series(documents: DataFrame) -> DataFrame:
-    """Replace each body by its list of ``observations``. Null if unreadable."""
-    observations = json_object("body", schemas.SERIES_BODY)["observations"]
-    return with_computed_once(documents, observations=observations).drop("body")
+    """Replace each body by its ``content``, a list of observations. Null if unreadable."""
+    return with_computed_once(documents, content=json_object("body", schemas.SERIES_BODY)).drop("body")
 
 
 def flatten_facts(documents: DataFrame) -> DataFrame:
@@ -60,7 +59,7 @@ def flatten_facts(documents: DataFrame) -> DataFrame:
     place = [*own, "taxonomy", "concept", "unit"]
     return (
         parse_facts(documents)
-        .select(*own, F.explode("facts").alias("taxonomy", "concepts"))
+        .select(*own, F.explode("content.facts").alias("taxonomy", "concepts"))
         .select(*own, "taxonomy", F.explode("concepts").alias("concept", "node"))
         .select(*own, "taxonomy", "concept", F.explode("node.units").alias("unit", "entries"))
         .select(*place, F.posexplode("entries").alias("entry_no", "entry"))
@@ -72,4 +71,4 @@ def flatten_facts(documents: DataFrame) -> DataFrame:
 def flatten_series(documents: DataFrame) -> DataFrame:
     """One row per observation of every series document, date and value still as text."""
     own = [name for name in documents.columns if name != "body"]
-    return parse_series(documents).select(*own, F.inline("observations").alias("obs_date", "obs_value"))
+    return parse_series(documents).select(*own, F.inline("content.observations").alias("obs_date", "obs_value"))

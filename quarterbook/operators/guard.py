@@ -1,8 +1,8 @@
 """Running ad-hoc SQL over a fixed set of tables, behind the read-only guard.
 
 The guard's verdict comes first, but it only looks at words. An accepted text must also parse as one query by
-Spark's own grammar, name no qualified table or file and call no host code, and it runs in a session where
-nothing but the given tables has a name. This protects against mistakes; it does not replace storage permissions.
+Spark's own grammar, and resolve to no catalog table and no host code, in a session whose only views are the
+readable tables. This protects against mistakes; it does not replace storage permissions.
 """
 
 import json
@@ -27,9 +27,8 @@ from quarterbook.sources.tables import literal_table
 PREVIEW_ROWS = 20
 NO_ROWS = "No rows matched."
 
-_HOST_FUNCTIONS = {"reflect", "try_reflect", "java_method"}
-# Parsed forms that run a script, or that compute a name and could so get past the other tests.
-_FORBIDDEN_FORMS = {"ScriptTransformation", "PlanWithUnresolvedIdentifier", "ExpressionWithUnresolvedIdentifier"}
+# Nodes of a resolved plan that call a JVM method, a script or a user-defined function.
+_HOST_CODE = re.compile("Reflect|ScriptTransformation|UD[AT]?F")
 
 
 class UnsafeQueryError(ValueError):
@@ -91,39 +90,24 @@ def _run(sandbox: SparkSession, text: str | None, reason: str) -> Outcome:
     if reason != ACCEPTED:
         return Outcome("rejected", reason)
     try:
-        _vet(sandbox, text)
         # Computing every row now brings out errors that a count or a preview would never reach.
-        return Outcome("answered", reason, materialize(sandbox.sql(text)))
+        return Outcome("answered", reason, materialize(_vetted(sandbox, text)))
     except (PySparkException, Py4JJavaError, UnsafeQueryError) as error:
         return Outcome("failed", reason, error=str(error).strip())
 
 
-def _vet(sandbox: SparkSession, text: str) -> None:
-    """Raise unless the text is one query over unqualified names. Parsing resolves and runs nothing."""
-    parser = sandbox._jsparkSession.sessionState().sqlParser()
-    statement = parser.parsePlan(text)
-    # The grammar of queries, unlike that of statements, takes no closing semicolon.
-    ends = [len(text), *(semicolon.start() for semicolon in re.finditer(";", text))]
-    if not any(_is_query(parser, text[:end]) for end in ends):
-        raise UnsafeQueryError("Only queries can be run.")
-    for node in _nodes(json.loads(statement.toJSON())):
-        form = node.get("class", "").rpartition(".")[2]
-        if form in _FORBIDDEN_FORMS:
-            raise UnsafeQueryError("Scripts and computed names are not allowed.")
-        if form == "UnresolvedRelation" and "," in str(node["multipartIdentifier"]):
-            raise UnsafeQueryError("Only the published tables can be read, by their plain names.")
-        if form in ("UnresolvedFunction", "UnresolvedTableValuedFunction"):
-            name = str(node.get("nameParts") or node["name"]).strip("[]").lower()
-            if "," in name or name in _HOST_FUNCTIONS:
-                raise UnsafeQueryError("Host code cannot be called.")
-
-
-def _is_query(parser: Any, text: str) -> bool:
-    try:
-        parser.parseQuery(text)
-    except ParseException:
-        return False
-    return True
+def _vetted(sandbox: SparkSession, text: str) -> DataFrame:
+    """The text's result, not yet computed. Raises unless it is one query over the session's own views."""
+    # Spark runs a command the moment it is handed one. This form takes nothing but a query, and runs nothing.
+    sandbox.sql(f"DESCRIBE QUERY {text}")
+    result = sandbox.sql(text)
+    for node in _nodes(json.loads(result._jdf.queryExecution().analyzed().toJSON())):
+        kind = node.get("class", "").rpartition(".")[2]
+        if _HOST_CODE.search(kind):
+            raise UnsafeQueryError("Host code cannot be called.")
+        if kind == "SubqueryAlias" and node["identifier"]["qualifier"]:
+            raise UnsafeQueryError(f"The catalog table {node['identifier']['name']} cannot be read.")
+    return result
 
 
 def _nodes(tree: Any) -> Iterator[dict]:

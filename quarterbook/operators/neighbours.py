@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from quarterbook.domain import MARGINS
 from quarterbook.functions.ratios import if_plausible
-from quarterbook.operators.dashboard import year_bounds
 from quarterbook.sources.scratch import materialize, spill
 
 # Ship the helpers with their tasks, so that executors do not need this package installed.
@@ -43,7 +42,7 @@ def margin_profiles(mart: DataFrame, years: int = PROFILE_YEARS) -> DataFrame:
     """Each company's mean of every margin in each of the years before the latest, if it has all of them."""
     means = [F.avg(if_plausible(name)).alias(name) for name in MARGINS]
     yearly = materialize(mart.groupBy("company_id", "year").agg(*means))
-    age = F.lit(year_bounds(yearly)[1]) - F.col("year")
+    age = F.lit(yearly.agg(F.max("year")).first()[0]) - F.col("year")
     features = [
         F.max(F.when(age == back, F.col(name))).alias(f"{name}_{back}")
         for back in range(1, years + 1)

@@ -117,7 +117,17 @@ def coverage(source_name: str, rows: DataFrame, key: str, registry: DataFrame) -
     )
 
 
-def require_coverage(report: DataFrame, source_names: Iterable[str]) -> None:
+def source_coverage(
+    raw_facts: DataFrame, raw_series: DataFrame, companies: DataFrame, series_registry: DataFrame
+) -> DataFrame:
+    """The coverage of both raw sources against their registries."""
+    return stack(
+        coverage("raw_facts", raw_facts, "company_id", companies),
+        coverage("raw_series", raw_series, "series_id", series_registry),
+    )
+
+
+def require_coverage(report: DataFrame, source_names: Iterable[str] = ("raw_facts", "raw_series")) -> None:
     """Gate: raise if one of the sources is empty or lacks a registered key."""
     missing_key = F.when(F.col("status") == "missing", F.col("source_key"))
     totals = report.groupBy("source_name").agg(F.sum("row_count"), F.count(missing_key), F.min(missing_key))

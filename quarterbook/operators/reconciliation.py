@@ -106,5 +106,5 @@ def quarter_gaps(mart: DataFrame) -> DataFrame:
         add_quarters(F.lag("quarter_start").over(history), 1).alias("first_missing"),
         add_quarters("quarter_start", -1).alias("last_missing"),
         skipped(quarter_index()).alias("missing_quarters"),
-        skipped(F.col("row_no")).alias("absent_rows"),
+        (skipped(quarter_index()) - skipped(F.col("row_no"))).alias("absent_rows"),
     ).where(F.col("missing_quarters") > 0)

@@ -17,6 +17,9 @@ from quarterbook.operators.staging import feeds_mart
 FACT_GROUP = ("company_id", "quarter_start", "metric", "period_type")
 COMPANY_QUARTER = ("company_id", "quarter_start")
 
+_CLAIM = "STRUCT<concept_priority: INT, filed_rank: INT, end_rank: INT, value_rank: DOUBLE>"
+CLAIMS = "company_id STRING, quarter_start DATE, " + ", ".join(f"{metric} {_CLAIM}" for metric in METRICS)
+
 _WINNER_COLUMNS = ("concept", "concept_priority", "value", "period_start", "period_end", "filed", "form")
 _AFTER_EVERY_DATE = 2**31 - 1
 

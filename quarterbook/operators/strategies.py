@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarterbook.domain import COST_LEADERSHIP, DIFFERENTIATION, MARGINS
 from quarterbook.functions.columns import rows_of
 from quarterbook.functions.periods import add_quarters
-from quarterbook.functions.ratios import is_plausible
+from quarterbook.functions.ratios import is_plausible, stable_mean
 from quarterbook.operators.frames import group_medians, number_rows
 from quarterbook.operators.mart import dated, labelled, usable
 from quarterbook.sources.scratch import materialize
@@ -25,7 +25,7 @@ def margin_steadiness(mart: DataFrame) -> DataFrame:
     values = _margin_values(mart, "company_id", "strategy").where(is_plausible("margin"))
     return values.groupBy("company_id", "margin_name", "strategy").agg(
         F.count("*").alias("quarters"),
-        F.avg("margin").alias("mean_margin"),
+        stable_mean("margin").alias("mean_margin"),
         F.stddev_samp("margin").alias("stddev_margin"),
         F.min("margin").alias("min_margin"),
         F.max("margin").alias("max_margin"),

@@ -1,10 +1,11 @@
-"""Ad-hoc SQL: auditing what was generated, and running what was saved."""
+"""Ad-hoc SQL: auditing what was generated, running what was saved, and answering questions."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.operators import guard, sql_log
+from quarterbook.operators import guard, questions, sql_log
 from quarterbook.plans import build
 from quarterbook.sources.tables import read_table
+from quarterbook.sources.warehouse import FACT_TABLE
 
 
 def sql_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,6 +13,16 @@ def sql_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return sql_log.clean_requests(read_table(spark, data_dir, "sql_requests"))
 
 
+def sql_unfence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged SQL text as it would be run: without its code fence."""
+    return sql_clean_text(spark, data_dir).drop("uncommented")
+
+
+def sql_strip_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged SQL text as the guard judges it: without its comments."""
+    return sql_clean_text(spark, data_dir).drop("unfenced")
+
+
 def sql_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every logged SQL text, whether it is a single read-only query and, if not, why not."""
     return sql_log.audit_requests(read_table(spark, data_dir, "sql_requests"))
@@ -36,3 +47,9 @@ def guarded_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_result_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first twenty rows of every saved query that was answered."""
     return guard.preview_outcomes(spark, saved_query_outcomes(spark, data_dir))
+
+
+def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guarded SQL and a one-sentence answer for every logged question. The logged SQL itself is never run."""
+    facts = build.warehouse_with_marts(spark, data_dir).table(FACT_TABLE)
+    return questions.answer_questions(read_table(spark, data_dir, "sql_requests"), facts)

@@ -8,13 +8,11 @@ from quarterbook.operators import lineage, quality, reconciliation
 from quarterbook.plans import models
 from quarterbook.session import run_together
 from quarterbook.sources.scratch import materialize
-from quarterbook.sources.tables import read_table, stack
+from quarterbook.sources.tables import read_table
 from quarterbook.sources.warehouse import Warehouse
 
 CLEAN_TABLE = "fct_profitability_clean"
 QUARANTINE_TABLE = "fct_profitability_quarantine"
-# Each raw source, with its key and the registry that lists the keys it must hold.
-COVERED_SOURCES = {"raw_facts": ("company_id", "companies"), "raw_series": ("series_id", "series_registry")}
 
 
 def quarantine(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
@@ -40,11 +38,8 @@ def quarantine_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows per company and per series, against the registries. ``quality.require_coverage`` is the gate."""
-    reports = [
-        quality.coverage(source, read_table(spark, data_dir, source), key, read_table(spark, data_dir, registry))
-        for source, (key, registry) in COVERED_SOURCES.items()
-    ]
-    return stack(*reports)
+    table = partial(read_table, spark, data_dir)
+    return quality.source_coverage(*map(table, ("raw_facts", "raw_series", "companies", "series_registry")))
 
 
 def orphan_companies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,14 @@ def transform(warehouse: Warehouse, companies: DataFrame) -> None:
     publish_marts(warehouse, metrics, companies)
 
 
+def attach(warehouse: Warehouse) -> None:
+    """Make the tables and views of a warehouse that was built earlier readable by name in this session."""
+    tables = {name: warehouse.table(name) for name in (RAW_FACTS, RAW_SERIES, COMPANY_DIMENSION, FACT_TABLE)}
+    for name, rows in tables.items():
+        warehouse.register(name, rows.schema)
+    publish_views(warehouse, tables[RAW_FACTS], tables[RAW_SERIES])
+
+
 def check(warehouse: Warehouse) -> DataFrame:
     """Run all checks on the published marts, log each outcome and return the report. Nothing is undone."""
     report = quality.check_marts(warehouse.table(FACT_TABLE), warehouse.table(COMPANY_DIMENSION))

@@ -74,12 +74,18 @@ class DailyRefresh:
         run_together(self._spark, [partial(step, name, ingest, INGEST_RETRIES) for name, ingest in ingests.items()])
         step("load", partial(build.load_raw, warehouse, ingestion.landing_folder(warehouse)))
         step("transform", partial(build.transform, warehouse, self._companies))
-        figures = step("check", self._check_and_measure)
-        self._runs.append({"run_date": day.isoformat(), "figures": figures})
+        self._runs.append({"run_date": day.isoformat(), **step("check", self._check_and_measure)})
 
     def report(self) -> DataFrame:
         """What each finished day published. A day that was run again appears once."""
-        return literal_table(self._spark, [(day, *figures) for day, figures in self._finished().items()], _RUNS)
+        rows = [(day, *run["figures"], len(run["failed_checks"])) for day, run in self._finished().items()]
+        return literal_table(self._spark, rows, _RUNS)
+
+    def require_passing(self) -> None:
+        """Gate: raise if checks failed on the tables that the latest run left published."""
+        latest = self._runs.last()
+        if latest is not None and latest["failed_checks"]:
+            raise quality.QualityError(f"Failed checks on {latest['run_date']}: {', '.join(latest['failed_checks'])}")
 
     def step_log(self) -> DataFrame:
         """Every attempt at every step, with its status and error."""
@@ -89,8 +95,8 @@ class DailyRefresh:
         ]
         return literal_table(self._spark, rows, "run_date DATE, step STRING, attempt INT, status STRING, error STRING")
 
-    def _finished(self) -> dict[date, list]:
-        return {date.fromisoformat(run["run_date"]): run["figures"] for run in self._runs.records()}
+    def _finished(self) -> dict[date, dict]:
+        return {date.fromisoformat(run["run_date"]): run for run in self._runs.records()}
 
     def _ingest(self, feed: ingestion.Feed, day: date) -> None:
         # Bodies are checked once, however many days are run.
@@ -98,7 +104,7 @@ class DailyRefresh:
             self._indexes[feed.name] = feed.index()
         ingestion.land(self._warehouse, feed, self._indexes[feed.name].where(utc_date("fetched_at") <= day))
 
-    def _check_and_measure(self) -> list:
+    def _check_and_measure(self) -> dict:
         warehouse = self._warehouse
         facts, series, totals, report = run_together(
             self._spark,
@@ -109,7 +115,8 @@ class DailyRefresh:
                 lambda: build.check(warehouse).collect(),
             ],
         )
-        return [facts, series, *totals, sum(line.status == quality.FAIL for line in report)]
+        failed = [line.check_name for line in report if line.status == quality.FAIL]
+        return {"figures": [facts, series, *totals], "failed_checks": failed}
 
     def _step(self, day: date, name: str, action: Callable[[], Any], retries: int = 0) -> Any:
         for attempt in range(1, retries + 2):

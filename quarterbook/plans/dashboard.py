@@ -13,23 +13,29 @@ from quarterbook.sources.tables import read_table
 from quarterbook.sources.warehouse import FACT_TABLE, Warehouse
 
 
-def write_comparison_report(warehouse: Warehouse, settings: DataFrame) -> dict[str, DataFrame]:
-    """Write every panel of every comparison from the published fact table. Returns the reports by name."""
+def comparison_panels(warehouse: Warehouse, settings: DataFrame) -> dict[str, DataFrame]:
+    """Every panel of the given comparisons by name, from the published fact table."""
     facts = warehouse.table(FACT_TABLE)
-    view = materialize(comparisons.comparison_view(settings, facts))
-    gaps = warehouse.write_report("margin_gap", comparisons.margin_gaps(view))
-    panels = {
-        "comparison_summary": partial(comparisons.comparison_summary, settings, view, gaps, facts),
-        "macro_overlay": partial(comparisons.macro_overlay, settings, view, facts),
-        "kpi_cards": partial(comparisons.kpi_cards, view),
-        "comparison_series": partial(comparisons.comparison_series, view),
-        "widest_gap": partial(comparisons.widest_gaps, gaps),
+    view, calendar = run_together(
+        warehouse.spark,
+        [partial(materialize, comparisons.comparison_view(settings, facts)), partial(dashboard.Calendar.of, facts)],
+    )
+    gaps = materialize(comparisons.margin_gaps(view))
+    return {
+        "comparison_summary": comparisons.comparison_summary(settings, view, gaps, calendar),
+        "kpi_cards": comparisons.kpi_cards(view),
+        "margin_gap": gaps,
+        "widest_gap": comparisons.widest_gaps(gaps),
+        "comparison_series": comparisons.comparison_series(view),
+        "macro_overlay": comparisons.macro_overlay(settings, view, calendar),
     }
 
-    def write(name: str) -> tuple[str, DataFrame]:
-        return name, warehouse.write_report(name, panels[name]())
 
-    return dict(run_together(warehouse.spark, [partial(write, name) for name in panels]), margin_gap=gaps)
+def write_comparison_report(warehouse: Warehouse, settings: DataFrame) -> dict[str, DataFrame]:
+    """Write every panel of the given comparisons as a report, and return the reports by name."""
+    panels = comparison_panels(warehouse, settings)
+    written = run_together(warehouse.spark, [partial(warehouse.write_report, *panel) for panel in panels.items()])
+    return dict(zip(panels, written, strict=True))
 
 
 def write_ordered_export(warehouse: Warehouse) -> DataFrame:
@@ -84,7 +90,8 @@ def macro_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = read_table(spark, data_dir, "comparisons")
     shown = ("company_id", "company_name", "quarter_start", "year", "revenue", "revenue_yoy", *MARGINS, *MACROS)
     facts = materialize(models.fact_rows(spark, data_dir).select(*shown))
-    return comparisons.macro_overlay(settings, comparisons.comparison_view(settings, facts), facts)
+    view = comparisons.comparison_view(settings, facts)
+    return comparisons.macro_overlay(settings, view, dashboard.Calendar.of(facts))
 
 
 def macro_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quarterbook.domain import OBSERVATION_START
 from quarterbook.operators import concepts, documents, fetch_changes, ingest, quality
 from quarterbook.session import run_together
+from quarterbook.sources import registries
 from quarterbook.sources.files import write_parquet
 from quarterbook.sources.scratch import materialize
 from quarterbook.sources.tables import read_table, stack, table_path
@@ -58,13 +59,12 @@ def series_feed(series_documents: DataFrame, series_registry: DataFrame, start:
 def read_filings_feed(spark: SparkSession, data_dir: str) -> Feed:
     """The filings feed over the input tables."""
     table = partial(read_table, spark, data_dir)
-    return filings_feed(table("facts_documents"), table("companies"), table("concept_registry"))
+    return filings_feed(table("facts_documents"), table("companies"), registries.concept_registry(spark, data_dir))
 
 
 def read_series_feed(spark: SparkSession, data_dir: str) -> Feed:
     """The series feed over the input tables."""
-    table = partial(read_table, spark, data_dir)
-    return series_feed(table("series_documents"), table("series_registry"))
+    return series_feed(read_table(spark, data_dir, "series_documents"), registries.series_registry(spark, data_dir))
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> list[Feed]:
@@ -120,6 +120,11 @@ def document_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(*run_together(spark, [partial(validate, feed) for feed in read_feeds(spark, data_dir)]))
 
 
+def current_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest readable facts document of every filer, registered or not."""
+    return documents.current_documents(documents.index_documents(read_table(spark, data_dir, "facts_documents")), "cik")
+
+
 def facts_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of every readable facts document, in all taxonomies, concepts and units."""
     return documents.flatten_facts(read_table(spark, data_dir, "facts_documents").drop("fetched_at"))
@@ -137,7 +142,5 @@ def macro_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def concept_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concept tags that the registry lacks, each with the metric that it seems to duplicate."""
-    fetched = read_table(spark, data_dir, "facts_documents")
-    current = documents.current_documents(documents.index_documents(fetched), "cik")
-    entries = documents.flatten_facts(documents.with_bodies(current, fetched))
-    return concepts.unregistered_tags(entries, read_table(spark, data_dir, "concept_registry"))
+    current = documents.with_bodies(current_filings(spark, data_dir), read_table(spark, data_dir, "facts_documents"))
+    return concepts.unregistered_tags(documents.flatten_facts(current), registries.concept_registry(spark, data_dir))

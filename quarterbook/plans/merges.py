@@ -1,48 +1,44 @@
-"""Changing published tables without a rebuild: new deliveries, refetched filers and revised series."""
+"""Changing published tables without a rebuild: new deliveries, refetched filers and revised series.
+
+A table gets its bucketed layout from the first merge into it, and loses it again with the next rebuild.
+"""
+
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.domain import METRICS
 from quarterbook.operators import documents, macro, mart, quality, resolution, staging
-from quarterbook.plans import ingestion, models
+from quarterbook.plans import ingestion
+from quarterbook.plans.build import RAW_SOURCES
 from quarterbook.session import run_together
 from quarterbook.sources import files, schemas
 from quarterbook.sources.keyed_table import KeyedTable, bucket_count
 from quarterbook.sources.scratch import materialize
-from quarterbook.sources.tables import read_table, table_bytes
-from quarterbook.sources.warehouse import FACT_TABLE, RAW_FACTS, RAW_SERIES, Warehouse
+from quarterbook.sources.tables import read_table, table_bytes, table_path
+from quarterbook.sources.warehouse import FACT_TABLE, Warehouse
 
 
 class IncrementalMart:
-    """The published fact table, kept current as facts are delivered.
+    """The published fact table, kept current as facts are delivered and series are revised.
 
     Beside it lies each company-quarter's best claim for every metric. A delivery is resolved against those
     claims, so a merge never rereads the raw history, and a restatement of any age costs the same as a new
     filing. Keeping the better claim is idempotent and ignores order: a merge can be repeated, or rerun after a
     stop at any point.
+
+    It starts from the warehouse's raw tables or, where none are loaded, from those in ``data_dir``.
     """
 
-    def __init__(
-        self, warehouse: Warehouse, raw_facts: DataFrame, raw_series: DataFrame, companies: DataFrame, buckets: int
-    ):
+    def __init__(self, warehouse: Warehouse, data_dir: str):
         spark, key = warehouse.spark, ["company_id"]
-        self._spark = spark
-        self._raw_facts = raw_facts
-        self._companies = companies
-        self._macro = materialize(macro.macro_context(raw_series))
+        self._spark, self._warehouse, self._data_dir = spark, warehouse, data_dir
+        self._companies = read_table(spark, data_dir, "companies")
         self._delivered = warehouse.path("history", "delivered_facts")
-        claims = resolution.best_claims(staging.stage_facts(raw_facts))
-        self._claims = KeyedTable(spark, warehouse.path("state", "claims"), claims.schema, key, buckets)
-        schema = self._rows(claims).schema
-        self._table = KeyedTable(spark, warehouse.table_path(FACT_TABLE), schema, key, self._claims.buckets)
-
-    @classmethod
-    def over_inputs(cls, warehouse: Warehouse, data_dir: str) -> "IncrementalMart":
-        """The fact table that starts from the input tables in a folder."""
-        spark = warehouse.spark
-        inputs = [read_table(spark, data_dir, name) for name in ("raw_facts", "raw_series", "companies")]
-        return cls(warehouse, *inputs, bucket_count(table_bytes(spark, data_dir, "raw_facts")))
+        buckets = bucket_count(table_bytes(spark, _landed_dir(warehouse, data_dir, "raw_facts"), "raw_facts"))
+        self._claims = KeyedTable(spark, warehouse.path("state", "claims"), resolution.CLAIMS, key, buckets)
+        self._table = warehouse.keyed_table(FACT_TABLE, schemas.PROFITABILITY, key, self._claims.buckets)
 
     def read(self) -> DataFrame:
         """The fact table as it is now."""
@@ -50,10 +46,11 @@ class IncrementalMart:
 
     def raw_history(self) -> DataFrame:
         """The loaded raw facts and every fact delivered since."""
+        loaded = _raw_rows(self._warehouse, self._data_dir, "raw_facts")
         if not files.exists(self._spark, self._delivered):
-            return self._raw_facts
-        delivered = self._spark.read.schema(schemas.RAW_FACTS).parquet(self._delivered, recursiveFileLookup=True)
-        return self._raw_facts.unionByName(delivered)
+            return loaded
+        reader = self._spark.read.schema(schemas.RAW_FACTS)
+        return loaded.unionByName(reader.parquet(self._delivered, recursiveFileLookup=True))
 
     def ensure_published(self) -> None:
         """Build the claims and the fact table from the whole history, unless that has been done."""
@@ -79,20 +76,31 @@ class IncrementalMart:
 
         run_together(self._spark, [keep_history, update_table])
 
+    def update_macro(self, raw_series: DataFrame) -> None:
+        """Put the series' values into the macro columns of all stored rows, and of the rows merged from now on."""
+        self._macro = materialize(macro.macro_context(raw_series))
+        self._table.rewrite(range(self._table.buckets), lambda stored: mart.with_macro(stored, self._macro))
+
+    @cached_property
+    def _macro(self) -> DataFrame:
+        return materialize(macro.macro_context(_raw_rows(self._warehouse, self._data_dir, "raw_series")))
+
     def _rows(self, claims: DataFrame) -> DataFrame:
         metrics = mart.quarterly_metrics(resolution.claimed_amounts(claims), self._macro)
         return mart.profitability(metrics, self._companies)
 
 
-def with_change_type(new: DataFrame, old: DataFrame) -> DataFrame:
-    """Mark each fact row as ``inserted``, ``updated`` (an amount or the growth differs) or ``unchanged``."""
-    figures = F.struct(*METRICS, "revenue_yoy")
-    before = old.select(
-        F.col("company_id").alias("old_company"), F.col("quarter_start").alias("old_quarter"), figures.alias("old")
-    )
-    same_row = (F.col("company_id") == F.col("old_company")) & F.col("quarter_start").eqNullSafe(F.col("old_quarter"))
-    change = F.when(F.isnull("old"), "inserted").when(figures == F.col("old"), "unchanged").otherwise("updated")
-    return new.join(before, same_row, "left").select(*new.columns, change.alias("change_type"))
+def open_raw_table(warehouse: Warehouse, data_dir: str, source: str) -> KeyedTable:
+    """The warehouse's raw facts or series, ready for upserts.
+
+    On first use the table is loaded from the warehouse's landing or, if nothing was ingested, from ``data_dir``.
+    """
+    spark, landed = warehouse.spark, _landed_dir(warehouse, data_dir, source)
+    name, key = RAW_SOURCES[source]
+    table = warehouse.keyed_table(name, schemas.TABLES[source], [key], bucket_count(table_bytes(spark, landed, source)))
+    if not table.exists():
+        table.create(read_table(spark, landed, source))
+    return table
 
 
 def replace_refetched(stored: KeyedTable, feed: ingestion.Feed) -> DataFrame:
@@ -107,40 +115,24 @@ def replace_refetched(stored: KeyedTable, feed: ingestion.Feed) -> DataFrame:
     return refetched
 
 
-def update_macro_columns(fact_table: KeyedTable, raw_series: DataFrame) -> None:
-    """Put the series' current values into the stored fact table. A quarter's rows lie in every bucket."""
-    fact_table.rewrite(range(fact_table.buckets), lambda stored: mart.with_macro(stored, macro.macro_context(raw_series)))
-
-
-def open_keyed(warehouse: Warehouse, name: str, initial_rows: DataFrame, key: str, expected_bytes: int) -> KeyedTable:
-    """A warehouse table that takes upserts. It is created from ``initial_rows`` on first use."""
-    path = warehouse.table_path(name)
-    table = KeyedTable(warehouse.spark, path, initial_rows.schema, [key], bucket_count(expected_bytes))
-    if not table.exists():
-        table.create(initial_rows)
-    return table
-
-
 def merge_deliveries(warehouse: Warehouse, data_dir: str) -> DataFrame:
     """Merge the delivered facts into the warehouse's fact table, and return it with what changed."""
-    table = IncrementalMart.over_inputs(warehouse, data_dir)
+    table = IncrementalMart(warehouse, data_dir)
     table.ensure_published()
     old = materialize(table.read().select(*resolution.COMPANY_QUARTER, *METRICS, "revenue_yoy"))
     table.merge(read_table(warehouse.spark, data_dir, "fact_deliveries"))
-    return with_change_type(table.read(), old)
+    return mart.with_change_type(table.read(), old)
 
 
 def merge_filings(warehouse: Warehouse, data_dir: str) -> DataFrame:
     """Apply the facts documents to the warehouse's raw facts, and return each company's rows before and after."""
-    spark = warehouse.spark
-    raw_facts, size = read_table(spark, data_dir, "raw_facts"), table_bytes(spark, data_dir, "raw_facts")
-    stored = open_keyed(warehouse, RAW_FACTS, raw_facts, "company_id", size)
+    stored = open_raw_table(warehouse, data_dir, "raw_facts")
 
     def rows_per_company(name: str) -> DataFrame:
         return quality.row_counts(stored.read(), "company_id").withColumnRenamed("row_count", name)
 
     before = materialize(rows_per_company("rows_before"))
-    refetched = replace_refetched(stored, ingestion.read_filings_feed(spark, data_dir))
+    refetched = replace_refetched(stored, ingestion.read_filings_feed(warehouse.spark, data_dir))
     outcome = F.when(F.isnull("refetched"), "kept").when(F.isnull("rows_before"), "added").otherwise("replaced")
     return (
         before.join(refetched.withColumn("refetched", F.lit(True)), "company_id", "full")
@@ -152,21 +144,12 @@ def merge_filings(warehouse: Warehouse, data_dir: str) -> DataFrame:
 
 def merge_series(warehouse: Warehouse, data_dir: str) -> DataFrame:
     """Apply the series documents to the warehouse's raw series and fact table, and return the fact table."""
-    spark = warehouse.spark
-
-    def updated_series() -> KeyedTable:
-        raw_series, size = read_table(spark, data_dir, "raw_series"), table_bytes(spark, data_dir, "raw_series")
-        stored = open_keyed(warehouse, RAW_SERIES, raw_series, "series_id", size)
-        replace_refetched(stored, ingestion.read_series_feed(spark, data_dir))
-        return stored
-
-    def old_fact_table() -> KeyedTable:
-        rows, size = models.fact_rows(spark, data_dir), table_bytes(spark, data_dir, "raw_facts")
-        return open_keyed(warehouse, FACT_TABLE, rows, "company_id", size)
-
-    fact_table, series = run_together(spark, [old_fact_table, updated_series])
-    update_macro_columns(fact_table, series.read())
-    return fact_table.read()
+    table = IncrementalMart(warehouse, data_dir)
+    table.ensure_published()
+    stored = open_raw_table(warehouse, data_dir, "raw_series")
+    replace_refetched(stored, ingestion.read_series_feed(warehouse.spark, data_dir))
+    table.update_macro(stored.read())
+    return table.read()
 
 
 def incremental_mart_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,6 +167,16 @@ def macro_update_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_series(Warehouse.in_scratch(spark), data_dir)
 
 
+def _landed_dir(warehouse: Warehouse, data_dir: str, source: str) -> str:
+    landing = ingestion.landing_folder(warehouse)
+    return landing if files.is_complete(warehouse.spark, table_path(landing, source)) else data_dir
+
+
+def _raw_rows(warehouse: Warehouse, data_dir: str, source: str) -> DataFrame:
+    name, _ = RAW_SOURCES[source]
+    return warehouse.table(name) if warehouse.is_published(name) else read_table(warehouse.spark, data_dir, source)
+
+
 def _fingerprint(rows: DataFrame) -> str:
     count, checksum = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))).first()
     return f"rows-{count}-{int(checksum or 0) & (2**64 - 1):016x}"

@@ -18,6 +18,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from its root, as the catalog needs it."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to the folder has finished."""
+    return exists(spark, child(folder, "_SUCCESS"))
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The stored size of a file, or of everything in a folder."""
     file_system, hadoop_path = _locate(spark, path)

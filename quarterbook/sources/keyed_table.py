@@ -30,12 +30,21 @@ class KeyedTable:
     ``buckets`` applies when the table is created. An existing table keeps the number it has.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], buckets: int):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        buckets: int,
+        after_change: Callable[[StructType], None] = lambda schema: None,
+    ):
         self._spark = spark
         self._path = path
         self._staging = f"{path.rstrip('/')}_staging"
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._key = list(key)
+        self._after_change = after_change
         self._journal = files.RecordLog(spark, files.child(path, "_journal"))
         self.buckets = (self._journal.last() or {}).get("buckets", buckets)
 
@@ -77,7 +86,8 @@ class KeyedTable:
             self.create(transform(self.read()), change)
         elif buckets and (change is None or change != latest["change"]):
             staged = files.write_parquet(transform(self.read(buckets)), self._staging)
-            self._note("staged", change, emptied=sorted(set(buckets) - set(self.buckets_of(staged))))
+            unfilled = sorted(set(buckets) - set(self.buckets_of(staged)))
+            self._note("staged", change, emptied=self.buckets_of(self.read(unfilled)) if unfilled else [])
             self._finish_pending()
 
     def overwrite_buckets(self, rows: DataFrame) -> None:
@@ -87,10 +97,11 @@ class KeyedTable:
     def _finish_pending(self) -> dict | None:
         latest = self._journal.last()
         if latest is not None and latest["state"] == "staged":
-            self.overwrite_buckets(self._spark.read.schema(self._schema).parquet(self._staging))
+            # A dynamic overwrite leaves a partition alone if it has no new rows.
             for bucket in latest["emptied"]:
                 nothing = literal_table(self._spark, [], self._schema)
                 files.write_parquet(nothing, files.child(self._path, f"{BUCKET}={bucket}"))
+            self.overwrite_buckets(self._spark.read.schema(self._schema).parquet(self._staging))
             self._note("applied", latest["change"])
         return latest
 
@@ -99,6 +110,7 @@ class KeyedTable:
         bucketed = rows.select(*self._schema.names, self._bucket().alias(BUCKET)).hint("rebalance", F.col(BUCKET))
         writer = bucketed.write.option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(self._path, mode="overwrite", partitionBy=BUCKET)
+        self._after_change(self._schema)
 
     def _note(self, state: str, change: str | None, **details: list[int]) -> None:
         self._journal.append({"state": state, "change": change, "buckets": self.buckets, **details})

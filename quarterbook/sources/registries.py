@@ -1,19 +1,25 @@
-"""The default registries, for installations that keep none of their own."""
+"""The concept and series registries. A folder of inputs may hold its own; otherwise the defaults apply."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.domain import MACRO_SERIES, METRIC_CONCEPTS
-from quarterbook.sources import schemas
-from quarterbook.sources.tables import literal_table
+from quarterbook.sources import files, schemas
+from quarterbook.sources.tables import literal_table, read_table, table_path
 
 
-def default_concept_registry(spark: SparkSession) -> DataFrame:
-    """The seven metrics with their concept tags, preferred tag first."""
-    rows = [(metric, list(concepts)) for metric, concepts in METRIC_CONCEPTS.items()]
-    return literal_table(spark, rows, schemas.CONCEPT_REGISTRY)
+def concept_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each metric with its concept tags, preferred tag first."""
+    default = [(metric, list(concepts)) for metric, concepts in METRIC_CONCEPTS.items()]
+    return _stored_or(default, spark, data_dir, "concept_registry")
 
 
-def default_series_registry(spark: SparkSession) -> DataFrame:
-    """The five headline macro series with their labels."""
-    rows = [(series_id, label) for label, series_id in MACRO_SERIES.items()]
-    return literal_table(spark, rows, schemas.SERIES_REGISTRY)
+def series_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The macro series to ingest, with their labels; by default the five headline series."""
+    default = [(series_id, label) for label, series_id in MACRO_SERIES.items()]
+    return _stored_or(default, spark, data_dir, "series_registry")
+
+
+def _stored_or(default: list[tuple], spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if files.exists(spark, table_path(data_dir, name)):
+        return read_table(spark, data_dir, name)
+    return literal_table(spark, default, schemas.TABLES[name])

@@ -1,4 +1,6 @@
-"""Declared schemas of the input tables and of the JSON inside fetched documents, as DDL."""
+"""Declared schemas of the input tables, the fact table and the JSON inside fetched documents, as DDL."""
+
+from quarterbook.domain import MACROS, MARGINS, METRICS
 
 COMPANIES = "company_id STRING, company_name STRING, cik STRING, ticker STRING, strategy STRING"
 CONCEPT_REGISTRY = "metric STRING, concepts ARRAY<STRING>"
@@ -33,6 +35,11 @@ TABLES = {
     "saved_queries": SAVED_QUERIES,
 }
 
+PROFITABILITY = (
+    "profitability_id STRING, company_id STRING, company_name STRING, ticker STRING, strategy STRING, "
+    "quarter_start DATE, year INT, quarter INT, "
+) + ", ".join(f"{name} DOUBLE" for name in (*METRICS, *MARGINS, "revenue_yoy", *MACROS))
+
 RAW_FACT_COLUMNS = tuple(field.split()[0] for field in RAW_FACTS.split(","))
 
 # Taxonomies, concepts and units are map keys, so the schema is the same whichever of them occur.

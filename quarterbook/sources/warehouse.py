@@ -1,25 +1,27 @@
 """The warehouse: a folder of Parquet tables, published under their names in Spark's catalog."""
 
-from dataclasses import dataclass
+import threading
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from quarterbook.sources import files, scratch
-from quarterbook.sources.keyed_table import BUCKET
+from quarterbook.sources.keyed_table import BUCKET, KeyedTable
 
 RAW_FACTS = "raw.sec_financials"
 RAW_SERIES = "raw.fred_macro"
 COMPANY_DIMENSION = "dim_company"
 FACT_TABLE = "fct_profitability"
 
-_EMPTY_SCHEMA = "ad_hoc_sandbox"
+_changing_catalog = threading.Lock()
 
 
 class NotPublishedError(FileNotFoundError):
     """A job needs a table that was never written, or not completely."""
 
 
-@dataclass(frozen=True)
 class Warehouse:
     """Everything that the jobs write, under one location on shared storage.
 
@@ -27,8 +29,9 @@ class Warehouse:
     whether or not it has a metastore.
     """
 
-    spark: SparkSession
-    location: str
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.location = files.qualified(spark, location)
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -43,37 +46,47 @@ class Warehouse:
         """The folder of a table; a name such as ``raw.fred_macro`` lies in its schema's folder."""
         return self.path("tables", *name.split("."))
 
+    def is_published(self, name: str) -> bool:
+        """Whether a table has been written completely."""
+        return files.is_complete(self.spark, self.table_path(name))
+
+    def table(self, name: str) -> DataFrame:
+        """A published table as it is now."""
+        if not self.is_published(name):
+            raise NotPublishedError(f"{name} has not been published in {self.location}. Build the warehouse first.")
+        return self.spark.read.parquet(self.table_path(name)).drop(BUCKET)
+
     def publish_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a table in place of the earlier one, creating its schema if need be, and read it back."""
-        schema, _, _ = name.rpartition(".")
-        if schema:
-            self.create_schema(schema)
-        rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=self.table_path(name))
-        return self.spark.table(name)
+        """Write a table in place of the earlier one, and read it back."""
+        written = files.write_parquet(rows, self.table_path(name))
+        self.register(name, written.schema)
+        return written
 
     def publish_view(self, name: str, rows: DataFrame) -> DataFrame:
         """Name a computation for this session, in place of an earlier view."""
         rows.createOrReplaceTempView(name)
-        return self.spark.table(name)
+        return rows
+
+    def keyed_table(self, name: str, schema: StructType | str, key: Sequence[str], buckets: int) -> KeyedTable:
+        """A table that takes upserts, and whose catalog entry follows every change."""
+        return KeyedTable(self.spark, self.table_path(name), schema, key, buckets, partial(self.register, name))
+
+    def register(self, name: str, schema: StructType) -> None:
+        """Point the catalog's entry of that name at the table's files, creating its schema if it is absent."""
+        namespace, _, _ = name.rpartition(".")
+        with _changing_catalog:
+            if namespace:
+                location = self.table_path(namespace).replace("'", "\\'")
+                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION '{location}'")
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.catalog.createTable(name, self.table_path(name), "parquet", schema, recursiveFileLookup="true")
 
     def write_report(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a report folder in place of the earlier one and read it back."""
+        """Write a report folder in place of the earlier one, and read it back."""
         return files.write_parquet(rows, self.path("reports", name))
 
-    def create_schema(self, name: str) -> None:
-        """Create a catalog schema inside the warehouse unless there is one of that name."""
-        location = self.table_path(name).replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{name}` LOCATION '{location}'")
-
-    def table(self, name: str) -> DataFrame:
-        """A published table as it is now."""
-        path = self.table_path(name)
-        if not files.exists(self.spark, files.child(path, "_SUCCESS")):
-            raise NotPublishedError(f"{name} has not been published in {self.location}. Build the warehouse first.")
-        return self.spark.read.parquet(path).drop(BUCKET)
-
     def sandbox(self) -> SparkSession:
-        """A separate session in which only the two marts can be reached by a plain name.
+        """A separate session whose only views are the two marts, and which cannot read files by path.
 
         Double quotes mark identifiers there, as in standard SQL.
         """
@@ -87,6 +100,4 @@ class Warehouse:
         isolated = Warehouse(session, self.location)
         for name in (FACT_TABLE, COMPANY_DIMENSION):
             isolated.publish_view(name, isolated.table(name))
-        isolated.create_schema(_EMPTY_SCHEMA)
-        session.catalog.setCurrentDatabase(_EMPTY_SCHEMA)
         return session

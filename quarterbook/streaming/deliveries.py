@@ -52,7 +52,7 @@ def monitor(landing: Landing) -> DataFrame:
 def stream_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after following all deliveries as a stream, with restatements of any age."""
     landing = _replay(spark, data_dir)
-    return refresh_mart(landing, IncrementalMart.over_inputs(landing.warehouse, data_dir))
+    return refresh_mart(landing, IncrementalMart(landing.warehouse, data_dir))
 
 
 def stream_restatement_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
