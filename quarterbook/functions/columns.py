@@ -1,4 +1,8 @@
-"""Small building blocks for column expressions."""
+"""Small building blocks for column expressions.
+
+The long expressions that nearly every job builds are written as SQL text: that is one call into the JVM where
+the same chain of ``Column`` methods takes hundreds, which a short job or a micro-batch notices.
+"""
 
 from collections.abc import Iterable
 
@@ -13,9 +17,14 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def column_named_by(selector: ColumnOrName, names: Iterable[str]) -> Column:
+def sql_strings(*texts: str) -> str:
+    """Texts as SQL string literals, separated by commas."""
+    return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
+
+
+def column_named_by(selector: str, names: Iterable[str]) -> Column:
     """On each row, the value of whichever of the columns ``names`` the selector spells."""
-    return F.coalesce(*[F.when(as_column(selector) == name, F.col(name)) for name in names])
+    return F.expr(f"CASE {selector} {' '.join(f'WHEN {sql_strings(name)} THEN {name}' for name in names)} END")
 
 
 def rows_of(*rows: dict[str, Column]) -> Column:

@@ -13,23 +13,22 @@ _STRICT_JSON = {
 }
 
 
-def iso_date(column: ColumnOrName) -> Column:
+def iso_date(column: str) -> Column:
     """The date in a text that is exactly ``yyyy-MM-dd`` and a real calendar day, otherwise null.
 
     Spark's cast also takes ``2019``, ``2021-7-1``, padding and a trailing time. Once the length, both
     dashes and the last digit are in place, it can only succeed on the strict form. These byte tests cost
     a quarter of what a regular expression does, and they run three times on every fact.
     """
-    text = as_column(column)
-    raw = text.cast("binary")
-    strict = (
-        (F.octet_length(text) == 10)
-        & (F.substring(raw, 5, 1) == b"-")
-        & (F.substring(raw, 8, 1) == b"-")
-        & F.substring(raw, 10, 1).between(b"0", b"9")
-        & ~text.startswith("0000")
+    return F.expr(
+        f"""CASE WHEN octet_length({column}) = 10
+                  AND substring(binary({column}), 5, 1) = binary('-')
+                  AND substring(binary({column}), 8, 1) = binary('-')
+                  AND substring(binary({column}), 10, 1) >= binary('0')
+                  AND substring(binary({column}), 10, 1) <= binary('9')
+                  AND NOT startswith({column}, '0000')
+                 THEN try_cast({column} AS DATE) END"""
     )
-    return F.when(strict, text.try_cast("date"))
 
 
 def decimal_number(column: ColumnOrName) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quarterbook.domain import PERIOD_BANDS
-from quarterbook.functions.columns import ColumnOrName, as_column
+from quarterbook.functions.columns import ColumnOrName, as_column, sql_strings
 
 _SECONDS_PER_HOUR = 3600
 _SECONDS_PER_DAY = 86400
@@ -17,13 +17,10 @@ def period_days(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.datediff(end, start)
 
 
-def period_type(days: ColumnOrName, bands: Mapping[str, tuple[int, int]] = PERIOD_BANDS) -> Column:
+def period_type(days: str, bands: Mapping[str, tuple[int, int]] = PERIOD_BANDS) -> Column:
     """The band that a period length falls in: ``instant`` without a length, ``other`` outside all bands."""
-    days = as_column(days)
-    label = F.when(days.isNull(), "instant")
-    for name, (shortest, longest) in bands.items():
-        label = label.when(days.between(shortest, longest), name)
-    return label.otherwise("other")
+    cases = [f"WHEN {days} BETWEEN {low} AND {high} THEN {sql_strings(name)}" for name, (low, high) in bands.items()]
+    return F.expr(f"CASE WHEN {days} IS NULL THEN 'instant' {' '.join(cases)} ELSE 'other' END")
 
 
 def quarter_start(date: ColumnOrName) -> Column:

@@ -33,12 +33,12 @@ def if_plausible(margin: ColumnOrName) -> Column:
     return F.when(is_plausible(margin), as_column(margin))
 
 
-def stable_mean(column: ColumnOrName) -> Column:
-    """Aggregate: the mean, kept between the least and greatest value.
+def stable_mean(values: str) -> Column:
+    """Aggregate: the mean of a column or SQL expression, kept between the least and greatest value.
 
     The plain mean of three times 3.3 is not 3.3, which would make a constant series look as if it moved.
     """
-    return F.least(F.greatest(F.avg(column), F.min(column)), F.max(column))
+    return F.expr(f"least(greatest(avg({values}), min({values})), max({values}))")
 
 
 def correlation(x: ColumnOrName, y: ColumnOrName) -> Column:

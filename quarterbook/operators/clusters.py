@@ -58,9 +58,9 @@ def _standardised_profiles(steadiness: DataFrame) -> DataFrame:
 
 
 def _with_distance(assigned: DataFrame) -> DataFrame:
-    coordinates = [F.col("profile")[axis] for axis in range(len(_FEATURES))]
+    coordinates = [f"profile[{axis}]" for axis in range(len(_FEATURES))]
     centres = assigned.groupBy("cluster_no").agg(F.array(*map(stable_mean, coordinates)).alias("centre"))
-    squares = sum((value - F.col("centre")[axis]) ** 2 for axis, value in enumerate(coordinates))
+    squares = sum((F.expr(value) - F.col("centre")[axis]) ** 2 for axis, value in enumerate(coordinates))
     return assigned.join(F.broadcast(centres), "cluster_no").withColumn("distance", F.sqrt(squares)).drop("centre")
 
 

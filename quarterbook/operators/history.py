@@ -44,7 +44,8 @@ def validity_intervals(staged: DataFrame) -> DataFrame:
     by_day = Window.partitionBy(*_CELL).orderBy("filed")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        daily.withColumn("value", resolution.claimed_value(F.min("claim").over(so_far)))
+        daily.withColumn("claim", F.min("claim").over(so_far))
+        .withColumn("value", resolution.claimed_value("claim"))
         .withColumn("changed", ~F.col("value").eqNullSafe(F.lag("value").over(by_day)))
         .where("changed")
         .select(

@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.domain import MACRO_SERIES, PERIOD_BANDS
+from quarterbook.functions.columns import sql_strings
 from quarterbook.functions.parsing import decimal_number, iso_date
 from quarterbook.functions.periods import quarter_start
 from quarterbook.functions.ratios import stable_mean
@@ -30,7 +31,7 @@ def resample_quarterly(observations: DataFrame) -> DataFrame:
 def pivot_series(values: DataFrame, series: Mapping[str, str] = MACRO_SERIES) -> DataFrame:
     """One row per ``quarter_start`` with the mean ``value`` of each named series, null where it has none."""
     means = [
-        stable_mean(F.when(F.col("series_id") == series_id, F.col("value"))).alias(name)
+        stable_mean(f"if(series_id = {sql_strings(series_id)}, value, NULL)").alias(name)
         for name, series_id in series.items()
     ]
     return values.groupBy("quarter_start").agg(*means)
@@ -42,14 +43,14 @@ def stage_macro(raw_series: DataFrame, series: Mapping[str, str] = MACRO_SERIES)
     Averaging while pivoting shuffles one row per quarter and task, however many series there are. The other
     series only contribute their quarters, so their values are not parsed.
     """
-    wanted = F.when(F.col("series_id").isin(*series.values()), F.col("value"))
+    wanted = F.when(_is_one_of(series), F.col("value"))
     values = clean_series(raw_series).withColumns({"quarter_start": quarter_start("obs_date"), "value": wanted})
     return pivot_series(values, series)
 
 
 def macro_context(raw_series: DataFrame, series: Mapping[str, str] = MACRO_SERIES) -> DataFrame:
     """The wide macro table for joining. Only the named series are read, by a filter that reaches the scan."""
-    return stage_macro(raw_series.where(F.col("series_id").isin(*series.values())), series)
+    return stage_macro(raw_series.where(_is_one_of(series)), series)
 
 
 def average_over_periods(
@@ -61,7 +62,7 @@ def average_over_periods(
     a fiscal quarter containing it can end. The range join is then a hash join with a table whose size is
     bounded by the calendar.
     """
-    observations = clean_series(raw_series.where(F.col("series_id").isin(*series.values()))).dropna()
+    observations = clean_series(raw_series.where(_is_one_of(series))).dropna()
     daily = observations.groupBy("series_id", "obs_date").agg(F.sum("value").alias("total"), F.count("*").alias("n"))
     latest_end = F.date_add("obs_date", PERIOD_BANDS["quarter"][1])
     ends = F.sequence(quarter_start("obs_date"), quarter_start(latest_end), F.expr("INTERVAL 3 MONTHS"))
@@ -74,3 +75,7 @@ def average_over_periods(
         own = F.col("series_id") == series_id
         means.append((F.sum(F.when(own, F.col("total"))) / F.sum(F.when(own, F.col("n")))).alias(name))
     return quarters.join(F.broadcast(listed), inside, "left").groupBy(*quarters.columns).agg(*means)
+
+
+def _is_one_of(series: Mapping[str, str]) -> Column:
+    return F.expr(f"series_id IN ({sql_strings(*series.values())})")

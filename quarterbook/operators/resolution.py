@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.domain import METRICS
+from quarterbook.functions.columns import sql_strings
 from quarterbook.operators.staging import feeds_mart
 
 FACT_GROUP = ("company_id", "quarter_start", "metric", "period_type")
@@ -26,22 +27,18 @@ _AFTER_EVERY_DATE = 2**31 - 1
 
 def claim() -> Column:
     """A fact's value with as much of its precedence as can affect which value wins. The least claim wins."""
-    return F.struct(
-        "concept_priority",
-        _latest_first("filed").alias("filed_rank"),
-        _latest_first("period_end").alias("end_rank"),
-        (-F.col("value")).alias("value_rank"),
-    )
+    ranks = f"{_latest_first('filed')} AS filed_rank, {_latest_first('period_end')} AS end_rank"
+    return F.expr(f"struct(concept_priority, {ranks}, -value AS value_rank)")
 
 
-def claimed_value(winning_claim: Column) -> Column:
-    """The amount that a claim stands for."""
-    return -winning_claim["value_rank"]
+def claimed_value(column: str) -> Column:
+    """The amount that the claim in a column stands for."""
+    return F.expr(f"-{column}.value_rank")
 
 
 def precedence() -> Column:
     """The full order between facts, which also decides between equal values. The least wins."""
-    return F.struct(claim(), _latest_first("period_start"), "concept", "form")
+    return F.struct(claim(), F.expr(_latest_first("period_start")), "concept", "form")
 
 
 def resolve_facts(staged: DataFrame, group: Sequence[str] = FACT_GROUP) -> DataFrame:
@@ -54,8 +51,8 @@ def best_claims(
     staged: DataFrame, group: Sequence[str] = COMPANY_QUARTER, metrics: Sequence[str] = METRICS
 ) -> DataFrame:
     """Resolve and pivot in one aggregation: per company and quarter, a column with each metric's best claim."""
-    best = [F.min(F.when(F.col("metric") == metric, F.col("claim"))).alias(metric) for metric in metrics]
-    claims = staged.where(feeds_mart() & F.col("metric").isin(*metrics)).withColumn("claim", claim())
+    best = [F.expr(f"min(claim) FILTER (WHERE metric = {sql_strings(name)}) AS {name}") for name in metrics]
+    claims = staged.where(feeds_mart() & F.expr(f"metric IN ({sql_strings(*metrics)})")).withColumn("claim", claim())
     return claims.groupBy(*group).agg(*best)
 
 
@@ -66,8 +63,8 @@ def merge_claims(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
 def claimed_amounts(claims: DataFrame) -> DataFrame:
     """Replace each metric's claim by its amount."""
-    return claims.withColumns({name: claimed_value(F.col(name)) for name in claims.columns if name in METRICS})
+    return claims.withColumns({name: claimed_value(name) for name in claims.columns if name in METRICS})
 
 
-def _latest_first(date: str) -> Column:
-    return F.coalesce(-F.unix_date(date), F.lit(_AFTER_EVERY_DATE))
+def _latest_first(date: str) -> str:
+    return f"coalesce(-unix_date({date}), {_AFTER_EVERY_DATE})"

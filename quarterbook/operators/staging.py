@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.domain import BALANCE_METRICS, FLOW_METRICS, PERIOD_BANDS
 from quarterbook.functions import periods
+from quarterbook.functions.columns import sql_strings
 from quarterbook.functions.parsing import iso_date
 from quarterbook.operators.frames import with_computed_once
 from quarterbook.sources.schemas import RAW_FACT_COLUMNS
@@ -14,17 +15,17 @@ from quarterbook.sources.schemas import RAW_FACT_COLUMNS
 
 def is_complete() -> Column:
     """Whether a raw fact has a value and an end, judged before any conversion."""
-    return F.col("val").isNotNull() & F.col("end_date").isNotNull()
+    return F.expr("val IS NOT NULL AND end_date IS NOT NULL")
 
 
 def is_quarter_flow() -> Column:
     """Whether a staged fact is a flow over one standalone quarter."""
-    return (F.col("period_type") == "quarter") & F.col("metric").isin(*FLOW_METRICS)
+    return F.expr(f"period_type = 'quarter' AND metric IN ({sql_strings(*FLOW_METRICS)})")
 
 
 def is_balance() -> Column:
     """Whether a staged fact is a balance on one day."""
-    return (F.col("period_type") == "instant") & F.col("metric").isin(*BALANCE_METRICS)
+    return F.expr(f"period_type = 'instant' AND metric IN ({sql_strings(*BALANCE_METRICS)})")
 
 
 def feeds_mart() -> Column:

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quarterbook.functions.columns import sql_strings
 from quarterbook.sources import files, scratch
 from quarterbook.sources.keyed_table import BUCKET, KeyedTable
 
@@ -76,8 +77,8 @@ class Warehouse:
         namespace, _, _ = name.rpartition(".")
         with _changing_catalog:
             if namespace:
-                location = self.table_path(namespace).replace("'", "\\'")
-                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION '{location}'")
+                location = sql_strings(self.table_path(namespace))
+                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {location}")
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
             self.spark.catalog.createTable(name, self.table_path(name), "parquet", schema, recursiveFileLookup="true")
 

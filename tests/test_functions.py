@@ -6,7 +6,6 @@ import re
 from datetime import UTC, date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from quarterbook.functions import formats, parsing, periods, ratios, sql_text
 from quarterbook.sources.tables import literal_table
@@ -15,7 +14,7 @@ from tests.compare import rows
 
 def evaluate(spark, function, values, data_type="STRING"):
     table = literal_table(spark, [(value,) for value in values], f"x {data_type}")
-    return [value for (value,) in rows(table.select(function(F.col("x"))))]
+    return [value for (value,) in rows(table.select(function("x")))]
 
 
 def mutations(seeds, alphabet, count):
