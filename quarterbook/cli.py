@@ -6,11 +6,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.domain import MACROS, MARGINS, OBSERVATION_START
-from quarterbook.operators import guard, quality, questions
-from quarterbook.plans import audits, build, daily, dashboard, ingestion, merges
+from quarterbook.operators import guard, quality
+from quarterbook.plans import adhoc, audits, build, daily, dashboard, ingestion, merges
 from quarterbook.queries import all_queries
 from quarterbook.session import build_session
 from quarterbook.sources import json_folders, registries, schemas
@@ -137,15 +138,14 @@ class Job:
 
     def sql(self) -> None:
         """Run one read-only query on the published marts."""
-        outcome = guard.run_text(self._warehouse.sandbox(), self.options.text)
+        outcome = adhoc.run_sql(self._warehouse, self.options.text)
         if outcome.result is None:
-            raise RefusedError(f"The query was {outcome.status}: {outcome.error or outcome.reason}")
+            raise RefusedError(f"Query {outcome.status}: {outcome.error or outcome.reason}")
         self._deliver(outcome.result)
 
     def ask(self) -> None:
         """Answer one plain-language question from the published fact table."""
-        request = literal_table(self.spark, [(0, self.options.question)], "query_id BIGINT, question STRING")
-        reply = questions.answer_questions(request, self._warehouse.table(FACT_TABLE)).first()
+        reply = adhoc.ask(self._warehouse, self.options.question)
         if reply.answer is None:
             raise RefusedError(reply.reason or "The question was not understood; the sql command takes any query.")
         print(reply.answer, reply.sql_text, sep="\n\n")
@@ -187,7 +187,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         options.run(Job(SparkSession.getActiveSession() or build_session(), options))
-    except (quality.QualityError, FileNotFoundError, RefusedError) as error:
+    except (quality.QualityError, FileNotFoundError, AnalysisException, RefusedError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -27,7 +27,9 @@ WHITE_SPACE = (
 # Line comments and closed block comments; quoted spans, which run to the end of the text if unclosed.
 _COMMENT = r"--[^\n]*|/\*(?s:.*?)\*/"
 _QUOTED = r"""'[^']*+'?|"[^"]*+"?"""
-_FORBIDDEN_WORD = rf"(?i)(?<![a-z_])({'|'.join(FORBIDDEN_WORDS)})(?![a-z_])"
+# Testing the first two letters spares most positions from trying every word.
+_LIKELY_START = "".join(f"[{''.join(sorted({word[place] for word in FORBIDDEN_WORDS}))}]" for place in (0, 1))
+_FORBIDDEN_WORD = rf"(?i)(?={_LIKELY_START})(?<![a-z_])({'|'.join(FORBIDDEN_WORDS)})(?![a-z_])"
 
 
 def trim(text: ColumnOrName) -> Column:
@@ -44,7 +46,9 @@ def unfence(text: ColumnOrName) -> Column:
 
 def strip_comments(text: ColumnOrName) -> Column:
     """The trimmed text with one space for each comment. Quotes do not protect a comment marker."""
-    return trim(F.regexp_replace(text, _COMMENT, " "))
+    text = as_column(text)
+    marked = text.contains("--") | text.contains("/*")
+    return trim(F.when(marked, F.regexp_replace(text, _COMMENT, " ")).otherwise(text))
 
 
 def strip_comments_and_quotes(text: ColumnOrName) -> Column:

@@ -76,7 +76,7 @@ def unregistered_tags(entries: DataFrame, concept_registry: DataFrame) -> DataFr
     )
     # Every figure is counted once under a null metric, for the totals, and once under each metric it matches.
     tallies = (
-        figures.select("concept", "cik", F.explode(F.array_append("matches", F.lit(None).cast("string"))).alias("metric"))
+        figures.withColumn("metric", F.explode(F.array_append("matches", F.lit(None).cast("string"))))
         .groupBy("concept", "metric")
         .agg(F.count("*").alias("figures"), F.count_distinct("cik").alias("filers"))
     )

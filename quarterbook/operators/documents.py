@@ -36,8 +36,12 @@ def unreadable_documents(index: DataFrame) -> DataFrame:
 
 
 def with_bodies(chosen: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add its body to every row that names a ``document_id``."""
-    return chosen.join(documents.select("document_id", "body"), "document_id")
+    """Add its body to every row that names a ``document_id``.
+
+    Bodies compress so well that Spark would take a table of them for small, broadcast it and parse all of it in
+    the few tasks of the other side. The hint streams them, unsorted, past the hashed ids instead.
+    """
+    return chosen.hint("shuffle_hash").join(documents.select("document_id", "body"), "document_id")
 
 
 def parse_facts(documents: DataFrame) -> DataFrame:

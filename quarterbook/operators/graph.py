@@ -49,7 +49,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    return edges.where(F.col("one") != F.col("other")).select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS).distinct()
+    proper = edges.where(F.col("one") != F.col("other"))
+    return proper.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS).distinct()
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:

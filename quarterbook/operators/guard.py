@@ -45,11 +45,6 @@ class Outcome:
     error: str | None = None
 
 
-def run_text(sandbox: SparkSession, text: str | None) -> Outcome:
-    """Judge one text and, if it is accepted, run it in a session that holds only the readable tables."""
-    return run_saved(sandbox, literal_table(sandbox, [(0, text)], "saved_id BIGINT, sql_text STRING"))[0]
-
-
 def run_saved(sandbox: SparkSession, saved_queries: DataFrame) -> dict[int, Outcome]:
     """Judge all saved queries and run the accepted ones side by side. One failure affects no other text."""
     judged = with_verdict(saved_queries).select("saved_id", "unfenced", "reason").collect()

@@ -32,15 +32,18 @@ _DEPTH = 6
 _SAMPLE = 8192
 # Absorbs the floating-point difference between a distance to a box and to a point on its surface.
 _SAFETY = 1 + 1e-9
+# Visitors are scored so many at a time, which keeps their distance matrix in the processor's cache.
+_BLOCK = 32
 
 _CUTS = "cell BIGINT, axes ARRAY<INT>, cuts ARRAY<DOUBLE>"
-_SEARCHES = "cell BIGINT, company_id STRING, profile ARRAY<DOUBLE>, reach DOUBLE"
+_SEARCHES = "cell BIGINT, company_id STRING, profile ARRAY<DOUBLE>, home BIGINT, reach DOUBLE"
 _CANDIDATES = "company_id STRING, peer_id STRING, distance DOUBLE"
 
 
 def margin_profiles(mart: DataFrame, years: int = PROFILE_YEARS) -> DataFrame:
     """Each company's mean of every margin in each of the years before the latest, if it has all of them."""
-    means = [F.avg(if_plausible(name)).alias(name) for name in MARGINS]
+    # Decimal sums do not depend on their order, so companies with equal figures get exactly equal profiles.
+    means = [F.avg(if_plausible(name).cast("decimal(20, 18)")).cast("double").alias(name) for name in MARGINS]
     yearly = materialize(mart.groupBy("company_id", "year").agg(*means))
     age = F.lit(yearly.agg(F.max("year")).first()[0]) - F.col("year")
     features = [
@@ -67,13 +70,16 @@ def nearest_peers(profiles: DataFrame, k: int = PEERS, slack: float = 0.0, cell_
     surplus = everyone.join(points, "company_id", "left_anti").join(first_copies, "profile")
 
     def reach(members: pd.DataFrame) -> pd.DataFrame:
-        return members[["cell", "company_id", "profile"]].assign(reach=_kth_distance(members, k) * _SAFETY)
+        searches = members[["cell", "company_id", "profile"]]
+        return searches.assign(home=members["cell"], reach=_kth_distance(members, k) * _SAFETY)
 
-    def score(visitors: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
-        return _closest_members(visitors, members, k)
+    def score(visitors: pd.DataFrame) -> pd.DataFrame:
+        return _closest_members(visitors, k)
 
     visits = _route(points.groupBy("cell").applyInPandas(reach, _SEARCHES), points, passes, len(features), slack)
-    scored = visits.groupBy("cell").cogroup(points.groupBy("cell")).applyInPandas(score, _CANDIDATES)
+    # Scoring costs far more than its few bytes suggest, so adaptive execution must not merge these partitions.
+    tasks = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    scored = visits.repartition(tasks, "cell").groupBy("cell").applyInPandas(score, _CANDIDATES)
     candidates = scored.unionByName(surplus.select("company_id", "peer_id", F.lit(0.0).alias("distance")))
     peer_no = F.row_number().over(Window.partitionBy("company_id").orderBy("distance", "peer_id"))
     return candidates.select("company_id", peer_no.alias("peer_no"), "peer_id", "distance").where(F.col("peer_no") <= k)
@@ -138,31 +144,30 @@ def _median_cuts(sample: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     return axes, cuts
 
 
-def _distances(rows: pd.DataFrame, columns: pd.DataFrame) -> np.ndarray:
-    left, right = np.stack(rows["profile"]), np.stack(columns["profile"])
-    return np.sqrt(sum(np.subtract.outer(mine, theirs) ** 2 for mine, theirs in zip(left.T, right.T, strict=True)))
+def _distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    return np.sqrt(sum(np.subtract.outer(mine, theirs) ** 2 for mine, theirs in zip(rows.T, columns.T, strict=True)))
 
 
 def _kth_distance(members: pd.DataFrame, k: int) -> np.ndarray:
     if len(members) <= k:
         return np.full(len(members), np.inf)
-    return np.partition(_distances(members, members), k, axis=1)[:, k]
+    points = np.stack(members["profile"])
+    return np.partition(_distances(points, points), k, axis=1)[:, k]
 
 
-def _closest_members(visitors: pd.DataFrame, members: pd.DataFrame, k: int) -> pd.DataFrame:
-    members = members.sort_values("company_id")
+def _closest_members(visitors: pd.DataFrame, k: int) -> pd.DataFrame:
+    """Each visitor's ``k`` closest within its reach, among the visitors that are at home in this cell."""
+    visitors = visitors.sort_values("company_id")
+    ids, reaches = visitors["company_id"].to_numpy(), visitors["reach"].to_numpy()
+    points = np.stack(visitors["profile"])
+    members = np.flatnonzero(visitors["home"] == visitors["cell"])
+    hosts = np.asfortranarray(points[members])
     found = []
-    for start in range(0, len(visitors), CELL_SIZE):
-        block = visitors.iloc[start : start + CELL_SIZE]
-        distances = _distances(block, members)
-        visitor, member = (distances <= block["reach"].to_numpy()[:, None]).nonzero()
-        pairs = pd.DataFrame(
-            {
-                "company_id": block["company_id"].to_numpy()[visitor],
-                "peer_id": members["company_id"].to_numpy()[member],
-                "distance": distances[visitor, member],
-            }
-        )
-        others = pairs[pairs["company_id"] != pairs["peer_id"]]
-        found.append(others.sort_values("distance", kind="stable").groupby("company_id").head(k))
-    return pd.concat(found)
+    for start in range(0, len(ids), _BLOCK):
+        distances = _distances(points[start : start + _BLOCK], hosts)
+        row, column = (distances <= reaches[start : start + _BLOCK, None]).nonzero()
+        found.append((row + start, members[column], distances[row, column]))
+    visitor, member, distance = map(np.concatenate, zip(*found, strict=True))
+    pairs = pd.DataFrame({"visitor": visitor, "member": member, "distance": distance})[visitor != member]
+    best = pairs.sort_values("distance", kind="stable").groupby("visitor").head(k)
+    return best[["distance"]].assign(company_id=ids[best["visitor"]], peer_id=ids[best["member"]])

@@ -31,7 +31,7 @@ def chained_quarters(resolved: DataFrame) -> DataFrame:
     Spark gathers each company's links for one metric, at most four per calendar quarter. Chains can be as
     long as the history, so they are searched inside the task, not by one join per link.
     """
-    link = F.struct(F.unix_date("period_start").alias("opens"), (F.unix_date("period_end") + 1).alias("closes"), "value")
+    link = F.expr("struct(unix_date(period_start) AS opens, unix_date(period_end) + 1 AS closes, value)")
     flows = resolved.where(F.col("metric").isin(*FLOW_METRICS) & F.col("period_type").isin(*PERIOD_BANDS))
     histories = flows.groupBy("company_id", "metric").agg(F.collect_list(link).alias("links"))
     columns = histories.select("company_id", "metric", "links.opens", "links.closes", "links.value")

@@ -45,10 +45,11 @@ QUESTION_KINDS = (
         "widest_gap",
         r"f[au]rthest apart|widest .*gap",
         ("measure", "company_id", "other_id"),
-        """SELECT ask.*, min_by(a.quarter_start, (-abs(a.value - b.value), a.quarter_start)) AS quarter_start,
-                  max(abs(a.value - b.value)) AS gap
+        """SELECT /*+ MERGE(b) */ ask.*, max(abs(a.value - b.value)) AS gap,
+                  min_by(a.quarter_start, (-abs(a.value - b.value), a.quarter_start)) AS quarter_start
            FROM ask JOIN figures a ON a.company_id = ask.company_id AND a.measure = ask.measure
-           JOIN figures b ON b.company_id = other_id AND b.measure = ask.measure AND b.quarter_start = a.quarter_start
+           JOIN (SELECT * FROM figures f SEMI JOIN ask ON f.company_id = other_id AND f.measure = ask.measure) b
+             ON b.company_id = other_id AND b.measure = ask.measure AND b.quarter_start = a.quarter_start
            GROUP BY ALL""",
         "{company_id} and {other_id} were furthest apart on {measure} in {quarter_start}, by {gap}.",
     ),
@@ -207,6 +208,9 @@ def _own_sql(kind: QuestionKind) -> Column:
 
 def _sentences(kind: QuestionKind, asks: DataFrame, mart: DataFrame) -> DataFrame:
     own_asks = asks.where(F.col("kind") == kind.name).select(*kind.details)
+    if "company_id" not in kind.details:
+        # Measures, years and places can only be combined in so many ways.
+        own_asks = F.broadcast(own_asks)
     result = mart.sparkSession.sql(_statement(kind, "SELECT * FROM {asks}", "{mart}"), asks=own_asks, mart=mart)
     types = dict(result.dtypes)
     pieces = []

@@ -18,7 +18,7 @@ def gross_profit_mismatches(staged: DataFrame) -> DataFrame:
     """The quarters whose reported gross profit is not revenue minus cost, and whether they mix filings."""
     metrics = ("revenue", "cost_of_revenue", "gross_profit")
     revenue, cost, reported = (resolution.claimed_value(name) for name in metrics)
-    filings = [F.col(name)["filed_rank"] for name in metrics]
+    filings = [resolution.claimed_filing_day(name) for name in metrics]
     compared = resolution.best_claims(staged, metrics=metrics).select(
         "company_id",
         "quarter_start",

@@ -17,18 +17,47 @@ from quarterbook.operators.staging import feeds_mart
 
 FACT_GROUP = ("company_id", "quarter_start", "metric", "period_type")
 COMPANY_QUARTER = ("company_id", "quarter_start")
+CLAIMS_SCHEMA = "company_id STRING, quarter_start DATE, " + ", ".join(
+    f"{metric} STRUCT<filing_rank: BIGINT, value_rank: DOUBLE>" for metric in METRICS
+)
 
-_CLAIM = "STRUCT<concept_priority: INT, filed_rank: INT, end_rank: INT, value_rank: DOUBLE>"
-CLAIMS = "company_id STRING, quarter_start DATE, " + ", ".join(f"{metric} {_CLAIM}" for metric in METRICS)
-
-_WINNER_COLUMNS = ("concept", "concept_priority", "value", "period_start", "period_end", "filed", "form")
 _AFTER_EVERY_DATE = 2**31 - 1
+# A filing rank has three places: tag priority, filing day since the year 1, and day within the quarter.
+_PRIORITY_STEP = 10**9
+_FILING_STEP = 100
+
+
+def precedence() -> Column:
+    """The full order between the facts of a group. The least wins, and holds all of the winner's columns."""
+    filed, end, start = (
+        f"coalesce(-unix_date({date}), {_AFTER_EVERY_DATE}) AS {date}_rank"
+        for date in ("filed", "period_end", "period_start")
+    )
+    return F.expr(f"struct(concept_priority, {filed}, {end}, -value AS value_rank, {start}, concept, form)")
+
+
+def resolve_facts(staged: DataFrame, group: Sequence[str] = FACT_GROUP) -> DataFrame:
+    """The winning fact of each company, quarter, metric and period type, or of another grouping."""
+    winner = {
+        "concept": "best.concept",
+        "concept_priority": "best.concept_priority",
+        "value": "-best.value_rank",
+        **{
+            date: f"date_from_unix_date(-nullif(best.{date}_rank, {_AFTER_EVERY_DATE}))"
+            for date in ("period_start", "period_end", "filed")
+        },
+        "form": "best.form",
+    }
+    resolved = staged.groupBy(*group).agg(F.min(precedence()).alias("best"))
+    return resolved.selectExpr(*group, *[f"{value} AS {name}" for name, value in winner.items() if name not in group])
 
 
 def claim() -> Column:
-    """A fact's value with as much of its precedence as can affect which value wins. The least claim wins."""
-    ranks = f"{_latest_first('filed')} AS filed_rank, {_latest_first('period_end')} AS end_rank"
-    return F.expr(f"struct(concept_priority, {ranks}, -value AS value_rank)")
+    """A compact ``precedence`` for when only the winning value matters: its first three steps in one number."""
+    filing_day = "coalesce(datediff(filed, DATE '0001-01-01') + 1, 0)"
+    end_day = "coalesce(datediff(period_end, quarter_start), 0)"
+    rank = f"concept_priority * {_PRIORITY_STEP}L - {filing_day} * {_FILING_STEP} - {end_day}"
+    return F.expr(f"struct({rank} AS filing_rank, -value AS value_rank)")
 
 
 def claimed_value(column: str) -> Column:
@@ -36,15 +65,9 @@ def claimed_value(column: str) -> Column:
     return F.expr(f"-{column}.value_rank")
 
 
-def precedence() -> Column:
-    """The full order between facts, which also decides between equal values. The least wins."""
-    return F.struct(claim(), F.expr(_latest_first("period_start")), "concept", "form")
-
-
-def resolve_facts(staged: DataFrame, group: Sequence[str] = FACT_GROUP) -> DataFrame:
-    """The winning fact of each company, quarter, metric and period type, or of another grouping."""
-    winner = F.struct(*[name for name in _WINNER_COLUMNS if name not in group])
-    return staged.groupBy(*group).agg(F.min_by(winner, precedence()).alias("winner")).select(*group, "winner.*")
+def claimed_filing_day(column: str) -> Column:
+    """The number of the day on which the claim in a column was filed, or 0 if that is unknown."""
+    return F.expr(f"pmod(-{column}.filing_rank, {_PRIORITY_STEP}) DIV {_FILING_STEP}")
 
 
 def best_claims(
@@ -64,7 +87,3 @@ def merge_claims(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 def claimed_amounts(claims: DataFrame) -> DataFrame:
     """Replace each metric's claim by its amount."""
     return claims.withColumns({name: claimed_value(name) for name in claims.columns if name in METRICS})
-
-
-def _latest_first(date: str) -> str:
-    return f"coalesce(-unix_date({date}), {_AFTER_EVERY_DATE})"

@@ -1,11 +1,11 @@
 """Ad-hoc SQL: auditing what was generated, running what was saved, and answering questions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from quarterbook.operators import guard, questions, sql_log
 from quarterbook.plans import build
-from quarterbook.sources.tables import read_table
-from quarterbook.sources.warehouse import FACT_TABLE
+from quarterbook.sources.tables import literal_table, read_for_all_cores, read_table
+from quarterbook.sources.warehouse import FACT_TABLE, Warehouse
 
 
 def sql_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,12 +25,24 @@ def sql_strip_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every logged SQL text, whether it is a single read-only query and, if not, why not."""
-    return sql_log.audit_requests(read_table(spark, data_dir, "sql_requests"))
+    return sql_log.audit_requests(read_for_all_cores(spark, data_dir, "sql_requests"))
 
 
 def sql_audit_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged texts that the guard misjudges because it ignores quoting."""
-    return sql_log.blind_spots(read_table(spark, data_dir, "sql_requests"))
+    return sql_log.blind_spots(read_for_all_cores(spark, data_dir, "sql_requests"))
+
+
+def run_sql(warehouse: Warehouse, text: str | None) -> guard.Outcome:
+    """Judge one text and, if the guard accepts it, run it on the warehouse's marts."""
+    saved = literal_table(warehouse.spark, [(0, text)], "saved_id BIGINT, sql_text STRING")
+    return guard.run_saved(warehouse.sandbox(), saved)[0]
+
+
+def ask(warehouse: Warehouse, question: str) -> Row:
+    """Answer one plain-language question from the warehouse's fact table."""
+    request = literal_table(warehouse.spark, [(0, question)], "query_id BIGINT, question STRING")
+    return questions.answer_questions(request, warehouse.table(FACT_TABLE)).first()
 
 
 def saved_query_outcomes(spark: SparkSession, data_dir: str) -> dict[int, guard.Outcome]:

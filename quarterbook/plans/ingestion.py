@@ -14,7 +14,7 @@ from quarterbook.session import run_together
 from quarterbook.sources import registries
 from quarterbook.sources.files import write_parquet
 from quarterbook.sources.scratch import materialize
-from quarterbook.sources.tables import read_table, stack, table_path
+from quarterbook.sources.tables import read_for_all_cores, read_table, stack, table_path
 from quarterbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -127,7 +127,7 @@ def current_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facts_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of every readable facts document, in all taxonomies, concepts and units."""
-    return documents.flatten_facts(read_table(spark, data_dir, "facts_documents").drop("fetched_at"))
+    return documents.flatten_facts(read_for_all_cores(spark, data_dir, "facts_documents").drop("fetched_at"))
 
 
 def fetch_differences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ class IncrementalMart:
         self._companies = read_table(spark, data_dir, "companies")
         self._delivered = warehouse.path("history", "delivered_facts")
         buckets = bucket_count(table_bytes(spark, _landed_dir(warehouse, data_dir, "raw_facts"), "raw_facts"))
-        self._claims = KeyedTable(spark, warehouse.path("state", "claims"), resolution.CLAIMS, key, buckets)
+        self._claims = KeyedTable(spark, warehouse.path("state", "claims"), resolution.CLAIMS_SCHEMA, key, buckets)
         self._table = warehouse.keyed_table(FACT_TABLE, schemas.PROFITABILITY, key, self._claims.buckets)
 
     def read(self) -> DataFrame:

@@ -7,6 +7,7 @@ WITH amounts AS (
 )
 SELECT *,
        CASE WHEN value < 0 THEN 'negative' WHEN value = 0 THEN 'zero'
-            WHEN value > 100 * typical_value THEN 'too_large' WHEN 100 * value < typical_value THEN 'too_small' END AS finding
+            WHEN value > 100 * typical_value THEN 'too_large'
+            WHEN 100 * value < typical_value THEN 'too_small' END AS finding
 FROM amounts
 WHERE finding IS NOT NULL

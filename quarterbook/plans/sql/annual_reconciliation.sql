@@ -14,5 +14,6 @@ summed AS (
     GROUP BY ALL
 )
 SELECT *, if(quarters = 4, annual_value - quarter_sum, NULL) AS difference,
-       CASE WHEN difference IS NULL THEN 'incomplete' WHEN abs(difference) < 1 THEN 'balanced' ELSE 'mismatch' END AS status
+       CASE WHEN difference IS NULL THEN 'incomplete'
+            WHEN abs(difference) < 1 THEN 'balanced' ELSE 'mismatch' END AS status
 FROM summed

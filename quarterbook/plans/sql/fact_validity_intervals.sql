@@ -4,7 +4,8 @@ WITH facts AS (
     WHERE quarter_start IS NOT NULL AND filed IS NOT NULL
 ),
 shown AS (
-    SELECT DISTINCT ON (company_id, quarter_start, metric, valid_from) company_id, quarter_start, metric, valid_from, value
+    SELECT DISTINCT ON (company_id, quarter_start, metric, valid_from)
+           company_id, quarter_start, metric, valid_from, value
     FROM (SELECT DISTINCT company_id, quarter_start, metric, filed AS valid_from FROM facts)
     JOIN facts USING (company_id, quarter_start, metric)
     WHERE filed <= valid_from

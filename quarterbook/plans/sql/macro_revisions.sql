@@ -8,7 +8,10 @@ WITH pairs AS (
 ),
 numbers AS (
     WITH raw_series AS (SELECT document_id AS series_id, obs_date, obs_value FROM ${series_flatten})
-    SELECT series_id AS holder, obs_date, max(value) AS value FROM ${series_clean} WHERE obs_date IS NOT NULL GROUP BY ALL
+    SELECT series_id AS holder, obs_date, max(value) AS value
+    FROM ${series_clean}
+    WHERE obs_date IS NOT NULL
+    GROUP BY ALL
 )
 SELECT document_id, series_id, obs_date, older.value AS previous_value, newer.value,
        CASE WHEN older.value IS NULL THEN 'added' WHEN newer.value IS NULL THEN 'withdrawn' ELSE 'revised' END

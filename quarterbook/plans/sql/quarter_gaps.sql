@@ -1,7 +1,8 @@
 -- The calendar quarters between two successive quarters with revenue.
 WITH mart AS ${profitability_mart},
 covered AS (
-    SELECT company_id, quarter_start AS until, lag(quarter_start) OVER (PARTITION BY company_id ORDER BY quarter_start) AS since
+    SELECT company_id, quarter_start AS until,
+           lag(quarter_start) OVER (PARTITION BY company_id ORDER BY quarter_start) AS since
     FROM mart
     WHERE quarter_start IS NOT NULL AND revenue IS NOT NULL
 ),

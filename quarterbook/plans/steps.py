@@ -221,7 +221,8 @@ def quarter_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_billions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact row's revenue in billions."""
-    return models.financial_rows(spark, data_dir).select(*COMPANY_QUARTER, ratios.billions("revenue").alias("revenue_b"))
+    scaled = ratios.billions("revenue").alias("revenue_b")
+    return models.financial_rows(spark, data_dir).select(*COMPANY_QUARTER, scaled)
 
 
 def report_format(spark: SparkSession, data_dir: str) -> DataFrame:

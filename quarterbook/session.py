@@ -30,12 +30,16 @@ STARTUP_SETTINGS = {
 def build_session(name: str = "quarterbook", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. ``settings`` and SQL options given to ``spark-submit`` win over the defaults."""
     spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for key, value in SQL_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    for key, value in unless_set(spark, SQL_DEFAULTS).items():
+        spark.conf.set(key, value)
     return spark
 
 
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the defaults for which the session has no setting of its own."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
 def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and leave the session as it was found."""

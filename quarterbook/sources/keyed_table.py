@@ -92,6 +92,7 @@ class KeyedTable:
 
     def overwrite_buckets(self, rows: DataFrame) -> None:
         """Replace the buckets that ``rows`` fall in, unstaged: for rows that a rerun can compute again."""
+        self._finish_pending()
         self._write(rows, "dynamic")
 
     def _finish_pending(self) -> dict | None:
@@ -101,7 +102,7 @@ class KeyedTable:
             for bucket in latest["emptied"]:
                 nothing = literal_table(self._spark, [], self._schema)
                 files.write_parquet(nothing, files.child(self._path, f"{BUCKET}={bucket}"))
-            self.overwrite_buckets(self._spark.read.schema(self._schema).parquet(self._staging))
+            self._write(self._spark.read.schema(self._schema).parquet(self._staging), "dynamic")
             self._note("applied", latest["change"])
         return latest
 

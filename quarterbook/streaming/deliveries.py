@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.operators import deliveries, resolution, staging
 from quarterbook.plans.merges import IncrementalMart
-from quarterbook.sources.keyed_table import KeyedTable
+from quarterbook.sources import files
 from quarterbook.sources.schemas import RAW_FACT_COLUMNS
-from quarterbook.sources.scratch import spill
 from quarterbook.sources.tables import read_table
 from quarterbook.sources.warehouse import Warehouse
 from quarterbook.streaming.landing import Landing
@@ -21,9 +20,15 @@ def refresh_mart(landing: Landing, table: IncrementalMart) -> DataFrame:
 
 
 def raise_alerts(landing: Landing, raw_facts: DataFrame) -> DataFrame:
-    """Append an alert for every delivered fact that would overturn an amount published from ``raw_facts``."""
-    published = spill(deliveries.published_amounts(resolution.resolve_facts(staging.stage_facts(raw_facts))))
-    alerts = deliveries.overturning_facts(staging.stage_facts(landing.stream()), published)
+    """Append an alert for every delivered fact that would overturn an amount published from ``raw_facts``.
+
+    The amounts are resolved and stored by the first run. Later runs compare with that same baseline.
+    """
+    spark, baseline = landing.warehouse.spark, landing.warehouse.path("state", "alert_baseline")
+    if not files.is_complete(spark, baseline):
+        resolved = resolution.resolve_facts(staging.stage_facts(raw_facts))
+        files.write_parquet(deliveries.published_amounts(resolved), baseline)
+    alerts = deliveries.overturning_facts(staging.stage_facts(landing.stream()), spark.read.parquet(baseline))
     return append_rows(landing, "restatement_alerts", alerts)
 
 
@@ -33,8 +38,8 @@ def deduplicate(landing: Landing) -> DataFrame:
     The table is its own state, so that memory does not limit how far apart two copies may be. It is bucketed by
     the whole fact, which spreads a heavy company evenly, and its journal stops a batch from counting twice.
     """
-    path, schema = landing.warehouse.table_path("distinct_facts"), deliveries.count_copies(landing.stream()).schema
-    table = KeyedTable(landing.warehouse.spark, path, schema, RAW_FACT_COLUMNS, landing.buckets())
+    schema = deliveries.count_copies(landing.stream()).schema
+    table = landing.warehouse.keyed_table("distinct_facts", schema, RAW_FACT_COLUMNS, landing.buckets())
 
     def apply(batch: DataFrame, name: str) -> None:
         arrived = deliveries.count_copies(batch)

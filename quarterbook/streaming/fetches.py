@@ -30,7 +30,7 @@ def follow_documents(
     nothing = literal_table(spark, [], schemas.TABLES[landing.table])
     no_fetches = nothing.select(key, "fetched_at", "document_id")
     buckets = landing.buckets()
-    table = KeyedTable(spark, warehouse.table_path(table_name), extract(no_fetches, nothing).schema, [key], buckets)
+    table = warehouse.keyed_table(table_name, extract(no_fetches, nothing).schema, [key], buckets)
     current = KeyedTable(spark, warehouse.path("state", f"{table_name}_documents"), no_fetches.schema, [key], buckets)
 
     def apply(batch: DataFrame, name: str) -> None:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from quarterbook.session import sql_settings
+from quarterbook.session import sql_settings, unless_set
 from quarterbook.sources import files, schemas
 from quarterbook.sources.keyed_table import bucket_count
 from quarterbook.sources.tables import read_table, table_bytes
@@ -56,8 +56,12 @@ class Landing:
 
     def drain(self, job: str, writer: DataStreamWriter) -> None:
         """Process all that has landed since the job's last checkpoint, batch by batch, and stop."""
+        spark = self.warehouse.spark
         writer = writer.option("checkpointLocation", self.warehouse.path("checkpoints", job))
-        with sql_settings(self.warehouse.spark, _DISK_STATE):
+        # Unless the session has its own wishes, state gets one partition per core, or more for a large landing.
+        partitions = max(spark.sparkContext.defaultParallelism, self.buckets())
+        defaults = {**_DISK_STATE, "spark.sql.shuffle.partitions": str(partitions)}
+        with sql_settings(spark, unless_set(spark, defaults)):
             query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
 

@@ -10,7 +10,9 @@ from tests.builders import REGISTRIES, company, fact, instant, observation, quar
 COMPANY_IDS = ["A", "a", "A ", "", "B,C", "É", "Z", "Ａ", "\U0001f600"]
 JUNK_DATES = [None, "", "n/a", "2019", "2021-07", "2022-02-30", " 2016-03-31", "2016-3-31 ", "2016-03-3T", "0000-00-00"]
 JUNK_NUMBERS = [None, ".", " .", "", "NaN", "Infinity", "1d", "0x1p3", "1,204.5", "\t4", " 2.5 ", "+.5", "5.", "-1e1"]
-JUNK_BODIES = [None, "", "[]", "[{}]", "null", "7", "<html>", "{} {}", "{'a': 1}", '{"facts": {', "{}", '{"facts": null}']
+JUNK_BODIES = [
+    None, "", "[]", "[{}]", "null", "7", "<html>", "{} {}", "{'a': 1}", '{"facts": {', "{}", '{"facts": null}',
+]
 SQL_PIECES = [
     "select", "WITH", "SELECT 1", " ", "\n", "\r\n", "\xa0", " ", ";", "--", "/*", "*/", "'", '"', "```", "```sql\n",
     "SQL", "drop", "Set", "_", "1", "é",
@@ -69,12 +71,13 @@ def _mostly(draw, good, junk):
 def _fact(draw, company_id):
     metric = draw.choice(METRICS)
     start, end = quarter_span(draw.randrange(20), draw.choice([1, 1, 1, 1, 2, 3, 4]))
+    amount = draw.choice([256.0, 512.0] if metric == "revenue" else [32.0, 96.0, 256.0])
     return fact(
         company_id,
         metric,
         _mostly(draw, None if metric in BALANCE_METRICS else start, [*JUNK_DATES, start, end, start[:-1] + "5"]),
         _mostly(draw, end, [*JUNK_DATES, end[:-2] + "27"]),
-        _mostly(draw, draw.choice([256.0, 512.0] if metric == "revenue" else [32.0, 96.0, 256.0]), [None, 0.0, -64.0, 1e6]),
+        _mostly(draw, amount, [None, 0.0, -64.0, 1e6]),
         _mostly(draw, quarter(draw.choice([12, 13, 24, 25, 26])).isoformat(), JUNK_DATES),
         draw.randrange(len(METRIC_CONCEPTS[metric])),
         form=draw.choice([None, "10-K", "10-Q"]),
@@ -105,7 +108,8 @@ def _facts_body(draw):
 
     def concepts():
         names = draw.sample(["Revenues", "revenues", "Assets", "GrossProfit", "Turnover"], draw.randint(0, 4))
-        return {name: _mostly(draw, {"units": {"USD": entries(), "usd": entries(), "EUR": None}}, [None, {}]) for name in names}
+        nodes = {name: {"units": {"USD": entries(), "usd": entries(), "EUR": None}} for name in names}
+        return {name: _mostly(draw, node, [None, {}]) for name, node in nodes.items()}
 
     return {"cik": 1, "facts": {"us-gaap": concepts(), "US-GAAP": concepts(), "dei": None}}
 

@@ -5,6 +5,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quarterbook.expected import expected_sql
@@ -30,7 +31,7 @@ def rows(result):
     """A DataFrame, an Arrow table or a list as plain tuples, timestamps in UTC without a zone."""
     if isinstance(result, DataFrame):
         result = result.toArrow()
-    if hasattr(result, "to_pydict"):
+    if isinstance(result, pa.Table):
         result = zip(*(column.to_pylist() for column in result.columns), strict=True)
     return [tuple(_plain(value) for value in row) for row in result]
 
@@ -45,8 +46,16 @@ def assert_same_rows(actual, expected):
 
 def assert_matches_sql(result, name, data_dir):
     expected = expected_table(name, data_dir)
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
+    actual = result.toArrow()
+    assert actual.column_names == expected.column_names
+    assert list(map(_without_zone, actual.schema.types)) == expected.schema.types
+    order = [(column, "ascending") for column in actual.column_names]
+    if not actual.cast(expected.schema).sort_by(order).equals(expected.sort_by(order)):
+        assert_same_rows(actual, expected)
+
+
+def _without_zone(data_type):
+    return pa.timestamp("us") if pa.types.is_timestamp(data_type) else data_type
 
 
 def _plain(value):

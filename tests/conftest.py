@@ -8,6 +8,8 @@ import pytest
 from quarterbook.session import build_session
 from quarterbook.sources.warehouse import Warehouse
 
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +19,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "checkpoints"),

@@ -72,6 +72,8 @@ def test_the_steps_run_one_by_one_and_failing_checks_leave_the_tables(warehouse,
     assert run(warehouse, "sql", "SELECT revenue * 3 AS tripled FROM fct_profitability") == 0
     assert "90.0" in capsys.readouterr().out
     assert run(warehouse, "sql", "DROP TABLE fct_profitability") == 1
+    assert run(warehouse, "ask", "Largest revenue") == 0
+    assert "from $30 to $30" in capsys.readouterr().out
     assert run(warehouse, "compare", "AAA", "BBB", "--year-to", "2015") == 0
     assert "$0.0B" in capsys.readouterr().out
 
@@ -102,8 +104,9 @@ def test_each_day_reports_a_full_refresh_over_the_documents_so_far(spark, tiny_d
             figures = []
             for name, aggregates in measures.items():
                 figures += connection.sql(f"SELECT {aggregates} FROM ({expected_sql(name)})").fetchall()[0]
-            checks = f"WITH raw_facts AS ({expected_sql('ingest_filings')}) FROM ({expected_sql('quality_check_suite')})"
-            expected.append((day, *figures, len(connection.sql(checks).filter("failing > 0"))))
+            ingested, checks = expected_sql("ingest_filings"), expected_sql("quality_check_suite")
+            failed = connection.sql(f"WITH raw_facts AS ({ingested}) FROM ({checks}) WHERE failing > 0").fetchall()
+            expected.append((day, *figures, len(failed)))
     assert_same_rows(report, expected)
 
 
@@ -154,4 +157,5 @@ def test_exported_files_follow_the_row_numbers(spark, tiny_data):
         size = dashboard.write_ordered_export(built).count()
     parts = sorted(Path(built.path("reports", "ordered_mart").removeprefix("file:")).glob("part-*"))
     assert len(parts) > 1
-    assert [row_no for part in parts for row_no in pq.read_table(part)["row_no"].to_pylist()] == list(range(1, size + 1))
+    numbers = [row_no for part in parts for row_no in pq.read_table(part)["row_no"].to_pylist()]
+    assert numbers == list(range(1, size + 1))

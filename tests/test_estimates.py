@@ -173,8 +173,9 @@ def least_cost_of_many_starts(points, starts=200):
 
 
 def test_clusters_are_converged_and_nearly_optimal(spark, inputs):
-    steadiness = expected_table("margin_steadiness", inputs).to_pandas().query("quarters >= 8 and margin_name != 'net_margin'")
-    features = steadiness.pivot(index="company_id", columns="margin_name", values=["mean_margin", "stddev_margin"]).dropna()
+    steadiness = expected_table("margin_steadiness", inputs).to_pandas()
+    seasoned = steadiness.query("quarters >= 8 and margin_name != 'net_margin'")
+    features = seasoned.pivot(index="company_id", columns="margin_name")[["mean_margin", "stddev_margin"]].dropna()
     points = ((features - features.mean()) / features.std(ddof=0)).to_numpy()
     found = learning.margin_profile_clusters(spark, inputs).toPandas().set_index("company_id").sort_index()
     assert list(found.index) == list(features.index) and set(found.cluster_no) == {0, 1, 2, 3}

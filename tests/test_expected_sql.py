@@ -29,7 +29,7 @@ def comparisons(request, spark, data_dirs):
     def compare(data, name):
         assert_matches_sql(QUERIES[name](spark.newSession(), data_dirs[data]), name, data_dirs[data])
 
-    cases = [item.callspec.params for item in request.session.items if item.originalname == "test_query_matches_its_sql"]
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {(case["data"], case["name"]): pool.submit(compare, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

@@ -52,13 +52,14 @@ def test_json_object_is_as_strict_as_the_standard(spark):
             return False
 
     seeds = ['{"a":[1,{"b":null}],"c":"x\\n"}', "{}", " {}\n", "[{}]", "{},{}", '{"a":NaN}', "{'a':1}", "null", ""]
-    texts = [*mutations(seeds, '{}[],:"\\ 0', 3000), '{}],"x":[1', '{}],"closed":true}', '{}],"items":[{}']
+    texts = [*mutations(seeds, '{}[],:"\\ 0', 3000), '{},"x":{}', "{}}}", '{},"text":{}']
     found = evaluate(spark, lambda text: parsing.json_object(text, "").isNotNull(), texts)
     assert dict(zip(texts, found, strict=True)) == {text: is_object(text) for text in texts}
 
 
 def test_period_bands_include_their_bounds(spark):
-    inside = {80: "quarter", 100: "quarter", 170: "half", 195: "half", 260: "ytd9", 285: "ytd9", 350: "annual", 380: "annual"}
+    inside = {80: "quarter", 100: "quarter", 170: "half", 195: "half"}
+    inside |= {260: "ytd9", 285: "ytd9", 350: "annual", 380: "annual"}
     expected = {None: "instant", **inside, **dict.fromkeys([-90, 0, 79, 101, 169, 196, 259, 286, 349, 381], "other")}
     assert evaluate(spark, periods.period_type, expected, "INT") == list(expected.values())
 
@@ -66,7 +67,8 @@ def test_period_bands_include_their_bounds(spark):
 def test_days_and_hours_are_those_of_utc(spark):
     moments = [datetime(2025, 1, 1, 23, 59, 59, 999999, UTC), datetime(1969, 12, 31, 23, 30, tzinfo=UTC)]
     assert evaluate(spark, periods.utc_date, moments, "TIMESTAMP") == [date(2025, 1, 1), date(1969, 12, 31)]
-    assert evaluate(spark, periods.utc_hour, moments, "TIMESTAMP") == [datetime(2025, 1, 1, 23), datetime(1969, 12, 31, 23)]
+    hours = [datetime(2025, 1, 1, 23), datetime(1969, 12, 31, 23)]
+    assert evaluate(spark, periods.utc_hour, moments, "TIMESTAMP") == hours
 
 
 def test_report_text_agrees_with_python_formatting(spark):

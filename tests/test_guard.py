@@ -82,5 +82,5 @@ def test_saved_queries_give_what_a_second_engine_gives(spark, sample_data):
 
 
 def test_a_preview_keeps_nulls_and_has_no_amount_for_text(spark, built):
-    outcome = guard.run_text(built.sandbox(), "SELECT nullif(1, 1), 'text'")
+    outcome = adhoc.run_sql(built, "SELECT nullif(1, 1), 'text'")
     assert rows(guard.preview_outcomes(spark, {5: outcome})) == [(5, 1, None, None)]

@@ -77,9 +77,9 @@ def test_widest_gap_keeps_its_sign(spark, panel):
 
 
 def test_a_one_year_range_hides_the_growth(spark, panel):
-    cards = dashboard.kpi_cards(spark, panel).select("comparison_id", "side", "gross_text", "operating_text", "yoy_text")
+    cards = dashboard.kpi_cards(spark, panel)
     assert_same_rows(
-        cards,
+        cards.select("comparison_id", "side", "gross_text", "operating_text", "yoy_text"),
         [(1, "a", "n/a", "8.0%", "+25.0%"), (1, "b", "n/a", "5.0%", None)]
         + [(2, "a", "n/a", "8.0%", None), (2, "b", "n/a", "5.0%", None)],
     )

@@ -1,11 +1,22 @@
 """Merges can be repeated, rerun after a stop, and mixed with each other."""
 
+import itertools
+
 import pytest
 
 from quarterbook.plans import merges
 from quarterbook.sources.keyed_table import KeyedTable
 from quarterbook.sources.warehouse import FACT_TABLE, RAW_FACTS
-from tests.builders import company, fact, facts_document, instant, observation, quarter_span, series_document, write_inputs
+from tests.builders import (
+    company,
+    fact,
+    facts_document,
+    instant,
+    observation,
+    quarter_span,
+    series_document,
+    write_inputs,
+)
 from tests.compare import assert_same_rows, rows
 
 
@@ -19,7 +30,10 @@ def inputs(spark, tmp_path):
         + [fact("BBB", "revenue", *quarter_span(0), 7.0)],
         fact_deliveries=[fact("AAA", "revenue", *quarter_span(2), 50.0, **landed)],
         raw_series=[observation("CPIAUCSL", "2015-01-01", "100"), observation("UNRATE", "2015-01-01", "5")],
-        facts_documents=[facts_document(1, "0000000001", instant(1), []), facts_document(2, "0000000002", instant(1), [1.0])],
+        facts_documents=[
+            facts_document(1, "0000000001", instant(1), []),
+            facts_document(2, "0000000002", instant(1), [1.0]),
+        ],
         series_documents=[series_document(1, "CPIAUCSL", instant(1), {"2015-04-01": "101"})],
     )
 
@@ -30,15 +44,14 @@ def history(table, *columns):
 
 def stop_at_overwrite(monkeypatch, number):
     """Make the given one of the coming partition overwrites fail."""
-    overwrite, calls = KeyedTable.overwrite_buckets, []
+    write, overwrites = KeyedTable._write, itertools.count(1)
 
-    def failing(table, content):
-        calls.append(table)
-        if len(calls) == number:
+    def failing(table, content, mode):
+        if mode == "dynamic" and next(overwrites) == number:
             raise OSError("stopped")
-        overwrite(table, content)
+        write(table, content, mode)
 
-    monkeypatch.setattr(KeyedTable, "overwrite_buckets", failing)
+    monkeypatch.setattr(KeyedTable, "_write", failing)
 
 
 def test_a_late_quarter_changes_later_growth_and_merging_it_again_changes_nothing(warehouse, inputs):
@@ -58,7 +71,8 @@ def test_a_stopped_merge_can_be_rerun(warehouse, inputs, monkeypatch, overwrite)
     stop_at_overwrite(monkeypatch, overwrite)
     with pytest.raises(OSError, match="stopped"):
         merges.merge_deliveries(warehouse, inputs)
-    assert history(merges.merge_deliveries(warehouse, inputs), "revenue") == [(100.0,), (100.0,), (50.0,), (100.0,), (100.0,)]
+    merged = merges.merge_deliveries(warehouse, inputs)
+    assert history(merged, "revenue") == [(100.0,), (100.0,), (50.0,), (100.0,), (100.0,)]
 
 
 def test_a_refetch_withdraws_facts_also_after_a_stop(warehouse, inputs, monkeypatch):

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from quarterbook.operators import documents
 from quarterbook.queries import all_queries
 from quarterbook.session import sql_settings
+from quarterbook.sources.tables import read_table
 
 QUERIES = all_queries()
 
@@ -14,7 +16,8 @@ QUERIES = all_queries()
 def plan_of(spark, tiny_data, capsys):
     def explain(name):
         """The plan as it would be if no table were small enough to broadcast by its size."""
-        with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}):
+        settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+        with sql_settings(spark, settings):
             QUERIES[name](spark, tiny_data).explain()
         return capsys.readouterr().out
 
@@ -36,6 +39,12 @@ def test_dates_and_documents_are_parsed_once(plan_of):
     assert plan_of("concept_tag").count("from_json") == 1
 
 
+def test_document_bodies_are_not_broadcast_however_small_their_file_is(spark, tiny_data, capsys):
+    fetched = read_table(spark, tiny_data, "facts_documents")
+    documents.with_bodies(spark.range(10**9).toDF("document_id"), fetched).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     "name",
     [

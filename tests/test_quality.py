@@ -37,9 +37,11 @@ def test_checks_count_their_violations(spark):
 
 
 def test_coverage_gate(spark):
+    def table(keys):
+        return literal_table(spark, [(key,) for key in keys], "key STRING")
+
     def gate(present, registered):
-        rows, registry = (literal_table(spark, [(key,) for key in keys], "key STRING") for keys in (present, registered))
-        quality.require_coverage(quality.coverage("source", rows, "key", registry), ["source"])
+        quality.require_coverage(quality.coverage("source", table(present), "key", table(registered)), ["source"])
 
     gate("aab", "a")
     with pytest.raises(quality.QualityError, match="lacks 1 registered key.*such as c"):

@@ -13,7 +13,9 @@ ANSWERS = {
     "When were AAA and BBB furthest apart on gross margin?": (
         "AAA and BBB were furthest apart on gross margin in 2016 Q1, by 40.0%."
     ),
-    "How did the gross margin of AAA move since 2015?": "The gross margin of AAA went from 30.0% in 2015 Q3 to 10.0% in 2016 Q1.",
+    "How did the gross margin of AAA move since 2015?": (
+        "The gross margin of AAA went from 30.0% in 2015 Q3 to 10.0% in 2016 Q1."
+    ),
     "Total revenue per year for AAA": "AAA reported revenue in 2 year(s), most recently a total of $1,500 in 2016.",
     "Biggest drop in revenue at AAA?": "The biggest fall in revenue at AAA was $2,000, in 2015 Q4.",
     "Which 5 companies had the best gross margin in 2015?": (
@@ -72,7 +74,8 @@ def test_the_sql_handed_back_runs_on_its_own_behind_the_guard(spark, warehouse,
     warehouse.publish_table(FACT_TABLE, facts)
     warehouse.publish_table(COMPANY_DIMENSION, frame(spark, schemas.COMPANIES, []))
     answered = [reply for reply in replies if reply.status == "answered"]
-    saved = literal_table(spark, [(reply.query_id, reply.sql_text) for reply in answered], "saved_id BIGINT, sql_text STRING")
+    texts = [(reply.query_id, reply.sql_text) for reply in answered]
+    saved = literal_table(spark, texts, "saved_id BIGINT, sql_text STRING")
     outcomes = guard.run_saved(warehouse.sandbox(), saved)
     for reply in answered:
         assert outcomes[reply.query_id].result.count() == (reply.answer != guard.NO_ROWS)

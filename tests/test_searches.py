@@ -68,8 +68,9 @@ def quarters_by_relaxing_all_pairs(resolved):
 
 def test_a_quarter_follows_from_a_year_a_half_and_another_quarter(spark, tmp_path):
     spans = {(0, 4): 100.0, (0, 2): 45.0, (3, 1): 30.0}
-    inputs = write_inputs(tmp_path, raw_facts=[fact("A", "revenue", *quarter_span(*span), x) for span, x in spans.items()])
-    assert rows(models.period_chain_quarters(spark, inputs)) == [("A", "revenue", date(2015, 7, 1), date(2015, 9, 30), 3, 25.0)]
+    facts = [fact("A", "revenue", *quarter_span(*span), value) for span, value in spans.items()]
+    derived = models.period_chain_quarters(spark, write_inputs(tmp_path, raw_facts=facts))
+    assert rows(derived) == [("A", "revenue", date(2015, 7, 1), date(2015, 9, 30), 3, 25.0)]
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward"])
@@ -82,13 +83,14 @@ def test_chained_quarters_are_all_that_can_be_derived(spark, tiny_data, tmp_path
 
 def peers_by_all_pairs(points):
     for name, point in points.items():
-        closest = sorted((math.sqrt(sum((a - b) ** 2 for a, b in zip(point, other, strict=True))), peer) for peer, other in points.items() if peer != name)
+        closest = sorted((math.dist(point, other), peer) for peer, other in points.items() if peer != name)
         for peer_no, (distance, peer) in enumerate(closest[:5], start=1):
             yield name, peer_no, peer, distance
 
 
 def profiles(spark, points):
-    return literal_table(spark, [(name, *point) for name, point in points.items()], "company_id STRING, x DOUBLE, y DOUBLE")
+    records = [(name, *point) for name, point in points.items()]
+    return literal_table(spark, records, "company_id STRING, x DOUBLE, y DOUBLE")
 
 
 def test_nearest_peers_are_exact_with_clumps_ties_and_two_levels_of_cells(spark):

@@ -45,7 +45,8 @@ def test_series_folder_takes_the_series_from_the_name(spark, tmp_path):
 
 
 def test_default_registries_apply_where_none_are_stored(spark, tmp_path, tiny_data):
-    assert_same_rows(registries.concept_registry(spark, str(tmp_path)), read_table(spark, tiny_data, "concept_registry"))
+    stored = read_table(spark, tiny_data, "concept_registry")
+    assert_same_rows(registries.concept_registry(spark, str(tmp_path)), stored)
     assert ("CPIAUCSL", "cpi") in rows(registries.series_registry(spark, str(tmp_path)))
 
 
@@ -91,15 +92,15 @@ def test_a_named_change_counts_once_although_it_was_interrupted(warehouse, keyed
     def add_ten(table):
         table.rewrite(range(64), lambda stored: stored.withColumn("amount", F.col("amount") + 10), change="ten")
 
-    overwrite = KeyedTable.overwrite_buckets
+    write = KeyedTable._write
 
-    def stop(table, staged):
+    def stop(table, staged, mode):
         # Losing one of a bucket's rows stands for a stop in the middle of replacing it.
-        overwrite(table, staged if stop_after_writing else staged.where("amount = 11"))
+        write(table, staged if stop_after_writing else staged.where("amount = 11"), mode)
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(KeyedTable, "overwrite_buckets", stop)
+        patch.setattr(KeyedTable, "_write", stop)
         add_ten(keyed)
     reopened = warehouse.keyed_table("pairs", PAIRS, ["key"], buckets=3)
     add_ten(reopened)
