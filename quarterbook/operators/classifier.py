@@ -6,17 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.domain import COST_LEADERSHIP, DIFFERENTIATION, MARGINS, STRATEGIES
-from quarterbook.functions.ratios import if_plausible, share_of
+from quarterbook.functions.ratios import if_plausible
 from quarterbook.operators.mart import dated
 from quarterbook.sources.scratch import materialize
 
 MIN_QUARTERS = 4
 TEST_CIK_ENDINGS = ("0", "5")
 RIDGE_PENALTY = 0.01
+SMALLEST_SPREAD = 0.001
 
 
 def classify_strategies(mart: DataFrame, companies: DataFrame) -> DataFrame:
-    """The probability that each company differentiates, from a logistic regression on its ratios.
+    """The probability that each company differentiates, from a logistic regression on its margins.
 
     Labelled companies are split into ``train`` and ``test`` by filer number, so share classes of one filer
     stay together. The model, and the means that stand in for missing features, see only the training set.
@@ -60,11 +61,10 @@ def held_out_accuracy(predictions: DataFrame, companies: DataFrame) -> DataFrame
 
 
 def _features() -> dict[str, Column]:
-    """Aggregates over a company's quarters. Levels are medians, because amounts can be off a thousandfold."""
-    return {
-        **{f"{name}_level": F.median(if_plausible(name)) for name in MARGINS},
-        **{f"{name}_spread": F.stddev_pop(if_plausible(name)) for name in MARGINS},
-        "log_revenue": F.median(F.log("revenue")),
-        "log_asset_turnover": F.median(F.log(share_of("revenue", "assets"))),
-        "log_leverage": F.median(F.log(share_of("liabilities", "assets"))),
-    }
+    """Aggregates: the level and steadiness of each margin, from quartiles, which a misfiled quarter hardly moves."""
+    features = {}
+    for name in MARGINS:
+        quartiles = F.percentile(if_plausible(name), [0.25, 0.5, 0.75])
+        features[f"{name}_level"] = quartiles[1]
+        features[f"{name}_log_spread"] = F.log(quartiles[2] - quartiles[0] + SMALLEST_SPREAD)
+    return features

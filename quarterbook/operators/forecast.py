@@ -1,43 +1,43 @@
 """Forecasting quarterly revenue, back-tested on each company's latest quarter."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions.periods import year_earlier
+from quarterbook.functions.periods import quarter_index
 from quarterbook.operators.mart import dated
 
 MIN_HISTORY = 8
-GROWTH_QUARTERS = 8
 
 
-def backtest_revenue(mart: DataFrame, growth_quarters: int = GROWTH_QUARTERS) -> DataFrame:
+def backtest_revenue(mart: DataFrame) -> DataFrame:
     """Hold out each company's latest revenue and forecast it from the earlier ones.
 
-    The baseline is the revenue a year before, which carries the season. The forecast multiplies it by the
-    median of the company's most recent year-over-year ratios, which ignores a quarter filed at the wrong scale.
+    The baseline is the revenue a year before. The forecast starts from the last known revenue instead, and takes
+    the step that the company made between the same two quarters in earlier years. The median of those steps
+    carries both season and growth, and ignores a quarter that was filed at the wrong scale.
     """
-    history = Window.partitionBy("company_id").orderBy("quarter_start")
-    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
-    held_out = (
-        dated(mart)
-        .where(F.col("revenue") > 0)
-        .select("company_id", "quarter_start", "revenue", year_earlier("revenue").alias("baseline_revenue"))
-        .withColumns(
-            {
-                "ratios": F.collect_list(F.col("revenue") / F.col("baseline_revenue")).over(earlier),
-                "earlier_rows": F.count("*").over(earlier),
-                "is_latest": F.lead("quarter_start").over(history).isNull(),
-            }
-        )
-        .where(F.col("is_latest") & (F.col("earlier_rows") >= MIN_HISTORY) & F.isnotnull("baseline_revenue"))
+    sales = dated(mart).where(F.col("revenue") > 0).repartition("company_id")
+    entry = F.struct(quarter_index().alias("place"), "quarter_start", "revenue")
+    histories = sales.groupBy("company_id").agg(F.sort_array(F.collect_list(entry), asc=False).alias("history"))
+    earlier = F.slice("history", 2, F.size("history"))
+    split = histories.where(F.size("history") > MIN_HISTORY).select(
+        "company_id",
+        F.get("history", 0).alias("held_out"),
+        F.get("history", 1).alias("last_known"),
+        F.map_from_arrays(earlier["place"], earlier["revenue"]).alias("known"),
     )
-    growth = _median(F.slice(F.reverse("ratios"), 1, growth_quarters))
-    return held_out.select(
+
+    known, target = F.col("known"), F.col("held_out.place")
+    gap = target - F.col("last_known.place")
+    same_season = F.filter(F.map_keys(known), lambda place: (target - place) % 4 == 0)
+    steps = F.array_compact(F.transform(same_season, lambda place: known[place] / known[place - gap]))
+    baseline = known[target - 4]
+    return split.where(baseline.isNotNull()).select(
         "company_id",
-        "quarter_start",
-        F.col("revenue").alias("actual_revenue"),
-        "baseline_revenue",
-        (F.col("baseline_revenue") * F.coalesce(growth, F.lit(1.0))).alias("forecast_revenue"),
+        "held_out.quarter_start",
+        F.col("held_out.revenue").alias("actual_revenue"),
+        baseline.alias("baseline_revenue"),
+        F.coalesce(F.col("last_known.revenue") * _median(steps), baseline).alias("forecast_revenue"),
     )
 
 

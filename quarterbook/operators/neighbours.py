@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.domain import MARGINS
 from quarterbook.functions.ratios import if_plausible
+from quarterbook.operators.frames import join_hot_keys
 from quarterbook.sources.scratch import materialize, spill
 
 # Ship the helpers with their tasks, so that executors do not need this package installed.
@@ -67,7 +68,7 @@ def nearest_peers(profiles: DataFrame, k: int = PEERS, slack: float = 0.0, cell_
     eligible = everyone.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1)
     points, passes = _assign_cells(eligible, max(cell_size, k + 1))
     first_copies = points.where(F.col("copy_no") <= k).select("profile", F.col("company_id").alias("peer_id"))
-    surplus = everyone.join(points, "company_id", "left_anti").join(first_copies, "profile")
+    surplus = join_hot_keys(everyone.join(points, "company_id", "left_anti"), first_copies, "profile", "company_id")
 
     def reach(members: pd.DataFrame) -> pd.DataFrame:
         searches = members[["cell", "company_id", "profile"]]
@@ -104,7 +105,9 @@ def _assign_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, int]:
         crowded = points.groupBy("cell").count().where(F.col("count") > 2 * cell_size)
         if crowded.isEmpty():
             return points, passes
-        sample = points.join(crowded, "cell").where(F.pmod(F.xxhash64("company_id", F.lit(passes)), "count") < _SAMPLE)
+        # The sample only places the cuts. Every company is then assigned by them.
+        drawn = F.pmod(F.xxhash64("company_id", F.lit(passes)), "count") < _SAMPLE
+        sample = points.join(spill(crowded), "cell").where(drawn)
         cuts = spill(sample.groupBy("cell").applyInPandas(plan_cuts, _CUTS))
         divided = points.join(cuts, "cell", "left").withColumn("cell", F.col("cell") * 2**_DEPTH + leaf)
         points = spill(divided.drop("axes", "cuts"))

@@ -97,11 +97,12 @@ def refresh(warehouse: Warehouse, feeds: Sequence[ingestion.Feed], companies: Da
     return check(warehouse)
 
 
-def describe_models(spark: SparkSession) -> DataFrame:
+def describe_models(warehouse: Warehouse) -> DataFrame:
     """The kind and size of each published model, read back under its name."""
+    spark = warehouse.spark
 
     def describe(name: str, kind: str) -> tuple[str, str, int, int]:
-        model = spark.table(name)
+        model = spark.table(name) if kind == "view" else warehouse.table(name)
         return name, kind, model.count(), len(model.columns)
 
     rows = run_together(spark, [partial(describe, *model) for model in MODEL_KINDS.items()])
@@ -124,7 +125,7 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three views and two marts from raw facts and series, check them, and describe them."""
     warehouse, table = Warehouse.in_scratch(spark), partial(read_table, spark, data_dir)
     publish_marts(warehouse, publish_views(warehouse, table("raw_facts"), table("raw_series")), table("companies"))
-    _, description = run_together(spark, [partial(check, warehouse), partial(describe_models, spark)])
+    _, description = run_together(spark, [partial(check, warehouse), partial(describe_models, warehouse)])
     return description
 
 

@@ -1,5 +1,6 @@
 """The warehouse: a folder of Parquet tables, published under their names in Spark's catalog."""
 
+import logging
 import threading
 from collections.abc import Sequence
 from functools import partial
@@ -8,14 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quarterbook.functions.columns import sql_strings
-from quarterbook.sources import files, scratch
+from quarterbook.sources import files, schemas, scratch
 from quarterbook.sources.keyed_table import BUCKET, KeyedTable
 
+log = logging.getLogger(__name__)
+
 RAW_FACTS = "raw.sec_financials"
 RAW_SERIES = "raw.fred_macro"
 COMPANY_DIMENSION = "dim_company"
 FACT_TABLE = "fct_profitability"
-
+SCHEMAS = {
+    RAW_FACTS: schemas.RAW_FACTS,
+    RAW_SERIES: schemas.RAW_SERIES,
+    COMPANY_DIMENSION: schemas.COMPANIES,
+    FACT_TABLE: schemas.PROFITABILITY,
+}
+
+_SCRATCH_TABLE = "Published by a single run; the next one may replace it."
 _changing_catalog = threading.Lock()
 
 
@@ -30,14 +40,15 @@ class Warehouse:
     whether or not it has a metastore.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, lasting: bool = True):
         self.spark = spark
+        self.lasting = lasting
         self.location = files.qualified(spark, location)
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse under the shared checkpoint folder."""
-        return cls(spark, scratch.new_folder(spark, "warehouse"))
+        """A new, empty warehouse under the shared checkpoint folder, for a single run."""
+        return cls(spark, scratch.new_folder(spark, "warehouse"), lasting=False)
 
     def path(self, *names: str) -> str:
         """A path inside the warehouse."""
@@ -55,7 +66,8 @@ class Warehouse:
         """A published table as it is now."""
         if not self.is_published(name):
             raise NotPublishedError(f"{name} has not been published in {self.location}. Build the warehouse first.")
-        return self.spark.read.parquet(self.table_path(name)).drop(BUCKET)
+        reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
+        return reader.parquet(self.table_path(name)).drop(BUCKET)
 
     def publish_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table in place of the earlier one, and read it back."""
@@ -73,14 +85,24 @@ class Warehouse:
         return KeyedTable(self.spark, self.table_path(name), schema, key, buckets, partial(self.register, name))
 
     def register(self, name: str, schema: StructType) -> None:
-        """Point the catalog's entry of that name at the table's files, creating its schema if it is absent."""
-        namespace, _, _ = name.rpartition(".")
+        """Point the catalog's entry of that name at the table's files, creating its schema if it is absent.
+
+        A scratch warehouse takes over only names that another scratch warehouse holds. No warehouse takes over
+        a managed table, because dropping that would delete its files.
+        """
+        catalog, (namespace, _, _) = self.spark.catalog, name.rpartition(".")
         with _changing_catalog:
-            if namespace:
+            if catalog.tableExists(name):
+                held = catalog.getTable(name)
+                if held.tableType == "MANAGED" or not (self.lasting or held.description == _SCRATCH_TABLE):
+                    log.warning("The name %s is taken, so %s stays unnamed", name, self.table_path(name))
+                    return
+                self.spark.sql(f"DROP TABLE {name}")
+            elif namespace:
                 location = sql_strings(self.table_path(namespace))
                 self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {location}")
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.catalog.createTable(name, self.table_path(name), "parquet", schema, recursiveFileLookup="true")
+            description = None if self.lasting else _SCRATCH_TABLE
+            catalog.createTable(name, self.table_path(name), "parquet", schema, description, recursiveFileLookup="true")
 
     def write_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a report folder in place of the earlier one, and read it back."""

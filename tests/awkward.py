@@ -19,8 +19,8 @@ SQL_PIECES = [
 ]
 
 
-def write_awkward_inputs(folder):
-    draw = random.Random(7)
+def write_awkward_inputs(folder, seed=7):
+    draw = random.Random(seed)
     strategies = [*STRATEGIES * 3, None, "Cost Leadership", "differentiation"]
     ciks = [f"{number // 2:010d}" for number in range(len(COMPANY_IDS) + 2)]
     owners = [*COMPANY_IDS, "unregistered"]
@@ -90,14 +90,10 @@ def _observation(draw):
 
 
 def _documents(draw, key, keys, make_body):
+    bodies = JUNK_BODIES + [json.dumps(make_body(draw), indent=draw.choice([None, 1])) for _ in range(24)]
     return [
-        {
-            "document_id": number,
-            key: draw.choice(keys),
-            "fetched_at": instant(draw.randint(1, 3), 23),
-            "body": JUNK_BODIES[number] if number < len(JUNK_BODIES) else json.dumps(make_body(draw), indent=number % 2),
-        }
-        for number in range(36)
+        {"document_id": number, key: draw.choice(keys), "fetched_at": instant(draw.randint(1, 3), 23), "body": body}
+        for number, body in enumerate(bodies)
     ]
 
 

@@ -83,7 +83,19 @@ def test_a_new_session_can_attach_to_a_built_warehouse(spark, warehouse, inputs)
     later = spark.newSession()
     later.sql(f"DROP TABLE {FACT_TABLE}")
     build.attach(Warehouse(later, warehouse.location))
-    assert rows(build.describe_models(later).select("row_count")) == [(1,)] * 5
+    assert [later.table(model).count() for model in build.MODEL_KINDS] == [1] * 5
+
+
+def test_catalog_names_are_taken_over_only_where_that_is_harmless(spark, warehouse):
+    def publish(owner, name, size):
+        assert owner.publish_table(name, spark.range(size)).count() == size
+        return spark.table(name).count()
+
+    assert [publish(Warehouse.in_scratch(spark), "contested", size) for size in (1, 2)] == [1, 2]
+    assert publish(warehouse, "contested", 3) == 3
+    assert publish(Warehouse.in_scratch(spark), "contested", 4) == 3
+    spark.range(5).write.saveAsTable("managed")
+    assert publish(warehouse, "managed", 6) == 5
 
 
 def test_each_day_reports_a_full_refresh_over_the_documents_so_far(spark, tiny_data):

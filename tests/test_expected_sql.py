@@ -35,17 +35,12 @@ def comparisons(request, spark, data_dirs):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
-def test_models_are_read_back_under_their_names(spark, data_dirs, data):
-    assert_matches_sql(QUERIES["build_warehouse"](spark, data_dirs[data]), "build_warehouse", data_dirs[data])
-
-
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(stated_queries())))
 def test_query_without_sql_gives_nothing_for_empty_inputs(spark, data_dirs, name):
     assert QUERIES[name](spark, data_dirs["empty"]).collect() == []
 
 
-@pytest.mark.parametrize("name", sorted(set(stated_queries()) - {"build_warehouse"}))
+@pytest.mark.parametrize("name", stated_queries())
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 def test_query_matches_its_sql(comparisons, data, name):
     comparisons[data, name].result()
