@@ -68,7 +68,8 @@ def comparison_series(view: DataFrame) -> DataFrame:
 
 def paired_margins(view: DataFrame) -> DataFrame:
     """Both sides' margins next to each other, for the quarters in which at least one has it."""
-    quarters = view.where(F.isnotnull("margin")).groupBy("comparison_id", "quarter_start")
+    # Partitioning by the comparison alone also serves every later step by comparison.
+    quarters = view.where(F.isnotnull("margin")).repartition("comparison_id").groupBy("comparison_id", "quarter_start")
     return quarters.agg(*[F.max(_on_side(side, "margin")).alias(f"margin_{side}") for side in "ab"])
 
 
@@ -93,17 +94,22 @@ def widest_gaps(gaps: DataFrame) -> DataFrame:
 
 
 def macro_overlay(comparisons: DataFrame, view: DataFrame, calendar: dashboard.Calendar) -> DataFrame:
-    """Both margins beside the chosen macro series, for every quarter of the fact table within the years."""
+    """Both margins beside the chosen macro series, for every quarter of the fact table within the years.
+
+    A comparison's margins are attached as one map before it fans out over the quarters, which are never shuffled.
+    """
     start = F.greatest("year_from", F.lit(calendar.first_year))
     end = F.least("year_to", F.lit(calendar.last_year))
     years = F.when(F.lit(calendar.first_year is not None) & (start <= end), F.sequence(start, end))
-    macro_line = (
-        comparisons.select("comparison_id", "macro_name", F.explode(years).alias("year"))
+    entry = F.struct("quarter_start", F.struct("margin_a", "margin_b"))
+    lines = paired_margins(view).groupBy("comparison_id").agg(F.map_from_entries(F.collect_list(entry)).alias("line"))
+    macro_value = column_named_by("macro_name", MACROS).alias("macro_value")
+    return (
+        comparisons.join(lines.hint("merge"), "comparison_id", "left")
+        .withColumn("year", F.explode(years))
         .join(F.broadcast(calendar.quarters), "year")
-        .select("comparison_id", "quarter_start", column_named_by("macro_name", MACROS).alias("macro_value"))
-    )
-    return macro_line.join(paired_margins(view), ["comparison_id", "quarter_start"], "left").select(
-        "comparison_id", "quarter_start", "margin_a", "margin_b", "macro_value"
+        .withColumn("margins", F.col("line")[F.col("quarter_start")])
+        .select("comparison_id", "quarter_start", "margins.*", macro_value)
     )
 
 

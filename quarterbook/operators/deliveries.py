@@ -1,4 +1,4 @@
-"""Views of delivered facts. Each works on a batch and on a stream alike."""
+"""Views of delivered facts: what they overturn, how often they repeat, and how clean and punctual they are."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quarterbook.functions.parsing import iso_date
 from quarterbook.functions.periods import utc_date
 from quarterbook.operators.mart import dated
+from quarterbook.operators.resolution import standing
 from quarterbook.operators.staging import feeds_mart, is_complete
 from quarterbook.sources.schemas import RAW_FACT_COLUMNS
 
@@ -15,23 +16,19 @@ _CELL = ["company_id", "quarter_start", "metric"]
 
 
 def published_amounts(resolved: DataFrame) -> DataFrame:
-    """The amounts that the fact table shows for dated quarters, with what a new fact has to beat."""
-    return dated(resolved.where(feeds_mart())).select(
-        *_CELL, *[F.col(name).alias(f"published_{name}") for name in ("value", "concept_priority", "filed")]
-    )
+    """The amounts that the fact table shows for dated quarters, with the standing that a new fact has to beat."""
+    shown = dated(resolved.where(feeds_mart()))
+    return shown.select(*_CELL, F.col("value").alias("published_value"), standing().alias("published_standing"))
 
 
 def overturning_facts(staged_deliveries: DataFrame, published: DataFrame) -> DataFrame:
     """The distinct new values, per delivery, that beat a published one by a better tag or a later filing."""
-    priority, held_priority = F.col("concept_priority"), F.col("published_concept_priority")
-    later = F.isnotnull("filed") & (F.isnull("published_filed") | (F.col("filed") > F.col("published_filed")))
-    wins = (priority < held_priority) | ((priority == held_priority) & later)
+    offers = staged_deliveries.where(feeds_mart()).groupBy("delivery_id", *_CELL, F.col("value").alias("new_value"))
     return (
-        staged_deliveries.where(feeds_mart())
+        offers.agg(F.min(standing()).alias("standing"))
         .join(published, _CELL)
-        .where(wins & (F.col("value") != F.col("published_value")))
-        .select("delivery_id", *_CELL, F.col("value").alias("new_value"), "published_value")
-        .dropDuplicates()
+        .where("standing < published_standing AND new_value != published_value")
+        .select("delivery_id", *_CELL, "new_value", "published_value")
     )
 
 

@@ -1,6 +1,7 @@
 """From current documents to raw rows, by way of the company, concept and series registries.
 
-No registry is broadcast by force: Spark does so only after checking its size.
+The concept registry has one row per metric and is broadcast. The other two grow with the data, so Spark
+broadcasts them only after checking their size.
 """
 
 from pyspark.sql import DataFrame
@@ -25,7 +26,7 @@ def keep_unit(entries: DataFrame, unit: str = UNIT, taxonomy: str = TAXONOMY) ->
 
 def tag_concepts(entries: DataFrame, concept_registry: DataFrame) -> DataFrame:
     """The entries under registered concepts, with their metric and tag priority."""
-    return entries.join(rank_concepts(concept_registry), "concept")
+    return entries.join(F.broadcast(rank_concepts(concept_registry)), "concept")
 
 
 def tag_companies(fetches: DataFrame, companies: DataFrame) -> DataFrame:

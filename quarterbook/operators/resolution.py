@@ -25,6 +25,8 @@ _AFTER_EVERY_DATE = 2**31 - 1
 # A filing rank has three places: tag priority, filing day since the year 1, and day within the quarter.
 _PRIORITY_STEP = 10**9
 _FILING_STEP = 100
+_FILING_DAY = "coalesce(datediff(filed, DATE '0001-01-01') + 1, 0)"
+_STANDING = f"concept_priority * {_PRIORITY_STEP}L - {_FILING_DAY} * {_FILING_STEP}"
 
 
 def precedence() -> Column:
@@ -52,12 +54,15 @@ def resolve_facts(staged: DataFrame, group: Sequence[str] = FACT_GROUP) -> DataF
     return resolved.selectExpr(*group, *[f"{value} AS {name}" for name, value in winner.items() if name not in group])
 
 
+def standing() -> Column:
+    """A fact's tag priority and filing day in one number. The least wins."""
+    return F.expr(_STANDING)
+
+
 def claim() -> Column:
     """A compact ``precedence`` for when only the winning value matters: its first three steps in one number."""
-    filing_day = "coalesce(datediff(filed, DATE '0001-01-01') + 1, 0)"
     end_day = "coalesce(datediff(period_end, quarter_start), 0)"
-    rank = f"concept_priority * {_PRIORITY_STEP}L - {filing_day} * {_FILING_STEP} - {end_day}"
-    return F.expr(f"struct({rank} AS filing_rank, -value AS value_rank)")
+    return F.expr(f"struct({_STANDING} - {end_day} AS filing_rank, -value AS value_rank)")
 
 
 def claimed_value(column: str) -> Column:

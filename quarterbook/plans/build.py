@@ -81,12 +81,13 @@ def attach(warehouse: Warehouse) -> None:
 
 
 def check(warehouse: Warehouse) -> DataFrame:
-    """Run all checks on the published marts, log each outcome and return the report. Nothing is undone."""
-    report = quality.check_marts(warehouse.table(FACT_TABLE), warehouse.table(COMPANY_DIMENSION))
-    lines = report.collect()
-    for line in lines:
-        log.info("%s %s (%d failing)", line.status, line.check_name, line.failing)
-    return literal_table(warehouse.spark, lines, report.schema)
+    """Run all checks on the published marts; log, write and return the report. A failure undoes nothing."""
+    outcomes = quality.check_marts(warehouse.table(FACT_TABLE), warehouse.table(COMPANY_DIMENSION))
+    report = warehouse.write_report("checks", outcomes)
+    for line in report.collect():
+        level = logging.WARNING if line.failing else logging.INFO
+        log.log(level, "%s %s (%d failing)", line.status, line.check_name, line.failing)
+    return report
 
 
 def refresh(warehouse: Warehouse, feeds: Sequence[ingestion.Feed], companies: DataFrame) -> DataFrame:

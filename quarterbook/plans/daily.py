@@ -49,7 +49,7 @@ class DailyRefresh:
         self._retry_pause = retry_pause
         self._indexes: dict[str, DataFrame] = {}
         self._steps = RecordLog(self._spark, warehouse.path("runs", "steps"))
-        self._runs = RecordLog(self._spark, warehouse.path("runs", "finished"))
+        self._runs = RecordLog(self._spark, warehouse.path("runs", "days"))
 
     def fetch_days(self) -> list[date]:
         """The UTC days on which any document was fetched, in order."""
@@ -62,19 +62,21 @@ class DailyRefresh:
         for day in self.fetch_days():
             if day not in finished:
                 self.run_day(day)
-        # Running an older day rolls the tables back, so the newest day then has to be published again.
-        newest = max(self._finished(), default=None)
-        if newest is not None and self._runs.last()["run_date"] != newest.isoformat():
-            self.run_day(newest)
+        # A run of an older day rolls the tables back and a broken one leaves them half done. Either way the newest
+        # day has to be published again.
+        finished = self._finished()
+        if finished and self._runs.last() != finished[max(finished)]:
+            self.run_day(max(finished))
 
     def run_day(self, day: date) -> None:
         """Rebuild from all documents fetched by the end of the day. Failing checks do not stop the run."""
         warehouse, step = self._warehouse, partial(self._step, day)
+        self._runs.append({"run_date": day.isoformat(), "finished": False})
         ingests = {f"ingest_{feed.name}": partial(self._ingest, feed, day) for feed in self._feeds}
         run_together(self._spark, [partial(step, name, ingest, INGEST_RETRIES) for name, ingest in ingests.items()])
         step("load", partial(build.load_raw, warehouse, ingestion.landing_folder(warehouse)))
         step("transform", partial(build.transform, warehouse, self._companies))
-        self._runs.append({"run_date": day.isoformat(), **step("check", self._check_and_measure)})
+        self._runs.append({"run_date": day.isoformat(), "finished": True, **step("check", self._check_and_measure)})
 
     def report(self) -> DataFrame:
         """What each finished day published. A day that was run again appears once."""
@@ -84,7 +86,7 @@ class DailyRefresh:
     def require_passing(self) -> None:
         """Gate: raise if checks failed on the tables that the latest run left published."""
         latest = self._runs.last()
-        if latest is not None and latest["failed_checks"]:
+        if latest is not None and latest.get("failed_checks"):
             raise quality.QualityError(f"Failed checks on {latest['run_date']}: {', '.join(latest['failed_checks'])}")
 
     def step_log(self) -> DataFrame:
@@ -96,7 +98,7 @@ class DailyRefresh:
         return literal_table(self._spark, rows, "run_date DATE, step STRING, attempt INT, status STRING, error STRING")
 
     def _finished(self) -> dict[date, dict]:
-        return {date.fromisoformat(run["run_date"]): run for run in self._runs.records()}
+        return {date.fromisoformat(run["run_date"]): run for run in self._runs.records() if run["finished"]}
 
     def _ingest(self, feed: ingestion.Feed, day: date) -> None:
         # Bodies are checked once, however many days are run.

@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.sources.files import child, write_parquet
+from quarterbook.sources.files import child, qualified, write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -21,10 +21,11 @@ def scratch_root(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out. It then gets a temporary folder, which is
     removed when the process ends.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _choosing_root:
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _temporary_folder(context.master))
+        current = context.getCheckpointDir()
+        if current is None or (configured and not current.startswith(qualified(spark, configured))):
+            context.setCheckpointDir(configured or _temporary_folder(context.master))
         return context.getCheckpointDir()
 
 

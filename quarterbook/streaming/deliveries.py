@@ -9,7 +9,7 @@ from quarterbook.sources.schemas import RAW_FACT_COLUMNS
 from quarterbook.sources.tables import read_table
 from quarterbook.sources.warehouse import Warehouse
 from quarterbook.streaming.landing import Landing
-from quarterbook.streaming.sinks import append_rows, keep_totals
+from quarterbook.streaming.sinks import append_unseen, keep_totals, read_or_empty
 
 
 def refresh_mart(landing: Landing, table: IncrementalMart) -> DataFrame:
@@ -28,8 +28,13 @@ def raise_alerts(landing: Landing, raw_facts: DataFrame) -> DataFrame:
     if not files.is_complete(spark, baseline):
         resolved = resolution.resolve_facts(staging.stage_facts(raw_facts))
         files.write_parquet(deliveries.published_amounts(resolved), baseline)
-    alerts = deliveries.overturning_facts(staging.stage_facts(landing.stream()), spark.read.parquet(baseline))
-    return append_rows(landing, "restatement_alerts", alerts)
+    published, path = spark.read.parquet(baseline), landing.warehouse.table_path("restatement_alerts")
+
+    def alerts(delivered: DataFrame) -> DataFrame:
+        return deliveries.overturning_facts(staging.stage_facts(delivered), published)
+
+    landing.for_each_batch("restatement_alerts", lambda batch, name: append_unseen(alerts(batch), path, name))
+    return read_or_empty(spark, path, alerts(landing.stream()).schema)
 
 
 def deduplicate(landing: Landing) -> DataFrame:

@@ -65,6 +65,10 @@ class Landing:
             query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
 
-    def for_each_batch(self, job: str, apply: Callable[[DataFrame, str], None]) -> None:
-        """Drain the landed rows through a function of a batch and its name, which a replay of it keeps."""
-        self.drain(job, self.stream().writeStream.foreachBatch(lambda rows, number: apply(rows, f"batch-{number}")))
+    def for_each_batch(self, job: str, apply: Callable[[DataFrame, str], None], rows: DataFrame | None = None) -> None:
+        """Drain the landed rows, or a stream derived from them, through a function of a batch and its name.
+
+        A batch that is replayed after a stop keeps its name.
+        """
+        writer = (self.stream() if rows is None else rows).writeStream.outputMode("update")
+        self.drain(job, writer.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}")))

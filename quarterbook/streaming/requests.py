@@ -5,16 +5,40 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.periods import utc_hour
 from quarterbook.operators.sql_log import with_verdict
+from quarterbook.sources.scratch import materialize
 from quarterbook.sources.warehouse import Warehouse
 from quarterbook.streaming.landing import Landing
-from quarterbook.streaming.sinks import keep_totals
+
+_VERDICT_HOUR = ["hour_start", "reason", "ok"]
+_COUNTS = "hour_start TIMESTAMP, reason STRING, ok BOOLEAN, requests BIGINT"
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """In update mode, each distinct row once: in the batch where it first appears.
+
+    Unlike ``dropDuplicates``, an aggregate merges copies inside each task, so a row that is repeated without end
+    does not flood one state partition. On a stream the current time identifies the batch, also in a replay.
+    """
+    sightings = stream.withColumn("batch", F.current_timestamp()).groupBy(*stream.columns)
+    return sightings.agg((F.min("batch") == F.max("batch")).alias("is_new")).where("is_new").drop("is_new")
 
 
 def audit(landing: Landing) -> DataFrame:
     """Judge requests as they are logged and keep hourly counts of each verdict. A request counts once."""
-    judged = with_verdict(landing.stream()).select("query_id", utc_hour("asked_at").alias("hour_start"), "reason", "ok")
-    hours = judged.dropDuplicates(["query_id"]).groupBy("hour_start", "reason", "ok")
-    return keep_totals(landing, "hourly_verdicts", hours.agg(F.count("*").alias("requests")))
+    table = landing.warehouse.keyed_table("hourly_verdicts", _COUNTS, ["hour_start"], buckets=1)
+
+    def add_counts(requests: DataFrame, name: str) -> None:
+        # Computed even for a replay that the table skips, because Spark's state only advances as a batch is read.
+        counts = materialize(requests.groupBy(*_VERDICT_HOUR).agg(F.count("*").alias("requests")))
+
+        def added(stored: DataFrame) -> DataFrame:
+            return stored.unionByName(counts).groupBy(*_VERDICT_HOUR).agg(F.sum("requests").alias("requests"))
+
+        table.rewrite(range(table.buckets), added, change=name)
+
+    judged = with_verdict(landing.stream()).withColumn("hour_start", utc_hour("asked_at"))
+    landing.for_each_batch("hourly_verdicts", add_counts, first_sightings(judged.select("query_id", *_VERDICT_HOUR)))
+    return table.read()
 
 
 def stream_sql_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,25 @@
-"""Two ways for a stream to end in a warehouse table. Both are safe against a replayed batch."""
+"""Ways for a stream to end in a warehouse table, besides upserts. Both are safe against a replayed batch."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarterbook.sources import files
 from quarterbook.sources.tables import literal_table
 from quarterbook.streaming.landing import Landing
 
 
-def append_rows(landing: Landing, table: str, rows: DataFrame) -> DataFrame:
-    """Append a stream's rows to a table exactly once, through the file sink's commit log. Returns the table."""
-    path = landing.warehouse.table_path(table)
-    landing.drain(table, rows.writeStream.format("parquet").option("path", path))
-    return _read_back(rows, path)
+def append_unseen(rows: DataFrame, path: str, batch_name: str) -> None:
+    """Append the rows that no other batch has appended. Each batch owns a partition, which its replay replaces."""
+    stored = read_or_empty(rows.sparkSession, path, StructType(list(rows.schema)).add("batch", "string"))
+    unseen = rows.join(stored.where(F.col("batch") != batch_name), rows.columns, "left_anti")
+    unseen.write.parquet(files.child(path, f"batch={batch_name}"), mode="overwrite")
 
 
 def keep_totals(landing: Landing, table: str, totals: DataFrame) -> DataFrame:
     """Rewrite a table from a streaming aggregate after every batch. Returns the table.
 
-    The aggregate's state is the truth and is written whole, so it must be small, such as a row per hour.
+    The aggregate's state is the truth and is written whole, so it must be small, such as a row per day.
     """
     path = landing.warehouse.table_path(table)
 
@@ -25,11 +27,11 @@ def keep_totals(landing: Landing, table: str, totals: DataFrame) -> DataFrame:
         rows.write.parquet(path, mode="overwrite")
 
     landing.drain(table, totals.writeStream.outputMode("complete").foreachBatch(rewrite))
-    return _read_back(totals, path)
+    return read_or_empty(landing.warehouse.spark, path, totals.schema)
 
 
-def _read_back(stream: DataFrame, path: str) -> DataFrame:
-    spark = stream.sparkSession
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stream's table, which has no rows until a first file has landed."""
     if not files.exists(spark, path):
-        return literal_table(spark, [], stream.schema)
-    return spark.read.schema(stream.schema).parquet(path)
+        return literal_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)

@@ -6,13 +6,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from quarterbook import cli
 from quarterbook.expected import expected_sql
 from quarterbook.plans import build, daily, dashboard, ingestion
 from quarterbook.session import sql_settings
 from quarterbook.sources.tables import read_table
-from quarterbook.sources.warehouse import FACT_TABLE, RAW_FACTS, NotPublishedError, Warehouse
+from quarterbook.sources.warehouse import COMPANY_DIMENSION, FACT_TABLE, RAW_FACTS, NotPublishedError, Warehouse
 from tests.builders import company, facts_document, instant, series_document, write_inputs
 from tests.compare import assert_matches_sql, assert_same_rows, connect, rows
 
@@ -153,6 +154,18 @@ def test_ingests_are_retried_twice_and_a_restart_skips_finished_days(spark, ware
     assert job.report().count() == 3
 
 
+def test_a_broken_rerun_of_a_finished_day_is_repaired(spark, warehouse, tmp_path):
+    inputs = write_inputs(tmp_path / "inputs", companies=[company("AAA")], facts_documents=FETCHES[1:])
+    assert run(warehouse, "daily", "--data", inputs) == 0
+    broken = read_table(spark, inputs, "companies").withColumn("ticker", F.raise_error("stopped").cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        daily.DailyRefresh(warehouse, ingestion.read_feeds(spark, inputs), broken).run_day(date(2025, 1, 3))
+    assert not warehouse.is_published(COMPANY_DIMENSION)
+    assert run(warehouse, "daily", "--data", inputs) == 0
+    assert warehouse.table(COMPANY_DIMENSION).count() == 1
+    assert published(warehouse) == [(30.0, None)]
+
+
 def test_the_comparison_report_needs_a_built_warehouse_and_writes_every_panel(spark, warehouse, tiny_data):
     settings = read_table(spark, tiny_data, "comparisons")
     with pytest.raises(NotPublishedError, match="Build the warehouse first"):
