@@ -105,7 +105,7 @@ class Job:
             case "mart":
                 deliveries.refresh_mart(landing, merges.IncrementalMart(self._warehouse, chosen.data))
             case "alerts":
-                deliveries.raise_alerts(landing, self._input("raw_facts"))
+                deliveries.raise_alerts(landing, merges.raw_rows(self._warehouse, chosen.data, "raw_facts"))
             case "dedup":
                 deliveries.deduplicate(landing)
             case "monitor":

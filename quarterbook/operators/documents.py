@@ -15,7 +15,8 @@ from quarterbook.sources import schemas
 def index_documents(documents: DataFrame) -> DataFrame:
     """Replace each body by ``readable``: whether it is one complete, well-formed JSON object.
 
-    No field is asked for, so the parser checks the syntax without building any value.
+    No field is asked for, so the parser checks the syntax without building any value. A readable document in
+    which a known field has the wrong type still counts, but gives no rows.
     """
     return with_computed_once(documents, readable=json_object("body", "").isNotNull()).drop("body")
 

@@ -13,7 +13,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from quarterbook.domain import MARGINS
@@ -77,15 +77,18 @@ def nearest_peers(profiles: DataFrame, k: int = PEERS, slack: float = 0.0, cell_
     def score(visitors: pd.DataFrame) -> pd.DataFrame:
         return _closest_members(visitors, k)
 
-    visits = _route(points.groupBy("cell").applyInPandas(reach, _SEARCHES), points, passes, len(features), slack)
-    # Scoring costs far more than its few bytes suggest, so adaptive execution must not merge these partitions.
-    tasks = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    scored = visits.repartition(tasks, "cell").groupBy("cell").applyInPandas(score, _CANDIDATES)
+    visits = _route(_by_cell(points).applyInPandas(reach, _SEARCHES), points, passes, len(features), slack)
+    scored = _by_cell(visits).applyInPandas(score, _CANDIDATES)
     candidates = scored.unionByName(surplus.select("company_id", "peer_id", F.lit(0.0).alias("distance")))
     peer_no = F.row_number().over(Window.partitionBy("company_id").orderBy("distance", "peer_id"))
     return candidates.select("company_id", peer_no.alias("peer_no"), "peer_id", "distance").where(F.col("peer_no") <= k)
 
 
+def _by_cell(rows: DataFrame) -> GroupedData:
+    """Group by cell over a fixed number of tasks: the work is far more than its few bytes suggest to Spark."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "cell").groupBy("cell")
+
+
 def _assign_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, int]:
     """Split until no cell is over twice the size. Each pass appends ``_DEPTH`` bits to the cell numbers."""
 
@@ -116,20 +119,17 @@ def _assign_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, int]:
 
 def _route(searches: DataFrame, points: DataFrame, passes: int, dimensions: int, slack: float) -> DataFrame:
     """One row per search and cell whose bounding box is within its reach, pruning level by level."""
-    coordinates = [F.col("profile")[axis] for axis in range(dimensions)]
-    corners = [F.array(*map(F.min, coordinates)).alias("low"), F.array(*map(F.max, coordinates)).alias("high")]
-    gaps = [
-        F.greatest(F.col("low")[axis] - value, value - F.col("high")[axis], F.lit(0.0))
-        for axis, value in enumerate(coordinates)
-    ]
-    within_reach = F.sqrt(sum(gap * gap for gap in gaps)) * (1 + slack) <= F.col("reach")
-    visits = searches.withColumn("cell", F.shiftright("cell", _DEPTH * passes))
+    coordinates = {f"x{axis}": F.col("profile")[axis] for axis in range(dimensions)}
+    corners = [F.expr(f"{end}({x}) AS {end}_{x}") for x in coordinates for end in ("min", "max")]
+    squares = " + ".join(f"pow(greatest(min_{x} - {x}, {x} - max_{x}, 0D), 2)" for x in coordinates)
+    within_reach = F.sqrt(F.expr(squares)) * (1 + slack) <= F.col("reach")
+    visits = searches.withColumns({**coordinates, "cell": F.shiftright("cell", _DEPTH * passes)})
     for below in reversed(range(passes)):
-        boxes = points.groupBy(F.shiftright("cell", _DEPTH * below).alias("child")).agg(*corners)
-        boxes = spill(boxes.withColumn("cell", F.shiftright("child", _DEPTH)))
+        children = points.withColumns(coordinates).groupBy(F.shiftright("cell", _DEPTH * below).alias("child"))
+        boxes = spill(children.agg(*corners).withColumn("cell", F.shiftright("child", _DEPTH)))
         entered = visits.join(boxes, "cell").where(within_reach)
-        visits = entered.withColumn("cell", F.col("child")).select(*searches.columns)
-    return visits
+        visits = entered.withColumn("cell", F.col("child")).select(*visits.columns)
+    return visits.drop(*coordinates)
 
 
 def _median_cuts(sample: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:

@@ -21,6 +21,9 @@ from quarterbook.sources.scratch import materialize, spill
 from quarterbook.sources.tables import stack
 from quarterbook.sources.warehouse import FACT_TABLE
 
+# A sentence can name so many companies; a question that wants more is not understood.
+MAX_PLACES = 99
+
 _MEASURES = (*METRICS, *MARGINS, "revenue_yoy")
 _STATEMENT = (
     "WITH ask AS ({ask}),\n"
@@ -86,11 +89,11 @@ QUESTION_KINDS = (
         "best_of_year",
         r"\b(best|highest|fastest|am stärksten)\b",
         ("measure", "year", "places"),
-        """SELECT ask.*, listagg(company_id, ', ') WITHIN GROUP (ORDER BY place) AS leaders, max(mean) AS best
+        f"""SELECT ask.*, listagg(company_id, ', ') WITHIN GROUP (ORDER BY place) AS leaders, max(mean) AS best
            FROM (SELECT *, row_number() OVER (PARTITION BY measure, year ORDER BY mean DESC, company_id) AS place
                  FROM (SELECT measure, year, company_id, round(avg(value), 12) AS mean
                        FROM figures SEMI JOIN ask USING (measure, year) GROUP BY ALL))
-           JOIN ask USING (measure, year) WHERE place <= 99 AND place <= places GROUP BY ALL""",
+           JOIN ask USING (measure, year) WHERE place <= {MAX_PLACES} AND place <= places GROUP BY ALL""",
         "The best mean {measure} of {year} was that of {leaders}, reaching {best}.",
     ),
     QuestionKind(
@@ -159,36 +162,46 @@ def answer_questions(requests: DataFrame, mart: DataFrame) -> DataFrame:
 
 def understand(questions: DataFrame) -> DataFrame:
     """Add each question's ``kind``, the details that this kind uses, and an ``ask_key`` shared by equal asks."""
-    text = F.col("question")
-    words = F.translate(F.lower(text), "_-", "  ")
-    tickers = F.regexp_extract_all(text, F.lit(r"\b(?!CPI\b)([A-Z][A-Z0-9]+)\b"))
+    details = _details()
+    understood = (
+        questions.transform(
+            with_computed_once,
+            words=F.regexp_replace(F.lower("question"), "[_-]", " "),
+            tickers=F.regexp_extract_all("question", F.lit(r"\b(?!CPI\b)([A-Z][A-Z0-9]+)\b")),
+        )
+        .transform(with_computed_once, **details)
+        .transform(with_computed_once, kind=F.coalesce(*[F.when(_fits(kind), kind.name) for kind in QUESTION_KINDS]))
+    )
+    users = {name: [kind.name for kind in QUESTION_KINDS if name in kind.details] for name in details}
+    used = {name: F.when(F.col("kind").isin(kinds), F.col(name)) for name, kinds in users.items()}
+    ask_key = F.coalesce(*[F.when(F.col("kind") == kind.name, _ask_key(kind)) for kind in QUESTION_KINDS], F.lit(""))
+    return understood.withColumns({**used, "ask_key": ask_key}).drop("words", "tickers")
+
+
+def _details() -> dict[str, Column]:
+    """What can be picked out of a question's lower-cased ``words`` and its upper-case ``tickers``."""
 
     def found(pattern: str) -> Column:
-        return F.nullif(F.regexp_extract(words, pattern, 1), F.lit(""))
+        return F.regexp_substr("words", F.lit(rf"\b(?:{pattern})\b"))
 
     def one_of(names: tuple[str, ...]) -> Column:
-        return F.translate(found(rf"\b({'|'.join(sorted(names, reverse=True))})\b".replace("_", " ")), " ", "_")
+        return F.translate(found("|".join(sorted(names, key=len, reverse=True)).replace("_", " ")), " ", "_")
 
-    details = {
-        "measure": F.when(words.rlike(r"\b(growth|grew|wuchs)\b"), "revenue_yoy").otherwise(one_of(_MEASURES)),
+    return {
+        "measure": F.when(found("growth|grew|wuchs").isNotNull(), "revenue_yoy").otherwise(one_of(_MEASURES)),
         "macro": one_of(MACROS),
-        "company_id": F.get(tickers, 0),
-        "other_id": F.get(tickers, 1),
-        "year": found(r"\b((?:19|20)[0-9]{2})\b").cast("int"),
-        # A sentence can name up to 99 companies; a question that wants more is not understood.
-        "places": F.when(words.rlike("[0-9] companies"), found(r"\b([0-9]{1,2}) companies").cast("int")).otherwise(1),
+        "company_id": F.get("tickers", 0),
+        "other_id": F.get("tickers", 1),
+        "year": found("(?:19|20)[0-9]{2}").cast("int"),
+        "places": F.coalesce(found("[0-9]+(?= companies)"), F.lit("1")).try_cast("int"),
     }
-    fitting = []
-    for kind in QUESTION_KINDS:
-        # A company or year that a kind would ignore changes the meaning, so it rules that kind out.
-        tests = [F.isnotnull(name) for name in kind.details]
-        tests += [F.isnull(name) for name in ("company_id", "other_id", "year") if name not in kind.details]
-        fitting.append(F.when(F.least(*tests) & words.rlike(kind.cue), kind.name))
-    understood = with_computed_once(with_computed_once(questions, **details), kind=F.coalesce(*fitting))
-    users = {name: [kind.name for kind in QUESTION_KINDS if name in kind.details] for name in details}
-    used = {name: F.when(F.col("kind").isin(kinds), F.col(name)) for name, kinds in users.items()}
-    ask_key = F.coalesce(*[F.when(F.col("kind") == kind.name, _ask_key(kind)) for kind in QUESTION_KINDS], F.lit(""))
-    return understood.withColumns({**used, "ask_key": ask_key})
+
+
+def _fits(kind: QuestionKind) -> Column:
+    """A company or year that a kind would ignore changes the meaning, so it rules that kind out."""
+    needed = [f"{name} IS NOT NULL" for name in kind.details]
+    unused = [f"{name} IS NULL" for name in ("company_id", "other_id", "year") if name not in kind.details]
+    return F.expr(" AND ".join([*needed, *unused, f"places <= {MAX_PLACES}"])) & F.col("words").rlike(kind.cue)
 
 
 def _ask_key(kind: QuestionKind) -> Column:

@@ -27,8 +27,6 @@ class IncrementalMart:
     claims, so a merge never rereads the raw history, and a restatement of any age costs the same as a new
     filing. Keeping the better claim is idempotent and ignores order: a merge can be repeated, or rerun after a
     stop at any point.
-
-    It starts from the warehouse's raw tables or, where none are loaded, from those in ``data_dir``.
     """
 
     def __init__(self, warehouse: Warehouse, data_dir: str):
@@ -46,7 +44,7 @@ class IncrementalMart:
 
     def raw_history(self) -> DataFrame:
         """The loaded raw facts and every fact delivered since."""
-        loaded = _raw_rows(self._warehouse, self._data_dir, "raw_facts")
+        loaded = raw_rows(self._warehouse, self._data_dir, "raw_facts")
         if not files.exists(self._spark, self._delivered):
             return loaded
         reader = self._spark.read.schema(schemas.RAW_FACTS)
@@ -83,13 +81,19 @@ class IncrementalMart:
 
     @cached_property
     def _macro(self) -> DataFrame:
-        return materialize(macro.macro_context(_raw_rows(self._warehouse, self._data_dir, "raw_series")))
+        return materialize(macro.macro_context(raw_rows(self._warehouse, self._data_dir, "raw_series")))
 
     def _rows(self, claims: DataFrame) -> DataFrame:
         metrics = mart.quarterly_metrics(resolution.claimed_amounts(claims), self._macro)
         return mart.profitability(metrics, self._companies)
 
 
+def raw_rows(warehouse: Warehouse, data_dir: str, source: str) -> DataFrame:
+    """The warehouse's raw facts or series or, if none are loaded, those in ``data_dir``."""
+    name, _ = RAW_SOURCES[source]
+    return warehouse.table(name) if warehouse.is_published(name) else read_table(warehouse.spark, data_dir, source)
+
+
 def open_raw_table(warehouse: Warehouse, data_dir: str, source: str) -> KeyedTable:
     """The warehouse's raw facts or series, ready for upserts.
 
@@ -172,11 +176,6 @@ def _landed_dir(warehouse: Warehouse, data_dir: str, source: str) -> str:
     return landing if files.is_complete(warehouse.spark, table_path(landing, source)) else data_dir
 
 
-def _raw_rows(warehouse: Warehouse, data_dir: str, source: str) -> DataFrame:
-    name, _ = RAW_SOURCES[source]
-    return warehouse.table(name) if warehouse.is_published(name) else read_table(warehouse.spark, data_dir, source)
-
-
 def _fingerprint(rows: DataFrame) -> str:
     count, checksum = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))).first()
     return f"rows-{count}-{int(checksum or 0) & (2**64 - 1):016x}"
