@@ -1,6 +1,7 @@
 """Two-company comparisons, computed for a whole table of saved settings at once.
 
-``comparison_view`` makes the one join with the fact table. The panels are all derived from its result.
+``comparison_view`` makes the one join with the fact table. The panels are derived from its result, some
+by way of ``paired_margins``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -73,9 +74,9 @@ def paired_margins(view: DataFrame) -> DataFrame:
     return quarters.agg(*[F.max(_on_side(side, "margin")).alias(f"margin_{side}") for side in "ab"])
 
 
-def margin_gaps(view: DataFrame) -> DataFrame:
+def margin_gaps(paired: DataFrame) -> DataFrame:
     """The first company's margin minus the second's, for the quarters in which both have one."""
-    return paired_margins(view).dropna().withColumn("margin_gap", F.col("margin_a") - F.col("margin_b"))
+    return paired.dropna().withColumn("margin_gap", F.col("margin_a") - F.col("margin_b"))
 
 
 def widest_gaps(gaps: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def widest_gaps(gaps: DataFrame) -> DataFrame:
     )
 
 
-def macro_overlay(comparisons: DataFrame, view: DataFrame, calendar: dashboard.Calendar) -> DataFrame:
+def macro_overlay(comparisons: DataFrame, paired: DataFrame, calendar: dashboard.Calendar) -> DataFrame:
     """Both margins beside the chosen macro series, for every quarter of the fact table within the years.
 
     A comparison's margins are attached as one map before it fans out over the quarters, which are never shuffled.
@@ -102,7 +103,7 @@ def macro_overlay(comparisons: DataFrame, view: DataFrame, calendar: dashboard.C
     end = F.least("year_to", F.lit(calendar.last_year))
     years = F.when(F.lit(calendar.first_year is not None) & (start <= end), F.sequence(start, end))
     entry = F.struct("quarter_start", F.struct("margin_a", "margin_b"))
-    lines = paired_margins(view).groupBy("comparison_id").agg(F.map_from_entries(F.collect_list(entry)).alias("line"))
+    lines = paired.groupBy("comparison_id").agg(F.map_from_entries(F.collect_list(entry)).alias("line"))
     macro_value = column_named_by("macro_name", MACROS).alias("macro_value")
     return (
         comparisons.join(lines.hint("merge"), "comparison_id", "left")

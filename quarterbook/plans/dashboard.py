@@ -20,14 +20,15 @@ def comparison_panels(warehouse: Warehouse, settings: DataFrame) -> dict[str, Da
         warehouse.spark,
         [partial(materialize, comparisons.comparison_view(settings, facts)), partial(dashboard.Calendar.of, facts)],
     )
-    gaps = materialize(comparisons.margin_gaps(view))
+    paired = materialize(comparisons.paired_margins(view))
+    gaps = comparisons.margin_gaps(paired)
     return {
         "comparison_summary": comparisons.comparison_summary(settings, view, gaps, calendar),
         "kpi_cards": comparisons.kpi_cards(view),
         "margin_gap": gaps,
         "widest_gap": comparisons.widest_gaps(gaps),
         "comparison_series": comparisons.comparison_series(view),
-        "macro_overlay": comparisons.macro_overlay(settings, view, calendar),
+        "macro_overlay": comparisons.macro_overlay(settings, paired, calendar),
     }
 
 
@@ -72,7 +73,7 @@ def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def margin_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarterly gap between the two companies' chosen margin, for every comparison."""
-    return comparisons.margin_gaps(comparison_view(spark, data_dir))
+    return comparisons.margin_gaps(comparisons.paired_margins(comparison_view(spark, data_dir)))
 
 
 def widest_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +91,8 @@ def macro_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = read_table(spark, data_dir, "comparisons")
     shown = ("company_id", "company_name", "quarter_start", "year", "revenue", "revenue_yoy", *MARGINS, *MACROS)
     facts = materialize(models.fact_rows(spark, data_dir).select(*shown))
-    view = comparisons.comparison_view(settings, facts)
-    return comparisons.macro_overlay(settings, view, dashboard.Calendar.of(facts))
+    paired = comparisons.paired_margins(comparisons.comparison_view(settings, facts))
+    return comparisons.macro_overlay(settings, paired, dashboard.Calendar.of(facts))
 
 
 def macro_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
