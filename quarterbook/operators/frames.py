@@ -56,16 +56,23 @@ def group_medians(numbered: DataFrame, group: Sequence[str], value: str) -> Data
 
 
 def join_hot_keys(
-    many: DataFrame, few: DataFrame, key: str, spread_by: str, how: str = "inner", rows_per_slice: int = ROWS_PER_SLICE
+    many: DataFrame,
+    few: DataFrame,
+    key: str,
+    spread_by: ColumnOrName,
+    how: str = "inner",
+    rows_per_slice: int = ROWS_PER_SLICE,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner- or left-join a table in which one key may hold any share of the rows to one with few rows per key.
+    """Inner-, left-, semi- or anti-join a table in which a key may hold any share of the rows to one with few per key.
 
     The rows of a hot key are cut into slices by a hash of ``spread_by``, and only that key's partners are
     copied to each slice. The broadcast list holds the ``MAX_HOT_KEYS`` largest keys; any other key has less
-    than that fraction of the rows and is joined whole.
+    than that fraction of the rows and is joined whole. A caller that has the ``count`` of each key in
+    ``many`` can pass it as ``sizes`` and save a pass.
     """
-    sizes = many.groupBy(key).count().where(F.col("count") > rows_per_slice)
-    largest = sizes.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
+    sizes = many.groupBy(key).count() if sizes is None else sizes
+    largest = sizes.where(F.col("count") > rows_per_slice).orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
     hot = F.broadcast(largest.select(key, F.ceil(F.col("count") / rows_per_slice).alias("slices")))
     slices = F.coalesce("slices", F.lit(1))
     sliced = many.join(hot, key, "left").withColumn("slice_no", F.pmod(F.xxhash64(spread_by), slices))

@@ -1,5 +1,6 @@
 """Small file operations through Hadoop's file system API, so that they work on any shared storage."""
 
+import fnmatch
 import json
 import threading
 from typing import Any
@@ -41,6 +42,30 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file."""
+    file_system, hadoop_path = _locate(spark, path)
+    stream = file_system.create(hadoop_path, True)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that fit a shell pattern, sorted; none if the folder is absent."""
+    file_system, hadoop_path = _locate(spark, folder)
+    entries = file_system.listStatus(hadoop_path) if file_system.exists(hadoop_path) else ()
+    return sorted(fnmatch.filter((entry.getPath().getName() for entry in entries), pattern))
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is still free."""
+    file_system, hadoop_path = _locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(hadoop_path, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}; is another process writing there?")
+
+
 class RecordLog:
     """An append-only log of small JSON records in a folder, kept by one process at a time.
 
@@ -56,14 +81,9 @@ class RecordLog:
         """Add a record after all earlier ones."""
         with self._lock:
             name = self._name(self._length())
-            file_system, draft = _locate(self._spark, child(self._folder, f"_{name}"))
-            stream = file_system.create(draft, True)
-            try:
-                stream.write(json.dumps(record).encode())
-            finally:
-                stream.close()
-            if not file_system.rename(draft, _locate(self._spark, child(self._folder, name))[1]):
-                raise OSError(f"Could not add {name} to {self._folder}; is another process writing there?")
+            draft = child(self._folder, f"_{name}")
+            write_bytes(self._spark, draft, json.dumps(record).encode())
+            rename(self._spark, draft, child(self._folder, name))
 
     def records(self) -> list[dict[str, Any]]:
         """All records, oldest first."""
