@@ -66,15 +66,15 @@ def join_hot_keys(
 ) -> DataFrame:
     """Inner-, left-, semi- or anti-join a table in which a key may hold any share of the rows to one with few per key.
 
-    The rows of a hot key are cut into slices by a hash of ``spread_by``, and only that key's partners are
+    The rows of a hot key, null included, are cut into slices by a hash of ``spread_by``, and only its partners are
     copied to each slice. The broadcast list holds the ``MAX_HOT_KEYS`` largest keys; any other key has less
     than that fraction of the rows and is joined whole. A caller that has the ``count`` of each key in
     ``many`` can pass it as ``sizes`` and save a pass.
     """
     sizes = many.groupBy(key).count() if sizes is None else sizes
     largest = sizes.where(F.col("count") > rows_per_slice).orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
-    hot = F.broadcast(largest.select(key, F.ceil(F.col("count") / rows_per_slice).alias("slices")))
-    slices = F.coalesce("slices", F.lit(1))
-    sliced = many.join(hot, key, "left").withColumn("slice_no", F.pmod(F.xxhash64(spread_by), slices))
-    copied = few.join(hot, key, "left").withColumn("slice_no", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return sliced.drop("slices").join(copied.drop("slices"), [key, "slice_no"], how).drop("slice_no")
+    hot = F.broadcast(largest.select(key, F.ceil(F.col("count") / rows_per_slice)).toDF("hot_key", "slices"))
+    is_hot, slices = F.col(key).eqNullSafe(F.col("hot_key")), F.coalesce("slices", F.lit(1))
+    sliced = many.join(hot, is_hot, "left").withColumn("slice_no", F.pmod(F.xxhash64(spread_by), slices))
+    copied = few.join(hot, is_hot, "left").withColumn("slice_no", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return sliced.drop(*hot.columns).join(copied.drop(*hot.columns), [key, "slice_no"], how).drop("slice_no")

@@ -3,6 +3,7 @@
 import fnmatch
 import json
 import threading
+import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, child(folder, "_SUCCESS"))
 
 
+def completed_at(spark: SparkSession, folder: str) -> int | None:
+    """When, in milliseconds, the latest Spark write to the folder finished, if it has."""
+    file_system, marker = _locate(spark, child(folder, "_SUCCESS"))
+    return file_system.getFileStatus(marker).getModificationTime() if file_system.exists(marker) else None
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The stored size of a file, or of everything in a folder."""
     file_system, hadoop_path = _locate(spark, path)
@@ -66,6 +73,15 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}; is another process writing there?")
 
 
+def temporary_child(spark: SparkSession, folder: str, purpose: str) -> str:
+    """A new, unique path inside a folder. What this application writes there is removed when it ends."""
+    path = child(folder, f"{purpose}-{uuid.uuid4().hex}")
+    file_system, hadoop_path = _locate(spark, path)
+    file_system.mkdirs(hadoop_path)
+    file_system.deleteOnExit(hadoop_path)
+    return path
+
+
 class RecordLog:
     """An append-only log of small JSON records in a folder, kept by one process at a time.
 

@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.sources.files import child, qualified, write_parquet
+from quarterbook.sources.files import child, qualified, temporary_child, write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -41,12 +41,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spill(rows: DataFrame) -> DataFrame:
-    """Write rows to a scratch table and return them read back.
+    """Write rows to a scratch table that lasts as long as the application, and return them read back.
 
     Loops use this in place of ``materialize``: a checkpoint inherits the optimizer's size estimate, which
     multiplies with every join of every pass, whereas a table is planned by its true size.
     """
-    return write_parquet(rows, new_folder(rows.sparkSession, "spill"))
+    spark = rows.sparkSession
+    return write_parquet(rows, temporary_child(spark, scratch_root(spark), "spill"))
 
 
 def _temporary_folder(master: str) -> str:
