@@ -1,8 +1,8 @@
 """Running ad-hoc SQL over a fixed set of tables, behind the read-only guard.
 
 The guard's verdict comes first, but it only looks at words. An accepted text must also parse as one query by
-Spark's own grammar, and resolve to no catalog table and no host code, in a session whose only views are the
-readable tables. This protects against mistakes; it does not replace storage permissions.
+Spark's own grammar, and draw its rows from nothing but the session's views and literals, without host code.
+This protects against mistakes; it does not replace storage permissions.
 """
 
 import json
@@ -13,7 +13,7 @@ from functools import partial
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -27,8 +27,13 @@ from quarterbook.sources.tables import literal_table
 PREVIEW_ROWS = 20
 NO_ROWS = "No rows matched."
 
-# Nodes of a resolved plan that call a JVM method, a script or a user-defined function.
-_HOST_CODE = re.compile("Reflect|ScriptTransformation|UD[AT]?F")
+# Nodes of a resolved plan that call a JVM method, a script or a user-defined function, or describe the installation.
+_HOST_CODE = re.compile("Reflect|ScriptTransformation|UD[AT]?F|^InputFile|^CurrentUser$|^SQLKeywords$|^Collations$")
+# Where rows may come from: the files behind a view, a common table expression, or literals.
+_ROW_SOURCES = {"LogicalRelation", "CTERelationRef", "UnionLoopRef", "OneRowRelation", "LocalRelation"}
+# SQLSTATE classes of the errors that a text causes: an unsupported feature, a subquery with too many rows, bad data
+# (casts, arithmetic), bad syntax or names, an exceeded limit, and an error that the text raises itself.
+_TEXT_FAULTS = ("0A", "21", "22", "23", "42", "54", "P0")
 
 
 class UnsafeQueryError(ValueError):
@@ -46,7 +51,10 @@ class Outcome:
 
 
 def run_saved(sandbox: SparkSession, saved_queries: DataFrame) -> dict[int, Outcome]:
-    """Judge all saved queries and run the accepted ones side by side. One failure affects no other text."""
+    """Judge all saved queries and run the accepted ones side by side. One failing text affects no other.
+
+    An error that the text did not cause, such as a damaged file or a lost cluster, is raised.
+    """
     judged = with_verdict(saved_queries).select("saved_id", "unfenced", "reason").collect()
     outcomes = run_together(sandbox, [partial(_run, sandbox, row.unfenced, row.reason) for row in judged])
     return {row.saved_id: outcome for row, outcome in zip(judged, outcomes, strict=True)}
@@ -88,9 +96,19 @@ def _run(sandbox: SparkSession, text: str | None, reason: str) -> Outcome:
         # Computing every row now brings out errors that a count or a preview would never reach.
         return Outcome("answered", reason, materialize(_vetted(sandbox, text)))
     except (PySparkException, Py4JJavaError, UnsafeQueryError) as error:
+        if not _is_fault_of_text(error):
+            raise
         return Outcome("failed", reason, error=str(error).strip())
 
 
+def _is_fault_of_text(error: Exception) -> bool:
+    if isinstance(error, UnsafeQueryError | AnalysisException):
+        return True
+    # The outermost state decides: a file that cannot be read may well have bad data as its cause.
+    state = re.search(r"SQLSTATE: (\w{5})", str(error))
+    return state is not None and state[1].startswith(_TEXT_FAULTS)
+
+
 def _vetted(sandbox: SparkSession, text: str) -> DataFrame:
     """The text's result, not yet computed. Raises unless it is one query over the session's own views."""
     # Spark runs a command the moment it is handed one. This form takes nothing but a query, and runs nothing.
@@ -100,6 +118,8 @@ def _vetted(sandbox: SparkSession, text: str) -> DataFrame:
         kind = node.get("class", "").rpartition(".")[2]
         if _HOST_CODE.search(kind):
             raise UnsafeQueryError("Host code cannot be called.")
+        if node.get("num-children") == 0 and ".expressions." not in node["class"] and kind not in _ROW_SOURCES:
+            raise UnsafeQueryError("Table functions cannot be read.")
         if kind == "SubqueryAlias" and node["identifier"]["qualifier"]:
             raise UnsafeQueryError(f"The catalog table {node['identifier']['name']} cannot be read.")
     return result

@@ -2,7 +2,6 @@
 
 import logging
 import threading
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +24,13 @@ SCHEMAS = {
     FACT_TABLE: schemas.PROFITABILITY,
 }
 
+_SANDBOX_SETTINGS = {
+    "spark.sql.runSQLOnFiles": "false",
+    # Otherwise ${env:NAME} and ${system:name} in a text would reveal the application's environment.
+    "spark.sql.variable.substitute": "false",
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.ansi.doubleQuotedIdentifiers": "true",
+}
 _SCRATCH_TABLE = "Published by a single run; the next one may replace it."
 _changing_catalog = threading.Lock()
 
@@ -80,7 +86,7 @@ class Warehouse:
         rows.createOrReplaceTempView(name)
         return rows
 
-    def keyed_table(self, name: str, schema: StructType | str, key: Sequence[str], buckets: int) -> KeyedTable:
+    def keyed_table(self, name: str, schema: StructType | str, key: str, buckets: int) -> KeyedTable:
         """A table that takes upserts, and whose catalog entry follows every change."""
         return KeyedTable(self.spark, self.table_path(name), schema, key, buckets, partial(self.register, name))
 
@@ -108,19 +114,22 @@ class Warehouse:
         """Write a report folder in place of the earlier one, and read it back."""
         return files.write_parquet(rows, self.path("reports", name))
 
-    def sandbox(self) -> SparkSession:
-        """A separate session whose only views are the two marts, and which cannot read files by path.
-
-        Double quotes mark identifiers there, as in standard SQL.
-        """
+    def in_new_session(self) -> "Warehouse":
+        """The same warehouse in a session that has this one's settings but none of its views."""
         session = self.spark.newSession()
         for key, value in self.spark.conf.getAll.items():
             if session.conf.isModifiable(key):
                 session.conf.set(key, value)
-        session.conf.set("spark.sql.runSQLOnFiles", "false")
-        session.conf.set("spark.sql.ansi.enabled", "true")
-        session.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", "true")
-        isolated = Warehouse(session, self.location)
+        return Warehouse(session, self.location, self.lasting)
+
+    def sandbox(self) -> SparkSession:
+        """A separate session whose only views are the two marts, and which reads neither paths nor variables.
+
+        Double quotes mark identifiers there, as in standard SQL.
+        """
+        isolated = self.in_new_session()
+        for key, value in _SANDBOX_SETTINGS.items():
+            isolated.spark.conf.set(key, value)
         for name in (FACT_TABLE, COMPANY_DIMENSION):
             isolated.publish_view(name, isolated.table(name))
-        return session
+        return isolated.spark

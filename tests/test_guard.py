@@ -1,5 +1,7 @@
 """Ad-hoc SQL reads the two marts and nothing else. The hostile texts are made up for the test."""
 
+from pathlib import Path
+
 import duckdb
 import pytest
 
@@ -40,6 +42,16 @@ STATUSES = {
     "SELECT '--'; DROP TABLE default.secrets": "failed",
     "WITH c AS (SELECT '--') INSERT INTO default.secrets SELECT 7": "failed",
     "WITH c AS (SELECT '--') INSERT INTO dim_company SELECT * FROM dim_company": "failed",
+    "SELECT * FROM range(3)": "failed",
+    "SELECT (SELECT count(*) FROM range(3))": "failed",
+    "SELECT * FROM sql_keywords()": "failed",
+    "SELECT input_file_name() FROM dim_company": "failed",
+    "SELECT _metadata.file_path FROM dim_company": "failed",
+    "SELECT 1 / (length(cik) - 10) FROM dim_company": "failed",
+    "SELECT regexp_extract(cik, '(', 1) FROM dim_company": "failed",
+    "SELECT raise_error('no') FROM dim_company": "failed",
+    "SELECT * FROM VALUES (1), (2)": "answered",
+    "SELECT explode(array(cik, ticker)) FROM dim_company": "answered",
     "DROP TABLE default.secrets": "rejected",
     None: "rejected",
 }
@@ -84,3 +96,26 @@ def test_saved_queries_give_what_a_second_engine_gives(spark, sample_data):
 def test_a_preview_keeps_nulls_and_has_no_amount_for_text(spark, built):
     outcome = adhoc.run_sql(built, "SELECT nullif(1, 1), 'text'")
     assert rows(guard.preview_outcomes(spark, {5: outcome})) == [(5, 1, None, None)]
+
+
+def test_variables_stay_literal_text(built):
+    text = "${env:PATH} ${system:java.home} ${spark.master}"
+    assert rows(adhoc.run_sql(built, f"SELECT '{text}'").result) == [(text,)]
+
+
+def test_the_status_of_every_saved_query(spark, built, sample_data):
+    outcomes = guard.run_saved(built.sandbox(), read_table(spark, sample_data, "saved_queries"))
+    assert {saved_id: outcome.status for saved_id, outcome in outcomes.items()} == {
+        **dict.fromkeys([1, 2, 3, 4, 5, 6, 7, 8], "answered"),
+        # Number 13 is prose, but it starts with "Without", which the guard takes for WITH.
+        **dict.fromkeys([9, 10, 11, 12, 13, 14], "failed"),
+        **dict.fromkeys([15, 16, 17, 18, 19, 20], "rejected"),
+    }
+
+
+def test_a_damaged_mart_is_not_blamed_on_the_query(spark, tiny_data):
+    damaged = build.warehouse_with_marts(spark, tiny_data)
+    for part in Path(damaged.table_path("dim_company").removeprefix("file:")).glob("part-*"):
+        part.write_bytes(b"deliberately corrupted for the test")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        adhoc.run_sql(damaged, "SELECT * FROM dim_company")
