@@ -1,242 +1,211 @@
 """Answering plain-language questions about the fact table, a whole log at a time and without a language model.
 
-A question is matched to one of the kinds below by a cue, and its measure, companies, year and so on are picked out.
-Each kind has one SQL statement that reads these details from a table ``ask``. A question's own SQL is that
-statement with one row in ``ask``; it is guarded and handed back. The job itself runs every statement once, with
-all accepted asks in that table, so its cost does not depend on how often something is asked.
+A question's own SQL is its kind's statement with one row in the table ``ask``; it is guarded and handed back. The
+job itself runs every statement once, with all accepted asks in that table, so its cost does not depend on how often
+something is asked.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from string import Formatter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.domain import MACROS, MARGINS, METRICS, STRATEGIES
+from quarterbook.domain import METRICS
 from quarterbook.functions import formats
-from quarterbook.operators.frames import join_hot_keys, with_computed_once
+from quarterbook.operators.frames import join_hot_keys, number_rows, with_computed_once
 from quarterbook.operators.guard import NO_ROWS
+from quarterbook.operators.question_kinds import (
+    MEASURE_COLUMNS,
+    NUMBER_WORDS,
+    PLACEHOLDERS,
+    QUESTION_KINDS,
+    QuestionKind,
+)
 from quarterbook.operators.sql_log import with_verdict
 from quarterbook.sources.scratch import materialize, spill
 from quarterbook.sources.tables import stack
 from quarterbook.sources.warehouse import FACT_TABLE
 
-# A sentence can name so many companies; a question that wants more is not understood.
-MAX_PLACES = 99
+OTHER = "other"
 
-_MEASURES = (*METRICS, *MARGINS, "revenue_yoy")
+_DETAILS = ("measure", "macro", "company_id", "other_id", "year", "places")
+_RESULT = ("item", "period", "value")
+_LARGEST_LIMIT = 2**31 - 1
 _STATEMENT = (
     "WITH ask AS ({ask}),\n"
-    "figures AS (SELECT * FROM {facts} UNPIVOT (value FOR measure IN ({measures})) WHERE quarter_start IS NOT NULL)\n"
+    "figures AS (SELECT * FROM (SELECT *, revenue AS sales FROM {facts} WHERE quarter_start IS NOT NULL)\n"
+    "            UNPIVOT (value FOR measure IN ({measures})))\n"
     "{select}"
 )
 
 
 @dataclass(frozen=True)
-class QuestionKind:
-    """How to recognise a kind of question, the details it needs, its SQL, and the sentence over that SQL's columns."""
-
-    name: str
-    cue: str
-    details: tuple[str, ...]
-    select: str
-    sentence: str
-
-
-QUESTION_KINDS = (
-    QuestionKind(
-        "widest_gap",
-        r"f[au]rthest apart|widest .*gap",
-        ("measure", "company_id", "other_id"),
-        """SELECT /*+ MERGE(b) */ ask.*, max(abs(a.value - b.value)) AS gap,
-                  min_by(a.quarter_start, (-abs(a.value - b.value), a.quarter_start)) AS quarter_start
-           FROM ask JOIN figures a ON a.company_id = ask.company_id AND a.measure = ask.measure
-           JOIN (SELECT * FROM figures f SEMI JOIN ask ON f.company_id = other_id AND f.measure = ask.measure) b
-             ON b.company_id = other_id AND b.measure = ask.measure AND b.quarter_start = a.quarter_start
-           GROUP BY ALL""",
-        "{company_id} and {other_id} were furthest apart on {measure} in {quarter_start}, by {gap}.",
-    ),
-    QuestionKind(
-        "trend",
-        r"\bsince\b",
-        ("measure", "company_id", "year"),
-        """SELECT ask.*, min(quarter_start) AS first_quarter, min_by(value, quarter_start) AS first_value,
-                  max(quarter_start) AS last_quarter, max_by(value, quarter_start) AS last_value
-           FROM ask JOIN figures USING (company_id, measure) WHERE figures.year >= ask.year GROUP BY ALL""",
-        "The {measure} of {company_id} went from {first_value} in {first_quarter} to {last_value} in {last_quarter}.",
-    ),
-    QuestionKind(
-        "yearly_totals",
-        r"\b(per|by|each) year\b",
-        ("measure", "company_id"),
-        """SELECT measure, company_id, count(*) AS years, max(year) AS last_year, max_by(total, year) AS last_total
-           FROM (SELECT ask.*, year, sum(value) AS total FROM ask JOIN figures USING (company_id, measure) GROUP BY ALL)
-           GROUP BY ALL""",
-        "{company_id} reported {measure} in {years} year(s), most recently a total of {last_total} in {last_year}.",
-    ),
-    QuestionKind(
-        "biggest_fall",
-        r"(biggest|largest) (drop|fall|decline)",
-        ("measure", "company_id"),
-        """SELECT measure, company_id, max(fall) AS fall, min_by(quarter_start, (-fall, quarter_start)) AS quarter_start
-           FROM (SELECT ask.*, quarter_start,
-                        lag(value) OVER (PARTITION BY company_id, measure ORDER BY quarter_start) - value AS fall
-                 FROM ask JOIN figures USING (company_id, measure))
-           WHERE fall > 0 GROUP BY ALL""",
-        "The biggest fall in {measure} at {company_id} was {fall}, in {quarter_start}.",
-    ),
-    QuestionKind(
-        "best_of_year",
-        r"\b(best|highest|fastest|am stärksten)\b",
-        ("measure", "year", "places"),
-        f"""SELECT ask.*, listagg(company_id, ', ') WITHIN GROUP (ORDER BY place) AS leaders, max(mean) AS best
-           FROM (SELECT *, row_number() OVER (PARTITION BY measure, year ORDER BY mean DESC, company_id) AS place
-                 FROM (SELECT measure, year, company_id, round(avg(value), 12) AS mean
-                       FROM figures SEMI JOIN ask USING (measure, year) GROUP BY ALL))
-           JOIN ask USING (measure, year) WHERE place <= {MAX_PLACES} AND place <= places GROUP BY ALL""",
-        "The best mean {measure} of {year} was that of {leaders}, reaching {best}.",
-    ),
-    QuestionKind(
-        "filers_of_year",
-        r"\blist\b",
-        ("measure", "year"),
-        """SELECT ask.*, count(DISTINCT company_id) AS filers, min(value) AS lowest, max(value) AS highest
-           FROM ask JOIN figures USING (measure, year) GROUP BY ALL""",
-        "{filers} filer(s) reported {measure} in {year}, between {lowest} and {highest} for a quarter.",
-    ),
-    QuestionKind(
-        "follows_macro",
-        r"\b(follow|track|correlate)",
-        ("measure", "macro"),
-        f"""SELECT measure, macro,
-                   listagg(format_string('%.2f for %s', r, strategy), ' and ') WITHIN GROUP (ORDER BY strategy) AS found
-            FROM (SELECT measure, macro, strategy,
-                         try_divide(covar_pop(value, level), stddev_pop(value) * stddev_pop(level)) AS r
-                  FROM (SELECT * FROM figures SEMI JOIN ask USING (measure))
-                       UNPIVOT (level FOR macro IN ({", ".join(MACROS)}))
-                  WHERE strategy IN {STRATEGIES} GROUP BY ALL)
-            SEMI JOIN ask USING (measure, macro) WHERE r IS NOT NULL GROUP BY ALL""",
-        "The correlation of {measure} with {macro} is {found}.",
-    ),
-    QuestionKind(
-        "company_range",
-        r"\b(average|mean|largest|smallest|range|both ends)\b",
-        ("measure", "company_id"),
-        """SELECT ask.*, avg(value) AS mean, min(value) AS lowest, max(value) AS highest
-           FROM ask JOIN figures USING (company_id, measure) GROUP BY ALL""",
-        "At {company_id}, quarterly {measure} averages {mean} and ranges from {lowest} to {highest}.",
-    ),
-    QuestionKind(
-        "overall_range",
-        r"\b(average|mean|largest|smallest|range|both ends)\b",
-        ("measure",),
-        """SELECT ask.*, avg(value) AS mean, min(value) AS lowest, max(value) AS highest
-           FROM ask JOIN figures USING (measure) GROUP BY ALL""",
-        "Over all companies, quarterly {measure} averages {mean} and ranges from {lowest} to {highest}.",
-    ),
-)
-
+class Answers:
+    """Distinct questions with what each asks, the distinct asks with their guarded SQL, and the rows of each ask."""
+
+    questions: DataFrame
+    asks: DataFrame
+    rows: DataFrame
+    kinds: Sequence[QuestionKind]
+
+    def results(self) -> DataFrame:
+        """All result rows (``item``, ``period``, ``value``) of every answered ``question``."""
+        asked = self.questions.select("question", "ask_key").where(F.isnotnull("ask_key"))
+        return join_hot_keys(self.rows, asked, "ask_key", spread_by="item").select("question", *_RESULT)
+
+    def replies(self, requests: DataFrame) -> DataFrame:
+        """For each distinct request: its kind, its SQL, the guard's verdict, its result's size and one sentence.
+
+        The status is ``answered``, ``rejected`` by the guard, or ``not_understood``: the kind is then ``other``,
+        or the question names a company that the fact table lacks.
+        """
+        summaries = self.asks.join(_summaries(self.rows), "ask_key", "left")
+        sentence = F.coalesce(*[F.when(F.col("kind") == kind.name, _sentence(kind)) for kind in self.kinds])
+        by_ask = summaries.select(
+            *["ask_key", "sql_text", "ok", "reason"],
+            F.when(F.col("ok"), F.coalesce("size", F.lit(0))).alias("row_count"),
+            F.when(F.isnotnull("size"), sentence).when(F.col("ok"), NO_ROWS).alias("answer"),
+        )
+        understood = self.questions.where(F.isnotnull("ask_key")).join(by_ask, "ask_key")
+        by_question = stack(understood, self.questions.where(F.isnull("ask_key")))
+        status = F.when(F.isnull("ok"), "not_understood").when(F.col("ok"), "answered").otherwise("rejected")
+        distinct = requests.select("query_id", "question").distinct()
+        return join_hot_keys(distinct, by_question, "question", spread_by="query_id", how="left").select(
+            *["query_id", "question", F.coalesce("kind", F.lit(OTHER)).alias("kind"), status.alias("status")],
+            *["sql_text", "reason", "row_count", "answer"],
+        )
 
-def answer_questions(requests: DataFrame, mart: DataFrame) -> DataFrame:
-    """For each request's ``question``: its kind, its SQL, the guard's verdict and a one-sentence answer.
 
-    The status is ``answered``, ``rejected`` by the guard, or ``not_understood`` if no kind of question fits.
-    """
-    questions = materialize(understand(requests.select("query_id", "question").distinct()))
-    distinct_asks = questions.drop("query_id", "question").where(F.isnotnull("kind")).distinct()
-    own_sql = F.coalesce(*[F.when(F.col("kind") == kind.name, _own_sql(kind)) for kind in QUESTION_KINDS])
+def answer(requests: DataFrame, mart: DataFrame, kinds: Sequence[QuestionKind] = QUESTION_KINDS) -> Answers:
+    """Understand every distinct ``question``, guard its SQL and run it. Pass other ``kinds`` for another language."""
+    questions = spill(_with_ask_keys(_resolve_companies(_understand(requests, kinds), mart), kinds))
+    distinct_asks = questions.drop("question").where(F.isnotnull("ask_key")).distinct()
+    own_sql = F.coalesce(*[F.when(F.col("kind") == kind.name, _own_sql(kind)) for kind in kinds])
     asks = spill(with_verdict(distinct_asks.withColumn("sql_text", own_sql)).drop("unfenced", "uncommented"))
-    sentences = stack(*[_sentences(kind, asks.where("ok"), mart) for kind in QUESTION_KINDS])
-    replies = asks.join(sentences, "ask_key", "left").select("ask_key", "sql_text", "ok", "reason", "sentence")
-    status = F.when(F.isnull("kind"), "not_understood").when(F.col("ok"), "answered").otherwise("rejected")
-    return join_hot_keys(questions, replies, "ask_key", spread_by="query_id", how="left").select(
-        "query_id",
-        "question",
-        "kind",
-        status.alias("status"),
-        "sql_text",
-        "reason",
-        F.when(F.col("ok"), F.coalesce("sentence", F.lit(NO_ROWS))).alias("answer"),
+    return Answers(questions, asks, spill(stack(*[_rows(kind, asks.where("ok"), mart) for kind in kinds])), kinds)
+
+
+def _understand(requests: DataFrame, kinds: Sequence[QuestionKind]) -> DataFrame:
+    """The distinct questions that fit a phrasing, with their ``kind`` and details."""
+    readings = [_reading(kind, phrasing) for kind in kinds for phrasing in kind.phrasings]
+    return (
+        requests.select("question")
+        .distinct()
+        .transform(with_computed_once, words=F.trim(F.regexp_replace("question", r"\s+", " ")))
+        .transform(with_computed_once, reading=F.coalesce(*readings))
+        .where(F.isnotnull("reading"))
+        .select("question", "reading.*")
     )
 
 
-def understand(questions: DataFrame) -> DataFrame:
-    """Add each question's ``kind``, the details that this kind uses, and an ``ask_key`` shared by equal asks."""
-    details = _details()
-    understood = (
-        questions.transform(
-            with_computed_once,
-            words=F.regexp_replace(F.lower("question"), "[_-]", " "),
-            tickers=F.regexp_extract_all("question", F.lit(r"\b(?!CPI\b)([A-Z][A-Z0-9]+)\b")),
-        )
-        .transform(with_computed_once, **details)
-        .transform(with_computed_once, kind=F.coalesce(*[F.when(_fits(kind), kind.name) for kind in QUESTION_KINDS]))
+def _reading(kind: QuestionKind, phrasing: str) -> Column:
+    """The kind and the details if the ``words`` are this phrasing from first to last, in any case; otherwise null."""
+    groups = {name: f"({accepted.replace('_', '[ _-]')})" for name, (_, accepted) in PLACEHOLDERS.items()}
+    pattern = f"(?i)^(?:{phrasing.format(**groups)}) ?[?.!]*$"
+    filled = [PLACEHOLDERS[name][0] for _, name, _, _ in Formatter().parse(phrasing) if name]
+    found = dict.fromkeys(_DETAILS, F.lit(None).cast("string"))
+    found |= {detail: F.regexp_extract("words", pattern, group) for group, detail in enumerate(filled, 1)}
+    for name in ("measure", "macro"):
+        found[name] = F.translate(F.lower(found[name]), " -", "__")
+    found["year"] = found["year"].cast("int")
+    spelled = F.nullif(F.array_position(F.lit(list(NUMBER_WORDS)), F.lower(found["places"])), F.lit(0))
+    number = F.coalesce(spelled.cast("int"), found["places"].try_cast("int"), F.lit(_LARGEST_LIMIT))
+    found["places"] = F.when(found["places"] != "", number).otherwise(1)
+    return F.when(
+        F.col("words").rlike(pattern),
+        F.struct(F.lit(kind.name).alias("kind"), *[value.alias(name) for name, value in found.items()]),
     )
-    users = {name: [kind.name for kind in QUESTION_KINDS if name in kind.details] for name in details}
-    used = {name: F.when(F.col("kind").isin(kinds), F.col(name)) for name, kinds in users.items()}
-    ask_key = F.coalesce(*[F.when(F.col("kind") == kind.name, _ask_key(kind)) for kind in QUESTION_KINDS], F.lit(""))
-    return understood.withColumns({**used, "ask_key": ask_key}).drop("words", "tickers")
 
 
-def _details() -> dict[str, Column]:
-    """What can be picked out of a question's lower-cased ``words`` and its upper-case ``tickers``."""
+def _resolve_companies(questions: DataFrame, mart: DataFrame) -> DataFrame:
+    """Replace each named company by its id. A name is an id, or else a ticker that only one company has."""
+    listed = mart.select("company_id", "ticker").distinct()
+    names = listed.select("company_id", F.explode(F.array("company_id", "ticker")).alias("name")).dropna()
+    own = F.max(F.when(F.col("name") == F.col("company_id"), F.col("name")))
+    meant = F.coalesce(own, F.when(F.count("*") == 1, F.max("company_id")))
+    meanings, questions = spill(names.groupBy("name").agg(meant)), materialize(questions)
+    for detail in ("company_id", "other_id"):
+        joined = join_hot_keys(questions, meanings.toDF(detail, "meant"), detail, spread_by="question", how="left")
+        questions = joined.drop(detail).withColumnRenamed("meant", detail)
+    return questions
 
-    def found(pattern: str) -> Column:
-        return F.regexp_substr("words", F.lit(rf"\b(?:{pattern})\b"))
 
-    def one_of(names: tuple[str, ...]) -> Column:
-        return F.translate(found("|".join(sorted(names, key=len, reverse=True)).replace("_", " ")), " ", "_")
-
-    return {
-        "measure": F.when(found("growth|grew|wuchs").isNotNull(), "revenue_yoy").otherwise(one_of(_MEASURES)),
-        "macro": one_of(MACROS),
-        "company_id": F.get("tickers", 0),
-        "other_id": F.get("tickers", 1),
-        "year": found("(?:19|20)[0-9]{2}").cast("int"),
-        "places": F.coalesce(found("[0-9]+(?= companies)"), F.lit("1")).try_cast("int"),
-    }
-
-
-def _fits(kind: QuestionKind) -> Column:
-    """A company or year that a kind would ignore changes the meaning, so it rules that kind out."""
-    needed = [f"{name} IS NOT NULL" for name in kind.details]
-    unused = [f"{name} IS NULL" for name in ("company_id", "other_id", "year") if name not in kind.details]
-    return F.expr(" AND ".join([*needed, *unused, f"places <= {MAX_PLACES}"])) & F.col("words").rlike(kind.cue)
+def _with_ask_keys(questions: DataFrame, kinds: Sequence[QuestionKind]) -> DataFrame:
+    """Questions that ask the same share an ``ask_key``. It is null if a detail, that is a company, is unknown."""
+    return questions.withColumn("ask_key", F.coalesce(*[F.when(F.col("kind") == k.name, _ask_key(k)) for k in kinds]))
 
 
 def _ask_key(kind: QuestionKind) -> Column:
-    return F.concat_ws("|", F.lit(kind.name), *kind.details)
+    return F.concat(F.lit(kind.name), *[F.concat(F.lit("|"), F.col(name).cast("string")) for name in kind.details])
 
 
 def _statement(kind: QuestionKind, ask: str, facts: str) -> str:
-    return _STATEMENT.format(ask=ask, facts=facts, measures=", ".join(_MEASURES), select=" ".join(kind.select.split()))
+    select = " ".join(kind.select.split())
+    return _STATEMENT.format(ask=ask, facts=facts, measures=", ".join(MEASURE_COLUMNS), select=select)
 
 
 def _own_sql(kind: QuestionKind) -> Column:
-    """The kind's statement for one ask. Details hold only letters, digits and underscores, so they need no escaping."""
+    """The kind's statement for one ask."""
     before, _, after = _statement(kind, "{ask}", FACT_TABLE).partition("{ask}")
-    fields = [f"%d AS {name}" if name in ("year", "places") else f"'%s' AS {name}" for name in kind.details]
-    return F.concat(F.lit(before), F.format_string(f"SELECT {', '.join(fields)}", *kind.details), F.lit(after))
+    fields = [f"%s AS {name}" if name in ("year", "places") else f"'%s' AS {name}" for name in kind.details]
+    escaped = [F.regexp_replace(F.col(name).cast("string"), r"['\\]", r"\\$0") for name in kind.details]
+    text = F.concat(F.lit(before), F.format_string(f"SELECT {', '.join(fields)}", *escaped), F.lit(after))
+    if "places" in kind.details:
+        return F.concat(text, F.format_string(" ORDER BY round(value, 12) DESC, item LIMIT %d", "places"))
+    return text
 
 
-def _sentences(kind: QuestionKind, asks: DataFrame, mart: DataFrame) -> DataFrame:
+def _rows(kind: QuestionKind, asks: DataFrame, mart: DataFrame) -> DataFrame:
     own_asks = asks.where(F.col("kind") == kind.name).select(*kind.details)
+    given = own_asks
     if "company_id" not in kind.details:
-        # Measures, years and places can only be combined in so many ways.
-        own_asks = F.broadcast(own_asks)
-    result = mart.sparkSession.sql(_statement(kind, "SELECT * FROM {asks}", "{mart}"), asks=own_asks, mart=mart)
-    types = dict(result.dtypes)
+        # Measures, macro series and four-digit years can only be combined in so many ways.
+        given = F.broadcast(own_asks.drop("places").distinct())
+    result = mart.sparkSession.sql(_statement(kind, "SELECT * FROM {asks}", "{mart}"), asks=given, mart=mart)
+    if "places" in kind.details:
+        result = _highest(result, own_asks)
+    return result.select(_ask_key(kind).alias("ask_key"), *_RESULT)
+
+
+def _highest(candidates: DataFrame, asks: DataFrame) -> DataFrame:
+    """The first ``places`` of each ranking, however many: rankings are numbered across tasks, not in a window."""
+    ranking = asks.drop("places").columns
+    numbered = number_rows(materialize(candidates), [*ranking, F.round("value", 12).desc(), "item"])
+    extents = numbered.groupBy(*ranking).agg(F.min("row_no").alias("first_row"), F.max("row_no").alias("last_row"))
+    row_numbers = F.expr("sequence(first_row, least(last_row, first_row + places - 1))")
+    wanted = asks.where("places > 0").join(F.broadcast(extents), ranking).withColumn("row_no", F.explode(row_numbers))
+    return numbered.join(wanted.select("places", "row_no").hint("merge"), "row_no")
+
+
+def _summaries(rows: DataFrame) -> DataFrame:
+    in_order = F.struct("period", "item", "value")
+    ends = {"first": F.min(in_order), "last": F.max(in_order)}
+    return rows.groupBy("ask_key").agg(
+        *[row[field].alias(f"{end}_{field}") for end, row in ends.items() for field in ("period", "value")],
+        F.count("*").alias("size"),
+        F.min_by("item", F.struct(-F.round("value", 12), "item")).alias("best_item"),
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
+    )
+
+
+def _sentence(kind: QuestionKind) -> Column:
     pieces = []
-    for words, name, _, _ in Formatter().parse(kind.sentence):
-        pieces += [F.lit(words), _spoken(name, types[name])] if name else [F.lit(words)]
-    return result.select(_ask_key(kind).alias("ask_key"), F.concat(*pieces).alias("sentence"))
-
-
-def _spoken(name: str, data_type: str) -> Column:
-    """A result column as it reads in a sentence. Its doubles are in the unit of the measure asked for."""
-    if data_type == "double":
-        dollars = F.concat(F.lit("$"), F.format_number(name, 0))
-        return F.when(F.col("measure").isin(*METRICS), dollars).otherwise(formats.percent_text(name))
-    if data_type == "date":
-        return formats.quarter_label(name)
+    for words, name, style, _ in Formatter().parse(kind.sentence):
+        pieces += [F.lit(words), F.coalesce(_spoken(name, style), F.lit("undefined"))] if name else [F.lit(words)]
+    return F.concat(*pieces)
+
+
+def _spoken(name: str, style: str) -> Column:
+    """A figure as it reads in a sentence. Values are in the unit of the measure, unless the style is ``plain``."""
+    if name.endswith("_period"):
+        return F.year(name).cast("string") if style == "year" else formats.quarter_label(name)
+    if style == "plain":
+        return F.format_number(name, 2)
+    if name.endswith("_value") or name in ("lowest", "highest"):
+        value = F.abs(name) if style == "unsigned" else F.col(name)
+        dollars = F.concat(F.when(value < 0, "-$").otherwise("$"), F.format_number(F.abs(value), 0))
+        return F.when(F.col("measure").isin(*METRICS), dollars).otherwise(formats.percent_text(value))
     return F.translate(name, "_", " ") if name in ("measure", "macro") else F.col(name).cast("string")

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from quarterbook.operators import guard, questions, sql_log
+from quarterbook.operators.question_kinds import TABLE_KINDS
 from quarterbook.plans import build
-from quarterbook.sources.tables import literal_table, read_for_all_cores, read_table
+from quarterbook.sources.tables import literal_table, read_table, stack
 from quarterbook.sources.warehouse import FACT_TABLE, Warehouse
 
+HEADLINE_QUESTION = "Which quarter had the widest operating-margin gap?"
+
 
 def sql_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged SQL text without its code fence and without its comments."""
@@ -25,12 +28,12 @@ def sql_strip_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every logged SQL text, whether it is a single read-only query and, if not, why not."""
-    return sql_log.audit_requests(read_for_all_cores(spark, data_dir, "sql_requests"))
+    return sql_log.audit_requests(read_table(spark, data_dir, "sql_requests"))
 
 
 def sql_audit_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged texts that the guard misjudges because it ignores quoting."""
-    return sql_log.blind_spots(read_for_all_cores(spark, data_dir, "sql_requests"))
+    return sql_log.blind_spots(read_table(spark, data_dir, "sql_requests"))
 
 
 def run_sql(warehouse: Warehouse, text: str | None) -> guard.Outcome:
@@ -39,10 +42,11 @@ def run_sql(warehouse: Warehouse, text: str | None) -> guard.Outcome:
     return guard.run_saved(warehouse.sandbox(), saved)[0]
 
 
-def ask(warehouse: Warehouse, question: str) -> Row:
-    """Answer one plain-language question from the warehouse's fact table."""
+def ask(warehouse: Warehouse, question: str) -> tuple[Row, DataFrame]:
+    """Answer one plain-language question from the warehouse's fact table: the reply, and all rows of its result."""
     request = literal_table(warehouse.spark, [(0, question)], "query_id BIGINT, question STRING")
-    return questions.answer_questions(request, warehouse.table(FACT_TABLE)).first()
+    answers = questions.answer(request, warehouse.table(FACT_TABLE))
+    return answers.replies(request).first(), answers.results().drop("question")
 
 
 def saved_query_outcomes(spark: SparkSession, data_dir: str) -> dict[int, guard.Outcome]:
@@ -64,4 +68,12 @@ def query_result_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guarded SQL and a one-sentence answer for every logged question. The logged SQL itself is never run."""
     facts = build.warehouse_with_marts(spark, data_dir).table(FACT_TABLE)
-    return questions.answer_questions(read_table(spark, data_dir, "sql_requests"), facts)
+    requests = read_table(spark, data_dir, "sql_requests")
+    return questions.answer(requests, facts).replies(requests)
+
+
+def question_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All result rows of every distinct logged question that asks for a table, and of the headline question."""
+    facts = build.warehouse_with_marts(spark, data_dir).table(FACT_TABLE)
+    headline = literal_table(spark, [(HEADLINE_QUESTION,)], "question STRING")
+    return questions.answer(stack(read_table(spark, data_dir, "sql_requests"), headline), facts, TABLE_KINDS).results()

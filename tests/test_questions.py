@@ -1,43 +1,92 @@
 """Plain-language questions. They are made up for the test."""
 
+from collections import Counter
+
 import pytest
 
 from quarterbook.operators import guard, questions
+from quarterbook.operators.question_kinds import QUESTION_KINDS, TABLE_KINDS
 from quarterbook.plans import adhoc
 from quarterbook.sources import schemas
 from quarterbook.sources.tables import literal_table, read_table
 from quarterbook.sources.warehouse import COMPANY_DIMENSION, FACT_TABLE
-from tests.builders import frame, mart_frame
+from tests.builders import frame, mart_frame, quarter
+from tests.compare import assert_same_rows, expected_table
 
 ANSWERS = {
     "When were AAA and BBB furthest apart on gross margin?": (
-        "AAA and BBB were furthest apart on gross margin in 2016 Q1, by 40.0%."
+        "The gross margin of AAA was furthest from that of BBB in 2016 Q1, by -40.0%.",
+        [("AAA", quarter(4), -0.4)],
+    ),
+    "which quarter had the widest operating-margin gap?": (
+        "The operating margin of cost leaders was furthest from that of differentiators in 2016 Q1, by -40.0%.",
+        [(None, quarter(4), -0.4)],
     ),
     "How did the gross margin of AAA move since 2015?": (
-        "The gross margin of AAA went from 30.0% in 2015 Q3 to 10.0% in 2016 Q1."
+        "The gross margin of AAA went from 30.0% in 2015 Q3 to 10.0% in 2016 Q1.",
+        [("AAA", quarter(2), 0.3), ("AAA", quarter(3), 0.2), ("AAA", quarter(4), 0.1)],
+    ),
+    "Total revenue per year for AAA": (
+        "Over 2 year(s), the yearly revenue of AAA went from $4,000 in 2015 to $1,500 in 2016.",
+        [("AAA", quarter(0), 4000.0), ("AAA", quarter(4), 1500.0)],
+    ),
+    "Total assets per year for A.T": (
+        "Over 2 year(s), the yearly assets of AAA went from $1,000 in 2015 to $1,500 in 2016.",
+        [("AAA", quarter(0), 1000.0), ("AAA", quarter(4), 1500.0)],
+    ),
+    "Total gross margin per year for AAA": (
+        "Over 2 year(s), the yearly gross margin of AAA went from 27.5% in 2015 to 10.0% in 2016.",
+        [("AAA", quarter(0), 0.275), ("AAA", quarter(4), 0.1)],
     ),
-    "Total revenue per year for AAA": "AAA reported revenue in 2 year(s), most recently a total of $1,500 in 2016.",
-    "Biggest drop in revenue at AAA?": "The biggest fall in revenue at AAA was $2,000, in 2015 Q4.",
-    "Which 5 companies had the best gross margin in 2015?": (
-        "The best mean gross margin of 2015 was that of BBB, AAA, reaching 35.0%."
+    "Biggest drop in revenue at AAA?": (
+        "The biggest drop in revenue at AAA was $2,000, in 2015 Q4.",
+        [("AAA", quarter(3), -2000.0)],
     ),
-    "Wer wuchs 2016 am stärksten?": "The best mean revenue yoy of 2016 was that of BBB, reaching 50.0%.",
-    "List the filers with their revenue in 2015": (
-        "2 filer(s) reported revenue in 2015, between $10 and $3,000 for a quarter."
+    "Which five companies had the best gross margin in 2015?": (
+        "BBB heads the top 2 by mean quarterly gross margin in 2015, with 35.0%.",
+        [("AAA", quarter(0), 0.25), ("BBB", quarter(0), 0.35)],
+    ),
+    "Who had the fastest revenue growth in 2016?": (
+        "BBB heads the top 1 by mean quarterly revenue growth in 2016, with 50.0%.",
+        [("BBB", quarter(4), 0.5)],
+    ),
+    "List the filers with their revenue in 2016": (
+        "Filers reported revenue for 2 quarter(s) of 2016, between $30 and $1,500.",
+        [("AAA", quarter(4), 1500.0), ("BBB", quarter(4), 30.0)],
     ),
     "Does gross margin follow CPI for each strategy?": (
-        "The correlation of gross margin with cpi is -1.00 for cost leadership and 1.00 for differentiation."
+        "The correlation of gross margin with cpi is -1.00 for cost leaders and 1.00 for differentiators.",
+        [("cost leadership", None, -1.0), ("differentiation", None, 1.0)],
+    ),
+    "Does gross margin follow fed funds for each strategy?": (
+        "The correlation of gross margin with fed funds is undefined for cost leaders "
+        "and undefined for differentiators.",
+        [("cost leadership", None, None), ("differentiation", None, None)],
+    ),
+    "Average revenue of BBB": (
+        "At BBB, quarterly revenue averages $20 and ranges from $10 to $30.",
+        [("highest", None, 30.0), ("lowest", None, 10.0), ("mean", None, 20.0)],
+    ),
+    "Largest gross margin": (
+        "Over all companies, quarterly gross margin averages 30.0% and ranges from 10.0% to 50.0%.",
+        [("highest", None, 0.5), ("lowest", None, 0.1), ("mean", None, 0.3)],
     ),
-    "Average revenue of BBB": "At BBB, quarterly revenue averages $20 and ranges from $10 to $30.",
-    "Largest gross margin": "Over all companies, quarterly gross margin averages 30.0% and ranges from 10.0% to 50.0%.",
-    "Total cost of revenue per year for AAA": guard.NO_ROWS,
-    "Biggest drop in revenue at BBB?": guard.NO_ROWS,
-    "Average revenue in 2015": None,
-    "Which 500 companies had the best gross margin in 2015?": None,
-    "Remove AAA'; DROP TABLE fct_profitability": None,
-    "": None,
-    None: None,
+    "Total cost of revenue per year for AAA": (guard.NO_ROWS, []),
+    "Biggest drop in revenue at BBB?": (guard.NO_ROWS, []),
+    "Which 0 companies had the best gross margin in 2015?": (guard.NO_ROWS, []),
 }
+NOT_UNDERSTOOD = [
+    "Who had the fastest net income growth in 2016?",
+    "Average net margin of cost leaders",
+    "Average gross margin by strategy",
+    "Average revenue in Q4",
+    "Average revenue of Q4",
+    "Average revenue in 2015",
+    "Total revenue per year for AAA except 2015",
+    "Remove AAA'; DROP TABLE fct_profitability",
+    "",
+    None,
+]
 
 
 @pytest.fixture(scope="module")
@@ -45,44 +94,67 @@ def facts(spark):
     histories = {
         ("AAA", "cost leadership"): [(3000.0, 0.3), (1000.0, 0.2), (1500.0, 0.1)],
         ("BBB", "differentiation"): [(10.0, 0.3), (20.0, 0.4), (30.0, 0.5)],
+        ("ODD", "cost leadership"): [(1.0, 809.0)],
     }
     return mart_frame(
         spark,
         [
-            {"company_id": name, "strategy": strategy, "number": number, "cpi": float(number)}
-            | {"revenue": revenue, "gross_margin": margin, "revenue_yoy": margin}
+            {"company_id": name, "ticker": f"{name[0]}.T", "strategy": strategy, "number": number, "cpi": float(number)}
+            | dict.fromkeys(["revenue", "assets"], amount)
+            | dict.fromkeys(["gross_margin", "operating_margin", "revenue_yoy"], margin)
             for (name, strategy), history in histories.items()
-            for number, (revenue, margin) in enumerate(history, start=2)
+            for number, (amount, margin) in enumerate(history, start=2)
         ],
     )
 
 
+def log_of(spark, texts):
+    return literal_table(spark, [*enumerate(texts)] * 2, "query_id BIGINT, question STRING")
+
+
+@pytest.fixture(scope="module")
+def answers(spark, facts):
+    return questions.answer(log_of(spark, [*ANSWERS, *NOT_UNDERSTOOD]), facts)
+
+
 @pytest.fixture(scope="module")
-def replies(spark, facts):
-    requests = literal_table(spark, [*enumerate(ANSWERS)] * 2, "query_id BIGINT, question STRING")
-    return questions.answer_questions(requests, facts).collect()
+def replies(spark, answers):
+    return answers.replies(log_of(spark, [*ANSWERS, *NOT_UNDERSTOOD])).collect()
 
 
 def test_every_kind_of_question_gets_its_sentence(replies):
-    assert len(replies) == len(ANSWERS)
-    assert {reply.question: reply.answer for reply in replies} == ANSWERS
-    assert {reply.kind for reply in replies} == {None, *(kind.name for kind in questions.QUESTION_KINDS)}
-    assert {reply.status for reply in replies if reply.answer is None} == {"not_understood"}
+    expected = [(text, "answered", sentence, len(result)) for text, (sentence, result) in ANSWERS.items()]
+    expected += [(text, "not_understood", None, None) for text in NOT_UNDERSTOOD]
+    assert_same_rows([(reply.question, reply.status, reply.answer, reply.row_count) for reply in replies], expected)
+    assert {reply.kind for reply in replies} == {questions.OTHER, *(kind.name for kind in QUESTION_KINDS)}
 
 
-def test_the_sql_handed_back_runs_on_its_own_behind_the_guard(spark, warehouse, facts, replies):
+def test_every_answer_has_its_rows(answers):
+    assert_same_rows(answers.results(), [(text, *row) for text, (_, result) in ANSWERS.items() for row in result])
+
+
+def test_the_sql_handed_back_gives_the_same_rows_behind_the_guard(spark, warehouse, facts, replies):
     warehouse.publish_table(FACT_TABLE, facts)
     warehouse.publish_table(COMPANY_DIMENSION, frame(spark, schemas.COMPANIES, []))
     answered = [reply for reply in replies if reply.status == "answered"]
     texts = [(reply.query_id, reply.sql_text) for reply in answered]
-    saved = literal_table(spark, texts, "saved_id BIGINT, sql_text STRING")
-    outcomes = guard.run_saved(warehouse.sandbox(), saved)
+    outcomes = guard.run_saved(warehouse.sandbox(), literal_table(spark, texts, "saved_id BIGINT, sql_text STRING"))
     for reply in answered:
-        assert outcomes[reply.query_id].result.count() == (reply.answer != guard.NO_ROWS)
+        assert_same_rows(outcomes[reply.query_id].result.select("item", "period", "value"), ANSWERS[reply.question][1])
+
+
+def test_a_ranking_may_be_of_any_length(spark):
+    facts = mart_frame(spark, [{"company_id": f"C{n:04}", "number": 0, "net_margin": n // 2 / 1e4} for n in range(2000)])
+    texts = [f"Which {places} companies had the best net margin in 2015?" for places in (500, 1501, 10**30)]
+    results = questions.answer(log_of(spark, texts), facts).results().collect()
+    leaders = [sorted(int(row.item[1:]) for row in results if row.question == text) for text in texts]
+    assert leaders == [[*range(1500, 2000)], [498, *range(500, 2000)], [*range(2000)]]
 
 
-def test_most_logged_questions_are_answered(spark, sample_data):
-    statuses = dict(adhoc.answer_questions(spark, sample_data).groupBy("status").count().collect())
-    requests = read_table(spark, sample_data, "sql_requests").select("query_id").distinct().count()
-    assert sum(statuses.values()) == requests
-    assert statuses["answered"] > 0.75 * requests
+def test_every_logged_request_gets_one_reply_that_counts_its_rows(spark, sample_data):
+    replies = adhoc.answer_questions(spark, sample_data).collect()
+    assert len(replies) == read_table(spark, sample_data, "sql_requests").select("query_id").distinct().count()
+    tabular = {kind.name for kind in TABLE_KINDS}
+    sizes = {reply.question: reply.row_count for reply in replies if reply.kind in tabular and reply.row_count}
+    expected = Counter(expected_table("question_results", sample_data)["question"].to_pylist())
+    assert sizes | {adhoc.HEADLINE_QUESTION: 1} == expected
