@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quarterbook.functions.parsing import json_object
 from quarterbook.operators.frames import with_computed_once
 from quarterbook.sources import schemas
+from quarterbook.sources.scratch import spill
 
 
 def index_documents(documents: DataFrame) -> DataFrame:
@@ -39,10 +40,13 @@ def unreadable_documents(index: DataFrame) -> DataFrame:
 def with_bodies(chosen: DataFrame, documents: DataFrame) -> DataFrame:
     """Add its body to every row that names a ``document_id``.
 
-    Bodies compress so well that Spark would take a table of them for small, broadcast it and parse all of it in
-    the few tasks of the other side. The hint streams them, unsorted, past the hashed ids instead.
+    The chosen rows are stored first, so that Spark knows their true size. While they pass its size check they
+    are broadcast and no body leaves the task that reads it. Bodies compress so well that Spark could take them
+    for small too, but it never broadcasts the left side of a semi or outer join.
     """
-    return chosen.hint("shuffle_hash").join(documents.select("document_id", "body"), "document_id")
+    chosen = spill(chosen)
+    bodies = documents.select("document_id", "body").join(chosen, "document_id", "left_semi")
+    return bodies.join(chosen, "document_id", "left")
 
 
 def parse_facts(documents: DataFrame) -> DataFrame:

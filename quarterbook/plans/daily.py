@@ -6,7 +6,8 @@ Something else, such as cron, decides when to start it. This job only knows whic
 import logging
 import time
 from collections.abc import Callable, Sequence
-from datetime import date
+from dataclasses import replace
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 from typing import Any
 
@@ -48,35 +49,27 @@ class DailyRefresh:
         self._companies = companies
         self._retry_pause = retry_pause
         self._indexes: dict[str, DataFrame] = {}
+        self._fetches: dict[date, tuple[int, int]] = {}
         self._steps = RecordLog(self._spark, warehouse.path("runs", "steps"))
         self._runs = RecordLog(self._spark, warehouse.path("runs", "days"))
 
-    def fetch_days(self) -> list[date]:
-        """The UTC days on which any document was fetched, in order."""
-        days = stack(*[feed.documents.select(utc_date("fetched_at").alias("day")) for feed in self._feeds])
-        return sorted(row.day for row in days.distinct().collect())
-
     def run_outstanding(self) -> None:
-        """Run every fetch day that has not finished yet, oldest first."""
+        """Run, oldest first, every fetch day that has not finished with all the documents that it has now."""
+        self._survey()
         finished = self._finished()
-        for day in self.fetch_days():
-            if day not in finished:
-                self.run_day(day)
+        for day in sorted(self._fetches):
+            if finished.get(day, {}).get("documents") != self._fingerprint(day):
+                self._run(day)
         # A run of an older day rolls the tables back and a broken one leaves them half done. Either way the newest
         # day has to be published again.
         finished = self._finished()
         if finished and self._runs.last() != finished[max(finished)]:
-            self.run_day(max(finished))
+            self._run(max(finished))
 
     def run_day(self, day: date) -> None:
         """Rebuild from all documents fetched by the end of the day. Failing checks do not stop the run."""
-        warehouse, step = self._warehouse, partial(self._step, day)
-        self._runs.append({"run_date": day.isoformat(), "finished": False})
-        ingests = {f"ingest_{feed.name}": partial(self._ingest, feed, day) for feed in self._feeds}
-        run_together(self._spark, [partial(step, name, ingest, INGEST_RETRIES) for name, ingest in ingests.items()])
-        step("load", partial(build.load_raw, warehouse, ingestion.landing_folder(warehouse)))
-        step("transform", partial(build.transform, warehouse, self._companies))
-        self._runs.append({"run_date": day.isoformat(), "finished": True, **step("check", self._check_and_measure)})
+        self._survey()
+        self._run(day)
 
     def report(self) -> DataFrame:
         """What each finished day published. A day that was run again appears once."""
@@ -97,6 +90,32 @@ class DailyRefresh:
         ]
         return literal_table(self._spark, rows, "run_date DATE, step STRING, attempt INT, status STRING, error STRING")
 
+    def _survey(self) -> None:
+        """Count and checksum each UTC day's fetches. What lands after this makes its day outstanding again."""
+        day = utc_date("fetched_at").alias("day")
+        fetches = [
+            feed.documents.select(day, F.xxhash64(feed.key, "document_id", "fetched_at").alias("mark"))
+            for feed in self._feeds
+        ]
+        days = stack(*fetches).groupBy("day").agg(F.count("*"), F.sum(F.col("mark").cast("decimal(38, 0)")))
+        self._fetches = {day: (count, int(checksum)) for day, count, checksum in days.collect()}
+        self._indexes = {}
+
+    def _fingerprint(self, day: date) -> list[int]:
+        """Of all documents up to a day, so that a late one also renews the days after its own."""
+        so_far = [figures for fetched, figures in self._fetches.items() if fetched <= day]
+        return [sum(column) for column in zip(*so_far, strict=True)]
+
+    def _run(self, day: date) -> None:
+        warehouse, step = self._warehouse, partial(self._step, day)
+        run = {"run_date": day.isoformat(), "documents": self._fingerprint(day)}
+        self._runs.append({**run, "finished": False})
+        ingests = {f"ingest_{feed.name}": partial(self._ingest, feed, day) for feed in self._feeds}
+        run_together(self._spark, [partial(step, name, ingest, INGEST_RETRIES) for name, ingest in ingests.items()])
+        step("load", partial(build.load_raw, warehouse, ingestion.landing_folder(warehouse)))
+        step("transform", partial(build.transform, warehouse, self._companies))
+        self._runs.append({**run, "finished": True, **step("check", self._check_and_measure)})
+
     def _finished(self) -> dict[date, dict]:
         return {date.fromisoformat(run["run_date"]): run for run in self._runs.records() if run["finished"]}
 
@@ -104,7 +123,9 @@ class DailyRefresh:
         # Bodies are checked once, however many days are run.
         if feed.name not in self._indexes:
             self._indexes[feed.name] = feed.index()
-        ingestion.land(self._warehouse, feed, self._indexes[feed.name].where(utc_date("fetched_at") <= day))
+        so_far = F.col("fetched_at") < datetime(day.year, day.month, day.day, tzinfo=UTC) + timedelta(days=1)
+        fetched = replace(feed, documents=feed.documents.where(so_far))
+        ingestion.run_ingest(self._warehouse, fetched, self._indexes[feed.name].where(so_far))
 
     def _check_and_measure(self) -> dict:
         warehouse = self._warehouse

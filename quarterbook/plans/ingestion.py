@@ -14,7 +14,7 @@ from quarterbook.session import run_together
 from quarterbook.sources import registries
 from quarterbook.sources.files import write_parquet
 from quarterbook.sources.scratch import materialize
-from quarterbook.sources.tables import read_for_all_cores, read_table, stack, table_path
+from quarterbook.sources.tables import read_table, stack, table_path
 from quarterbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -82,9 +82,12 @@ def land(warehouse: Warehouse, feed: Feed, index: DataFrame) -> DataFrame:
     return write_parquet(feed.rows(index).drop("document_id"), table_path(landing_folder(warehouse), feed.raw_table))
 
 
-def run_ingest(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """Land a feed, and write reports of its unreadable documents and of its rows per company or series."""
-    index = feed.index()
+def run_ingest(warehouse: Warehouse, feed: Feed, index: DataFrame | None = None) -> DataFrame:
+    """Land a feed, and write reports of its unreadable documents and of its rows per company or series.
+
+    Pass the feed's ``index`` if it has been made already.
+    """
+    index = feed.index() if index is None else index
 
     def report_unreadable() -> None:
         skipped = warehouse.write_report(f"unreadable_{feed.name}", documents.unreadable_documents(index))
@@ -127,7 +130,7 @@ def current_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facts_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of every readable facts document, in all taxonomies, concepts and units."""
-    return documents.flatten_facts(read_for_all_cores(spark, data_dir, "facts_documents").drop("fetched_at"))
+    return documents.flatten_facts(read_table(spark, data_dir, "facts_documents").drop("fetched_at"))
 
 
 def fetch_differences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,6 @@ from pyspark.sql.types import StructType
 
 from quarterbook.sources import files, schemas
 
-_SMALLEST_SPLIT = 2 * 2**20
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies: a Parquet file or folder named after it."""
@@ -23,12 +21,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_for_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table of texts that are costly to process. If it has fewer splits than cores, it is dealt out."""
-    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if table_bytes(spark, data_dir, name) < cores * _SMALLEST_SPLIT else rows
-
-
 def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
     """The stored size of an input table."""
     return files.size_in_bytes(spark, table_path(data_dir, name))

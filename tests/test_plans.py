@@ -1,13 +1,15 @@
 """The physical plans have the shape that they need at scale."""
 
 import re
+from dataclasses import replace
+from datetime import date
 
 import pytest
 
 from quarterbook.operators import documents
+from quarterbook.plans import daily, ingestion
 from quarterbook.queries import all_queries
 from quarterbook.session import sql_settings
-from quarterbook.sources.tables import read_table
 
 QUERIES = all_queries()
 
@@ -39,10 +41,39 @@ def test_dates_and_documents_are_parsed_once(plan_of):
     assert plan_of("concept_tag").count("from_json") == 1
 
 
-def test_document_bodies_are_not_broadcast_however_small_their_file_is(spark, tiny_data, capsys):
-    fetched = read_table(spark, tiny_data, "facts_documents")
-    documents.with_bodies(spark.range(10**9).toDF("document_id"), fetched).explain()
-    assert "Broadcast" not in capsys.readouterr().out
+def steps_above_the_bodies(rows):
+    """The plan lines from the scan of the document bodies up to the result, after running it."""
+    rows.collect()
+    lines = rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0].splitlines()
+    (place,) = [number for number, line in enumerate(lines) if "FileScan" in line and "body#" in line]
+    steps = [lines[place]]
+    for line in reversed(lines[:place]):
+        if re.match("[ :+-]*", line).end() < re.match("[ :+-]*", steps[-1]).end():
+            steps.append(line)
+    return "\n".join(steps)
+
+
+def test_document_bodies_stay_in_their_tasks_and_are_never_broadcast(spark, tiny_data):
+    feed = ingestion.read_filings_feed(spark, tiny_data)
+    index = feed.index()
+    assert "Exchange" not in steps_above_the_bodies(feed.rows(index))
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200k"}):
+        many_ids = spark.range(300_000).toDF("document_id")
+        assert "Broadcast" not in steps_above_the_bodies(documents.with_bodies(many_ids, feed.documents))
+
+
+def test_a_daily_run_pushes_its_day_into_the_scan_of_the_bodies(spark, warehouse, tiny_data):
+    filings, series = ingestion.read_feeds(spark, tiny_data)
+    scans = []
+
+    def watched(current, fetched):
+        scans.append(steps_above_the_bodies(filings.extract(current, fetched)))
+        return filings.extract(current, fetched)
+
+    job = daily.DailyRefresh(warehouse, [replace(filings, extract=watched), series], filings.registry)
+    with sql_settings(spark, {"spark.sql.maxMetadataStringLength": "999"}):
+        job.run_day(date(2025, 12, 31))
+    assert re.search(r"PushedFilters: \[[^]]*LessThan\(fetched_at", scans[0])
 
 
 @pytest.mark.parametrize(
