@@ -38,9 +38,9 @@ def count_copies(delivered: DataFrame) -> DataFrame:
     return facts.agg(F.min("landed_at").alias("first_landed_at"), F.count("*").alias("copies"))
 
 
-def add_copies(counted: DataFrame, more: DataFrame) -> DataFrame:
-    """Combine two results of ``count_copies``."""
-    facts = counted.unionByName(more).groupBy(*RAW_FACT_COLUMNS)
+def add_copies(counted: DataFrame) -> DataFrame:
+    """Combine stacked results of ``count_copies``."""
+    facts = counted.groupBy(*RAW_FACT_COLUMNS)
     return facts.agg(F.min("first_landed_at").alias("first_landed_at"), F.sum("copies").alias("copies"))
 
 

@@ -14,7 +14,7 @@ from quarterbook.plans import ingestion
 from quarterbook.plans.build import RAW_SOURCES
 from quarterbook.session import run_together
 from quarterbook.sources import files, schemas
-from quarterbook.sources.keyed_table import KeyedTable, bucket_count
+from quarterbook.sources.keyed_table import MIN_BUCKETS, KeyedTable, bucket_count
 from quarterbook.sources.scratch import materialize
 from quarterbook.sources.tables import read_table, table_bytes, table_path
 from quarterbook.sources.warehouse import FACT_TABLE, Warehouse
@@ -30,11 +30,11 @@ class IncrementalMart:
     """
 
     def __init__(self, warehouse: Warehouse, data_dir: str):
-        spark, key = warehouse.spark, ["company_id"]
+        spark, key = warehouse.spark, "company_id"
         self._spark, self._warehouse, self._data_dir = spark, warehouse, data_dir
         self._companies = read_table(spark, data_dir, "companies")
         self._delivered = warehouse.path("history", "delivered_facts")
-        buckets = bucket_count(table_bytes(spark, _landed_dir(warehouse, data_dir, "raw_facts"), "raw_facts"))
+        buckets = bucket_count(_raw_bytes(warehouse, data_dir, "raw_facts"))
         self._claims = KeyedTable(spark, warehouse.path("state", "claims"), resolution.CLAIMS_SCHEMA, key, buckets)
         self._table = warehouse.keyed_table(FACT_TABLE, schemas.PROFITABILITY, key, self._claims.buckets)
 
@@ -91,19 +91,21 @@ class IncrementalMart:
 def raw_rows(warehouse: Warehouse, data_dir: str, source: str) -> DataFrame:
     """The warehouse's raw facts or series or, if none are loaded, those in ``data_dir``."""
     name, _ = RAW_SOURCES[source]
-    return warehouse.table(name) if warehouse.is_published(name) else read_table(warehouse.spark, data_dir, source)
+    return warehouse.table(name) if _is_loaded(warehouse, source) else read_table(warehouse.spark, data_dir, source)
 
 
 def open_raw_table(warehouse: Warehouse, data_dir: str, source: str) -> KeyedTable:
     """The warehouse's raw facts or series, ready for upserts.
 
-    On first use the table is loaded from the warehouse's landing or, if nothing was ingested, from ``data_dir``.
+    A table that has been loaded keeps its rows. Only if there is none is it filled from the warehouse's landing
+    or, if nothing was ingested, from ``data_dir``.
     """
-    spark, landed = warehouse.spark, _landed_dir(warehouse, data_dir, source)
-    name, key = RAW_SOURCES[source]
-    table = warehouse.keyed_table(name, schemas.TABLES[source], [key], bucket_count(table_bytes(spark, landed, source)))
+    table = _raw_table(warehouse, source)
+    table.arrange()
     if not table.exists():
-        table.create(read_table(spark, landed, source))
+        landed = _landed_dir(warehouse, data_dir, source)
+        table.buckets = bucket_count(table_bytes(warehouse.spark, landed, source))
+        table.create(read_table(warehouse.spark, landed, source))
     return table
 
 
@@ -171,6 +173,25 @@ def macro_update_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_series(Warehouse.in_scratch(spark), data_dir)
 
 
+def _raw_table(warehouse: Warehouse, source: str) -> KeyedTable:
+    name, key = RAW_SOURCES[source]
+    return warehouse.keyed_table(name, schemas.TABLES[source], key, MIN_BUCKETS)
+
+
+def _is_loaded(warehouse: Warehouse, source: str) -> bool:
+    """Whether the warehouse has this raw table. One that a stopped merge left half moved is put back first."""
+    name, _ = RAW_SOURCES[source]
+    if not warehouse.is_published(name):
+        _raw_table(warehouse, source).arrange()
+    return warehouse.is_published(name)
+
+
+def _raw_bytes(warehouse: Warehouse, data_dir: str, source: str) -> int:
+    name, _ = RAW_SOURCES[source]
+    path = warehouse.table_path(name) if _is_loaded(warehouse, source) else table_path(data_dir, source)
+    return files.size_in_bytes(warehouse.spark, path)
+
+
 def _landed_dir(warehouse: Warehouse, data_dir: str, source: str) -> str:
     landing = ingestion.landing_folder(warehouse)
     return landing if files.is_complete(warehouse.spark, table_path(landing, source)) else data_dir

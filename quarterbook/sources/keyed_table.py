@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarterbook.operators.frames import join_hot_keys
 from quarterbook.sources import files
 from quarterbook.sources.tables import literal_table
 
@@ -27,7 +28,7 @@ class KeyedTable:
     written to a staging folder and noted in a journal before the table is touched. After a stop, the next
     change first finishes the noted one. One process writes a table at a time; any Parquet reader can read it.
 
-    ``buckets`` applies when the table is created. An existing table keeps the number it has.
+    ``buckets`` applies when the table is created. From then on, ``arrange`` makes their number follow its size.
     """
 
     def __init__(
@@ -35,7 +36,7 @@ class KeyedTable:
         spark: SparkSession,
         path: str,
         schema: StructType | str,
-        key: Sequence[str],
+        key: str,
         buckets: int,
         after_change: Callable[[StructType], None] = lambda schema: None,
     ):
@@ -43,9 +44,11 @@ class KeyedTable:
         self._path = path
         self._staging = f"{path.rstrip('/')}_staging"
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._key = list(key)
+        self._key = key
         self._after_change = after_change
         self._journal = files.RecordLog(spark, files.child(path, "_journal"))
+        # Beside the table, because writing it anew clears the journal inside it.
+        self._moves = files.RecordLog(spark, f"{path.rstrip('/')}_moves")
         self.buckets = (self._journal.last() or {}).get("buckets", buckets)
 
     def exists(self) -> bool:
@@ -61,18 +64,43 @@ class KeyedTable:
             rows = rows.where(F.col(BUCKET).isin(list(buckets)))
         return rows.drop(BUCKET)
 
+    def bucket(self) -> Column:
+        """The bucket of a row that has the key."""
+        return F.pmod(F.xxhash64(self._key), F.lit(self.buckets)).cast("int").alias(BUCKET)
+
     def buckets_of(self, keys: DataFrame) -> list[int]:
         """The buckets that the given keys fall in."""
-        return sorted(row[0] for row in keys.select(self._bucket()).distinct().collect())
+        return sorted(row[0] for row in keys.select(self.bucket()).distinct().collect())
 
     def create(self, rows: DataFrame, change: str | None = None) -> None:
         """Write the whole table, in place of any earlier one."""
         self._write(rows, "static")
         self._note("applied", change)
 
+    def arrange(self) -> None:
+        """Bucket the rows at the path anew if they lie unbucketed, or have grown to twice what their buckets suit.
+
+        Doubling keeps the cost of all such moves in proportion to the table's size. The rows are staged first.
+        A stopped move goes on from the staged rows, unless the table has been written in full since then.
+        """
+        move = self._moves.last()
+        if not (move and move["pending"] and self._written_at() in (None, move["written_at"])):
+            self._finish_pending()
+            if self._written_at() is None:
+                return
+            suitable = bucket_count(files.size_in_bytes(self._spark, self._path))
+            if self.exists() and suitable < 2 * self.buckets:
+                return
+            files.write_parquet(self._spark.read.schema(self._schema).parquet(self._path).drop(BUCKET), self._staging)
+            move = {"pending": True, "buckets": suitable, "written_at": self._written_at()}
+            self._moves.append(move)
+        self.buckets = move["buckets"]
+        self.create(self._staged())
+        self._moves.append({"pending": False})
+
     def upsert(self, keys: DataFrame, rows: DataFrame) -> None:
         """Replace all rows of the given keys by ``rows``. A key that has none there loses its rows."""
-        self.rewrite(self.buckets_of(keys), lambda stored: stored.join(keys, self._key, "left_anti").unionByName(rows))
+        self.rewrite(self.buckets_of(keys), lambda stored: without_keys(stored, keys, self._key).unionByName(rows))
 
     def rewrite(
         self, buckets: Sequence[int], transform: Callable[[DataFrame], DataFrame], change: str | None = None
@@ -102,19 +130,27 @@ class KeyedTable:
             for bucket in latest["emptied"]:
                 nothing = literal_table(self._spark, [], self._schema)
                 files.write_parquet(nothing, files.child(self._path, f"{BUCKET}={bucket}"))
-            self._write(self._spark.read.schema(self._schema).parquet(self._staging), "dynamic")
+            self._write(self._staged(), "dynamic")
             self._note("applied", latest["change"])
         return latest
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         # Rebalancing gives few files per bucket, yet splits the bucket of a hot key between tasks.
-        bucketed = rows.select(*self._schema.names, self._bucket().alias(BUCKET)).hint("rebalance", F.col(BUCKET))
+        bucketed = rows.select(*self._schema.names, self.bucket()).hint("rebalance", F.col(BUCKET))
         writer = bucketed.write.option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(self._path, mode="overwrite", partitionBy=BUCKET)
         self._after_change(self._schema)
 
+    def _staged(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(self._staging)
+
+    def _written_at(self) -> int | None:
+        return files.completed_at(self._spark, self._path)
+
     def _note(self, state: str, change: str | None, **details: list[int]) -> None:
         self._journal.append({"state": state, "change": change, "buckets": self.buckets, **details})
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self._key), F.lit(self.buckets)).cast("int")
+
+def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not among ``keys``. The rows of a hot key are spread over many tasks."""
+    return join_hot_keys(rows, keys.select(key), key, spread_by=F.struct(*rows.columns), how="left_anti")

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.operators import deliveries, resolution, staging
 from quarterbook.plans.merges import IncrementalMart
-from quarterbook.sources import files
-from quarterbook.sources.schemas import RAW_FACT_COLUMNS
-from quarterbook.sources.tables import read_table
+from quarterbook.sources import schemas
+from quarterbook.sources.keyed_table import MIN_BUCKETS, KeyedTable
+from quarterbook.sources.tables import literal_table, read_table
 from quarterbook.sources.warehouse import Warehouse
 from quarterbook.streaming.landing import Landing
-from quarterbook.streaming.sinks import append_unseen, keep_totals, read_or_empty
+from quarterbook.streaming.sinks import MergedOnRead, append_unseen, keep_totals, read_or_empty
 
 
 def refresh_mart(landing: Landing, table: IncrementalMart) -> DataFrame:
@@ -22,36 +22,46 @@ def refresh_mart(landing: Landing, table: IncrementalMart) -> DataFrame:
 def raise_alerts(landing: Landing, raw_facts: DataFrame) -> DataFrame:
     """Append an alert for every delivered fact that would overturn an amount published from ``raw_facts``.
 
-    The amounts are resolved and stored by the first run. Later runs compare with that same baseline.
+    The amounts are resolved and stored by the first run. Later runs compare with that same baseline. It is
+    bucketed by company, as the alerts are, so that a batch reads only the buckets of the companies in it.
     """
-    spark, baseline = landing.warehouse.spark, landing.warehouse.path("state", "alert_baseline")
-    if not files.is_complete(spark, baseline):
-        resolved = resolution.resolve_facts(staging.stage_facts(raw_facts))
-        files.write_parquet(deliveries.published_amounts(resolved), baseline)
-    published, path = spark.read.parquet(baseline), landing.warehouse.table_path("restatement_alerts")
+    warehouse, spark = landing.warehouse, landing.warehouse.spark
+    amounts = deliveries.published_amounts(resolution.resolve_facts(staging.stage_facts(raw_facts)))
+    baseline = KeyedTable(spark, warehouse.path("state", "alert_baseline"), amounts.schema, "company_id", MIN_BUCKETS)
+    baseline.arrange()
+    if not baseline.exists():
+        baseline.create(amounts)
+        baseline.arrange()
+    path = warehouse.table_path("restatement_alerts")
+
+    def apply(batch: DataFrame, name: str) -> None:
+        touched = baseline.buckets_of(batch)
+        alerts = deliveries.overturning_facts(staging.stage_facts(batch), baseline.read(touched))
+        append_unseen(alerts.select("*", baseline.bucket()), path, name, touched)
+
+    landing.for_each_batch("restatement_alerts", apply)
+    no_alerts = deliveries.overturning_facts(staging.stage_facts(landing.stream()), amounts)
+    return read_or_empty(spark, path, no_alerts.schema)
 
-    def alerts(delivered: DataFrame) -> DataFrame:
-        return deliveries.overturning_facts(staging.stage_facts(delivered), published)
 
-    landing.for_each_batch("restatement_alerts", lambda batch, name: append_unseen(alerts(batch), path, name))
-    return read_or_empty(spark, path, alerts(landing.stream()).schema)
+def distinct_facts(warehouse: Warehouse) -> MergedOnRead:
+    """The stored table of distinct facts, each with when it first landed and how many copies have."""
+    schema = deliveries.count_copies(literal_table(warehouse.spark, [], schemas.TABLES["fact_deliveries"])).schema
+    return MergedOnRead(warehouse.spark, warehouse.table_path("distinct_facts"), schema, deliveries.add_copies)
 
 
 def deduplicate(landing: Landing) -> DataFrame:
-    """Keep one stored row per distinct fact, with when it first landed and how many copies have.
+    """Add each batch's counts to the table of distinct facts, and publish that table as a view.
 
-    The table is its own state, so that memory does not limit how far apart two copies may be. It is bucketed by
-    the whole fact, which spreads a heavy company evenly, and its journal stops a batch from counting twice.
+    A batch reads and rewrites nothing that is stored, and memory does not limit how far apart two copies may be.
     """
-    schema = deliveries.count_copies(landing.stream()).schema
-    table = landing.warehouse.keyed_table("distinct_facts", schema, RAW_FACT_COLUMNS, landing.buckets())
+    table = distinct_facts(landing.warehouse)
 
-    def apply(batch: DataFrame, name: str) -> None:
-        arrived = deliveries.count_copies(batch)
-        table.rewrite(table.buckets_of(batch), lambda stored: deliveries.add_copies(stored, arrived), change=name)
+    def apply(batch: DataFrame, number: int) -> None:
+        table.add(deliveries.count_copies(batch), number)
 
-    landing.for_each_batch("distinct_facts", apply)
-    return table.read()
+    landing.drain("distinct_facts", landing.stream().writeStream.foreachBatch(apply))
+    return landing.warehouse.publish_view("distinct_facts", table.read())
 
 
 def monitor(landing: Landing) -> DataFrame:

@@ -24,27 +24,32 @@ def follow_documents(
 
     A second table remembers every key's current document, even one that gave no rows, so an older fetch that
     lands late replaces nothing. A replayed document is still the current one and simply replaces its own rows.
-    Unreadable documents go to the quarantine folder. Returns the table.
+    Unreadable documents go to the quarantine folder, and both tables get more buckets as they grow. Returns the table.
     """
     warehouse, spark = landing.warehouse, landing.warehouse.spark
     nothing = literal_table(spark, [], schemas.TABLES[landing.table])
     no_fetches = nothing.select(key, "fetched_at", "document_id")
     buckets = landing.buckets()
-    table = warehouse.keyed_table(table_name, extract(no_fetches, nothing).schema, [key], buckets)
-    current = KeyedTable(spark, warehouse.path("state", f"{table_name}_documents"), no_fetches.schema, [key], buckets)
+    table = warehouse.keyed_table(table_name, extract(no_fetches, nothing).schema, key, buckets)
+    current = KeyedTable(spark, warehouse.path("state", f"{table_name}_documents"), no_fetches.schema, key, buckets)
 
     def apply(batch: DataFrame, name: str) -> None:
+        run_together(spark, [table.arrange, current.arrange])
         index = materialize(documents.index_documents(batch))
         arrived = documents.current_documents(index, key)
         newest = documents.newest_documents(arrived.unionByName(current.read(current.buckets_of(index))), key)
         winners = materialize(newest.join(index, "document_id", "left_semi"))
-        unreadable = documents.with_bodies(documents.unreadable_documents(index), batch)
+
+        def set_aside() -> None:
+            unreadable = documents.with_bodies(documents.unreadable_documents(index), batch)
+            write_parquet(unreadable, warehouse.path("quarantine", table_name, name))
+
         run_together(
             spark,
             [
                 partial(table.upsert, winners.select(key), extract(winners, batch)),
                 partial(current.upsert, winners.select(key), winners),
-                partial(write_parquet, unreadable, warehouse.path("quarantine", table_name, name)),
+                set_aside,
             ],
         )
 

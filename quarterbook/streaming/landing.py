@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from quarterbook.session import sql_settings, unless_set
 from quarterbook.sources import files, schemas
 from quarterbook.sources.keyed_table import bucket_count
-from quarterbook.sources.tables import read_table, table_bytes
+from quarterbook.sources.tables import read_table, table_bytes, table_path
 from quarterbook.sources.warehouse import Warehouse
 
 FILES_PER_BATCH = 1000
@@ -37,8 +37,15 @@ class Landing:
 
     @classmethod
     def replay(cls, warehouse: Warehouse, data_dir: str, table: str, batches: int = REPLAY_BATCHES) -> "Landing":
-        """Backfill from a stored table: land its rows, unchanged, as evenly sized files for so many batches."""
-        spark = warehouse.spark
+        """Backfill from a stored table, in at least so many batches.
+
+        A folder of enough files is read in place. A stream cannot split a file between batches, so any other
+        table is first landed, unchanged, as evenly sized files.
+        """
+        spark, stored = warehouse.spark, table_path(data_dir, table)
+        parts = len(files.matching(spark, stored, "[!_.]*.parquet"))
+        if parts >= max(batches, 2):
+            return cls(warehouse, table, stored, min(parts // batches, FILES_PER_BATCH))
         batch_bytes = table_bytes(spark, data_dir, table) / batches
         files_per_batch = max(math.ceil(batch_bytes / REPLAY_FILE_BYTES), spark.sparkContext.defaultParallelism)
         folder = warehouse.path("landing", table)

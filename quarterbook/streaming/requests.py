@@ -25,7 +25,7 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 
 def audit(landing: Landing) -> DataFrame:
     """Judge requests as they are logged and keep hourly counts of each verdict. A request counts once."""
-    table = landing.warehouse.keyed_table("hourly_verdicts", _COUNTS, ["hour_start"], buckets=1)
+    table = landing.warehouse.keyed_table("hourly_verdicts", _COUNTS, "hour_start", buckets=1)
 
     def add_counts(requests: DataFrame, name: str) -> None:
         # Computed even for a replay that the table skips, because Spark's state only advances as a batch is read.

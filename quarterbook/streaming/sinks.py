@@ -1,19 +1,81 @@
-"""Ways for a stream to end in a warehouse table, besides upserts. Both are safe against a replayed batch."""
+"""Ways for a stream to end in a warehouse table, besides upserts. All are safe against a replayed batch."""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterbook.sources import files
+from quarterbook.sources.keyed_table import BUCKET
+from quarterbook.sources.scratch import materialize
 from quarterbook.sources.tables import literal_table
 from quarterbook.streaming.landing import Landing
 
+PARTS_PER_COMPACTION = 64
+
+
+class MergedOnRead:
+    """A table of partial aggregates, to which a batch only adds a folder of its own.
+
+    Reading merges the parts. Whenever ``fan_in`` parts of one size are complete they are compacted into one, so
+    a row is rewritten only a logarithmic number of times. The parts that this supersedes are no longer read.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        merge: Callable[[DataFrame], DataFrame],
+        fan_in: int = PARTS_PER_COMPACTION,
+    ):
+        self._spark, self._path, self._schema, self._merge, self._fan_in = spark, path, schema, merge, fan_in
+
+    def add(self, rows: DataFrame, number: int) -> None:
+        """Store the rows of a batch. Batches come in order from 0, and a replay replaces its own part."""
+        end, size = number + 1, self._fan_in
+        files.write_parquet(rows, self._folder(number, end))
+        while end % size == 0:
+            first, step = end - size, size // self._fan_in
+            smaller = [self._folder(start, start + step) for start in range(first, end, step)]
+            files.write_parquet(self._merged(smaller), self._folder(first, end))
+            size *= self._fan_in
 
-def append_unseen(rows: DataFrame, path: str, batch_name: str) -> None:
-    """Append the rows that no other batch has appended. Each batch owns a partition, which its replay replaces."""
+    def read(self) -> DataFrame:
+        """The merged rows of all complete batches."""
+        return self._merged(self.current_parts())
+
+    def current_parts(self) -> list[str]:
+        """The fewest complete folders that hold every batch once. Any other folder may be cleared away."""
+        names = files.matching(self._spark, self._path, "batches=*")
+        spans = [tuple(map(int, name.removeprefix("batches=").split("-"))) for name in names]
+        folders, covered = [], 0
+        for first, end in sorted(spans, key=lambda span: (span[0], -span[1])):
+            if first == covered and files.is_complete(self._spark, self._folder(first, end)):
+                folders.append(self._folder(first, end))
+                covered = end
+        return folders
+
+    def _merged(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return literal_table(self._spark, [], self._schema)
+        return self._merge(self._spark.read.schema(self._schema).parquet(*folders))
+
+    def _folder(self, first: int, end: int) -> str:
+        return files.child(self._path, f"batches={first}-{end}")
+
+
+def append_unseen(rows: DataFrame, path: str, batch_name: str, buckets: Sequence[int]) -> None:
+    """Append the rows that no other batch has appended. Each batch owns its partitions, which a replay replaces.
+
+    The rows carry their bucket, one of ``buckets``; only what is stored in those is read.
+    """
     stored = read_or_empty(rows.sparkSession, path, StructType(list(rows.schema)).add("batch", "string"))
-    unseen = rows.join(stored.where(F.col("batch") != batch_name), rows.columns, "left_anti")
-    unseen.write.parquet(files.child(path, f"batch={batch_name}"), mode="overwrite")
+    earlier = stored.where(F.col(BUCKET).isin(list(buckets)) & (F.col("batch") != batch_name))
+    unseen = materialize(rows.join(earlier, rows.columns, "left_anti")).withColumn("batch", F.lit(batch_name))
+    writer = unseen.hint("rebalance", F.col(BUCKET)).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=[BUCKET, "batch"])
 
 
 def keep_totals(landing: Landing, table: str, totals: DataFrame) -> DataFrame:

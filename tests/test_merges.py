@@ -1,12 +1,13 @@
 """Merges can be repeated, rerun after a stop, and mixed with each other."""
 
 import itertools
+from functools import partial
 
 import pytest
 
-from quarterbook.plans import merges
+from quarterbook.plans import build, merges
 from quarterbook.sources.keyed_table import KeyedTable
-from quarterbook.sources.warehouse import FACT_TABLE, RAW_FACTS
+from quarterbook.sources.warehouse import FACT_TABLE, RAW_FACTS, RAW_SERIES
 from tests.builders import (
     company,
     fact,
@@ -93,3 +94,42 @@ def test_revised_series_survive_a_rerun_and_a_later_delivery(spark, warehouse, i
     assert history(merges.merge_series(warehouse, inputs), "cpi", "unemployment")[:2] == revised
     merges.merge_deliveries(warehouse, inputs)
     assert history(spark.table(FACT_TABLE), "cpi", "unemployment") == [*revised, *[(None, None)] * 3]
+
+
+def load_from_elsewhere(warehouse, folder, companies=("BBB", "ZZZ")):
+    """Load raw tables that hold a company and a series which the merges' own inputs lack."""
+    raw_facts = [fact(name, "revenue", *quarter_span(0), 9.0) for name in companies]
+    raw_series = [observation(series_id, "2015-01-01", "1") for series_id in ("CPIAUCSL", "FEDFUNDS")]
+    build.load_raw(warehouse, write_inputs(folder, raw_facts=raw_facts, raw_series=raw_series))
+
+
+def stop_while_bucketing(monkeypatch, merge):
+    """Run a merge that stops after the loaded table has been cleared to make way for its buckets."""
+    write = KeyedTable._write
+
+    def failing(table, content, mode):
+        write(table, content.where("assert_true(rand() < 0, 'stopped') IS NULL"), mode)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(KeyedTable, "_write", failing)
+        merge()
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_merges_keep_the_loaded_rows_of_everything_not_refetched(warehouse, inputs, tmp_path, monkeypatch, stopped):
+    load_from_elsewhere(warehouse, tmp_path / "elsewhere")
+    for source in build.RAW_SOURCES if stopped else ():
+        stop_while_bucketing(monkeypatch, partial(merges.open_raw_table, warehouse, inputs, source))
+    report = merges.merge_filings(warehouse, inputs)
+    assert_same_rows(report, [("BBB", "replaced", 1, 0), ("CCC", "added", 0, 1), ("ZZZ", "kept", 1, 1)])
+    merges.merge_series(warehouse, inputs)
+    series = warehouse.table(RAW_SERIES).select("series_id", "obs_value")
+    assert_same_rows(series, [("CPIAUCSL", "101"), ("FEDFUNDS", "1")])
+
+
+def test_a_reload_after_a_stopped_merge_is_not_undone(warehouse, inputs, tmp_path, monkeypatch):
+    load_from_elsewhere(warehouse, tmp_path / "first")
+    stop_while_bucketing(monkeypatch, partial(merges.merge_filings, warehouse, inputs))
+    load_from_elsewhere(warehouse, tmp_path / "second", companies=["YYY"])
+    merges.merge_filings(warehouse, inputs)
+    assert_same_rows(warehouse.table(RAW_FACTS).select("company_id"), [("CCC",), ("YYY",)])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarterbook.operators import documents
 from quarterbook.sources import json_folders, registries, scratch
 from quarterbook.sources.files import RecordLog
-from quarterbook.sources.keyed_table import KeyedTable
+from quarterbook.sources.keyed_table import MIN_BUCKETS, KeyedTable
 from quarterbook.sources.tables import literal_table, read_table
 from tests.builders import facts_document, series_document
 from tests.compare import assert_same_rows, rows
@@ -73,7 +73,7 @@ def test_record_log_ignores_a_half_written_record(spark, tmp_path):
 
 @pytest.fixture
 def keyed(spark, warehouse):
-    table = warehouse.keyed_table("pairs", PAIRS, ["key"], buckets=64)
+    table = warehouse.keyed_table("pairs", PAIRS, "key", buckets=64)
     table.create(literal_table(spark, [("a", 1), ("a", 2), ("b", 3), ("c", 4)], PAIRS))
     return table
 
@@ -102,7 +102,23 @@ def test_a_named_change_counts_once_although_it_was_interrupted(warehouse, keyed
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(KeyedTable, "_write", stop)
         add_ten(keyed)
-    reopened = warehouse.keyed_table("pairs", PAIRS, ["key"], buckets=3)
+    reopened = warehouse.keyed_table("pairs", PAIRS, "key", buckets=3)
     add_ten(reopened)
     assert reopened.buckets == 64
     assert_same_rows(reopened.read(), [("a", 11), ("a", 12), ("b", 13), ("c", 14)])
+
+
+def test_buckets_follow_the_size_of_a_table_and_a_settled_one_is_left_alone(spark, warehouse, monkeypatch):
+    pairs = [(f"key {number}", number) for number in range(500)]
+    table = warehouse.keyed_table("growing", PAIRS, "key", MIN_BUCKETS)
+    table.create(literal_table(spark, pairs, PAIRS))
+    stored = set(table.read().inputFiles())
+    table.arrange()
+    assert set(table.read().inputFiles()) == stored
+
+    monkeypatch.setattr("quarterbook.sources.keyed_table.BYTES_PER_BUCKET", 500)
+    table.arrange()
+    reopened = warehouse.keyed_table("growing", PAIRS, "key", MIN_BUCKETS)
+    assert reopened.buckets >= 2 * MIN_BUCKETS
+    reopened.upsert(literal_table(spark, [("key 0",)], "key STRING"), literal_table(spark, [], PAIRS))
+    assert_same_rows(reopened.read(), pairs[1:])

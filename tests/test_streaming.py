@@ -8,12 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from quarterbook.plans.merges import IncrementalMart
-from quarterbook.sources.tables import read_table
+from quarterbook.sources.tables import literal_table, read_table
 from quarterbook.streaming import deliveries, fetches, requests
 from quarterbook.streaming.landing import Landing
+from quarterbook.streaming.sinks import MergedOnRead
 from tests.awkward import write_awkward_inputs
-from tests.builders import company, facts_document, instant, write_inputs, write_rows
-from tests.compare import assert_matches_sql, rows
+from tests.builders import company, fact, facts_document, instant, quarter_span, write_inputs, write_rows
+from tests.compare import assert_matches_sql, assert_same_rows, rows
 
 
 @pytest.fixture(scope="module")
@@ -94,3 +95,63 @@ def test_a_replay_runs_in_several_batches_and_leaves_the_session_as_it_was(spark
     deliveries.monitor(Landing.replay(warehouse, tiny_data, "fact_deliveries"))
     assert len(list(commit_log(warehouse).glob("[0-9]"))) == 3
     assert spark.conf.getAll == before
+
+
+def deliver(folder, delivery_id, companies, value=2.0):
+    landed = {"filed": "2025-01-01", "delivery_id": delivery_id, "landed_at": instant(delivery_id)}
+    facts = [fact(name, "revenue", *quarter_span(0), value, **landed) for name in companies]
+    write_rows(Path(folder) / f"{delivery_id}.parquet", "fact_deliveries", facts)
+
+
+def stored_files(warehouse):
+    return {path: path.stat().st_mtime_ns for path in Path(warehouse.location.removeprefix("file:")).rglob("part-*")}
+
+
+def test_a_folder_of_files_is_replayed_in_place(warehouse, tmp_path):
+    for delivery_id in range(1, 8):
+        deliver(tmp_path / "fact_deliveries.parquet", delivery_id, ["AAA"])
+    landing = Landing.replay(warehouse, str(tmp_path), "fact_deliveries")
+    assert (landing.folder, landing.files_per_batch) == (str(tmp_path / "fact_deliveries.parquet"), 2)
+    assert rows(deliveries.deduplicate(landing).select("copies")) == [(7,)]
+
+
+def test_a_small_delivery_leaves_the_stored_distinct_facts_untouched(warehouse, tmp_path):
+    landing = Landing(warehouse, "fact_deliveries", str(tmp_path / "landing"))
+    deliver(landing.folder, 1, [f"C{number}" for number in range(200)])
+    deliveries.deduplicate(landing)
+    before = stored_files(warehouse)
+    deliver(landing.folder, 2, ["C1", "new"])
+    assert_same_rows(deliveries.deduplicate(landing).groupBy("copies").count(), [(1, 200), (2, 1)])
+    after = stored_files(warehouse)
+    assert before.items() < after.items()
+    assert sum(pq.read_metadata(path).num_rows for path in after.keys() - before.keys()) == 2
+
+
+def test_compaction_keeps_few_parts_and_counts_every_batch_once(spark, tmp_path):
+    one = literal_table(spark, [(1,)], "n BIGINT")
+    table = MergedOnRead(spark, str(tmp_path), one.schema, lambda parts: parts.selectExpr("sum(n) AS n"), fan_in=2)
+    for number in (0, 1, 2, 3, 3, 4, 5, 6):
+        table.add(one, number)
+    (tmp_path / "batches=0-8").mkdir()
+    assert [Path(part).name for part in table.current_parts()] == ["batches=0-4", "batches=4-6", "batches=6-7"]
+    assert rows(table.read()) == [(7,)]
+
+
+def test_alerts_read_only_the_buckets_that_a_batch_touches(spark, warehouse, tmp_path):
+    names = [f"C{number}" for number in range(60)]
+    inputs = write_inputs(tmp_path / "inputs", raw_facts=[fact(name, "revenue", *quarter_span(0), 1.0) for name in names])
+    follow = streams(warehouse, inputs)["stream_restatement_alerts"]
+    landing = Landing(warehouse, "fact_deliveries", str(tmp_path / "landing"))
+    deliver(landing.folder, 1, names)
+    follow(landing)
+
+    others = {path: path.read_bytes() for path in stored_files(warehouse)}
+    others = {path: content for path, content in others.items() if "C7" not in pq.read_table(path)["company_id"].to_pylist()}
+    assert len(others) > 10
+    for path in others:
+        path.write_bytes(b"deliberately corrupted, so that reading it would fail")
+    deliver(landing.folder, 2, ["C7"], value=3.0)
+    follow(landing)
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert_same_rows(follow(landing).groupBy("new_value").count(), [(2.0, 60), (3.0, 1)])
