@@ -12,9 +12,8 @@ _ENDS = ("one", "other")
 def peer_groups(comparisons: DataFrame, companies: DataFrame) -> DataFrame:
     """Every registered company with the smallest id and the size of its group. Only registered ones link."""
     registered = companies.select("company_id")
-    links = comparisons.select("company_a", "company_b").toDF(*_ENDS)
-    for end in _ENDS:
-        links = links.join(registered.toDF(end), end, "left_semi")
+    links = spill(_simplified(comparisons.select("company_a", "company_b").toDF(*_ENDS)))
+    links = rename_ends(links, registered.select("company_id", "company_id"))
     components = connected_components(links).toDF("company_id", "component")
     members = materialize(
         registered.join(components, "company_id", "left").withColumn("component", F.coalesce("component", "company_id"))
@@ -29,25 +28,30 @@ def connected_components(links: DataFrame) -> DataFrame:
     Randomised contraction (Bögeholz, Brand and Todor, 2020): in each pass every vertex takes the name of the
     neighbour with the lowest hash, which shrinks any graph, long chains included, by a constant factor. Passes
     are therefore logarithmic in number and ever cheaper. A hub's neighbours are only ever reduced by a minimum,
-    and its edges are only joined with stored tables, where adaptive execution can split them.
+    and every join spreads the rows of a hub over many tasks.
     """
     merges = []
     edges = spill(_simplified(links))
     while not edges.isEmpty():
         merge = spill(_merge_targets(edges, seed=len(merges)))
         merges.append(merge)
-        for end in _ENDS:
-            edges = edges.join(merge.toDF(end, "target"), end).drop(end).withColumnRenamed("target", end)
-        edges = spill(_simplified(edges))
+        edges = spill(_simplified(rename_ends(edges, merge)))
 
-    labels = edges.toDF("vertex", "component")
+    labels = (merges.pop() if merges else edges).toDF("vertex", "component")
     for merge in reversed(merges):
-        labels = merge.join(labels.toDF("target", "component"), "target", "left").select(
-            "vertex", F.coalesce("component", "target").alias("component")
-        )
+        onward = join_hot_keys(merge, labels.toDF("target", "component"), "target", spread_by="vertex", how="left")
+        labels = onward.select("vertex", F.coalesce("component", "target").alias("component"))
     return labels
 
 
+def rename_ends(edges: DataFrame, names: DataFrame) -> DataFrame:
+    """Replace both ends of each edge by ``names``, pairs of an old and a new name. Edges with an unnamed end go."""
+    degrees = edges.select(F.explode(F.array(*_ENDS)).alias("vertex")).groupBy("vertex").count()
+    for end, far_end in (_ENDS, _ENDS[::-1]):
+        edges = join_hot_keys(edges, names.toDF(end, f"new_{end}"), end, far_end, sizes=degrees.toDF(end, "count"))
+    return edges.select(*[F.col(f"new_{end}").alias(end) for end in _ENDS])
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("one") != F.col("other"))
     return proper.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS).distinct()

@@ -3,7 +3,7 @@
 1. Cut the space of profiles into cells of a few hundred companies, by median splits drawn from samples.
 2. Inside each cell, find how far every company's k-th neighbour is at most.
 3. Send each company down the hierarchy of bounding boxes to the cells within that distance.
-4. Score each cell against its visitors, and keep every company's best.
+4. Score each cell against its visitors, a bounded slice of them at a time, and keep every company's best.
 
 No candidate is cut off, so the neighbours are exact unless the caller allows some ``slack``.
 """
@@ -27,6 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PEERS = 5
 PROFILE_YEARS = 3
 CELL_SIZE = 256
+VISITORS_PER_MEMBER = 16
 
 # One pass cuts a cell into at most 2**_DEPTH smaller ones, going by a sample of about _SAMPLE profiles.
 _DEPTH = 6
@@ -78,15 +79,27 @@ def nearest_peers(profiles: DataFrame, k: int = PEERS, slack: float = 0.0, cell_
         return _closest_members(visitors, k)
 
     visits = _route(_by_cell(points).applyInPandas(reach, _SEARCHES), points, passes, len(features), slack)
-    scored = _by_cell(visits).applyInPandas(score, _CANDIDATES)
+    scored = _by_cell(_in_slices(visits, VISITORS_PER_MEMBER * cell_size), "slice_no").applyInPandas(score, _CANDIDATES)
     candidates = scored.unionByName(surplus.select("company_id", "peer_id", F.lit(0.0).alias("distance")))
     peer_no = F.row_number().over(Window.partitionBy("company_id").orderBy("distance", "peer_id"))
     return candidates.select("company_id", peer_no.alias("peer_no"), "peer_id", "distance").where(F.col("peer_no") <= k)
 
 
-def _by_cell(rows: DataFrame) -> GroupedData:
+def _by_cell(rows: DataFrame, *within: str) -> GroupedData:
     """Group by cell over a fixed number of tasks: the work is far more than its few bytes suggest to Spark."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "cell").groupBy("cell")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, "cell", *within).groupBy("cell", *within)
+
+
+def _in_slices(visits: DataFrame, slice_size: int) -> DataFrame:
+    """Hash each cell's visitors into slices. Its members join every slice, but each ``searches`` in only one."""
+    visits = spill(visits)
+    sizes = visits.groupBy("cell").count()
+    sized = join_hot_keys(visits, sizes, "cell", spread_by="company_id", sizes=sizes)
+    slices = F.ceil(F.col("count") / slice_size)
+    own = F.pmod(F.xxhash64("company_id"), slices)
+    joined = F.when(F.col("home") == F.col("cell"), F.sequence(F.lit(0), slices - 1)).otherwise(F.array(own))
+    return sized.withColumn("slice_no", F.explode(joined)).withColumn("searches", F.col("slice_no") == own).drop("count")
 
 
 def _assign_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, int]:
@@ -161,7 +174,7 @@ def _kth_distance(members: pd.DataFrame, k: int) -> np.ndarray:
 def _closest_members(visitors: pd.DataFrame, k: int) -> pd.DataFrame:
     """Each visitor's ``k`` closest within its reach, among the visitors that are at home in this cell."""
     visitors = visitors.sort_values("company_id")
-    ids, reaches = visitors["company_id"].to_numpy(), visitors["reach"].to_numpy()
+    ids, reaches = visitors["company_id"].to_numpy(), np.where(visitors["searches"], visitors["reach"], -1)
     points = np.stack(visitors["profile"])
     members = np.flatnonzero(visitors["home"] == visitors["cell"])
     hosts = np.asfortranarray(points[members])

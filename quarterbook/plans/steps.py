@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarterbook.domain import MARGINS, PLAUSIBLE_MARGIN, STRATEGIES
 from quarterbook.functions import formats, ratios
 from quarterbook.operators import comparisons, dashboard, documents, ingest, macro, mart, quality, staging
+from quarterbook.operators.frames import join_hot_keys
 from quarterbook.operators.resolution import COMPANY_QUARTER
 from quarterbook.plans import build, ingestion, models
 from quarterbook.plans.dashboard import comparison_view
@@ -41,8 +42,12 @@ def observation_start_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fetched observations of registered series, with their label."""
-    return ingest.label_series(series_flatten(spark, data_dir), read_table(spark, data_dir, "series_registry"))
+    """The fetched observations of registered series, with their label. Documents are labelled before they are unnested."""
+    fetched = read_table(spark, data_dir, "series_documents")
+    registry = read_table(spark, data_dir, "series_registry")
+    labelled = join_hot_keys(fetched.select("document_id", "series_id"), registry, "series_id", spread_by="document_id")
+    observations = documents.flatten_series(documents.with_bodies(labelled, fetched))
+    return observations.select("series_id", "document_id", "obs_date", "obs_value", "series_label")
 
 
 def unit_filter(spark: SparkSession, data_dir: str) -> DataFrame:
