@@ -4,16 +4,17 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.ratios import stable_mean
 from quarterbook.session import run_together
-from quarterbook.sources.scratch import materialize
+from quarterbook.sources.scratch import materialize, spill
 
 CLUSTERS = 4
 MIN_QUARTERS = 8
 RESTARTS = 4
+MAX_MISPLACED_SHARE = 0.05
 
 _FEATURES = [
     (margin, statistic)
@@ -35,7 +36,23 @@ def margin_profile_clusters(steadiness: DataFrame, clusters: int = CLUSTERS, res
         fits = [partial(k_means(seed=seed).fit, vectors) for seed in range(restarts)]
         best = min(run_together(profiles.sparkSession, fits), key=lambda model: model.summary.trainingCost)
         assigned = best.transform(vectors).drop("features")
-    return _fill_empty_clusters(assigned, clusters).select("company_id", "strategy", "cluster_no", "distance")
+    return settle(assigned, clusters).select("company_id", "strategy", "cluster_no", "distance")
+
+
+def settle(assigned: DataFrame, clusters: int) -> DataFrame:
+    """Add distances, first moving companies to their nearest mean while too many are nearer to another than their own.
+
+    A fit can stop before it has converged. Every move lowers the summed squared distance, so this ends.
+    """
+    while True:
+        measured = _fill_empty_clusters(assigned, clusters)
+        offers = [F.struct(F.col("distance") * (1 - 1e-12), F.col("cluster_no").alias("col2"))]
+        offers += [F.struct(_distance_to(F.lit(mean)), F.lit(number)) for number, mean in _centres(measured).collect()]
+        nearest = F.array_min(F.array(*offers))["col2"]
+        misplaced = measured.agg(F.avg((nearest != F.col("cluster_no")).cast("int"))).first()[0]
+        if (misplaced or 0) <= MAX_MISPLACED_SHARE:
+            return measured
+        assigned = spill(measured.withColumn("cluster_no", nearest))
 
 
 def _standardised_profiles(steadiness: DataFrame) -> DataFrame:
@@ -57,11 +74,18 @@ def _standardised_profiles(steadiness: DataFrame) -> DataFrame:
     return companies.select("company_id", "strategy", F.array(*scores).alias("profile"))
 
 
+def _centres(assigned: DataFrame) -> DataFrame:
+    means = [stable_mean(f"profile[{axis}]") for axis in range(len(_FEATURES))]
+    return assigned.groupBy("cluster_no").agg(F.array(*means).alias("centre"))
+
+
+def _distance_to(centre: Column) -> Column:
+    return F.sqrt(sum((F.col("profile")[axis] - centre[axis]) ** 2 for axis in range(len(_FEATURES))))
+
+
 def _with_distance(assigned: DataFrame) -> DataFrame:
-    coordinates = [f"profile[{axis}]" for axis in range(len(_FEATURES))]
-    centres = assigned.groupBy("cluster_no").agg(F.array(*map(stable_mean, coordinates)).alias("centre"))
-    squares = sum((F.expr(value) - F.col("centre")[axis]) ** 2 for axis, value in enumerate(coordinates))
-    return assigned.join(F.broadcast(centres), "cluster_no").withColumn("distance", F.sqrt(squares)).drop("centre")
+    centred = assigned.join(F.broadcast(_centres(assigned)), "cluster_no")
+    return centred.withColumn("distance", _distance_to(F.col("centre"))).drop("centre")
 
 
 def _fill_empty_clusters(assigned: DataFrame, clusters: int) -> DataFrame:

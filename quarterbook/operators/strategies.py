@@ -3,6 +3,8 @@
 A strategy holds about half of all rows, so it is only ever a key of aggregates that combine inside each task.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ MIN_QUARTERS = 8
 INFLATION_SHOCK = 1.04
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 QUANTILE_ACCURACY = 1000
+RESAMPLES = 10_000
+
+_SIDE = ["strategy", "margin_name"]
 
 
 def margin_steadiness(mart: DataFrame) -> DataFrame:
@@ -34,13 +39,12 @@ def margin_steadiness(mart: DataFrame) -> DataFrame:
 
 def strategy_durability(steadiness: DataFrame, min_quarters: int = MIN_QUARTERS) -> DataFrame:
     """Which strategy holds each margin steadier, by the exact median of its companies' standard deviations."""
-    group = ["strategy", "margin_name"]
-    companies = materialize(labelled(steadiness).where(F.col("quarters") >= min_quarters))
-    medians = group_medians(number_rows(companies, [*group, "stddev_margin", "company_id"]), group, "stddev_margin")
+    companies = _by_steadiness(steadiness, min_quarters)
+    medians = group_medians(companies, _SIDE, "stddev_margin")
     both = Window.partitionBy("margin_name").orderBy("strategy")
     other_median = F.coalesce(F.lag("median").over(both), F.lead("median").over(both))
-    return medians.join(companies.groupBy(*group).agg(F.avg("mean_margin").alias("mean_margin")), group).select(
-        *group,
+    return medians.join(companies.groupBy(*_SIDE).agg(F.avg("mean_margin").alias("mean_margin")), _SIDE).select(
+        *_SIDE,
         F.col("size").alias("company_count"),
         "mean_margin",
         F.col("median").alias("median_stddev"),
@@ -48,6 +52,46 @@ def strategy_durability(steadiness: DataFrame, min_quarters: int = MIN_QUARTERS)
     )
 
 
+def durability_confidence(
+    steadiness: DataFrame, min_quarters: int = MIN_QUARTERS, resamples: int = RESAMPLES
+) -> DataFrame:
+    """A bootstrap of how much steadier cost leaders are: its 95% range, and the share of resamples above zero.
+
+    No resample is ever built. Its median depends only on which of the sorted companies land in its middle, and
+    those two ranks can be drawn directly, so the work beyond one sort does not grow with the companies.
+    """
+    companies = _by_steadiness(steadiness, min_quarters)
+    sides = group_medians(companies, _SIDE, "stddev_margin").orderBy(*_SIDE).collect()
+    rng = np.random.default_rng(0)
+    drawn = [side.first_row + _middle_ranks(side.size, resamples, rng) for side in sides]
+    wanted = {
+        "row_no": np.array(drawn, np.int64).ravel(),
+        "resample": np.tile(np.arange(resamples), 2 * len(sides)),
+        "size": np.repeat(np.array([side.size for side in sides], np.int64), 2 * resamples),
+        "median": np.repeat(np.array([side.median for side in sides], float), 2 * resamples),
+    }
+    middles = companies.join(F.broadcast(steadiness.sparkSession.createDataFrame(pa.table(wanted))), "row_no")
+
+    def of(strategy: str, column: str) -> Column:
+        return F.avg(F.when(F.col("strategy") == strategy, F.col(column)))
+
+    outcomes = middles.groupBy("margin_name", "resample").agg(
+        of(COST_LEADERSHIP, "size").cast("long").alias("cost_leaders"),
+        of(DIFFERENTIATION, "size").cast("long").alias("differentiators"),
+        ((of(DIFFERENTIATION, "median") - of(COST_LEADERSHIP, "median")) * 100).alias("steadier_by_points"),
+        ((of(DIFFERENTIATION, "stddev_margin") - of(COST_LEADERSHIP, "stddev_margin")) * 100).alias("points"),
+    )
+    return (
+        outcomes.dropna()
+        .groupBy("margin_name", "cost_leaders", "differentiators", "steadier_by_points")
+        .agg(
+            F.expr("percentile_disc(0.025) WITHIN GROUP (ORDER BY points) AS low_points"),
+            F.expr("percentile_disc(0.975) WITHIN GROUP (ORDER BY points) AS high_points"),
+            F.avg((F.round("points", 10) > 0).cast("double")).alias("share_steadier"),
+        )
+    )
+
+
 def strategy_margin_gap(mart: DataFrame) -> DataFrame:
     """The revenue-weighted operating margin of all cost leaders minus that of all differentiators, by quarter."""
     leads, differs = F.col("strategy") == COST_LEADERSHIP, F.col("strategy") == DIFFERENTIATION
@@ -162,3 +206,20 @@ def _margin_values(mart: DataFrame, *keys: str) -> DataFrame:
 
 def _pooled_margin(included: Column) -> Column:
     return F.try_divide(F.sum(F.when(included, F.col("operating_income"))), F.sum(F.when(included, F.col("revenue"))))
+
+
+def _by_steadiness(steadiness: DataFrame, min_quarters: int) -> DataFrame:
+    """The companies that count, numbered by strategy, margin and standard deviation."""
+    companies = materialize(labelled(steadiness).where(F.col("quarters") >= min_quarters))
+    return number_rows(companies, [*_SIDE, "stddev_margin", "company_id"])
+
+
+def _middle_ranks(size: int, resamples: int, rng: np.random.Generator) -> np.ndarray:
+    """The ranks (from 0) of the two middle values of each resample of so many sorted values.
+
+    The k-th smallest of n uniform draws follows Beta(k, n - k + 1), and the next is the least of the rest.
+    """
+    middle = (size + 1) // 2
+    lower = rng.beta(middle, size - middle + 1, resamples)
+    upper = lower if size % 2 else lower + (1 - lower) * rng.beta(1, size - middle, resamples)
+    return np.minimum(np.array([lower, upper]) * size, size - 1).astype(np.int64)

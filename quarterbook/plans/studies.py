@@ -16,6 +16,11 @@ def strategy_durability(spark: SparkSession, data_dir: str) -> DataFrame:
     return strategies.strategy_durability(margin_steadiness(spark, data_dir))
 
 
+def durability_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the headline finding could be chance: a 95% range for how much steadier cost leaders are."""
+    return strategies.durability_confidence(margin_steadiness(spark, data_dir))
+
+
 def strategy_margin_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarterly gap in operating margin between all cost leaders and all differentiators."""
     return strategies.strategy_margin_gap(models.financial_rows(spark, data_dir))
