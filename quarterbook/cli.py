@@ -4,19 +4,20 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.domain import MACROS, MARGINS, OBSERVATION_START
 from quarterbook.operators import guard, quality
-from quarterbook.plans import adhoc, audits, build, daily, dashboard, ingestion, merges
+from quarterbook.plans import adhoc, audits, build, daily, dashboard, ingestion, learning, merges
 from quarterbook.queries import all_queries
 from quarterbook.session import build_session
-from quarterbook.sources import json_folders, registries, schemas
+from quarterbook.sources import files, json_folders, registries, schemas
+from quarterbook.sources.scratch import materialize
 from quarterbook.sources.tables import literal_table, read_table
-from quarterbook.sources.warehouse import FACT_TABLE, Warehouse
+from quarterbook.sources.warehouse import COMPANY_DIMENSION, FACT_TABLE, Warehouse
 from quarterbook.streaming import deliveries, fetches, requests
 from quarterbook.streaming.landing import FILES_PER_BATCH, Landing
 
@@ -36,7 +37,7 @@ _MERGES = {"deliveries": merges.merge_deliveries, "filings": merges.merge_filing
 
 
 class RefusedError(RuntimeError):
-    """An ad-hoc query or question could not be answered."""
+    """A command could not do what it was asked."""
 
 
 @dataclass(frozen=True)
@@ -94,8 +95,9 @@ class Job:
         _show(audits.quarantine(self._warehouse, self._warehouse.table(FACT_TABLE)).groupBy("violations").count())
 
     def merge(self) -> None:
-        """Merge delivered facts, refetched filings or revised series into the warehouse."""
-        _show(_MERGES[self.options.what](self._warehouse, self.options.data))
+        """Merge delivered facts, refetched filings or revised series into the warehouse, and report the changes."""
+        folder = self._result_folder(f"merge_{self.options.what}")
+        _show(_keep(_MERGES[self.options.what](self._warehouse, self.options.data), folder))
 
     def stream(self) -> None:
         """Process the files that have landed since the last run, and stop."""
@@ -123,14 +125,26 @@ class Job:
         dashboard.write_comparison_report(self._warehouse, self._input("comparisons"))
 
     def compare(self) -> None:
-        """Show the dashboard's tables for two companies."""
-        chosen = self.options
+        """Write the dashboard's tables for two companies, and show their newest rows."""
+        chosen, folder = self.options, self._result_folder("compare")
         row = (0, chosen.company_a, chosen.company_b, chosen.margin, chosen.macro, chosen.year_from, chosen.year_to)
         settings = literal_table(self.spark, [row], schemas.COMPARISONS)
         for name, panel in dashboard.comparison_panels(self._warehouse, settings).items():
             print(name)
             newest_first = [column for column in panel.columns if column == "quarter_start"] or ["comparison_id"]
-            _show(panel.orderBy(newest_first, ascending=False).drop("comparison_id"))
+            _show(_keep(panel, files.child(folder, name)).orderBy(newest_first, ascending=False).drop("comparison_id"))
+
+    def catalog(self) -> None:
+        """List every column of the published models, with its type and how often it is null."""
+        columns = materialize(build.describe_columns(self._warehouse)).orderBy("model_name", "column_no")
+        columns.show(columns.count(), truncate=False)
+
+    def learn(self) -> None:
+        """Write predicted strategies and revenue forecasts, each with a report of how good it is."""
+        warehouse, facts = self._warehouse, self._warehouse.table(FACT_TABLE)
+        predicted = learning.classify_strategies(warehouse, facts, warehouse.table(COMPANY_DIMENSION))
+        warehouse.write_report("predicted_strategies", predicted)
+        warehouse.write_report("revenue_forecast", learning.forecast_revenue(warehouse, facts))
 
     def export(self) -> None:
         """Export the published fact table in order."""
@@ -144,11 +158,12 @@ class Job:
         self._deliver(outcome.result)
 
     def ask(self) -> None:
-        """Answer one plain-language question from the published fact table."""
-        reply = adhoc.ask(self._warehouse, self.options.question)
+        """Answer one plain-language question from the published fact table, and write the result's rows."""
+        reply, result = adhoc.ask(self._warehouse, self.options.question)
         if reply.answer is None:
             raise RefusedError(reply.reason or "The question was not understood; the sql command takes any query.")
         print(reply.answer, reply.sql_text, sep="\n\n")
+        _show(_keep(result, self._result_folder("ask")).orderBy("period", "value", ascending=False))
 
     def query(self) -> None:
         """Run a named query over the input tables."""
@@ -173,6 +188,14 @@ class Job:
         registry = registries.series_registry(self.spark, self.options.data)
         return ingestion.series_feed(fetched, registry, self.options.start.isoformat())
 
+    def _result_folder(self, command: str) -> str:
+        """Where a command's full result goes. A taken folder is refused before any work is done."""
+        stamped = self._warehouse.path("results", f"{command}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+        folder = self.options.output or stamped
+        if files.exists(self.spark, folder):
+            raise RefusedError(f"{folder} exists already; name a new folder.")
+        return folder
+
     def _deliver(self, result: DataFrame) -> None:
         if self.options.output:
             result.write.parquet(self.options.output)
@@ -200,7 +223,7 @@ def _parser() -> argparse.ArgumentParser:
     filings.add_argument("--facts-folder", help="read CIK<cik>.json files instead of the facts_documents table")
     series.add_argument("--series-folder", help="read <series_id>.json files instead of the series_documents table")
     series.add_argument("--start", type=date.fromisoformat, default=OBSERVATION_START, help="first observation date")
-    output.add_argument("--output", help="write all rows to this new Parquet folder instead of showing the first")
+    output.add_argument("--output", help="a new folder for the full result, as Parquet")
 
     parser = argparse.ArgumentParser(prog="quarterbook", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -219,25 +242,33 @@ def _parser() -> argparse.ArgumentParser:
     command(Job.check, warehouse)
     command(Job.coverage, warehouse, data)
     command(Job.quarantine, warehouse)
-    command(Job.merge, warehouse, data).add_argument("what", choices=_MERGES)
+    command(Job.merge, warehouse, data, output).add_argument("what", choices=_MERGES)
     stream = command(Job.stream, warehouse, data)
     stream.add_argument("job", choices=_STREAM_INPUTS)
     stream.add_argument("--landing", required=True, help="the folder in which Parquet files land")
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     command(Job.report, warehouse, data)
-    compare = command(Job.compare, warehouse)
+    compare = command(Job.compare, warehouse, output)
     compare.add_argument("company_a")
     compare.add_argument("company_b")
     compare.add_argument("--margin", choices=MARGINS, default="operating_margin")
     compare.add_argument("--macro", choices=MACROS, default="cpi")
     compare.add_argument("--year-from", type=int)
     compare.add_argument("--year-to", type=int)
+    command(Job.catalog, warehouse)
+    command(Job.learn, warehouse)
     command(Job.export, warehouse)
     command(Job.sql, warehouse, output).add_argument("text")
-    command(Job.ask, warehouse).add_argument("question")
+    command(Job.ask, warehouse, output).add_argument("question")
     command(Job.query, data, output).add_argument("name", choices=sorted(all_queries()))
     return parser
 
 
+def _keep(rows: DataFrame, folder: str) -> DataFrame:
+    log.info("All rows are in %s", folder)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(guard.PREVIEW_ROWS, truncate=False)

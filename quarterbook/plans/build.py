@@ -11,12 +11,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook.functions.columns import rows_of
 from quarterbook.operators import macro, mart, quality, staging
 from quarterbook.plans import ingestion, models
 from quarterbook.session import run_together
 from quarterbook.sources import files
 from quarterbook.sources.tables import literal_table, read_table, stack, table_path
-from quarterbook.sources.warehouse import COMPANY_DIMENSION, FACT_TABLE, RAW_FACTS, RAW_SERIES, Warehouse
+from quarterbook.sources.warehouse import (
+    COMPANY_DIMENSION,
+    FACT_TABLE,
+    RAW_FACTS,
+    RAW_SERIES,
+    NotPublishedError,
+    Warehouse,
+)
 
 log = logging.getLogger(__name__)
 
@@ -70,14 +78,44 @@ def transform(warehouse: Warehouse, companies: DataFrame) -> None:
     """Publish all five models from the warehouse's raw tables."""
     metrics = publish_views(warehouse, warehouse.table(RAW_FACTS), warehouse.table(RAW_SERIES))
     publish_marts(warehouse, metrics, companies)
+    _model_list(warehouse).append(MODEL_KINDS)
 
 
-def attach(warehouse: Warehouse) -> None:
-    """Make the tables and views of a warehouse that was built earlier readable by name in this session."""
-    tables = {name: warehouse.table(name) for name in (RAW_FACTS, RAW_SERIES, COMPANY_DIMENSION, FACT_TABLE)}
-    for name, rows in tables.items():
-        warehouse.register(name, rows.schema)
-    publish_views(warehouse, tables[RAW_FACTS], tables[RAW_SERIES])
+def attach(warehouse: Warehouse) -> dict[str, str]:
+    """Make the models of a warehouse that was built earlier readable by name, and return the kind of each.
+
+    The names belong to this session alone, and nothing is written or computed. The views read the raw tables
+    as they are now; attach again after another process has reloaded them.
+    """
+    kinds = _model_list(warehouse).last()
+    if kinds is None:
+        raise NotPublishedError(f"There are no models in {warehouse.location}. Build the warehouse first.")
+    for name in (COMPANY_DIMENSION, FACT_TABLE):
+        warehouse.publish_view(name, warehouse.table(name))
+    publish_views(warehouse, warehouse.table(RAW_FACTS), warehouse.table(RAW_SERIES))
+    return kinds
+
+
+def describe_columns(warehouse: Warehouse) -> DataFrame:
+    """Open a built warehouse in a new session, and list each model's columns with their type and completeness."""
+    reopened = warehouse.in_new_session()
+
+    def describe(name: str, kind: str) -> DataFrame:
+        model = reopened.spark.table(name)
+        counted = model.agg(F.count("*").alias("row_count"), F.array(*map(F.count, model.columns)).alias("filled"))
+        columns = [
+            {
+                "column_no": F.lit(place + 1),
+                "column_name": F.lit(column),
+                "data_type": F.lit(data_type),
+                "row_count": F.col("row_count"),
+                "null_count": F.col("row_count") - F.col("filled")[place],
+            }
+            for place, (column, data_type) in enumerate(model.dtypes)
+        ]
+        return counted.select(F.lit(name).alias("model_name"), F.lit(kind).alias("kind"), rows_of(*columns))
+
+    return stack(*[describe(name, kind) for name, kind in attach(reopened).items()])
 
 
 def check(warehouse: Warehouse) -> DataFrame:
@@ -135,3 +173,15 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark)
     refresh(warehouse, ingestion.read_feeds(spark, data_dir), read_table(spark, data_dir, "companies"))
     return warehouse.table(FACT_TABLE)
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a warehouse, then list the columns of its models as a later session finds them."""
+    warehouse = Warehouse.in_scratch(spark)
+    load_raw(warehouse, data_dir)
+    transform(warehouse, read_table(spark, data_dir, "companies"))
+    return describe_columns(Warehouse(spark, warehouse.location))
+
+
+def _model_list(warehouse: Warehouse) -> files.RecordLog:
+    return files.RecordLog(warehouse.spark, warehouse.path("models"))

@@ -8,6 +8,7 @@ from quarterbook.operators import classifier, clusters, forecast, graph, neighbo
 from quarterbook.plans import models, studies
 from quarterbook.sources.scratch import materialize
 from quarterbook.sources.tables import read_table
+from quarterbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -22,21 +23,35 @@ def approx_nearest_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest_peers(neighbours.margin_profiles(models.financial_rows(spark, data_dir)))
 
 
-def strategy_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A strategy for every company, learnt from financial history. Logs the accuracy on held-out companies."""
-    companies = read_table(spark, data_dir, "companies")
-    predictions = classifier.classify_strategies(models.financial_rows(spark, data_dir), companies)
-    log.info("Strategy classifier: %s", classifier.held_out_accuracy(predictions, companies).first().asDict())
+def classify_strategies(warehouse: Warehouse, facts: DataFrame, companies: DataFrame) -> DataFrame:
+    """Predict every company's strategy, and write the accuracy on held-out companies as a report."""
+    predictions = classifier.classify_strategies(facts, companies)
+    _report(warehouse, "classifier_accuracy", classifier.held_out_accuracy(predictions, companies))
     return predictions
 
 
+def forecast_revenue(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    """Forecast each company's latest revenue, and write the median errors of forecast and baseline as a report."""
+    backtest = materialize(forecast.backtest_revenue(facts))
+    _report(warehouse, "forecast_errors", forecast.forecast_errors(backtest))
+    return backtest
+
+
+def strategy_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A strategy for every company, learnt from financial history."""
+    facts, companies = models.financial_rows(spark, data_dir), read_table(spark, data_dir, "companies")
+    return classify_strategies(Warehouse.in_scratch(spark), facts, companies)
+
+
 def margin_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies grouped by margin level and steadiness, to see whether the strategies emerge without labels."""
     return clusters.margin_profile_clusters(studies.margin_steadiness(spark, data_dir))
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's latest revenue forecast from its past. Logs the median errors of forecast and baseline."""
-    backtest = materialize(forecast.backtest_revenue(models.financial_rows(spark, data_dir)))
-    log.info("Revenue forecast: %s", forecast.forecast_errors(backtest).first().asDict())
-    return backtest
+    """Each company's latest revenue forecast from its past."""
+    return forecast_revenue(Warehouse.in_scratch(spark), models.financial_rows(spark, data_dir))
+
+
+def _report(warehouse: Warehouse, name: str, figures: DataFrame) -> None:
+    log.info("%s: %s", name, warehouse.write_report(name, figures).first().asDict())

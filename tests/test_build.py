@@ -154,6 +154,25 @@ def test_ingests_are_retried_twice_and_a_restart_skips_finished_days(spark, ware
     assert job.report().count() == 3
 
 
+def test_a_day_is_run_again_only_if_its_documents_have_changed(spark, warehouse, tmp_path):
+    fetches = [facts_document(1, CIK, instant(1), [5.0]), facts_document(2, CIK, instant(2, 5), [10.0])]
+    later = facts_document(3, CIK, instant(2, 9), [99.0])
+    for landed in (fetches, [*fetches, later], [*fetches, later]):
+        job = daily_job(warehouse, write_inputs(tmp_path / "in", companies=[company("AAA")], facts_documents=landed))
+        job.run_outstanding()
+    assert published(warehouse) == [(99.0, None)]
+    assert rows(job.report().select("total_revenue")) == [(5.0,), (99.0,)]
+    assert rows(job.step_log().where("step = 'load'").selectExpr("day(run_date)")) == [(1,), (2,), (2,)]
+    assert rows(spark.read.parquet(warehouse.path("reports", "raw_facts_counts"))) == [("AAA", 1)]
+
+
+def test_after_a_reload_the_views_show_new_rows_and_the_marts_old_ones(warehouse, inputs, tmp_path):
+    run(warehouse, "refresh", "--data", inputs)
+    build.load_raw(warehouse, write_inputs(tmp_path / "nothing"))
+    sizes = build.describe_columns(warehouse).select("kind", "row_count").distinct()
+    assert_same_rows(sizes, [("view", 0), ("table", 1)])
+
+
 def test_a_broken_rerun_of_a_finished_day_is_repaired(spark, warehouse, tmp_path):
     inputs = write_inputs(tmp_path / "inputs", companies=[company("AAA")], facts_documents=FETCHES[1:])
     assert run(warehouse, "daily", "--data", inputs) == 0

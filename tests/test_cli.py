@@ -4,7 +4,16 @@ import pytest
 
 from quarterbook import cli
 from quarterbook.sources.warehouse import FACT_TABLE, Warehouse
-from tests.builders import company, fact, facts_document, instant, quarter_span, series_document, write_rows
+from tests.builders import (
+    company,
+    fact,
+    facts_document,
+    instant,
+    quarter_span,
+    series_document,
+    write_inputs,
+    write_rows,
+)
 from tests.compare import rows
 
 FILING = facts_document(1, "0000000001", instant(1), [10.0])
@@ -62,3 +71,31 @@ def test_a_named_query_writes_only_to_a_new_folder(spark, folder, tmp_path):
     assert [cli.main(command), cli.main(command)] == [0, 1]
     assert rows(spark.read.parquet(str(tmp_path / "result")).select("company_id")) == [("AAA",)]
     assert cli.main(["query", "stage_facts", "--data", str(folder)]) == 1
+
+
+def test_compare_merge_and_ask_write_every_row(spark, tmp_path):
+    history = [fact("AAA", "revenue", *quarter_span(number), 10.0) for number in range(30)]
+    inputs = write_inputs(tmp_path / "inputs", companies=[company("AAA")], raw_facts=history, fact_deliveries=[DELIVERY])
+    assert run(tmp_path, "load", "--landed", inputs) and run(tmp_path, "build", "--data", inputs)
+    assert run(tmp_path, "compare", "AAA", "BBB", "--output", tmp_path / "compared")
+    assert run(tmp_path, "ask", "How did the revenue of AAA move since 2015?", "--output", tmp_path / "asked")
+    assert not run(tmp_path, "merge", "deliveries", "--data", inputs, "--output", tmp_path / "asked")
+    assert run(tmp_path, "merge", "deliveries", "--data", inputs)
+    (changes,) = (tmp_path / "warehouse" / "results").iterdir()
+    written = [tmp_path / "compared" / "macro_overlay", tmp_path / "asked", changes]
+    assert [spark.read.parquet(str(path)).count() for path in written] == [30, 30, 30]
+    assert spark.read.parquet(str(changes)).where("change_type = 'updated'").count() == 2
+
+
+def test_the_catalog_needs_a_built_warehouse_and_changes_nothing_in_it(folder, tmp_path, capsys):
+    assert not run(tmp_path, "catalog")
+    before = {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
+    assert run(folder, "catalog")
+    assert capsys.readouterr().out.count("|int_quarterly_metrics") == 20
+    assert {path: path.stat().st_mtime_ns for path in folder.rglob("*")} == before
+
+
+def test_learning_writes_its_quality_reports(spark, folder):
+    assert run(folder, "learn")
+    reports = [folder / "warehouse" / "reports" / name for name in ("classifier_accuracy", "forecast_errors")]
+    assert [spark.read.parquet(str(path)).count() for path in reports] == [1, 1]
