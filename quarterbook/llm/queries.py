@@ -47,7 +47,7 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as it is read back from freshly written WARC archives."""
     folder = new_folder(spark, "archives")
     warc.write_archives(read_corpus(spark, data_dir, "pages"), folder)
-    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "segments", "problem"]
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem"]
     return warc.read_archives(spark, folder).select(*columns)
 
 

@@ -3,6 +3,7 @@
 import re
 import time
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -54,15 +55,19 @@ def test_hostile_texts_take_linear_time():
 
 
 def test_patterns_discover_identifiers_pass_by_pass(spark):
-    seeds = [f"x{n} please call me on +1 202 555 01{n:02} y{chr(97 + n)}" for n in range(12)]
+    seeds = [f"x{n} please call me on +1 202 555 01{n:02} y{chr(97 + n)}" for n in range(20)]
     first = [f"you can call me on 030/44{n:02}19 z{chr(97 + n)}" for n in range(10)]
     bridge = [f"w{chr(97 + n)} fax 030/44{n:02}19 soon" for n in range(10)]
     others = ["our fax KX-77-Q913 soon", "order 030/990019 shipped", "built in 1999 with version 4.0.1-beta2"]
     docs = documents(spark, [*seeds, *first, *bridge, *others])
 
-    found = values_found(pii.find_personal_data(docs))
+    searched = pii.find_personal_data(docs)
+    found = values_found(searched)
     assert (found["+1 202 555 0100"], found["030/440019"], found["KX-77-Q913"]) == ("phone", "phone_like", "phone_like")
-    assert len(found) == 23
+    assert len(found) == 31
+    first_pass = 20 / (20 + 0.25 * 10 + 1)
+    confidences = sorted({span.confidence for row in searched.collect() for span in row.spans})
+    assert confidences == pytest.approx([10 * first_pass / (10 + 0.25 + 1), first_pass, 1])
     assert "KX-77-Q913" not in values_found(pii.find_personal_data(docs, bootstrap=pii.Bootstrap(passes=1)))
 
 
