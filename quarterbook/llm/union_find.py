@@ -71,7 +71,8 @@ def _local_forests(links: DataFrame, seed: int, links_per_task: int) -> DataFram
         if held:
             yield forest(held)
 
-    ends = links.select(F.col("one").cast("long"), F.col("other").cast("long"))
+    # The sort makes a repeated task build the same forests, whatever order its links arrive in.
+    ends = links.select(F.col("one").cast("long"), F.col("other").cast("long")).sortWithinPartitions("one", "other")
     drawn = ends.select("*", *[F.xxhash64(F.lit(seed), end).alias(f"{end}_draw") for end in ends.columns])
     root = F.struct(F.xxhash64(F.lit(seed), "root").alias("draw"), F.col("root").alias("node"))
     return map_batches(drawn, unite, "node long, root long").withColumn("root", root)
