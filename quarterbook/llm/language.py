@@ -109,7 +109,8 @@ def train_languages(
 
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), clean_text().alias("text"))
     total = F.sum("count").alias("count")
-    longest = map_batches(labelled, count_grams, "lang string, gram long, count long").groupBy("lang", "gram").agg(total)
+    counted = map_batches(labelled, count_grams, "lang string, gram long, count long")
+    longest = counted.groupBy("lang", "gram").agg(total)
     suffixes = F.posexplode(F.array(*[F.col("gram").bitwiseAND(_mask(depth)) for depth in range(order + 1)]))
     all_depths = longest.select("lang", "count", suffixes.alias("depth", "gram"))
     entries = spill(all_depths.groupBy("lang", "depth", "gram").agg(total))

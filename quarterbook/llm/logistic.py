@@ -54,7 +54,8 @@ def fit_logistic(
             moved = ahead - step * gradient / curvature
             trial = np.sign(moved) * np.maximum(np.abs(moved) - step * penalties / curvature, 0)
             change = trial - ahead
-            if loss_at(trial, margins_at(trial)) <= loss + gradient @ change + curvature @ change**2 / (2 * step) + 1e-9:
+            promised = loss + gradient @ change + curvature @ change**2 / (2 * step)
+            if loss_at(trial, margins_at(trial)) <= promised + 1e-9:
                 break
             step /= 2
         streak = streak + 1 if (curvature * change) @ (trial - point) > 0 else 0

@@ -52,7 +52,8 @@ def cut_pieces(encoded: DataFrame, capacity: int = CAPACITY, end_id: int = 0) ->
     total = F.expr(f"length(ids) DIV {width}")
     pieces = documents.withColumn("piece", F.explode(F.sequence(F.lit(0), ((total - 1) / capacity).cast("int"))))
     end = (total - 1) % capacity + 1 + F.col("piece") * capacity
-    placed = pieces.withColumns({"start": F.greatest(end - capacity, F.lit(0)), "length": F.least(end, F.lit(capacity))})
+    length = F.least(end, F.lit(capacity))
+    placed = pieces.withColumns({"start": end - length, "length": length})
     return placed.withColumn("ids", F.expr(f"substring(ids, start * {width} + 1, length * {width})"))
 
 

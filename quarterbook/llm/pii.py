@@ -19,6 +19,7 @@ from quarterbook.llm.texts import Columns, clean_text, join_to_documents, map_ba
 from quarterbook.llm.workers import prepare_workers
 from quarterbook.operators.frames import join_hot_keys
 from quarterbook.sources.scratch import spill
+from quarterbook.sources.tables import stack
 
 _MENTION_FIELDS = {
     "row_key": "struct<doc_id: long, text_hash: long>",
@@ -47,7 +48,9 @@ class Bootstrap:
     open_doubt: float = 0.25
 
 
-def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()
+) -> DataFrame:
     """Add the ``spans`` of personal data in each whole ``text``, ordered by start and then as in ``KINDS``.
 
     A span has ``kind``, ``start``, ``end`` (code points, end exclusive), ``confidence`` and ``by_rule``. What
@@ -57,8 +60,8 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, bootstra
     """
     mentions = spill(_mentions(docs))
     ruled = mentions.where(F.col("kind").isNotNull())
-    given = ruled.select("kind", "value")
-    learned = learn_instances(mentions, given if seeds is None else given.union(seeds.select("kind", "value")), bootstrap)
+    all_seeds = stack(*[rows.select("kind", "value") for rows in (ruled, seeds) if rows is not None])
+    learned = learn_instances(mentions, all_seeds, bootstrap)
 
     unruled = mentions.where(F.col("kind").isNull()).drop("kind", "patterns")
     kind = F.when(F.col("pass_no") == 0, F.col("kind")).otherwise(F.concat("kind", F.lit("_like")))
@@ -123,7 +126,9 @@ def _mentions(docs: DataFrame) -> DataFrame:
 
 
 def _trusted_patterns(labelled: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    votes = labelled.groupBy("pattern", "kind").agg(F.sum("confidence").alias("support"), F.count("*").alias("instances"))
+    votes = labelled.groupBy("pattern", "kind").agg(
+        F.sum("confidence").alias("support"), F.count("*").alias("instances")
+    )
     doubt = F.when(F.col("pattern").contains("<*>"), bootstrap.open_doubt).otherwise(bootstrap.shaped_doubt)
     weight = F.when(F.col("kind").isNull(), doubt).otherwise(1.0)
     tallied = votes.groupBy("pattern").agg(

@@ -128,13 +128,14 @@ class InvertedShard:
         if len(scores) < k:
             return _LONG.min
         leaders = np.argpartition(scores, -k)[-k:]
-        rest = (self._probe(number, factor, leaders, scores.dtype) for number, factor in zip(lists, factors, strict=True))
+        rest = (self._probe(*term, leaders, scores.dtype) for term in zip(lists, factors, strict=True))
         return min(int(sum(rest, scores[leaders]).min()), _LONG.max)
 
     def _traverse(self, number: int, factor: int, scores: np.ndarray) -> None:
         places, weights = self._lists[number]
         self.postings_read += len(places)
-        scores[slice(None) if len(places) == len(scores) else places] += weights.astype(scores.dtype, copy=False) * factor
+        holders = slice(None) if len(places) == len(scores) else places
+        scores[holders] += weights.astype(scores.dtype, copy=False) * factor
 
     def _probe(self, number: int, factor: int, candidates: np.ndarray, dtype: np.dtype) -> np.ndarray:
         places, weights = self._lists[number]

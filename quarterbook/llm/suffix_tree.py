@@ -127,8 +127,9 @@ class Counts:
         """Counts that were taken in the longest context only, added to all its suffixes as well."""
         parts = [self]
         while (inner := parts[-1].contexts != ROOT).any():
-            last = parts[-1]
-            parts.append(Counts(self.tokens, last.token_of[inner], tree.parents[last.contexts[inner]], last.counts[inner]))
+            longer = parts[-1]
+            suffixes = tree.parents[longer.contexts[inner]]
+            parts.append(Counts(self.tokens, longer.token_of[inner], suffixes, longer.counts[inner]))
         return Counts.merged(parts)
 
     def count(self, token_of: np.ndarray, contexts: np.ndarray | int) -> np.ndarray:

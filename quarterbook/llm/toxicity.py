@@ -158,8 +158,8 @@ def _distinct_grams(texts: Texts, numbers: np.ndarray | None = None) -> tuple[np
         grams, word_of_gram = grams[grams > 0], word_of_gram[grams > 0]
     sizes = np.bincount(word_of_gram, minlength=len(words.vocabulary))
     owners, codes, _ = tally_pairs(words.owners, words.codes)
-    owners, grams, _ = tally_pairs(np.repeat(owners, sizes[codes]), grams[ranges(bounds_of(sizes)[codes], sizes[codes])])
-    return owners, grams
+    occurrences = grams[ranges(bounds_of(sizes)[codes], sizes[codes])]
+    return tally_pairs(np.repeat(owners, sizes[codes]), occurrences)[:2]
 
 
 def _word_grams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -39,8 +39,7 @@ def group_nodes(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataF
         forests = _local_forests(links, len(passes), links_per_task)
         offers = spill(forests.groupBy("node").agg(F.sort_array(F.collect_set("root"))["node"].alias("roots")))
         passes.append(offers.select("node", F.col("roots")[0].alias("group")))
-        contested = offers.where(F.size("roots") > 1)
-        links = contested.select(F.col("roots")[0].alias("one"), F.explode("roots").alias("other")).where("one != other")
+        links = offers.selectExpr("roots[0] AS one", "explode(roots) AS other").where("one != other")
         remaining = links.count()
         if not remaining:
             break

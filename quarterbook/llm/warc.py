@@ -230,7 +230,8 @@ def _with_payloads(logical: DataFrame) -> DataFrame:
         for batch in filter(len, batches):
             rows = records([batch.select(["record_type", "content_type", "problem", "block"])])
             payloads, sizes, problems = zip(*(_payload_of(**row) for row in rows), strict=True)
-            yield {name: batch[name] for name in names} | {"payload": payloads, "payload_bytes": sizes, "problem": problems}
+            unchanged = {name: batch[name] for name in names}
+            yield {**unchanged, "payload": payloads, "payload_bytes": sizes, "problem": problems}
 
     return map_batches(logical, unwrap, fields)
 

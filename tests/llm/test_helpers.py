@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quarterbook.llm.arrays import pack_arrays, unpack_arrays
-from quarterbook.llm.texts import Texts, text_function, text_slices, with_fields
+from quarterbook.llm.texts import text_function, text_slices, with_fields
 from tests.llm.samples import words_of
 
 

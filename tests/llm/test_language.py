@@ -49,7 +49,8 @@ def test_code_lengths_are_exact(spark, order):
     training = labelled(10, 1)
     models = language.train_languages(documents(spark, [*training, (99, "unlabelled", None)]), order)
     texts = [text for _, text, _ in labelled(2, 2)] + ODD_TEXTS[1:-2]
-    expected = [[code_plainly([t for _, t, of in training if of == lang], text, order) for lang in SYLLABLES] for text in texts]
+    by_language = [[text for _, text, label in training if label == lang] for lang in SYLLABLES]
+    expected = [[code_plainly(known, text, order) for known in by_language] for text in texts]
     assert models.code_lengths(Texts.of(texts)) == pytest.approx(np.array(expected))
 
 

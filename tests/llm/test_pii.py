@@ -13,7 +13,7 @@ from quarterbook.llm.pii_mentions import all_mentions, rule_mentions
 from quarterbook.sources.tables import literal_table
 from tests.llm.samples import ODD_TEXTS, by_id, documents
 
-PIECES = ["a", "b.c", "@", "@d.e", ".", "_", "-", " ", "+", "(", "0", "1", "25", "256", "1.2.", "4111", "1111 ", "é", "٣"]
+PIECES = [*"a@._- +(01é٣", "b.c", "@d.e", "25", "256", "1.2.", "4111", "1111 "]
 
 
 def digits_of(match):
@@ -33,8 +33,12 @@ PLAIN_RULES = {
 
 
 def match_plainly(text):
-    rules = PLAIN_RULES.items()
-    return [(*m.span(), kind) for kind, (pattern, is_valid) in rules for m in re.finditer(pattern, text) if is_valid(m[0])]
+    return [
+        (*match.span(), kind)
+        for kind, (pattern, is_valid) in PLAIN_RULES.items()
+        for match in re.finditer(pattern, text)
+        if is_valid(match[0])
+    ]
 
 
 def values_found(rows):

@@ -1,6 +1,5 @@
 """The pipeline on planted cases. The insult, the address and all texts are made up for the test."""
 
-import inspect
 import random
 from collections import Counter
 
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quarterbook.llm import queries
+from quarterbook.llm.__main__ import main
 from quarterbook.llm.corpus import TABLES, held_out, read_corpus
 from quarterbook.sources.scratch import spill
 from quarterbook.sources.tables import literal_table
@@ -74,6 +74,10 @@ def test_held_out_labels_and_languages_are_never_learned(spark, corpus, tmp_path
 
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     folder = write_corpus(spark, tmp_path)
-    own = [query for _, query in inspect.getmembers(queries, inspect.isfunction) if query.__module__ == queries.__name__]
-    for query in [corpus_pipeline.run, *(query for query in own if not query.__name__.startswith("_"))]:
+    for query in [corpus_pipeline.run, *queries.QUERIES]:
         assert query(spark, folder).collect() == []
+
+
+def test_a_query_runs_from_the_command_line(spark, corpus, tmp_path):
+    main(["quality_ablation", "--data", corpus, "--output", str(tmp_path / "ablation")])
+    assert spark.read.parquet(str(tmp_path / "ablation")).where("rule = 'many_symbols'").first().failing == 1

@@ -38,7 +38,8 @@ def test_unseen_texts_are_classified(spark, model):
 
 def test_variants_are_caught_even_at_the_end_of_a_long_text(spark, model):
     clean = prose(random.Random(5), 200_000)
-    rows = by_id(toxicity.score_toxicity(documents(spark, [clean, f"{clean} GRUBWITS!snarflobbing"]), model).drop("text"))
+    docs = documents(spark, [clean, f"{clean} GRUBWITS!snarflobbing"])
+    rows = by_id(toxicity.score_toxicity(docs, model).drop("text"))
     assert (rows[0].predicted, rows[1].predicted) == (0, 1)
 
 
@@ -74,7 +75,8 @@ def test_the_regression_reaches_its_optimum():
     rng = np.random.default_rng(0)
     present, scales = rng.random((400, 12)) < 0.3, rng.uniform(-3, 3, 12)
     targets = rng.random(400) < logistic.sigmoid(3 * present[:, 0] - 2 * present[:, 1] - 1.0)
-    weights, bias = logistic.fit_logistic(present.nonzero()[1], bounds_of(present.sum(1)), scales, targets, np.ones(400), 2)
+    features, bounds = present.nonzero()[1], bounds_of(present.sum(axis=1))
+    weights, bias = logistic.fit_logistic(features, bounds, scales, targets, np.ones(400), 2)
     errors = logistic.sigmoid(present @ (weights * scales) + bias) - targets
     gradient = scales * (errors @ present) + 2 * logistic.RIDGE * weights
     assert gradient[weights != 0] == pytest.approx(-2 * np.sign(weights[weights != 0]), abs=1e-2)

@@ -83,6 +83,7 @@ def test_chunked_framing_comes_off_again(payload, chunk_bytes):
 
 def test_chunk_extensions_trailers_and_folded_headers():
     head = b"HTTP/1.1 200 OK\r\nTRANSFER-ENCODING:\r\n Chunked\r\n\r\n"
-    assert warc_format.parse_message(head + b"3;n=v\r\nabc\r\nA\r\n0123456789\r\n0\r\nX: y\r\n\r\n")[1] == b"abc0123456789"
+    body = b"3;n=v\r\nabc\r\nA\r\n0123456789\r\n0\r\nX: y\r\n\r\n"
+    assert warc_format.parse_message(head + body)[1] == b"abc0123456789"
     with pytest.raises(warc_format.MalformedError):
         warc_format.parse_message(head + b"3\r\nabc\r\n")
