@@ -99,7 +99,8 @@ def _in_slices(visits: DataFrame, slice_size: int) -> DataFrame:
     slices = F.ceil(F.col("count") / slice_size)
     own = F.pmod(F.xxhash64("company_id"), slices)
     joined = F.when(F.col("home") == F.col("cell"), F.sequence(F.lit(0), slices - 1)).otherwise(F.array(own))
-    return sized.withColumn("slice_no", F.explode(joined)).withColumn("searches", F.col("slice_no") == own).drop("count")
+    sliced = sized.withColumn("slice_no", F.explode(joined))
+    return sliced.withColumn("searches", F.col("slice_no") == own).drop("count")
 
 
 def _assign_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, int]:

@@ -43,7 +43,7 @@ _SUMMARY = f"""SELECT {{0}}, item, CAST(NULL AS DATE) AS period, value
 
 
 def _extreme(order: str) -> str:
-    """SQL for the ``period`` and ``value`` of the quarter whose ``change`` is first in an order; ties go back in time."""
+    """SQL for the ``period`` and ``value`` of the earliest quarter whose ``change`` comes first in an order."""
     rank = f"(round({order}, 12), quarter_start)"
     return f"min_by(quarter_start, {rank}) AS period, min_by(change, {rank}) AS value"
 

@@ -42,7 +42,7 @@ def observation_start_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fetched observations of registered series, with their label. Documents are labelled before they are unnested."""
+    """The fetched observations of registered series, with their label, which is joined before unnesting."""
     fetched = read_table(spark, data_dir, "series_documents")
     registry = read_table(spark, data_dir, "series_registry")
     labelled = join_hot_keys(fetched.select("document_id", "series_id"), registry, "series_id", spread_by="document_id")

@@ -75,7 +75,7 @@ def test_a_named_query_writes_only_to_a_new_folder(spark, folder, tmp_path):
 
 def test_compare_merge_and_ask_write_every_row(spark, tmp_path):
     history = [fact("AAA", "revenue", *quarter_span(number), 10.0) for number in range(30)]
-    inputs = write_inputs(tmp_path / "inputs", companies=[company("AAA")], raw_facts=history, fact_deliveries=[DELIVERY])
+    inputs = write_inputs(tmp_path / "in", companies=[company("AAA")], raw_facts=history, fact_deliveries=[DELIVERY])
     assert run(tmp_path, "load", "--landed", inputs) and run(tmp_path, "build", "--data", inputs)
     assert run(tmp_path, "compare", "AAA", "BBB", "--output", tmp_path / "compared")
     assert run(tmp_path, "ask", "How did the revenue of AAA move since 2015?", "--output", tmp_path / "asked")

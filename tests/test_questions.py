@@ -144,7 +144,8 @@ def test_the_sql_handed_back_gives_the_same_rows_behind_the_guard(spark, warehou
 
 
 def test_a_ranking_may_be_of_any_length(spark):
-    facts = mart_frame(spark, [{"company_id": f"C{n:04}", "number": 0, "net_margin": n // 2 / 1e4} for n in range(2000)])
+    tied_in_pairs = [{"company_id": f"C{n:04}", "number": 0, "net_margin": n // 2 / 1e4} for n in range(2000)]
+    facts = mart_frame(spark, tied_in_pairs)
     texts = [f"Which {places} companies had the best net margin in 2015?" for places in (500, 1501, 10**30)]
     results = questions.answer(log_of(spark, texts), facts).results().collect()
     leaders = [sorted(int(row.item[1:]) for row in results if row.question == text) for text in texts]

@@ -139,14 +139,14 @@ def test_compaction_keeps_few_parts_and_counts_every_batch_once(spark, tmp_path)
 
 def test_alerts_read_only_the_buckets_that_a_batch_touches(spark, warehouse, tmp_path):
     names = [f"C{number}" for number in range(60)]
-    inputs = write_inputs(tmp_path / "inputs", raw_facts=[fact(name, "revenue", *quarter_span(0), 1.0) for name in names])
-    follow = streams(warehouse, inputs)["stream_restatement_alerts"]
+    published = [fact(name, "revenue", *quarter_span(0), 1.0) for name in names]
+    follow = streams(warehouse, write_inputs(tmp_path / "inputs", raw_facts=published))["stream_restatement_alerts"]
     landing = Landing(warehouse, "fact_deliveries", str(tmp_path / "landing"))
     deliver(landing.folder, 1, names)
     follow(landing)
 
-    others = {path: path.read_bytes() for path in stored_files(warehouse)}
-    others = {path: content for path, content in others.items() if "C7" not in pq.read_table(path)["company_id"].to_pylist()}
+    companies = {path: pq.read_table(path)["company_id"].to_pylist() for path in stored_files(warehouse)}
+    others = {path: path.read_bytes() for path, inside in companies.items() if "C7" not in inside}
     assert len(others) > 10
     for path in others:
         path.write_bytes(b"deliberately corrupted, so that reading it would fail")

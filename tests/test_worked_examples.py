@@ -87,14 +87,20 @@ def test_strategy_durability_compares_median_spreads(query):
     )
     assert_same_rows(
         durability,
-        [("cost leadership", "gross_margin", 2, 0.3, 0.02, 3.0), ("differentiation", "gross_margin", 3, 0.6, 0.05, -3.0)],
+        [
+            ("cost leadership", "gross_margin", 2, 0.3, 0.02, 3.0),
+            ("differentiation", "gross_margin", 3, 0.6, 0.05, -3.0),
+        ],
     )
 
 
 def test_fourth_quarter_flows_are_annual_less_nine_months(query):
     assert_same_rows(
         query("fourth_quarter_flows", raw_facts=FISCAL_YEAR),
-        [("AAA", "revenue", quarter(3), 100.0, 60.0, 40.0, None), ("AAA", "net_income", quarter(3), 4.0, 6.0, -2.0, 5.0)],
+        [
+            ("AAA", "revenue", quarter(3), 100.0, 60.0, 40.0, None),
+            ("AAA", "net_income", quarter(3), 4.0, 6.0, -2.0, 5.0),
+        ],
     )
 
 
@@ -154,7 +160,8 @@ def filing(document_id, cik, **values_by_concept):
         concept: {"units": {"USD": [{"end": "2015-03-31", "val": value} for value in values]}}
         for concept, values in values_by_concept.items()
     }
-    return {**facts_document(document_id, cik, instant(document_id), []), "body": json.dumps({"facts": {"us-gaap": facts}})}
+    body = json.dumps({"facts": {"us-gaap": facts}})
+    return {**facts_document(document_id, cik, instant(document_id), []), "body": body}
 
 
 def test_fetch_differences_compare_bags_and_skip_unreadable_fetches(query):
