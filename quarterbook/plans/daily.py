@@ -55,7 +55,7 @@ class DailyRefresh:
 
     def run_outstanding(self) -> None:
         """Run, oldest first, every fetch day that has not finished with all the documents that it has now."""
-        self._survey()
+        self._take_stock()
         finished = self._finished()
         for day in sorted(self._fetches):
             if finished.get(day, {}).get("documents") != self._fingerprint(day):
@@ -68,7 +68,7 @@ class DailyRefresh:
 
     def run_day(self, day: date) -> None:
         """Rebuild from all documents fetched by the end of the day. Failing checks do not stop the run."""
-        self._survey()
+        self._take_stock()
         self._run(day)
 
     def report(self) -> DataFrame:
@@ -90,7 +90,7 @@ class DailyRefresh:
         ]
         return literal_table(self._spark, rows, "run_date DATE, step STRING, attempt INT, status STRING, error STRING")
 
-    def _survey(self) -> None:
+    def _take_stock(self) -> None:
         """Count and checksum each UTC day's fetches. What lands after this makes its day outstanding again."""
         day = utc_date("fetched_at").alias("day")
         fetches = [
