@@ -24,6 +24,7 @@ correlations AS (
     SELECT measure, replace(macro, '_', ' ') AS macro, strategy,
            CASE WHEN min(value) < max(value) AND min(level) < max(level) THEN corr(value, level) END AS r
     FROM figures UNPIVOT (level FOR macro IN (cpi, retail_sales, consumer_sentiment, unemployment, fed_funds))
+    WHERE abs(value) <= 1
     GROUP BY ALL
 ),
 changes AS (
