@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.llm.arrays import factorize, locate, run_sums, take, tally
-from quarterbook.llm.texts import Columns, Texts, clean_text, map_batches, text_function, text_slices, with_fields
+from quarterbook.llm.texts import Columns, Texts, clean_text, map_batches, text_function, with_fields
 from quarterbook.sources.scratch import spill
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
-SLICE_BYTES = 3 * 2**20
+WINDOW_BYTES = 3 * 2**20
 
 # A gram is a byte (lowest 8 bits) and the bytes before it, the nearest first. Before a text stands 0xFF, which is
 # not UTF-8. Shifting a gram right by 8 gives its context, and masking it gives the gram of a shorter context.
@@ -83,9 +83,12 @@ class LanguageModels:
 
     def code_lengths(self, texts: Texts) -> np.ndarray:
         """The bits of each text (row) in each language (column)."""
-        distinct, places = factorize(_grams(texts, self.order))
-        lengths = [run_sums(tree.code_lengths(distinct)[places], texts.bounds, float) for tree in self.trees.values()]
-        return np.column_stack(lengths)
+        lengths = np.zeros((len(texts), len(self.trees)))
+        for grams, bounds in _gram_windows(texts, self.order):
+            distinct, places = factorize(grams)
+            for column, tree in enumerate(self.trees.values()):
+                lengths[:, column] += run_sums(tree.code_lengths(distinct)[places], bounds, float)
+        return lengths
 
 
 def train_languages(
@@ -103,8 +106,8 @@ def train_languages(
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for lang in batch["lang"].unique():
-                for _, texts in text_slices(batch["text"].filter(pc.equal(batch["lang"], lang)), 2 * SLICE_BYTES):
-                    grams, counts = tally(_grams(texts, order))
+                for window, _ in _gram_windows(Texts.of(batch["text"].filter(pc.equal(batch["lang"], lang))), order):
+                    grams, counts = tally(window)
                     yield {"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts}
 
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), clean_text().alias("text"))
@@ -145,13 +148,21 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
             "code_bits": pa.array(shortest, mask=~decided),
         }
 
-    return with_fields(docs, text_function(compute, "lang_pred string, score double, code_bits double", SLICE_BYTES))
+    return with_fields(docs, text_function(compute, "lang_pred string, score double, code_bits double", WINDOW_BYTES))
 
 
 def _mask(depth: int) -> int:
     return _SYMBOLS ** (depth + 1) - 1
 
 
+def _gram_windows(texts: Texts, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All grams, a bounded number at a time however long a text is, with the texts' bounds among them."""
+    for start in range(0, len(texts.data), WINDOW_BYTES):
+        lead, end = max(start - order, 0), start + WINDOW_BYTES
+        with_context = Texts(texts.data[lead:end], np.clip(texts.bounds, lead, end) - lead)
+        yield _grams(with_context, order)[start - lead :], np.clip(texts.bounds, start, end) - start
+
+
 def _grams(texts: Texts, order: int) -> np.ndarray:
     """The gram that ends at each byte, read as overlapping big-endian integers."""
     padded = np.concatenate([np.zeros(7, np.uint8), texts.data])

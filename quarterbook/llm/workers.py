@@ -1,6 +1,7 @@
 """Getting the executors' Python workers ready for the corpus operators."""
 
 import io
+import threading
 import zipfile
 from functools import cache
 from pathlib import Path
@@ -16,12 +17,15 @@ from quarterbook.sources.scratch import new_folder
 # Tuning only. Spark's default batches are sized for narrow rows; a worker holds several copies of a batch of texts.
 ARROW_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
+_shipping = threading.Lock()
+
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send the library to the executors once per application, and keep their batches small."""
     for key, value in unless_set(spark, ARROW_DEFAULTS).items():
         spark.conf.set(key, value)
-    _ship_library(spark.sparkContext)
+    with _shipping:
+        _ship_library(spark.sparkContext)
 
 
 @cache

@@ -45,13 +45,15 @@ def code_plainly(training, text, order):
 
 
 @pytest.mark.parametrize("order", [0, 3, 6])
-def test_code_lengths_are_exact(spark, order):
+def test_code_lengths_are_exact_also_across_windows(spark, order, monkeypatch):
     training = labelled(10, 1)
     models = language.train_languages(documents(spark, [*training, (99, "unlabelled", None)]), order)
     texts = [text for _, text, _ in labelled(2, 2)] + ODD_TEXTS[1:-2]
     by_language = [[text for _, text, label in training if label == lang] for lang in SYLLABLES]
     expected = [[code_plainly(known, text, order) for known in by_language] for text in texts]
     assert models.code_lengths(Texts.of(texts)) == pytest.approx(np.array(expected))
+    monkeypatch.setattr(language, "WINDOW_BYTES", 5)
+    assert models.code_lengths(Texts.of(texts)) == pytest.approx(np.array(expected))
 
 
 def test_a_pruned_tree_is_bounded_and_still_a_distribution(spark):
