@@ -18,7 +18,16 @@ from pyspark.sql import functions as F
 from quarterbook.llm.arrays import binary_array, bounds_of, list_array, records
 from quarterbook.llm.minhash import ShingleSets, band_keys
 from quarterbook.llm.near_links import confirmed_links
-from quarterbook.llm.texts import Columns, Texts, clean_text, map_batches, row_key, text_function, with_fields
+from quarterbook.llm.texts import (
+    Columns,
+    Texts,
+    clean_text,
+    map_batches,
+    row_key,
+    text_function,
+    text_slices,
+    with_fields,
+)
 from quarterbook.llm.union_find import group_nodes
 from quarterbook.operators.frames import join_hot_keys
 from quarterbook.sources.scratch import spill
@@ -77,9 +86,10 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     linked = spill(groups.join(nodes.select("node", "fingerprint", "row_key"), "node"))
     firsts = linked.groupBy("group").agg(_first("row_key").alias("leader"))
     led = join_hot_keys(linked, firsts, "group", spread_by="node").select("fingerprint", "leader")
-    leaders = nodes.join(led, "fingerprint", "left").select("fingerprint", F.coalesce("leader", "row_key").alias("leader"))
+    leader_or_self = F.coalesce("leader", "row_key").alias("leader")
+    leaders = nodes.join(led, "fingerprint", "left").select("fingerprint", leader_or_self)
     rows = join_hot_keys(sketches.drop("buckets"), leaders, "fingerprint", spread_by="row_key", how="left")
-    return rows.select("row_key", "n_shingles", F.coalesce("leader", "row_key").alias("leader"))
+    return rows.select("row_key", "n_shingles", leader_or_self)
 
 
 def _first(key: str) -> Column:
@@ -117,39 +127,71 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     homes = entries.groupBy("bucket").agg(F.min("lowest").alias("home"))
     housed = join_hot_keys(entries.drop("lowest"), homes, "bucket", spread_by="node", sizes=shared)
     members = housed.groupBy("node", "home").agg(F.collect_list("bucket").alias("buckets"))
-    return members.join(nodes.select("node", "row_key", (F.col("n_shingles") + _MEMBER_LOAD).alias("load")), "node")
+    sized = members.join(nodes.select("node", "row_key", "n_shingles"), "node")
+    return sized.withColumn("load", F.col("n_shingles") + _MEMBER_LOAD)
 
 
 def _link_groups(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``group`` of every ``node`` that has a link.
 
     First each tile meets the next in a ring, which settles small neighbourhoods and, at linear cost, unites the
-    bulk of a large group of near copies. Then only the members outside a neighbourhood's largest group meet all
-    its tiles. No pair is left out, as two members of the largest group need no further link.
+    bulk of a large group of near copies. In large neighbourhoods, the members that could still have a link but
+    lie outside the largest group then meet all tiles. No pair is left out by this: two members of the largest
+    group need no further link.
     """
     members = spill(members.join(texts, "row_key").dropDuplicates(["home", "node"]).drop("row_key"))
-    tiled = _in_tiles(members, _tile_counts(members, similarity))
-    following = F.when(F.col("tiles") > 2, (F.col("tile") + 1) % F.col("tiles")).otherwise(0)
-    meetings = F.array_distinct(F.array(F.when(F.col("tiles") > 2, F.col("tile")).otherwise(0), following))
-    ring = tiled.withColumns({"visit": F.lit(0), "seeks": F.lit(True), "group": F.col("node")})
-    links = spill(_confirm(ring.withColumn("tile", F.explode(meetings)), similarity))
-    groups = spill(group_nodes(links))
-
-    large = _tile_counts(members, similarity).where(F.col("tiles") > _CLOSED_RING)
+    tile_counts = spill(_tile_counts(members, similarity))
+    groups = spill(group_nodes(spill(_confirm(_ring_meetings(_in_tiles(members, tile_counts)), similarity))))
+
+    large = tile_counts.where(F.col("tiles") > _CLOSED_RING)
     if large.isEmpty():
         return groups
-    hosts = _in_tiles(members, large).join(groups, "node", "left")
-    hosts = spill(hosts.withColumn("group", F.coalesce("group", "node")))
+    unsettled = _without_loners(_in_tiles(members, large).drop("tile", "tiles"), similarity)
+    hosts = spill(unsettled.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")))
+    more_links = spill(_confirm(_outsider_meetings(hosts, similarity), similarity))
+    return group_nodes(groups.toDF("one", "other").union(more_links))
+
+
+def _ring_meetings(tiled: DataFrame) -> DataFrame:
+    """Each member in its own tile's meeting and the next one's. Two tiles need only one meeting."""
+    meetings = F.expr("IF(tiles > 2, array(tile, (tile + 1) % tiles), array(0))")
+    everyone_seeks = tiled.withColumns({"visit": F.lit(0), "seeks": F.lit(True), "group": F.col("node")})
+    return everyone_seeks.withColumn("tile", F.explode(meetings))
+
+
+def _outsider_meetings(hosts: DataFrame, similarity: Similarity) -> DataFrame:
+    """A meeting of every tile of a home with every batch (``visit``) of the members outside its largest group."""
     sizes = hosts.groupBy("home", "group").agg(F.sum("load").alias("load"))
-    largest = sizes.groupBy("home").agg(F.max(F.struct("load", "group"))["group"].alias("largest"))
-    outsiders = join_hot_keys(hosts, largest, "home", spread_by="node").where("group != largest")
-    visits = spill(_tile_counts(outsiders, similarity).withColumnRenamed("tiles", "visits"))
-
-    visiting = join_hot_keys(outsiders.drop("largest"), visits, "home", spread_by="node")
-    visiting = visiting.withColumns({"visit": _one_of("visits"), "seeks": F.lit(True)}).withColumn("tile", _each_of("tiles"))
-    hosting = join_hot_keys(hosts, visits, "home", spread_by="node")
-    hosting = hosting.withColumn("seeks", F.lit(False)).withColumn("visit", _each_of("visits"))
-    return group_nodes(groups.toDF("one", "other").union(_confirm(visiting.unionByName(hosting), similarity)))
+    homes = sizes.groupBy("home").agg(
+        F.max(F.struct("load", "group"))["group"].alias("largest"),
+        F.ceil(F.sum("load") / similarity.tile_load).alias("tiles"),
+        F.ceil((F.sum("load") - F.max("load")) / similarity.tile_load).alias("visits"),
+    )
+    tiled = spill(_in_tiles(hosts, homes.where("visits > 0")))
+    visiting = tiled.where("group != largest").withColumns({"visit": _one_of("visits"), "seeks": F.lit(True)})
+    hosting = tiled.withColumn("seeks", F.lit(False)).withColumn("visit", _each_of("visits"))
+    return visiting.withColumn("tile", _each_of("tiles")).unionByName(hosting)
+
+
+def _without_loners(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop the members that cannot reach the threshold, because too many of their shingles are theirs alone.
+
+    This is what keeps millions of documents that merely share a passage from being compared with each other.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for rows, texts in text_slices(batch["text"]):
+                sets = ShingleSets.of(texts, similarity.shingle_words)
+                owners = {name: np.repeat(batch[name][rows].to_numpy(), sets.sizes) for name in ("home", "node")}
+                yield {**owners, "shingle": sets.hashes.view(np.int64)}
+
+    members = spill(members)
+    shingles = map_batches(members.select("home", "node", "text"), list_shingles, "home long, node long, shingle long")
+    holders = shingles.groupBy("home", "shingle").agg(F.min("node").alias("node"), F.max("node").alias("last_node"))
+    private = holders.where("node = last_node").groupBy("home", "node").agg(F.count("*").alias("private"))
+    counted = members.join(private, ["home", "node"], "left").fillna({"private": 0})
+    return counted.where(100 * F.col("private") <= (100 - similarity.percent) * F.col("n_shingles")).drop("private")
 
 
 def _tile_counts(members: DataFrame, similarity: Similarity) -> DataFrame:

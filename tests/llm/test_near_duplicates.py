@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarterbook.llm import near_duplicates
 from quarterbook.llm.arrays import GOLDEN_RATIO, mix
 from quarterbook.llm.minhash import ShingleSets
 from quarterbook.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
@@ -83,6 +84,20 @@ def test_groups_equal_those_of_all_pairs_however_they_are_tiled(spark, tile_load
     assert sorted(found.collect()) == group_plainly(dict(enumerate(texts)))
 
 
+def test_documents_that_only_share_a_passage_are_compared_in_one_ring_only(spark, monkeypatch):
+    rng, confirm, attendances = random.Random(2), near_duplicates._confirm, []
+
+    def counting(members, similarity):
+        attendances.append(members.count())
+        return confirm(members, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    passage = prose(rng, 80)
+    docs = documents(spark, [f"{passage} {prose(rng, 30)}" for _ in range(600)])
+    assert group_near_duplicates(docs, Similarity(tile_load=5_000)).where("kept").count() == 600
+    assert 600 < attendances[0] <= 3 * 600 and attendances[1] == 0
+
+
 def test_the_threshold_is_inclusive_and_ids_may_repeat_or_be_null(spark):
     rows = [(1, "a b c d e f g"), (2, "a b c d e f g h"), (3, "p q r s t u"), (4, "p q r s t u v")]
     rows += [(None, rows[0][1]), (None, "only here"), rows[0], (4, "other words"), (5, None), (5, None)]
