@@ -43,7 +43,7 @@ _CLOSED_RING = 3
 class Similarity:
     """When two texts are near copies, and how they are found.
 
-    A pair of similarity s shares no bucket with probability (1 - s ** band_rows) ** bands at most: by default
+    A pair of similarity s shares no bucket with a probability of about (1 - s ** band_rows) ** bands: by default
     five in a million right at the threshold, and under one in ten million from 80% on.
     """
 
@@ -127,8 +127,7 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     homes = entries.groupBy("bucket").agg(F.min("lowest").alias("home"))
     housed = join_hot_keys(entries.drop("lowest"), homes, "bucket", spread_by="node", sizes=shared)
     members = housed.groupBy("node", "home").agg(F.collect_list("bucket").alias("buckets"))
-    sized = members.join(nodes.select("node", "row_key", "n_shingles"), "node")
-    return sized.withColumn("load", F.col("n_shingles") + _MEMBER_LOAD)
+    return members.join(nodes.select("node", "row_key", "n_shingles"), "node")
 
 
 def _link_groups(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -139,7 +138,8 @@ def _link_groups(members: DataFrame, texts: DataFrame, similarity: Similarity) -
     lie outside the largest group then meet all tiles. No pair is left out by this: two members of the largest
     group need no further link.
     """
-    members = spill(members.join(texts, "row_key").dropDuplicates(["home", "node"]).drop("row_key"))
+    loaded = members.withColumn("load", F.least(F.col("n_shingles") + _MEMBER_LOAD, F.lit(similarity.tile_load)))
+    members = spill(loaded.join(texts, "row_key").dropDuplicates(["home", "node"]).drop("row_key"))
     tile_counts = spill(_tile_counts(members, similarity))
     groups = spill(group_nodes(spill(_confirm(_ring_meetings(_in_tiles(members, tile_counts)), similarity))))
 
