@@ -30,7 +30,7 @@ CACHED_FRAGMENTS = 2**20
 LONGEST_CACHED_FRAGMENT = 32
 
 # The two supported ways to prepare a text, as tokenizer files state them. Under both, a token never runs from a
-# letter into an ASCII character of another class, or from a visible character into white space.
+# letter or digit into an ASCII character of another class, or from a visible character into white space.
 _KEEPS_SPACES = [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]
 _LOWER_CASE_WORDS = [
     {"type": "NFC"},
@@ -46,7 +46,9 @@ _LOWER_CASE_WORDS = [
 ]
 
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
-_ASCII_LETTER = np.array([byte < 128 and chr(byte).isalpha() for byte in range(256)])
+_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_ASCII_DIGIT = np.array([bytes([byte]).isdigit() for byte in range(256)])
+_ASCII_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -137,15 +139,16 @@ class Tokenizer:
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
     def _fragment_bounds(self, texts: Texts) -> np.ndarray:
-        """Places that no token crosses: after a Latin letter, and before a space that follows no white space."""
+        """Places that no token crosses: where a run of Latin letters or of digits ends, or ASCII white space begins."""
         data = texts.data
         places = np.flatnonzero(self._may_open_fragment[data[2:]]) + 2
-        last, second_last = data[places - 1], data[places - 2]
+        following, last, second_last = data[places], data[places - 1], data[places - 2]
         after_letter = _ASCII_LETTER[last] | ((second_last == 0xC3) & (last != 0x97) & (last != 0xB7))
         # Outside ASCII, the last byte but one of any white space is one of these four.
         after_visible = np.where(last < 128, last > 32, ~np.isin(second_last, (0x80, 0x81, 0x9A, 0xC2), kind="sort"))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[places] = after_letter | (after_visible & (data[places] == 32))
+        ends_number = _ASCII_DIGIT[last] & ~_ASCII_DIGIT[following]
+        is_cut[places] = after_letter | ends_number | (after_visible & _ASCII_SPACE[following])
         is_cut[texts.bounds] = True
         return np.flatnonzero(is_cut)
 
