@@ -1,10 +1,15 @@
 """Sparse logistic regression for a bounded sample of examples."""
 
+from dataclasses import dataclass, replace
+
 import numpy as np
 
-from quarterbook.llm.arrays import run_sums
+from quarterbook.llm.arrays import bounds_of, run_sums
 
-STEPS = 400
+# A fit takes so many steps on a working set of features, and chooses that set so many times.
+STEPS = 60
+WORKING_SETS = 10
+ENTERING_FEATURES = 200
 RIDGE = 0.1
 
 # The bias is fitted as if one more example without features had this target, which keeps it finite for any data.
@@ -27,38 +32,74 @@ def fit_logistic(
     """The weights and the bias that minimize log loss + ``penalty`` * (L1 norm + ``RIDGE`` * squared norm / 2).
 
     Example ``i`` stands for ``repeats[i]`` equal ones and has the features between ``bounds[i]`` and
-    ``bounds[i + 1]``, each with the value in ``scales``. The method is accelerated proximal gradient descent
-    with backtracking, each weight's step being scaled by the loss's curvature along it.
+    ``bounds[i + 1]``, each with the value in ``scales``. Most weights stay zero, so steps are only taken on
+    those that are not and on the few that the gradient pulls at hardest.
     """
-    features, bounds = features.astype(np.intp), np.append(bounds, bounds[-1])
-    targets, repeats, sizes = np.append(targets, PRIOR), np.append(repeats, 1), np.diff(bounds)
-    penalties = np.append(np.full(len(scales), penalty), 0)
-
-    def margins_at(point: np.ndarray) -> np.ndarray:
-        return point[-1] + run_sums((point[:-1] * scales)[features], bounds, float)
-
-    def loss_at(point: np.ndarray, margins: np.ndarray) -> float:
-        return repeats @ (np.logaddexp(0, margins) - targets * margins) + RIDGE / 2 * penalties @ point**2
-
-    def per_weight(per_example: np.ndarray, factors: np.ndarray) -> np.ndarray:
-        return np.append(factors * np.bincount(features, np.repeat(per_example, sizes), len(scales)), per_example.sum())
-
-    point = ahead = np.zeros(len(penalties))
-    step, streak = 1.0, 0
-    for _ in range(STEPS):
-        margins = margins_at(ahead)
-        loss, predicted = loss_at(ahead, margins), sigmoid(margins)
-        gradient = per_weight(repeats * (predicted - targets), scales) + RIDGE * penalties * ahead
-        curvature = per_weight(repeats * predicted * (1 - predicted), scales**2) + RIDGE
-        while True:
-            moved = ahead - step * gradient / curvature
-            trial = np.sign(moved) * np.maximum(np.abs(moved) - step * penalties / curvature, 0)
-            change = trial - ahead
-            promised = loss + gradient @ change + curvature @ change**2 / (2 * step)
-            if loss_at(trial, margins_at(trial)) <= promised + 1e-9:
-                break
-            step /= 2
-        streak = streak + 1 if (curvature * change) @ (trial - point) > 0 else 0
-        point, ahead = trial, trial + streak / (streak + 3) * (trial - point)
-        step = min(step * 1.1, 1.0)
+    examples = np.append(targets, PRIOR), np.append(repeats, 1)
+    whole = _Problem(features, np.append(bounds, bounds[-1]), scales, *examples, penalty)
+    point = np.zeros(len(scales) + 1)
+    for _ in range(WORKING_SETS):
+        _, gradient, curvature = whole.expand_at(point)
+        working = point[:-1] != 0
+        pull = np.where(working, 0, (np.abs(gradient[:-1]) - penalty) / np.sqrt(curvature[:-1]))
+        entering = np.argsort(-pull, kind="stable")[:ENTERING_FEATURES]
+        working[entering[pull[entering] > 0]] = True
+        with_bias = np.append(working, True)
+        point[with_bias] = whole.restricted_to(working).descend_from(point[with_bias])
     return point[:-1], float(point[-1])
+
+
+@dataclass(frozen=True)
+class _Problem:
+    """The examples and the penalty. A point is all weights followed by the bias."""
+
+    features: np.ndarray
+    bounds: np.ndarray
+    scales: np.ndarray
+    targets: np.ndarray
+    repeats: np.ndarray
+    penalty: float
+
+    def restricted_to(self, working: np.ndarray) -> "_Problem":
+        kept = working[self.features]
+        features, bounds = (np.cumsum(working) - 1)[self.features[kept]], bounds_of(run_sums(kept, self.bounds))
+        return replace(self, features=features, bounds=bounds, scales=self.scales[working])
+
+    def descend_from(self, point: np.ndarray) -> np.ndarray:
+        """Accelerated proximal gradient descent with backtracking; each weight's step is scaled by its curvature."""
+        penalties = np.append(np.full(len(self.scales), self.penalty), 0)
+        ahead, step, streak = point, 1.0, 0
+        for _ in range(STEPS):
+            loss, gradient, curvature = self.expand_at(ahead)
+            while True:
+                moved = ahead - step * gradient / curvature
+                trial = np.sign(moved) * np.maximum(np.abs(moved) - step * penalties / curvature, 0)
+                change = trial - ahead
+                promised = loss + gradient @ change + curvature @ change**2 / (2 * step)
+                if self._loss(trial, self._margins(trial)) <= promised + 1e-9:
+                    break
+                step /= 2
+            streak = streak + 1 if (curvature * change) @ (trial - point) > 0 else 0
+            point, ahead = trial, trial + streak / (streak + 3) * (trial - point)
+            step = min(step * 1.1, 1.0)
+        return point
+
+    def expand_at(self, point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The loss without its L1 term, its gradient, and its curvature along each axis."""
+        margins = self._margins(point)
+        predicted = sigmoid(margins)
+        gradient = self._per_axis(self.repeats * (predicted - self.targets), self.scales)
+        gradient[:-1] += RIDGE * self.penalty * point[:-1]
+        curvature = self._per_axis(self.repeats * predicted * (1 - predicted), self.scales**2) + RIDGE
+        return self._loss(point, margins), gradient, curvature
+
+    def _margins(self, point: np.ndarray) -> np.ndarray:
+        return point[-1] + run_sums((point[:-1] * self.scales)[self.features], self.bounds, float)
+
+    def _loss(self, point: np.ndarray, margins: np.ndarray) -> float:
+        log_loss = self.repeats @ (np.logaddexp(0, margins) - self.targets * margins)
+        return log_loss + RIDGE / 2 * self.penalty * (point[:-1] @ point[:-1])
+
+    def _per_axis(self, per_example: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        sums = np.bincount(self.features, np.repeat(per_example, np.diff(self.bounds)), len(self.scales))
+        return np.append(factors * sums, per_example.sum())

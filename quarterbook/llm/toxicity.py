@@ -71,14 +71,17 @@ def train_toxicity(
     labels: DataFrame,
     max_examples: int = 50_000,
     max_features: int = 4096,
+    max_entries: int = 16_000_000,
     min_evidence: float = 6.63,
     penalty: float = 1.0,
 ) -> ToxicityModel:
     """Learn from the whole texts of the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks.
 
     At most ``max_examples`` documents are used, picked by a hash of their id. That bounds the broadcast which
-    finds their texts and, with ``max_features``, what the regression holds. A feature needs a G statistic of
-    ``min_evidence`` (by default the 1% level); ``penalty`` is the strength of the regression's L1 term.
+    finds their texts. The regression runs in one process, on as many of them as hold about ``max_entries``
+    feature values. A feature needs a G statistic of ``min_evidence`` (by default the 1% level) and a place among
+    the best ``max_features``; ``penalty`` is the strength of the regression's L1 term.
+
     Null ids and null labels are ignored. Of rows that share an id, the highest label and the greatest text
     count. With no examples, or with one class only, all texts get the same score.
     """
@@ -94,8 +97,10 @@ def train_toxicity(
                 numbers, bounds = shared.value.present_in(texts)
                 yield {"toxic": batch["toxic"][rows], "numbers": binary_array(numbers.astype(_FEATURE_TYPE), bounds)}
 
-    described = map_batches(examples, describe, "toxic int, numbers binary").groupBy("toxic", "numbers").count()
-    table = described.toArrow().sort_by([("toxic", "ascending"), ("numbers", "ascending")])
+    described = spill(map_batches(examples, describe, "toxic int, numbers binary").groupBy("toxic", "numbers").count())
+    entries = (described.agg(F.sum(F.length("numbers"))).first()[0] or 0) // np.dtype(_FEATURE_TYPE).itemsize
+    affordable = described.where(F.pmod(F.xxhash64("numbers"), F.lit(entries + 1)) <= max_entries)
+    table = affordable.toArrow().sort_by([("toxic", "ascending"), ("numbers", "ascending")])
     numbers, bounds = binary_parts(table["numbers"].combine_chunks(), _FEATURE_TYPE)
     targets, repeats = table["toxic"].to_numpy(), table["count"].to_numpy()
     return ToxicityModel(features, *fit_logistic(numbers, bounds, features.ratios, targets, repeats, penalty))
