@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.columns import rows_of
-from quarterbook.llm.arrays import chain_hash, mix, run_sums, tally_pairs
+from quarterbook.llm.arrays import chain_hash, mix, run_bounds, run_sums, tally_pairs
 from quarterbook.llm.texts import Columns, Texts, Words, text_function, with_fields
 
 SYMBOLS = b"#*$%&|<>"
@@ -32,6 +32,7 @@ MEASUREMENTS = {
     "n_letter_words": "words with a letter of any script",
     "n_upper_words": "words whose cased letters are all capitals",
     "top_word_count": "occurrences of the most frequent word",
+    "n_echo_words": "words that equal the word before them",
 }
 
 
@@ -66,12 +67,13 @@ REPEATED_PASSAGES = Rule(1, "repeated_passages", "100 * n_repeat_words > 30 * n_
 RULES = (
     TOO_SHORT,
     REPEATED_PASSAGES,
-    Rule(2, "many_symbols", "100 * n_symbols > 25 * n_words"),
+    Rule(2, "many_symbols", "100 * n_symbols > 10 * n_words"),
     Rule(3, "repeated_lines", "100 * n_dup_lines > 50 * n_lines"),
     Rule(4, "odd_word_length", "word_chars NOT BETWEEN 2 * n_words AND 20 * n_words"),
     Rule(5, "few_letters", "100 * n_letter_words < 60 * n_words"),
     Rule(6, "shouting", "100 * n_upper_words > 60 * n_words"),
     Rule(7, "one_word_dominates", "100 * top_word_count > 40 * n_words"),
+    Rule(8, "stuttering", "100 * n_echo_words > 30 * n_words"),
 )
 BASE_POLICY = Policy(1, (TOO_SHORT, REPEATED_PASSAGES))
 CURRENT_POLICY = Policy(2, RULES)
@@ -145,6 +147,7 @@ def _measure(texts: Texts) -> Columns:
     top_word_count = np.zeros(len(texts), np.int64)
     np.maximum.at(top_word_count, owners, occurrences)
     n_lines, n_distinct_lines = _line_counts(texts)
+    n_runs = np.diff(np.searchsorted(run_bounds(words.owners, words.codes), words.bounds))
     return {
         "n_words": words.counts,
         "word_chars": over_words(pc.utf8_length(spelled)),
@@ -155,6 +158,7 @@ def _measure(texts: Texts) -> Columns:
         "n_letter_words": over_words(pc.match_substring_regex(spelled, r"\pL")),
         "n_upper_words": over_words(pc.utf8_is_upper(spelled)),
         "top_word_count": top_word_count,
+        "n_echo_words": words.counts - n_runs,
     }
 
 

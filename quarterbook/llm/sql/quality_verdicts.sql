@@ -12,7 +12,8 @@ word_figures AS (
     GROUP BY doc_id
 ),
 windows AS (
-    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 7 FOLLOWING) AS run
+    SELECT doc_id, place,
+           list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 7 FOLLOWING) AS run
     FROM words
 ),
 repeats AS (
@@ -29,18 +30,23 @@ line_figures AS (
 ),
 measured AS (
     SELECT doc_id, len(words) AS n_words, len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
+           len(list_filter(list_zip(words, words[2:]), lambda pair: pair[1] = pair[2])) AS n_echo_words,
            coalesce(COLUMNS(* EXCLUDE (doc_id, text, words)), 0)::BIGINT
-    FROM split LEFT JOIN word_figures USING (doc_id) LEFT JOIN repeats USING (doc_id) LEFT JOIN line_figures USING (doc_id)
+    FROM split
+    LEFT JOIN word_figures USING (doc_id)
+    LEFT JOIN repeats USING (doc_id)
+    LEFT JOIN line_figures USING (doc_id)
 ),
 ledger AS (
     SELECT *, ((n_words < 20)::INT
                + 2 * (100 * n_repeat_words > 30 * n_words)::INT
-               + 4 * (100 * n_symbols > 25 * n_words)::INT
+               + 4 * (100 * n_symbols > 10 * n_words)::INT
                + 8 * (100 * n_dup_lines > 50 * n_lines)::INT
                + 16 * (word_chars NOT BETWEEN 2 * n_words AND 20 * n_words)::INT
                + 32 * (100 * n_letter_words < 60 * n_words)::INT
                + 64 * (100 * n_upper_words > 60 * n_words)::INT
-               + 128 * (100 * top_word_count > 40 * n_words)::INT)::BIGINT AS failure_bits
+               + 128 * (100 * top_word_count > 40 * n_words)::INT
+               + 256 * (100 * n_echo_words > 30 * n_words)::INT)::BIGINT AS failure_bits
     FROM measured
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, failure_bits % 4 != 0 AS base_failed,

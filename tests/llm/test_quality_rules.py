@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ SPOILED = {
     "few_letters": " ".join(map(str, range(100, 160))),
     "shouting": CLEAN.upper(),
     "one_word_dominates": CLEAN.replace(" ", " buy "),
+    "stuttering": " ".join(f"{word} {word}" for word in CLEAN.split()),
 }
 
 
@@ -38,6 +40,7 @@ def measure_plainly(text):
         "n_letter_words": sum(any(map(str.isalpha, word)) for word in words),
         "n_upper_words": sum(map(str.isupper, words)),
         "top_word_count": max(Counter(words).values(), default=0),
+        "n_echo_words": sum(before == word for before, word in pairwise(words)),
     }
 
 
@@ -53,9 +56,9 @@ def test_measurements_equal_a_plain_count(spark):
 def test_each_rule_sets_its_own_bit_and_policies_differ(spark):
     ledger = quality.build_ledger(documents(spark, [*[SPOILED[rule.name] for rule in quality.RULES], CLEAN, None]))
     bits = [row.failure_bits for row in ledger.orderBy("doc_id").collect()]
-    assert bits == [1, 2, 4, 8, 16, 32, 64, 128, 0, 1]
-    assert set(by_id(quality.apply_policy(ledger).where("kept"))) == {8}
-    assert set(by_id(quality.apply_policy(ledger, quality.BASE_POLICY).where("kept"))) == set(range(2, 9))
+    assert bits == [1, 2, 4, 8, 16, 32, 64, 128, 256, 0, 1]
+    assert set(by_id(quality.apply_policy(ledger).where("kept"))) == {9}
+    assert set(by_id(quality.apply_policy(ledger, quality.BASE_POLICY).where("kept"))) == set(range(2, 10))
 
 
 def test_ablation_by_hand(spark):
