@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.llm.arrays import factorize, locate, run_sums, take, tally
-from quarterbook.llm.texts import Columns, Texts, clean_text, map_batches, text_function, with_fields
+from quarterbook.llm.texts import Columns, Texts, clean_text, map_batches, with_text_fields
 from quarterbook.sources.scratch import spill
 
 UNDETERMINED = "und"
@@ -148,7 +148,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
             "code_bits": pa.array(shortest, mask=~decided),
         }
 
-    return with_fields(docs, text_function(compute, "lang_pred string, score double, code_bits double", WINDOW_BYTES))
+    return with_text_fields(docs, compute, "lang_pred string, score double, code_bits double", WINDOW_BYTES)
 
 
 def _mask(depth: int) -> int:

@@ -18,16 +18,7 @@ from pyspark.sql import functions as F
 from quarterbook.llm.arrays import binary_array, bounds_of, list_array, records
 from quarterbook.llm.minhash import ShingleSets, band_keys
 from quarterbook.llm.near_links import confirmed_links
-from quarterbook.llm.texts import (
-    Columns,
-    Texts,
-    clean_text,
-    map_batches,
-    row_key,
-    text_function,
-    text_slices,
-    with_fields,
-)
+from quarterbook.llm.texts import Columns, Texts, clean_text, map_batches, row_key, text_slices, with_text_fields
 from quarterbook.llm.union_find import group_nodes
 from quarterbook.operators.frames import join_hot_keys
 from quarterbook.sources.scratch import spill
@@ -108,7 +99,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
         }
 
     fields = "n_shingles long, fingerprint binary, buckets array<long>"
-    return with_fields(texts, text_function(compute, fields)).drop("text")
+    return with_text_fields(texts, compute, fields).drop("text")
 
 
 def _neighbourhoods(nodes: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.columns import rows_of
 from quarterbook.llm.arrays import chain_hash, mix, run_bounds, run_sums, tally_pairs
-from quarterbook.llm.texts import Columns, Texts, Words, text_function, with_fields
+from quarterbook.llm.texts import Columns, Texts, Words, with_text_fields
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -88,7 +88,7 @@ def build_ledger(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """
     if len({rule.bit for rule in rules if 0 <= rule.bit < 63}) < len(rules):
         raise ValueError("Every rule needs a bit of its own, from 0 to 62.")
-    measured = with_fields(docs, text_function(_measure, ", ".join(f"{name} long" for name in MEASUREMENTS)))
+    measured = with_text_fields(docs, _measure, ", ".join(f"{name} long" for name in MEASUREMENTS))
     bits = [F.shiftleft(F.expr(rule.fails_when).eqNullSafe(True).cast("long"), rule.bit) for rule in rules]
     return measured.withColumns(
         {

@@ -105,8 +105,11 @@ def clean_text(text: ColumnOrName = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(as_column(text).cast("string")), F.lit(""))
 
 
-def text_function(compute: Callable[[Texts], Columns], fields: str, slice_bytes: int = SLICE_BYTES) -> Column:
-    """A struct column with the ``fields`` (DDL) that ``compute`` gives for each ``text``."""
+def with_text_fields(
+    docs: DataFrame, compute: Callable[[Texts], Columns], fields: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
+    """Add the ``fields`` (DDL) that ``compute`` gives for each ``text``. No other column leaves the JVM."""
+    prepare_workers(docs.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
 
@@ -115,12 +118,11 @@ def text_function(compute: Callable[[Texts], Columns], fields: str, slice_bytes:
         parts = [record_batch(compute(texts), arrow_schema) for _, texts in text_slices(column, slice_bytes)]
         return pa.Table.from_batches(parts, arrow_schema).to_struct_array().combine_chunks()
 
-    return over_texts(clean_text())
+    return with_fields(docs, over_texts(clean_text()))
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns. Behind a generator, later filters cannot evaluate it a second time."""
-    prepare_workers(rows.sparkSession)
     fields = F.inline(F.array(struct))
     replaced = {name.lower() for name in rows.select(fields).columns}
     return rows.select(*[quoted(name) for name in rows.columns if name.lower() not in replaced], fields)

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from quarterbook.llm.arrays import binary_array, binary_parts, list_array
 from quarterbook.llm.bpe import BytePairModel, byte_alphabet
-from quarterbook.llm.texts import Columns, Texts, text_function, with_fields
+from quarterbook.llm.texts import Columns, Texts, with_fields, with_text_fields
+from quarterbook.llm.workers import prepare_workers
 
 ID_TYPE = np.dtype("<u4")
 CACHED_FRAGMENTS = 2**20
@@ -73,11 +74,12 @@ def encode(docs: DataFrame, tokenizer_path: str, and_decode: bool = False) -> Da
         return {"ids": binary_array(ids, bounds), "n_tokens": np.diff(bounds), "decoded": decoded}
 
     fields = "ids binary, n_tokens long" + (", decoded string" if and_decode else "")
-    return with_fields(docs, text_function(compute, fields))
+    return with_text_fields(docs, compute, fields)
 
 
 def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add the text of each row's ``ids`` as ``decoded``. Special tokens stay, unknown ids go, null gives ''."""
+    prepare_workers(rows.sparkSession)
     load = _shared_tokenizer(rows.sparkSession, tokenizer_path)
 
     @F.arrow_udf("string")

@@ -26,7 +26,7 @@ from quarterbook.llm.arrays import (
     tally_pairs,
 )
 from quarterbook.llm.logistic import fit_logistic, sigmoid
-from quarterbook.llm.texts import Columns, Texts, clean_text, map_batches, text_function, text_slices, with_fields
+from quarterbook.llm.texts import Columns, Texts, clean_text, map_batches, text_slices, with_text_fields
 from quarterbook.sources.scratch import spill
 
 GRAM_SIZES = range(3, 7)
@@ -120,7 +120,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
         scores = sigmoid(fitted.bias + run_sums((fitted.weights * fitted.features.ratios)[numbers], bounds, float))
         return {"score": scores, "predicted": (scores >= threshold).astype(np.int32)}
 
-    return with_fields(docs, text_function(compute, "score double, predicted int"))
+    return with_text_fields(docs, compute, "score double, predicted int")
 
 
 def _sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:

@@ -21,7 +21,10 @@ _shipping = threading.Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Send the library to the executors once per application, and keep their batches small."""
+    """Send the library to the executors once per application, and keep their batches small.
+
+    Call this before defining a UDF, which takes along only the code that has been sent by then.
+    """
     for key, value in unless_set(spark, ARROW_DEFAULTS).items():
         spark.conf.set(key, value)
     with _shipping:

@@ -1,5 +1,9 @@
 """The array and text helpers."""
 
+import os
+import subprocess
+import sys
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -7,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quarterbook.llm.arrays import pack_arrays, unpack_arrays
-from quarterbook.llm.texts import text_function, text_slices, with_fields
+from quarterbook.llm.texts import text_slices, with_text_fields
 from tests.llm.samples import words_of
 
 
@@ -34,5 +38,17 @@ def test_new_columns_replace_clashing_ones_and_broken_utf8_is_mended(spark):
     # A deliberately corrupted text, made up for the test.
     broken = F.unhex(F.lit("61FF62")).cast("string").alias("text")
     rows = spark.range(1).select(broken, F.lit("old").alias("SEEN"), F.lit(7).alias("a.b`c"))
-    result = with_fields(rows, text_function(lambda texts: {"seen": texts.arrow()}, "seen string"))
+    result = with_text_fields(rows, lambda texts: {"seen": texts.arrow()}, "seen string")
     assert result.drop("text").first().asDict() == {"a.b`c": 7, "seen": "a�b"}
+
+
+def test_workers_that_lack_the_library_get_it_with_the_first_operator(pytestconfig, tmp_path):
+    script = f"""
+import sys
+sys.path.insert(0, {str(pytestconfig.rootpath)!r})
+from quarterbook.llm.quality import build_ledger
+from quarterbook.session import build_session
+spark = build_session("shipping", {{"spark.master": "local[1]"}})
+assert build_ledger(spark.sql("SELECT 'two words' AS text")).first().n_words == 2
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env={**os.environ, "PYTHONPATH": ""}, check=True)
