@@ -9,7 +9,7 @@ block no more than one entry per context.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -128,7 +128,8 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), clean_text().alias("text")).sortWithinPartitions("doc_id", "text")
     fields = "shard int, block long, entries binary, owners binary, doc_ids array<long>"
     messages = map_batches(texts, ask, fields).unionByName(model.counts, allowMissingColumns=True)
-    answers = map_batches(messages.repartition("shard").sortWithinPartitions("shard", "block"), answer, fields)
+    delivered = messages.repartitionById(shards, "shard").sortWithinPartitions("shard", F.asc_nulls_first("block"))
+    answers = map_batches(delivered, answer, fields)
     scores = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return map_batches(answers.repartition("block").sortWithinPartitions("block", "shard"), add_up, scores)
 
@@ -166,7 +167,8 @@ def _candidate_contexts(texts: DataFrame, max_depth: int, min_probability: float
     least = max(min_count, min_probability * total) - min_probability / 2 * total
     table = summed.where((F.col("depth") > 0) & (F.col("count") >= least)).toArrow().sort_by("context")
 
-    hashes, parents = (np.append(EMPTY_CONTEXT, table[name].to_numpy().view(np.uint64)) for name in ("context", "parent"))
+    hashes = np.append(EMPTY_CONTEXT, table["context"].to_numpy().view(np.uint64))
+    parents = np.append(EMPTY_CONTEXT, table["parent"].to_numpy().view(np.uint64))
     by_hash = np.argsort(hashes)
     return ContextTree(
         hashes,
@@ -196,8 +198,8 @@ def _count_tokens(texts: DataFrame, tree: ContextTree, shards: int) -> DataFrame
                     parts, pending = [Counts.merged(parts)], 0
             yield {"shard": [shard], "entries": [Counts.merged(parts).with_suffixes(shared.value).pack()]}
 
-    sent = map_batches(texts, send, "shard int, entries binary")
-    return map_batches(sent.repartition("shard").sortWithinPartitions("shard"), merge, "shard int, entries binary")
+    sent = map_batches(texts, send, "shard int, entries binary").repartitionById(shards, "shard")
+    return map_batches(sent.sortWithinPartitions("shard"), merge, "shard int, entries binary")
 
 
 def _sums_by_context(
@@ -235,8 +237,7 @@ def _tally(tokens: Tokens, tree: ContextTree) -> tuple[Counts, np.ndarray]:
 def _by_shard(counts: Counts, shards: int) -> dict[int, Counts]:
     """Shards are ranges of the token hash, so each is a slice of the table."""
     shard_of = (counts.tokens >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-    bounds = run_bounds(shard_of)
-    return {int(shard_of[first]): counts.between(first, end) for first, end in zip(bounds[:-1], bounds[1:], strict=True)}
+    return {int(shard_of[first]): counts.between(first, end) for first, end in pairwise(run_bounds(shard_of))}
 
 
 def _look_up(asked: Counts, known: Counts, tree: ContextTree, discount: float) -> bytes:
