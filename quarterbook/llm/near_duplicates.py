@@ -111,30 +111,32 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("lowest"), F.count("*").alias("count"))
     shared = spill(buckets.where("count > 1"))
-    met = join_hot_keys(entries, shared.drop("count"), "bucket", spread_by="node", sizes=shared)
-    by_node = met.groupBy("node").agg(F.min("lowest").alias("lowest"), F.collect_list("bucket").alias("buckets"))
-    entries = spill(by_node).select("node", "lowest", F.explode("buckets").alias("bucket"))
+    met = join_hot_keys(entries, shared, "bucket", spread_by="node", sizes=shared)
+    by_node = met.groupBy("node").agg(
+        F.min("lowest").alias("lowest"), F.sum("count").alias("neighbours"), F.collect_list("bucket").alias("buckets")
+    )
+    entries = spill(by_node).select("node", "lowest", "neighbours", F.explode("buckets").alias("bucket"))
 
     homes = entries.groupBy("bucket").agg(F.min("lowest").alias("home"))
     housed = join_hot_keys(entries.drop("lowest"), homes, "bucket", spread_by="node", sizes=shared)
-    members = housed.groupBy("node", "home").agg(F.collect_list("bucket").alias("buckets"))
+    members = housed.groupBy("node", "home", "neighbours").agg(F.collect_list("bucket").alias("buckets"))
     return members.join(nodes.select("node", "row_key", "n_shingles"), "node")
 
 
 def _link_groups(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``group`` of every ``node`` that has a link.
 
-    First each tile meets the next in a ring, which settles small neighbourhoods and, at linear cost, unites the
-    bulk of a large group of near copies. In large neighbourhoods, the members that could still have a link but
-    lie outside the largest group then meet all tiles. No pair is left out by this: two members of the largest
-    group need no further link.
+    First each tile meets the next in a ring, together with the member that has the most neighbours, which is
+    likely the original. That settles small neighbourhoods and, at linear cost, unites the bulk of a large group of
+    near copies. In large neighbourhoods, the members that could still have a link but lie outside the largest
+    group then meet all tiles. No pair is left out by this: two members of the largest group need no further link.
     """
     loaded = members.withColumn("load", F.least(F.col("n_shingles") + _MEMBER_LOAD, F.lit(similarity.tile_load)))
     members = spill(loaded.join(texts, "row_key").dropDuplicates(["home", "node"]).drop("row_key"))
-    tile_counts = spill(_tile_counts(members, similarity))
-    groups = spill(group_nodes(spill(_confirm(_ring_meetings(_in_tiles(members, tile_counts)), similarity))))
+    homes = spill(_describe_homes(members, similarity))
+    groups = spill(group_nodes(spill(_confirm(_ring_meetings(_in_tiles(members, homes)), similarity))))
 
-    large = tile_counts.where(F.col("tiles") > _CLOSED_RING)
+    large = homes.where(F.col("tiles") > _CLOSED_RING)
     if large.isEmpty():
         return groups
     unsettled = _without_loners(_in_tiles(members, large).drop("tile", "tiles"), similarity)
@@ -144,8 +146,12 @@ def _link_groups(members: DataFrame, texts: DataFrame, similarity: Similarity) -
 
 
 def _ring_meetings(tiled: DataFrame) -> DataFrame:
-    """Each member in its own tile's meeting and the next one's. Two tiles need only one meeting."""
-    meetings = F.expr("IF(tiles > 2, array(tile, (tile + 1) % tiles), array(0))")
+    """Each member in its own tile's meeting and the next one's, and the centre in all. Two tiles need only one."""
+    meetings = F.expr(
+        """CASE WHEN tiles <= 2 THEN array(0)
+                WHEN node = centre THEN sequence(0, tiles - 1)
+                ELSE array(tile, (tile + 1) % tiles) END"""
+    )
     everyone_seeks = tiled.withColumns({"visit": F.lit(0), "seeks": F.lit(True), "group": F.col("node")})
     return everyone_seeks.withColumn("tile", F.explode(meetings))
 
@@ -185,12 +191,15 @@ def _without_loners(members: DataFrame, similarity: Similarity) -> DataFrame:
     return counted.where(100 * F.col("private") <= (100 - similarity.percent) * F.col("n_shingles")).drop("private")
 
 
-def _tile_counts(members: DataFrame, similarity: Similarity) -> DataFrame:
-    return members.groupBy("home").agg(F.ceil(F.sum("load") / similarity.tile_load).alias("tiles"))
+def _describe_homes(members: DataFrame, similarity: Similarity) -> DataFrame:
+    return members.groupBy("home").agg(
+        F.ceil(F.sum("load") / similarity.tile_load).alias("tiles"),
+        F.max(F.struct("neighbours", "node"))["node"].alias("centre"),
+    )
 
 
-def _in_tiles(members: DataFrame, tile_counts: DataFrame) -> DataFrame:
-    return join_hot_keys(members, tile_counts, "home", spread_by="node").withColumn("tile", _one_of("tiles"))
+def _in_tiles(members: DataFrame, homes: DataFrame) -> DataFrame:
+    return join_hot_keys(members, homes, "home", spread_by="node").withColumn("tile", _one_of("tiles"))
 
 
 def _one_of(parts: str) -> Column:

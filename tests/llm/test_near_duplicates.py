@@ -84,7 +84,8 @@ def test_groups_equal_those_of_all_pairs_however_they_are_tiled(spark, tile_load
     assert sorted(found.collect()) == group_plainly(dict(enumerate(texts)))
 
 
-def test_documents_that_only_share_a_passage_are_compared_in_one_ring_only(spark, monkeypatch):
+@pytest.mark.parametrize("resemblance", ["shared passage", "edits of one original"])
+def test_large_neighbourhoods_need_only_one_ring_of_tiles(spark, monkeypatch, resemblance):
     rng, confirm, attendances = random.Random(2), near_duplicates._confirm, []
 
     def counting(members, similarity):
@@ -92,9 +93,12 @@ def test_documents_that_only_share_a_passage_are_compared_in_one_ring_only(spark
         return confirm(members, similarity)
 
     monkeypatch.setattr(near_duplicates, "_confirm", counting)
-    passage = prose(rng, 80)
-    docs = documents(spark, [f"{passage} {prose(rng, 30)}" for _ in range(600)])
-    assert group_near_duplicates(docs, Similarity(tile_load=5_000)).where("kept").count() == 600
+    original = prose(rng, 80)
+    texts, kept = {
+        "shared passage": ([f"{original} {prose(rng, 30)}" for _ in range(600)], 600),
+        "edits of one original": ([original] + [f"{original} {prose(rng, 20)}" for _ in range(599)], 1),
+    }[resemblance]
+    assert group_near_duplicates(documents(spark, texts), Similarity(tile_load=5_000)).where("kept").count() == kept
     assert 600 < attendances[0] <= 3 * 600 and attendances[1] == 0
 
 
