@@ -94,7 +94,7 @@ def take(values: np.ndarray, places: np.ndarray, absent: float = 0) -> np.ndarra
 
 def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The bytes of each run of ``data`` as one Arrow value, without a copy."""
-    offsets = bounds.astype(np.int64) * data.itemsize
+    offsets = np.ascontiguousarray(bounds if data.itemsize == 1 else bounds * data.itemsize, np.int64)
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 

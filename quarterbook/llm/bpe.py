@@ -8,12 +8,11 @@ linear in the length of the word.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import lru_cache
 from itertools import count
 
 import ahocorasick
 
-PAIR_CACHE_SIZE = 2**18
+PAIR_CACHE_SIZE = 2**19
 
 # A word is spelled with one character per byte. Where the vocabulary marks word ends, its last one is raised by this.
 _WORD_END = 256
@@ -56,10 +55,12 @@ class BytePairModel:
 
         self._ids = [vocabulary[name] for name in names]
         self._lengths = [len(spelling) for spelling in spellings]
-        self._compatible = lru_cache(PAIR_CACHE_SIZE)(self._stay_apart)
+        # For each token, the outcome of the compatibility test with the tokens that it has been tried after.
+        self._may_follow: list[dict[int, bool]] = [{} for _ in names]
+        self._tests_made = 0
         self._automaton = ahocorasick.Automaton()
         for token, spelling in enumerate(spellings):
-            self._automaton.add_word(spelling, token)
+            self._automaton.add_word(spelling, (token, len(spelling), self._may_follow[token]))
         self._automaton.make_automaton()
 
     def encode(self, word: bytes) -> list[int]:
@@ -67,21 +68,28 @@ class BytePairModel:
         spelling = word.decode("latin-1")
         if self._marks_word_ends:
             spelling = spelling[:-1] + chr(word[-1] + _WORD_END)
-        lengths, compatible = self._lengths, self._compatible
         last_tokens: list[int | None] = [None] * len(word)
-        for end, token in self._automaton.iter(spelling):
+        for end, match in self._automaton.iter(spelling):
             if last_tokens[end] is None:
-                before = end - lengths[token]
-                if before < 0 or compatible(last_tokens[before], token):
+                token, length, may_follow = match
+                fits = length > end or may_follow.get(last_tokens[end - length])
+                if fits or (fits is None and self._test_pair(last_tokens[end - length], token)):
                     last_tokens[end] = token
 
         ids, end = [], len(word) - 1
         while end >= 0:
             token = last_tokens[end]
             ids.append(self._ids[token])
-            end -= lengths[token]
+            end -= self._lengths[token]
         return ids[::-1]
 
+    def _test_pair(self, left: int, right: int) -> bool:
+        self._tests_made += 1
+        if self._tests_made % PAIR_CACHE_SIZE == 0:
+            for outcomes in self._may_follow:
+                outcomes.clear()
+        return self._may_follow[right].setdefault(left, self._stay_apart(left, right))
+
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether the joined text of two tokens is encoded as these two.
 

@@ -11,7 +11,6 @@ import re
 import struct
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -23,12 +22,12 @@ from pyspark.sql import functions as F
 
 from quarterbook.llm.arrays import binary_array, binary_parts, list_array
 from quarterbook.llm.bpe import BytePairModel, byte_alphabet
+from quarterbook.llm.fragment_cache import FragmentCache
 from quarterbook.llm.texts import Columns, Texts, with_fields, with_text_fields
 from quarterbook.llm.workers import prepare_workers
 
 ID_TYPE = np.dtype("<u4")
-CACHED_FRAGMENTS = 2**20
-LONGEST_CACHED_FRAGMENT = 32
+CACHED_FRAGMENTS = 1_500_000
 
 # The two supported ways to prepare a text, as tokenizer files state them. Under both, a token never runs from a
 # letter or digit into an ASCII character of another class, or from a visible character into white space.
@@ -99,7 +98,7 @@ class Tokenizer:
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self._model = BytePairModel(model["vocab"], merges, model.get("end_of_word_suffix") or "")
         self._bytes_of = {ord(symbol): byte for byte, symbol in enumerate(byte_alphabet())}
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = FragmentCache(CACHED_FRAGMENTS)
 
         # Unicode tables differ between libraries, so unusual fragments are normalized and split by the original.
         without_model = {**spec, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}}
@@ -123,13 +122,11 @@ class Tokenizer:
         """The ids of all texts in order, and the bounds between the texts."""
         cuts = self._fragment_bounds(texts)
         fragments = binary_array(texts.data, cuts).dictionary_encode()
-        distinct = fragments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._cache) > CACHED_FRAGMENTS:
-            # Frequent fragments are met early, so the older half is the one worth keeping.
-            self._cache = dict(islice(self._cache.items(), CACHED_FRAGMENTS // 2))
-        cached = map(self._cache.get, distinct)
-        packed = [self._encode_fragment(fragment) if ids is None else ids for fragment, ids in zip(distinct, cached)]
-        ids, bounds = binary_parts(pa.array(packed, pa.large_binary()).take(fragments.indices), ID_TYPE)
+        known = self._cache.get(fragments.dictionary)
+        unknown = fragments.dictionary.filter(known.is_null())
+        fresh = pa.array(map(self._encode_fragment, unknown.to_numpy(zero_copy_only=False)), pa.large_binary())
+        self._cache.put(unknown, fresh)
+        ids, bounds = binary_parts(pc.replace_with_mask(known, known.is_null(), fresh).take(fragments.indices), ID_TYPE)
         return ids, bounds[np.searchsorted(cuts, texts.bounds)]
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -160,10 +157,7 @@ class Tokenizer:
             ids = self._model.encode(text.lstrip().lower().encode() if self._lowers_words else fragment)
         else:
             ids = [token_id for part in self._special.split(text) for token_id in self._encode_part(part)]
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(fragment) <= LONGEST_CACHED_FRAGMENT:
-            self._cache[fragment] = packed
-        return packed
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _encode_part(self, part: str) -> list[int]:
         if part in self._special_ids:

@@ -61,10 +61,12 @@ def test_any_text_is_encoded_and_decoded_as_by_the_library(name, texts):
     assert own.decode(ids, bounds).to_pylist() == [library.decode(some, skip_special_tokens=False) for some in expected]
 
 
-def test_a_full_cache_changes_nothing(monkeypatch):
-    monkeypatch.setattr(tokenization, "CACHED_FRAGMENTS", 10)
-    own, library = both_tokenizers(FILES[1])
-    for text in varied_texts(5):
+@pytest.mark.parametrize("capacity", [1, 10, 100])
+def test_full_caches_change_nothing(monkeypatch, capacity):
+    monkeypatch.setattr(tokenization, "CACHED_FRAGMENTS", capacity)
+    monkeypatch.setattr("quarterbook.llm.bpe.PAIR_CACHE_SIZE", 500)
+    own, library = both_tokenizers.__wrapped__(FILES[1])
+    for text in [*varied_texts(10), *["語" * 7, " ".join("x" * length for length in range(20, 28))] * 2]:
         assert own.encode(Texts.of([text]))[0].tolist() == library.encode(text).ids
 
 
