@@ -74,7 +74,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: what the rules find, counted by kind and digested, and all spans including discovered ones."""
     found = pii.find_personal_data(read_corpus(spark, data_dir, "documents"))
     ruled = F.filter("spans", lambda span: span["by_rule"])
-    counts = [F.expr(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in KINDS]
+    counts = [_count_of(kind, ruled).alias(f"n_{kind}") for kind in KINDS]
     digest = F.sha2(_spelled(ruled), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, _spelled(F.col("spans")).alias("spans"))
 
@@ -106,6 +106,10 @@ QUERIES = (
 )
 
 
+def _count_of(kind: str, spans: Column) -> Column:
+    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
+
+
 def _spelled(spans: Column) -> Column:
     each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
     return F.array_join(each, ",")

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quarterbook.llm import pii
+from quarterbook.llm import pii, queries
 from quarterbook.llm.pii_mentions import all_mentions, rule_mentions
 from quarterbook.sources.tables import literal_table
 from tests.llm.samples import ODD_TEXTS, by_id, documents
@@ -84,6 +84,14 @@ def test_copies_lend_no_confidence_but_given_seeds_do(spark):
     assert (found["E10000Z"], found["E10005Z"]) == ("badge", "badge_like")
 
 
+def test_a_known_value_that_the_rules_miss_is_a_span_but_not_counted_as_theirs(spark, tmp_path):
+    texts = ["card 4111111111111111", "seat a5 4111111111111111"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = by_id(queries.personal_data(spark, str(tmp_path)))
+    assert match_plainly(texts[1]) == []
+    assert [(rows[n].n_card, rows[n].spans) for n in (0, 1)] == [(1, "card:5:21"), (0, "card:8:24")]
+
+
 def test_redaction_with_overlaps_and_odd_rows(spark):
     text = "🙂 ann@10.0.0.1, card 4111 1111 1111 1111."
     rows = [*enumerate(ODD_TEXTS), (None, text), (None, text), (0, text)]
