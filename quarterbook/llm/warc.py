@@ -31,11 +31,9 @@ _HEADER_COLUMNS = {
     "record_type": "warc-type",
     "url": "warc-target-uri",
     "content_type": "content-type",
-    "stated_digest": "warc-payload-digest",
     "refers_to_record": "warc-refers-to",
     "page_id": "page-id",
     "refers_to": "refers-to-page-id",
-    "origin_id": "warc-segment-origin-id",
     "segment_number": "warc-segment-number",
     "total_length": "warc-segment-total-length",
 }
@@ -77,14 +75,14 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     A task reads one file whole. Only segmented records are shuffled: they are grouped by their origin's id
     across files, ordered by segment number, and checked against the stated total length. ``payload`` is the
     block without HTTP head and chunked framing. A revisit has none; its ``payload_bytes`` and ``payload_digest``
-    are those it states. Damage raises nothing and hides nothing: ``problem`` names it in the row of the record,
-    or in a row of its own for the unreadable rest of a file.
+    are those it states. Digests are SHA-1 in hex, also where the archive has them in base 32. Damage raises
+    nothing and hides nothing: ``problem`` names it in the row of the record, or in a row of its own for a segment
+    that names no origin and for the unreadable rest of a file.
     """
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
     whole = _parse(archives, segmented=False).withColumn("segments", F.lit(1))
     logical = _with_payloads(whole.unionByName(_reassemble(_parse(archives, segmented=True))))
-    stated = F.nullif(F.lower(F.regexp_extract("stated_digest", r"(?i)^sha1:([0-9a-f]{40})$", 1)), F.lit(""))
-    is_revisit = F.col("record_type") == "revisit"
+    stated, is_revisit = F.col("stated_digest"), F.col("record_type") == "revisit"
     digested = logical.withColumn("payload_digest", F.when(is_revisit, stated).otherwise(F.sha1("payload")))
     return digested.select(
         F.col("page_id").try_cast("long"),
@@ -179,17 +177,19 @@ def _as_line(record: bytes) -> bytes:
 
 
 def _parse(archives: DataFrame, segmented: bool) -> DataFrame:
-    """Either the segments or the other records. Reading the files twice is cheaper than shuffling every block."""
-    names = ["archive", *_HEADER_COLUMNS, "problem"]
+    """Either the segments of known origin or all the rest. Reading files twice is cheaper than shuffling each block."""
+    names = ["archive", *_HEADER_COLUMNS, "stated_digest", "origin_id", "problem"]
 
     def wanted_rows(path: str, content: bytes) -> Iterator[tuple]:
         try:
             for headers, block in warc_format.parse_records(content):
-                if ("warc-segment-number" in headers or headers.get("warc-type") == "continuation") == segmented:
-                    yield path, *map(headers.get, _HEADER_COLUMNS.values()), None, block
+                origin, problem = _origin_of(headers)
+                if (origin is not None) == segmented:
+                    digest = warc_format.stated_sha1(headers.get("warc-payload-digest"))
+                    yield path, *map(headers.get, _HEADER_COLUMNS.values()), digest, origin, problem, block
         except warc_format.MalformedError as error:
             if not segmented:
-                yield path, *[None] * len(_HEADER_COLUMNS), str(error), None
+                yield path, *[None] * (len(names) - 2), str(error), None
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for archive in records(batches, step=1):
@@ -201,15 +201,26 @@ def _parse(archives: DataFrame, segmented: bool) -> DataFrame:
     return map_batches(archives.select("path", "content"), parse, fields)
 
 
+def _origin_of(headers: dict[str, str]) -> tuple[str | None, str | None]:
+    """The id of the record that a segment belongs to, or else why it has none. Whole records have neither."""
+    is_continuation = headers.get("warc-type") == "continuation"
+    if not is_continuation and "warc-segment-number" not in headers:
+        return None, None
+    origin = headers.get("warc-segment-origin-id" if is_continuation else "warc-record-id")
+    return (origin, None) if origin else (None, "segment without an origin")
+
+
 def _reassemble(segments: DataFrame) -> DataFrame:
-    """One row per origin, with the first segment's headers. A segment that was stored twice counts once."""
+    """One row per origin, with the first segment's headers.
+
+    Copies of a segment merge before the shuffle, so a group is as large as its record however often it was stored.
+    """
     is_continuation = F.col("record_type").eqNullSafe("continuation")
     part = F.struct(F.col("segment_number").try_cast("int").alias("number"), "block")
     described = [name for name in segments.columns if name not in ("record_id", "problem", "block")]
-    origin = F.when(is_continuation, F.col("origin_id"))
-    grouped = segments.groupBy(F.coalesce(origin, "record_id").alias("record_id")).agg(
+    grouped = segments.groupBy(F.col("origin_id").alias("record_id")).agg(
         F.min(F.when(~is_continuation, F.struct(*described))).alias("first"),
-        F.sort_array(F.array_distinct(F.collect_list(part))).alias("parts"),
+        F.sort_array(F.collect_set(part)).alias("parts"),
         F.max(F.col("total_length").try_cast("long")).alias("stated_length"),
     )
     joined = grouped.withColumn("block", F.array_join(F.col("parts.block").cast("array<string>"), "").cast("binary"))

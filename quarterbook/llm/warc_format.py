@@ -1,5 +1,6 @@
 """The byte layout of WARC 1.1 records (ISO 28500) and of the HTTP responses inside them."""
 
+import base64
 import gzip
 import io
 import re
@@ -14,6 +15,7 @@ _CRLF = b"\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _CHUNK_LINE = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
+_SHA1 = re.compile(r"sha-?1:(?:(?P<base16>[0-9a-f]{40})|(?P<base32>[a-z2-7]{32}))", re.IGNORECASE | re.ASCII)
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 
 
@@ -26,6 +28,14 @@ def header_uri(uri: str | None) -> str:
     return _UNSAFE_IN_URI.sub(lambda unsafe: quote(unsafe[0]), uri or "about:blank")
 
 
+def stated_sha1(header: str | None) -> str | None:
+    """The SHA-1 of a digest header, in base 16 or base 32, as lower-case hex. Any other digest gives none."""
+    match = _SHA1.fullmatch(header or "")
+    if not match:
+        return None
+    return match["base16"].lower() if match["base16"] else base64.b32decode(match["base32"], casefold=True).hex()
+
+
 def format_records(headers: Headers, block: bytes, segment_bytes: int) -> Iterator[bytes]:
     """One record, or a first segment and its continuations if the block is longer than ``segment_bytes``."""
     if len(block) <= segment_bytes:

@@ -1,5 +1,6 @@
 """Writing WARC archives and reading them back. All pages and damaged records here are made up."""
 
+import base64
 import gzip
 import hashlib
 from collections import Counter
@@ -71,6 +72,27 @@ def test_segments_are_ordered_across_files_and_damage_is_named(spark, tmp_path):
     assert rows["whole"].payload == b"x" * 250
 
 
+def test_segments_without_an_origin_are_reported_one_by_one(spark, tmp_path):
+    stray = [record.replace(b"WARC-Segment-Origin-ID: lost\r\n", b"") for record in segments_of("lost")[1:]]
+    nameless = [segments_of(None, payload)[0] for payload in (b"y" * 250, b"z" * 250)]
+    (tmp_path / "a.warc").write_bytes(b"".join([*stray, *nameless, *segments_of("repeated") * 500]))
+    problems = Counter(row.problem for row in warc.read_archives(spark, str(tmp_path)).collect())
+    assert problems == {"segment without an origin": len(stray) + len(nameless), None: 1}
+
+
+def test_digests_in_base32_are_understood(spark, tmp_path):
+    digest = hashlib.sha1(b"payload")
+    stated = f"sha1:{base64.b32encode(digest.digest()).decode()}"
+    blocks = {"right": ("resource", b"payload"), "wrong": ("resource", b"changed"), "again": ("revisit", b"")}
+    with (tmp_path / "a.warc").open("wb") as archive:
+        for name, (record_type, block) in blocks.items():
+            headers = {"WARC-Type": record_type, "WARC-Record-ID": name, "WARC-Payload-Digest": stated}
+            archive.writelines(warc_format.format_records(headers, block, 100))
+    rows = by_id(warc.read_archives(spark, str(tmp_path)), "record_id")
+    assert {name: row.problem for name, row in rows.items()} == {"right": None, "wrong": "wrong digest", "again": None}
+    assert rows["again"].payload_digest == rows["right"].payload_digest == digest.hexdigest()
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     warc.write_archives(literal_table(spark, [], TABLES["pages"]), str(tmp_path / "out"))
     assert warc.read_archives(spark, str(tmp_path / "out")).collect() == []
