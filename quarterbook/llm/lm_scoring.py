@@ -18,16 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.llm.arrays import (
-    bounds_of,
-    factorize,
-    locate,
-    owners_of,
-    pack_arrays,
-    records,
-    run_bounds,
-    unpack_arrays,
-)
+from quarterbook.llm.arrays import factorize, locate, owners_of, pack_arrays, records, run_bounds, unpack_arrays
 from quarterbook.llm.suffix_tree import EMPTY_CONTEXT, NO_COUNTS, ROOT, ContextTree, Counts, Tokens
 from quarterbook.llm.texts import Columns, clean_text, map_batches, text_slices
 from quarterbook.sources.scratch import spill
@@ -96,18 +87,7 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         slices = ((batch, *found) for batch in batches for found in text_slices(batch["text"], BLOCK_BYTES))
         for block, (batch, rows, texts) in enumerate(slices, TaskContext.get().partitionId() << 32):
-            tokens = Tokens.of(texts)
-            counts, owners = _tally(tokens, shared.value)
-            parts = _by_shard(counts, shards)
-            cuts = bounds_of(np.array([part.counts.sum() for part in parts.values()]))[1:-1]
-            carrier = hash((block, shards)) % len(parts)
-            yield {
-                "shard": list(parts),
-                "block": [block] * len(parts),
-                "entries": [part.pack() for part in parts.values()],
-                "owners": [pack_arrays(some) for some in np.split(owners, cuts)],
-                "doc_ids": [batch["doc_id"][rows].to_pylist() if n == carrier else None for n in range(len(parts))],
-            }
+            yield _questions(block, batch["doc_id"][rows].to_pylist(), Tokens.of(texts), shared.value, shards)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for _, messages in groupby(records(batches, step=1), itemgetter("shard")):
@@ -240,6 +220,24 @@ def _by_shard(counts: Counts, shards: int) -> dict[int, Counts]:
     return {int(shard_of[first]): counts.between(first, end) for first, end in pairwise(run_bounds(shard_of))}
 
 
+def _questions(block: int, doc_ids: list[int | None], tokens: Tokens, tree: ContextTree, shards: int) -> Columns:
+    """A block's messages to the shards that hold its tokens.
+
+    Which text each occurrence belongs to matters only once the answers are back. That list rides on one message,
+    picked by the block's number, so that the shard of a frequent word is not sent all its occurrences.
+    """
+    counts, owners = _tally(tokens, tree)
+    parts = _by_shard(counts, shards)
+    carrier = list(parts)[hash((block, shards)) % len(parts)]
+    return {
+        "shard": list(parts),
+        "block": [block] * len(parts),
+        "entries": [part.pack() for part in parts.values()],
+        "owners": [pack_arrays(owners) if shard == carrier else None for shard in parts],
+        "doc_ids": [doc_ids if shard == carrier else None for shard in parts],
+    }
+
+
 def _look_up(asked: Counts, known: Counts, tree: ContextTree, discount: float) -> bytes:
     places = locate(known.tokens, asked.tokens)
     probabilities = known.probability(tree, places[asked.token_of], asked.contexts, discount)
@@ -248,9 +246,10 @@ def _look_up(asked: Counts, known: Counts, tree: ContextTree, discount: float) -
 
 
 def _block_scores(answers: list[dict], tree: ContextTree) -> Columns:
-    doc_ids = next(answer["doc_ids"] for answer in answers if answer["doc_ids"])
-    parts = (unpack_arrays(answer["entries"]) + unpack_arrays(answer["owners"]) for answer in answers)
-    trained, entries_per_token, costs, repeats, owners = map(np.concatenate, zip(*parts, strict=True))
+    carrier = next(answer for answer in answers if answer["doc_ids"])
+    doc_ids, [owners] = carrier["doc_ids"], unpack_arrays(carrier["owners"])
+    parts = (unpack_arrays(answer["entries"]) for answer in answers)
+    trained, entries_per_token, costs, repeats = map(np.concatenate, zip(*parts, strict=True))
     base_scores = np.log10((trained + 1) / (tree.totals[ROOT] + tree.kinds[ROOT] + 1))
 
     def per_text(of_entry: np.ndarray) -> np.ndarray:

@@ -8,6 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterbook.llm import lm_scoring
+from quarterbook.llm.arrays import unpack_arrays
+from quarterbook.llm.suffix_tree import Tokens
+from quarterbook.llm.texts import Texts
 from tests.llm.samples import ODD_TEXTS, by_id, documents, lowered_words, prose
 
 DISCOUNT = 0.9
@@ -86,6 +89,19 @@ def test_probabilities_sum_to_one():
         assert sum(plain.probability(token, context) for token in tokens) == pytest.approx(1)
 
 
+def test_a_word_that_is_a_third_of_all_tokens_does_not_burden_its_shard(spark):
+    rng, shards, received = random.Random(4), 16, Counter()
+    vocabulary = ["the"] * 50 + [f"word{number}" for number in range(100)]
+    texts = [" ".join(rng.choices(vocabulary, k=60)) for _ in range(500)]
+    tree, tokens = lm_scoring.train_suffix_tree(documents(spark, texts)).tree, Tokens.of(Texts.of(texts))
+    for task in range(400):
+        messages = lm_scoring._questions(task << 32, list(range(len(texts))), tokens, tree, shards)
+        for shard, owners in zip(messages["shard"], messages["owners"], strict=True):
+            received[shard] += len(unpack_arrays(owners)[0]) if owners else 0
+    assert received.total() == 400 * len(tokens.hashes)
+    assert max(received.values()) < 2 * received.total() / shards
+
+
 def test_repeated_and_null_ids_keep_their_rows(spark):
     docs = documents(spark, [(1, "a b"), (1, "a b"), (1, "c"), (None, None)]).withColumn("score", F.lit("x"))
     rows = lm_scoring.score_texts(docs, lm_scoring.train_suffix_tree(docs)).collect()
