@@ -54,9 +54,10 @@ def find_personal_data(
     """Add the ``spans`` of personal data in each whole ``text``, ordered by start and then as in ``KINDS``.
 
     A span has ``kind``, ``start``, ``end`` (code points, end exclusive), ``confidence`` and ``by_rule``. What
-    patterns discover gets its seeds' kind followed by ``_like``, wherever in the corpus it stands. ``seeds``
-    (``kind``, ``value``) may name further known values, of any kind. A null or empty text has no spans. Rows are
-    matched by ``doc_id`` and text together, so ids may repeat or be null; copies never count twice for a pattern.
+    patterns discover gets its seeds' kind followed by ``_like``, wherever in the corpus it stands. So does a known
+    value in a place where its rule misses it: only rule matches have one of the ``KINDS``. ``seeds`` (``kind``,
+    ``value``) may name further known values, of any kind. A null or empty text has no spans. Rows are matched by
+    ``doc_id`` and text together, so ids may repeat or be null; copies never count twice for a pattern.
     """
     mentions = spill(_mentions(docs))
     ruled = mentions.where(F.col("kind").isNotNull())
@@ -64,7 +65,8 @@ def find_personal_data(
     learned = learn_instances(mentions, all_seeds, bootstrap)
 
     unruled = mentions.where(F.col("kind").isNull()).drop("kind", "patterns")
-    kind = F.when(F.col("pass_no") == 0, F.col("kind")).otherwise(F.concat("kind", F.lit("_like")))
+    named_by_caller = (F.col("pass_no") == 0) & ~F.col("kind").isin(*KINDS)
+    kind = F.when(named_by_caller, F.col("kind")).otherwise(F.concat("kind", F.lit("_like")))
     discovered = join_hot_keys(unruled, learned.withColumn("kind", kind), "value", spread_by="row_key")
     spans = ruled.select("row_key", _ranked_span(F.lit(1.0), True)).union(
         discovered.select("row_key", _ranked_span(F.col("confidence"), False))

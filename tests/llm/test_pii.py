@@ -89,7 +89,7 @@ def test_a_known_value_that_the_rules_miss_is_a_span_but_not_counted_as_theirs(s
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     rows = by_id(queries.personal_data(spark, str(tmp_path)))
     assert match_plainly(texts[1]) == []
-    assert [(rows[n].n_card, rows[n].spans) for n in (0, 1)] == [(1, "card:5:21"), (0, "card:8:24")]
+    assert [(rows[n].n_card, rows[n].spans) for n in (0, 1)] == [(1, "card:5:21"), (0, "card_like:8:24")]
 
 
 def test_redaction_with_overlaps_and_odd_rows(spark):
