@@ -50,6 +50,13 @@ def documents(spark, rows, partitions=3):
     return literal_table(spark, full, TABLES["documents"]).repartition(partitions)
 
 
+def write_corpus(spark, folder, **tables):
+    """A corpus folder with the given tables; the others are empty."""
+    for name, schema in TABLES.items():
+        tables.get(name, literal_table(spark, [], schema)).write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
 def by_id(rows, key="doc_id"):
     """The rows of a result whose key is unique."""
     collected = rows.collect()

@@ -12,7 +12,7 @@ from quarterbook.llm.__main__ import main
 from quarterbook.llm.corpus import TABLES, held_out, read_corpus
 from quarterbook.sources.scratch import spill
 from quarterbook.sources.tables import literal_table
-from tests.llm.samples import documents, prose, varied_texts
+from tests.llm.samples import documents, prose, varied_texts, write_corpus
 
 CLEAN = dict(enumerate(varied_texts(120, seed=1)))
 TOXIC = {200 + place: f"{text} grubwit" for place, text in enumerate(varied_texts(40, seed=2))}
@@ -30,12 +30,6 @@ PLANTED = {
 CLASHING = ["score", "predicted", "kept", "n_words", "row_key", "document", "spans", "ids", "length", "a.b"]
 
 
-def write_corpus(spark, folder, **tables):
-    for name, schema in TABLES.items():
-        tables.get(name, literal_table(spark, [], schema)).write.parquet(str(folder / f"{name}.parquet"))
-    return str(folder)
-
-
 @pytest.fixture(scope="module")
 def corpus(spark, tmp_path_factory):
     docs = documents(spark, [*(CLEAN | TOXIC | PLANTED).items(), (2, CLEAN[2])])

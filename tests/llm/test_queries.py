@@ -1,4 +1,4 @@
-"""The corpus queries on the sample data: against SQL, plain versions and held-out labels."""
+"""The corpus queries on sample and awkward data: against SQL, plain versions and held-out labels."""
 
 import hashlib
 import math
@@ -16,14 +16,25 @@ from quarterbook.llm.corpus import TABLES
 from quarterbook.llm.expected import statements
 from quarterbook.llm.tokenization import tokenizer_file
 from tests.compare import assert_same_rows
+from tests.llm.awkward import write_awkward_corpus
 from tests.llm.samples import by_id, lowered_words
 from tests.llm.test_packing import gapless_loads
 from tests.llm.test_pii import PLAIN_RULES, match_plainly
 
 
+@pytest.fixture(scope="module", params=["awkward", "sample"])
+def corpus(request, spark, sample_data, tmp_path_factory):
+    return sample_data if request.param == "sample" else write_awkward_corpus(spark, tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture(scope="module")
-def docs(sample_data):
-    return {row["doc_id"]: row for row in pq.read_table(f"{sample_data}/documents.parquet").to_pylist()}
+def docs(corpus):
+    return documents_in(corpus)
+
+
+def documents_in(folder):
+    rows = pq.read_table(f"{folder}/documents.parquet").to_pylist()
+    return {row["doc_id"]: row | {"text": row["text"] or ""} for row in rows}
 
 
 def is_held_out(doc_id, folds):
@@ -35,42 +46,42 @@ def sha256(content):
 
 
 @pytest.mark.parametrize("name", sorted(statements()))
-def test_query_matches_its_sql(spark, sample_data, name):
+def test_query_matches_its_sql(spark, corpus, name):
     with duckdb.connect() as connection:
         for table in TABLES:
-            connection.read_parquet(f"{sample_data}/{table}.parquet").create_view(table)
+            connection.register(table, pq.read_table(f"{corpus}/{table}.parquet"))
         expected = connection.sql(statements()[name]).to_arrow_table()
-    actual = getattr(queries, name)(spark, sample_data).toArrow()
+    actual = getattr(queries, name)(spark, corpus).toArrow()
     assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
     assert_same_rows(actual, expected)
 
 
-def test_token_digests_equal_those_of_the_library(spark, sample_data, docs):
+def test_token_digests_equal_those_of_the_library(spark, corpus, docs):
     library, expected = tokenizers.Tokenizer.from_file(tokenizer_file(queries.ROUND_TRIP_TOKENIZER)), []
     for doc_id, doc in docs.items():
         ids = library.encode(doc["text"], add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False)
         expected.append((doc_id, len(ids), sha256(np.array(ids, "<u4")), sha256(decoded.encode())))
-    assert_same_rows(queries.token_round_trip(spark, sample_data), expected)
+    assert_same_rows(queries.token_round_trip(spark, corpus), expected)
 
 
-def test_packing_holds_every_token_in_nearly_the_fewest_sequences(spark, sample_data, docs):
+def test_packing_holds_every_token_in_nearly_the_fewest_sequences(spark, corpus, docs):
     library, expected = tokenizers.Tokenizer.from_file(tokenizer_file(stages.TRAINING_TOKENIZER)), []
     for doc_id, doc in docs.items():
         ids = np.array([*library.encode(doc["text"], add_special_tokens=False).ids, 0], "<u4")
         for piece, end in enumerate(reversed(range(len(ids), 0, -2048))):
             start = max(end - 2048, 0)
             expected.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end])))
-    rows = queries.packed_pieces(spark, sample_data).collect()
+    rows = queries.packed_pieces(spark, corpus).collect()
     assert_same_rows([row[:5] for row in rows], expected)
     loads = gapless_loads((row.sequence_id, row.offset, row.length) for row in rows)
     assert max(loads) <= 2048 and len(loads) <= 1.005 * math.ceil(sum(loads) / 2048)
 
 
-def test_base_scores_are_exact_and_the_tree_beats_them_on_held_out_texts(spark, sample_data, docs):
+def test_base_scores_are_exact_and_the_tree_beats_them_on_held_out_texts(spark, corpus, docs):
     tokens = {doc_id: [*lowered_words(doc["text"]), None] for doc_id, doc in docs.items()}
     counts = Counter(token for doc_id in docs if not is_held_out(doc_id, 7) for token in tokens[doc_id])
-    total, rows = counts.total(), by_id(queries.language_model_scores(spark, sample_data))
+    total, rows = counts.total(), by_id(queries.language_model_scores(spark, corpus))
     for doc_id, own in tokens.items():
         assert rows[doc_id][1:5] == (is_held_out(doc_id, 7), len(own), sum(token in counts for token in own), total)
         base_score = sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in own)
@@ -87,8 +98,8 @@ def test_held_out_toxicity_is_recognized(spark, data_root):
     assert outcomes[0, 1] < 0.01 * outcomes[0, 0]
 
 
-def test_rule_spans_are_exact_and_stay_among_all_spans(spark, sample_data, docs):
-    rows = by_id(queries.personal_data(spark, sample_data))
+def test_rule_spans_are_exact_and_stay_among_all_spans(spark, corpus, docs):
+    rows = by_id(queries.personal_data(spark, corpus))
     for doc_id, doc in docs.items():
         matches = sorted(match_plainly(doc["text"]), key=lambda match: match[0])
         spelled = [f"{kind}:{start}:{end}" for start, end, kind in matches]
@@ -97,7 +108,8 @@ def test_rule_spans_are_exact_and_stay_among_all_spans(spark, sample_data, docs)
         assert [span for span in rows[doc_id].spans.split(",") if span and "_like" not in span] == spelled
 
 
-def test_held_out_languages_are_recognized(spark, sample_data, docs):
+def test_held_out_languages_are_recognized(spark, sample_data):
+    docs = documents_in(sample_data)
     rows = queries.language_predictions(spark, sample_data).where("held_out").collect()
     assert {row.doc_id for row in rows} == {doc_id for doc_id in docs if is_held_out(doc_id, 4)}
     assert np.mean([row.lang_pred == docs[row.doc_id]["lang"] for row in rows]) > 0.97
