@@ -26,7 +26,7 @@ class IncrementalMart:
     Beside it lies each company-quarter's best claim for every metric. A delivery is resolved against those
     claims, so a merge never rereads the raw history, and a restatement of any age costs the same as a new
     filing. Keeping the better claim is idempotent and ignores order: a merge can be repeated, or rerun after a
-    stop at any point.
+    stop at any point. Claims and fact table share their buckets, whose number grows with the claims.
     """
 
     def __init__(self, warehouse: Warehouse, data_dir: str):
@@ -62,6 +62,8 @@ class IncrementalMart:
         The default name is a fingerprint of the rows, so merging them again does not store them twice.
         """
         self.ensure_published()
+        self._claims.arrange()
+        self._table.arrange(self._claims.buckets)
 
         def keep_history() -> None:
             deliveries.write.parquet(files.child(self._delivered, name or _fingerprint(deliveries)), mode="overwrite")

@@ -77,19 +77,21 @@ class KeyedTable:
         self._write(rows, "static")
         self._note("applied", change)
 
-    def arrange(self) -> None:
+    def arrange(self, buckets: int | None = None) -> None:
         """Bucket the rows at the path anew if they lie unbucketed, or have grown to twice what their buckets suit.
 
         Doubling keeps the cost of all such moves in proportion to the table's size. The rows are staged first.
         A stopped move goes on from the staged rows, unless the table has been written in full since then.
+        A table that must be laid out like another is given that one's number of ``buckets``, whatever its own size.
         """
         move = self._moves.last()
         if not (move and move["pending"] and self._written_at() in (None, move["written_at"])):
             self._finish_pending()
             if self._written_at() is None:
                 return
-            suitable = bucket_count(files.size_in_bytes(self._spark, self._path))
-            if self.exists() and suitable < 2 * self.buckets:
+            suitable = buckets or bucket_count(files.size_in_bytes(self._spark, self._path))
+            suited = suitable == self.buckets if buckets else suitable < 2 * self.buckets
+            if self.exists() and suited:
                 return
             files.write_parquet(self._spark.read.schema(self._schema).parquet(self._path).drop(BUCKET), self._staging)
             move = {"pending": True, "buckets": suitable, "written_at": self._written_at()}

@@ -6,7 +6,8 @@ from functools import partial
 import pytest
 
 from quarterbook.plans import build, merges
-from quarterbook.sources.keyed_table import KeyedTable
+from quarterbook.sources import keyed_table
+from quarterbook.sources.keyed_table import BUCKET, KeyedTable
 from quarterbook.sources.warehouse import FACT_TABLE, RAW_FACTS, RAW_SERIES
 from tests.builders import (
     company,
@@ -103,12 +104,13 @@ def load_from_elsewhere(warehouse, folder, companies=("BBB", "ZZZ")):
     build.load_raw(warehouse, write_inputs(folder, raw_facts=raw_facts, raw_series=raw_series))
 
 
-def stop_while_bucketing(monkeypatch, merge):
-    """Run a merge that stops after the loaded table has been cleared to make way for its buckets."""
-    write = KeyedTable._write
+def stop_while_bucketing(monkeypatch, merge, number=1):
+    """Run a merge that stops after the given one of its tables has been cleared to make way for new buckets."""
+    write, writes = KeyedTable._write, itertools.count(1)
 
     def failing(table, content, mode):
-        write(table, content.where("assert_true(rand() < 0, 'stopped') IS NULL"), mode)
+        doomed = content.where("assert_true(rand() < 0, 'stopped') IS NULL")
+        write(table, doomed if next(writes) == number else content, mode)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
         patch.setattr(KeyedTable, "_write", failing)
@@ -133,3 +135,16 @@ def test_a_reload_after_a_stopped_merge_is_not_undone(warehouse, inputs, tmp_pat
     load_from_elsewhere(warehouse, tmp_path / "second", companies=["YYY"])
     merges.merge_filings(warehouse, inputs)
     assert_same_rows(warehouse.table(RAW_FACTS).select("company_id"), [("CCC",), ("YYY",)])
+
+
+@pytest.mark.parametrize("stopped_table", [None, 1, 2])
+def test_a_grown_fact_table_gets_more_buckets(spark, warehouse, inputs, monkeypatch, stopped_table):
+    merges.IncrementalMart(warehouse, inputs).ensure_published()
+    monkeypatch.setattr(keyed_table, "bucket_count", lambda size: 37)
+    if stopped_table:
+        stop_while_bucketing(monkeypatch, partial(merges.merge_deliveries, warehouse, inputs), stopped_table)
+    merges.merge_deliveries(warehouse, inputs)
+    revenues = spark.table(FACT_TABLE).select("company_id", "revenue")
+    assert_same_rows(revenues, [*[("AAA", 100.0)] * 4, ("AAA", 50.0), ("BBB", 7.0)])
+    for path in (warehouse.table_path(FACT_TABLE), warehouse.path("state", "claims")):
+        assert spark.read.parquet(path).where(f"{BUCKET} = pmod(xxhash64(company_id), 37)").count() == 6
