@@ -1,9 +1,9 @@
 """Scoring texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-Only contexts of a least probability can enter the tree, so their number is bounded and the tree is broadcast.
-The vocabulary and the next-token counts grow with the corpus: they stay in Spark, sharded by token hash. A block
-of texts sums up its own tokens and sends each shard one packed message, so even the most frequent word costs a
-block no more than one entry per context.
+The frequent contexts, whose number is bounded, form a trunk that is broadcast. The vocabulary and the trunk's
+next-token counts grow with the corpus: they stay in Spark, sharded by token hash. So do all rarer contexts, as
+branches sharded by context hash. A block of texts sums up its own tokens and sends each shard one packed message,
+so even the most frequent word costs its shard no more than one entry per block and context.
 """
 
 import math
@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.llm.arrays import factorize, locate, owners_of, pack_arrays, records, run_bounds, unpack_arrays
+from quarterbook.llm.sieve import Sieve
+from quarterbook.llm.suffix_branches import Branches, Paths
 from quarterbook.llm.suffix_tree import EMPTY_CONTEXT, NO_COUNTS, ROOT, ContextTree, Counts, Tokens
 from quarterbook.llm.texts import Columns, clean_text, map_batches, text_slices
 from quarterbook.sources.scratch import spill
@@ -32,10 +34,14 @@ _COST_UNIT = 2.0**-24
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A trained model. ``counts`` has one row per ``shard``, with its packed ``entries``."""
+    """A trained model. ``counts`` has one row per ``shard``, with its packed ``entries`` for the trunk ``tree``.
+
+    ``branches`` has at most one too, with the hashes of its retained ``contexts`` and their packed ``entries``.
+    """
 
     tree: ContextTree
     counts: DataFrame
+    branches: DataFrame
     shards: int
     discount: float
 
@@ -43,7 +49,7 @@ class SuffixTreeModel:
 def train_suffix_tree(
     docs: DataFrame,
     max_depth: int = 3,
-    min_probability: float = 1e-5,
+    trunk_share: float = 1e-5,
     min_count: int = 4,
     min_divergence: float = 4.0,
     discount: float = 0.9,
@@ -51,15 +57,16 @@ def train_suffix_tree(
 ) -> SuffixTreeModel:
     """Learn from every whole ``text``; repeated rows count each time, and a null text is one end token.
 
-    A context of up to ``max_depth`` tokens is tested if it precedes ``min_count`` tokens and the share
-    ``min_probability`` of all. It is retained, along with its suffixes, if its count times the Kullback-Leibler
-    divergence from its parent reaches ``min_divergence`` nats. That divergence is estimated by leaving each
-    occurrence out, since the plain estimate makes every sparse context look informative.
+    Every context of up to ``max_depth`` tokens is tested if it precedes ``min_count`` tokens. It is retained, along
+    with its suffixes, if its count times the Kullback-Leibler divergence from its parent reaches ``min_divergence``
+    nats. That divergence is estimated by leaving each occurrence out, since the plain estimate makes every sparse
+    context look informative. Contexts before ``trunk_share`` of all tokens are broadcast, which changes no score.
     """
     texts, context = docs.select(clean_text().alias("text")), docs.sparkSession.sparkContext
-    tree = _candidate_contexts(texts, max_depth, min_probability, min_count)
+    tree = _trunk_contexts(texts, max_depth, trunk_share, min_count)
     shards = math.ceil(tree.totals[ROOT] / shard_tokens) + context.defaultParallelism
-    counts = spill(_count_tokens(texts, tree, shards))
+    counted = spill(_count_tokens(texts, tree, shards, min_count))
+    counts = counted.select("shard", "entries")
 
     def sizes(shard: Counts, _: ContextTree) -> dict[str, np.ndarray]:
         return {"totals": shard.counts, "kinds": np.ones(len(shard.counts))}
@@ -70,9 +77,12 @@ def train_suffix_tree(
         return {"divergence": shard.counts * np.log(own / shorter)}
 
     tree = replace(tree, **_sums_by_context(counts, tree, sizes))
-    frequent = tree.totals >= max(min_count, min_probability * tree.totals[ROOT])
-    divergent = _sums_by_context(counts, tree, gains)["divergence"] >= min_divergence
-    return SuffixTreeModel(replace(tree, retained=tree.with_suffixes(frequent & divergent)), counts, shards, discount)
+    chosen = (tree.totals >= min_count) & (_sums_by_context(counts, tree, gains)["divergence"] >= min_divergence)
+    branches = spill(_grow_branches(counted, tree, shards, discount, min_divergence))
+    chosen[branches.select(F.explode("states")).distinct().toArrow()[0].to_numpy()] = True
+    sieve = Sieve.of(branches.select(F.explode("contexts")))
+    tree = replace(tree, retained=tree.with_suffixes(chosen), branch_sieve=sieve)
+    return SuffixTreeModel(tree, counts, branches.drop("states"), shards, discount)
 
 
 def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
@@ -91,13 +101,19 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for _, messages in groupby(records(batches, step=1), itemgetter("shard")):
-            known = NO_COUNTS
+            known, branches = NO_COUNTS, Branches(NO_COUNTS.tokens, NO_COUNTS)
             for message in messages:
                 entries = Counts.unpack(message["entries"])
+                if message["contexts"] is not None:
+                    branches = Branches(np.array(message["contexts"], np.int64).view(np.uint64), entries)
+                    continue
                 if message["block"] is None:
                     known = entries
                     continue
                 message["entries"] = _look_up(entries, known, shared.value, discount)
+                if message["paths"]:
+                    weights = branches.weights(Paths.unpack(message["paths"]), shared.value, discount)
+                    message["paths"] = _pack_floats(np.stack(weights, axis=1).ravel())
                 yield {name: [value] for name, value in message.items()}
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -106,18 +122,19 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
 
     # The sort makes a repeated task cut the same blocks, whatever order its rows arrive in.
     texts = docs.select(F.col("doc_id").cast("long"), clean_text().alias("text")).sortWithinPartitions("doc_id", "text")
-    fields = "shard int, block long, entries binary, owners binary, doc_ids array<long>"
-    messages = map_batches(texts, ask, fields).unionByName(model.counts, allowMissingColumns=True)
+    fields = "shard int, block long, entries binary, paths binary, owners binary, doc_ids array<long>"
+    trained = model.counts.unionByName(model.branches, allowMissingColumns=True)
+    messages = map_batches(texts, ask, fields).unionByName(trained, allowMissingColumns=True)
     delivered = messages.repartitionById(shards, "shard").sortWithinPartitions("shard", F.asc_nulls_first("block"))
     answers = map_batches(delivered, answer, fields)
     scores = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return map_batches(answers.repartition("block").sortWithinPartitions("block", "shard"), add_up, scores)
 
 
-def _candidate_contexts(texts: DataFrame, max_depth: int, min_probability: float, min_count: int) -> ContextTree:
-    """All frequent contexts and some others, at most 2 / ``min_probability`` per depth, in one pass.
+def _trunk_contexts(texts: DataFrame, max_depth: int, trunk_share: float, min_count: int) -> ContextTree:
+    """All frequent contexts and some others, at most 2 / ``trunk_share`` per depth, in one pass.
 
-    A block reports the contexts that have half the least probability there. What the blocks keep to themselves
+    A block reports the contexts that have half that share there. What the blocks keep to themselves
     therefore adds up to less than half of what a frequent context must have.
     """
 
@@ -130,7 +147,7 @@ def _candidate_contexts(texts: DataFrame, max_depth: int, min_probability: float
                     places, parents, contexts = tokens.extend(places, contexts, depth)
                 kinds = pa.array(contexts).dictionary_encode().indices.to_numpy()
                 counts = np.bincount(kinds)
-                frequent = counts >= min_probability / 2 * len(tokens.hashes)
+                frequent = counts >= trunk_share / 2 * len(tokens.hashes)
                 example = np.empty(len(counts), np.int64)
                 example[kinds] = np.arange(len(kinds))
                 yield {
@@ -144,7 +161,7 @@ def _candidate_contexts(texts: DataFrame, max_depth: int, min_probability: float
     reports = map_batches(texts, report, "context long, parent long, depth int, count long")
     summed = spill(reports.groupBy("depth", "context", "parent").agg(F.sum("count").alias("count")))
     total = summed.where("depth = 0").agg(F.sum("count")).first()[0] or 0
-    least = max(min_count, min_probability * total) - min_probability / 2 * total
+    least = max(min_count, trunk_share * total) - trunk_share / 2 * total
     table = summed.where((F.col("depth") > 0) & (F.col("count") >= least)).toArrow().sort_by("context")
 
     hashes = np.append(EMPTY_CONTEXT, table["context"].to_numpy().view(np.uint64))
@@ -157,29 +174,84 @@ def _candidate_contexts(texts: DataFrame, max_depth: int, min_probability: float
         totals=np.append(total, table["count"].to_numpy()),
         kinds=np.zeros(len(hashes)),
         retained=np.ones(len(hashes), bool),
+        max_depth=max_depth,
     )
 
 
-def _count_tokens(texts: DataFrame, tree: ContextTree, shards: int) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(tree)
+def _count_tokens(texts: DataFrame, tree: ContextTree, shards: int, min_count: int) -> DataFrame:
+    """Each shard's ``entries`` of the trunk's counts, and the ``paths`` into its branches that are to be tested."""
+    shared, fields = texts.sparkSession.sparkContext.broadcast(tree), "shard int, entries binary, paths binary"
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for tokens in _blocks(batches):
-            parts = _by_shard(_tally(tokens, shared.value)[0], shards)
-            yield {"shard": list(parts), "entries": [part.pack() for part in parts.values()]}
+            states = shared.value.states(tokens)
+            paths, _ = Paths.of(tokens, states, shared.value).by_shard(shared.value, shards)
+            yield _messages(_tally(tokens, states, shared.value)[0], paths, shards)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard, messages in groupby(records(batches, step=1), itemgetter("shard")):
-            parts, pending = [NO_COUNTS], 0
+            parts, pending, paths = [NO_COUNTS], 0, []
             for message in messages:
+                paths.append(message["paths"])
                 parts.append(Counts.unpack(message["entries"]))
                 pending += len(parts[-1].counts)
                 if pending > _MERGE_ENTRIES + len(parts[0].counts):
                     parts, pending = [Counts.merged(parts)], 0
-            yield {"shard": [shard], "entries": [Counts.merged(parts).with_suffixes(shared.value).pack()]}
+            entries = Counts.merged(parts).with_suffixes(shared.value).pack()
+            tested = Paths.unpack(*filter(None, paths)).tested(shared.value, min_count).pack()
+            yield {"shard": [shard], "entries": [entries], "paths": [tested]}
+
+    sent = map_batches(texts, send, fields).repartitionById(shards, "shard")
+    return map_batches(sent.sortWithinPartitions("shard"), merge, fields)
+
+
+def _grow_branches(
+    counted: DataFrame, tree: ContextTree, shards: int, discount: float, min_divergence: float
+) -> DataFrame:
+    """Each shard's retained branches and the trunk's ``states`` that they grow from.
+
+    A branch is tested against probabilities in the trunk, for which its shard first asks the shards of the tokens.
+    """
+    shared, fields = counted.sparkSession.sparkContext.broadcast(tree), "shard int, sender int, body binary"
 
-    sent = map_batches(texts, send, "shard int, entries binary").repartitionById(shards, "shard")
-    return map_batches(sent.sortWithinPartitions("shard"), merge, "shard int, entries binary")
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for row in records(batches, step=1):
+            parts = _by_shard(Paths.unpack(row["paths"]).trunk_counts(), shards)
+            bodies = [part.pack() for part in parts.values()]
+            yield {"shard": list(parts), "sender": [row["shard"]] * len(parts), "body": bodies}
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for shard, messages in groupby(records(batches, step=1), itemgetter("shard")):
+            known = Counts.unpack(next(messages)["body"])
+            for message in messages:
+                asked = Counts.unpack(message["body"])
+                token_of = locate(known.tokens, asked.tokens)[asked.token_of]
+                probabilities = known.probability(shared.value, token_of, asked.contexts, discount, leave_out=1)
+                yield {"shard": [message["sender"]], "sender": [shard], "body": [probabilities.tobytes()]}
+
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for shard, messages in groupby(records(batches, step=1), itemgetter("shard")):
+            paths = Paths.unpack(next(messages)["body"])
+            in_trunk = np.frombuffer(b"".join(message["body"] for message in messages))
+            paths = paths.retained(shared.value, in_trunk, discount, min_divergence)
+            if len(paths.tokens):
+                branches = Branches.of(paths, shared.value)
+                yield {
+                    "shard": [shard],
+                    "contexts": [branches.hashes.view(np.int64)],
+                    "entries": [branches.counts.pack()],
+                    "states": [np.unique(paths.states)],
+                }
+
+    def delivered(messages: DataFrame, stored: str) -> DataFrame:
+        own = counted.select("shard", F.col(stored).alias("body"))
+        together = messages.unionByName(own, allowMissingColumns=True).repartitionById(shards, "shard")
+        return together.sortWithinPartitions("shard", F.asc_nulls_first("sender"))
+
+    questions = map_batches(counted.select("shard", "paths"), ask, fields)
+    answers = map_batches(delivered(questions, "entries"), answer, fields)
+    grown = "shard int, contexts array<long>, entries binary, states array<int>"
+    return map_batches(delivered(answers, "paths"), grow, grown)
 
 
 def _sums_by_context(
@@ -204,11 +276,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
     return (Tokens.of(texts) for batch in batches for _, texts in text_slices(batch["text"], BLOCK_BYTES))
 
 
-def _tally(tokens: Tokens, tree: ContextTree) -> tuple[Counts, np.ndarray]:
+def _tally(tokens: Tokens, states: np.ndarray, tree: ContextTree) -> tuple[Counts, np.ndarray]:
     """A block's counts in the longest contexts, and the text of each occurrence in the order of these entries."""
     distinct, token_of = factorize(tokens.hashes)
     shape = len(distinct), len(tree.hashes), len(tokens.counts)
-    occurrences = np.sort(np.ravel_multi_index((token_of, tree.states(tokens), owners_of(tokens.counts)), shape))
+    occurrences = np.sort(np.ravel_multi_index((token_of, states, owners_of(tokens.counts)), shape))
     entries, owners = np.divmod(occurrences, shape[2])
     bounds = run_bounds(entries)
     return Counts(distinct, *np.divmod(entries[bounds[:-1]], shape[1]), np.diff(bounds)), owners
@@ -220,24 +292,45 @@ def _by_shard(counts: Counts, shards: int) -> dict[int, Counts]:
     return {int(shard_of[first]): counts.between(first, end) for first, end in pairwise(run_bounds(shard_of))}
 
 
+def _messages(counts: Counts, paths: dict[int, bytes], shards: int) -> dict[str, list]:
+    parts = _by_shard(counts, shards)
+    receivers = sorted(parts.keys() | paths.keys())
+    return {
+        "shard": receivers,
+        "entries": [parts.get(shard, NO_COUNTS).pack() for shard in receivers],
+        "paths": [paths.get(shard) for shard in receivers],
+    }
+
+
 def _questions(block: int, doc_ids: list[int | None], tokens: Tokens, tree: ContextTree, shards: int) -> Columns:
-    """A block's messages to the shards that hold its tokens.
+    """A block's messages to the shards that hold its tokens and its branches.
 
     Which text each occurrence belongs to matters only once the answers are back. That list rides on one message,
     picked by the block's number, so that the shard of a frequent word is not sent all its occurrences.
     """
-    counts, owners = _tally(tokens, tree)
-    parts = _by_shard(counts, shards)
-    carrier = list(parts)[hash((block, shards)) % len(parts)]
-    return {
-        "shard": list(parts),
-        "block": [block] * len(parts),
-        "entries": [part.pack() for part in parts.values()],
-        "owners": [pack_arrays(owners) if shard == carrier else None for shard in parts],
-        "doc_ids": [doc_ids if shard == carrier else None for shard in parts],
+    states = tree.states(tokens)
+    counts, owners = _tally(tokens, states, tree)
+    paths, places = Paths.of(tokens, states, tree).by_shard(tree, shards)
+    path_entries, path_owners = counts.entries_of(tokens.hashes[places], states[places]), owners_of(tokens.counts)
+    carried, messages = pack_arrays(owners, path_entries, path_owners[places]), _messages(counts, paths, shards)
+    receivers = messages["shard"]
+    carrier = receivers[hash((block, shards)) % len(receivers)]
+    return messages | {
+        "block": [block] * len(receivers),
+        "owners": [carried if shard == carrier else None for shard in receivers],
+        "doc_ids": [doc_ids if shard == carrier else None for shard in receivers],
     }
 
 
+def _pack_floats(values: np.ndarray) -> bytes:
+    return pack_arrays(*factorize(values.view(np.uint64)))
+
+
+def _unpack_floats(packed: bytes) -> np.ndarray:
+    distinct, places = unpack_arrays(packed)
+    return distinct.view(float)[places]
+
+
 def _look_up(asked: Counts, known: Counts, tree: ContextTree, discount: float) -> bytes:
     places = locate(known.tokens, asked.tokens)
     probabilities = known.probability(tree, places[asked.token_of], asked.contexts, discount)
@@ -247,10 +340,15 @@ def _look_up(asked: Counts, known: Counts, tree: ContextTree, discount: float) -
 
 def _block_scores(answers: list[dict], tree: ContextTree) -> Columns:
     carrier = next(answer for answer in answers if answer["doc_ids"])
-    doc_ids, [owners] = carrier["doc_ids"], unpack_arrays(carrier["owners"])
+    doc_ids, [owners, path_entries, path_owners] = carrier["doc_ids"], unpack_arrays(carrier["owners"])
     parts = (unpack_arrays(answer["entries"]) for answer in answers)
     trained, entries_per_token, costs, repeats = map(np.concatenate, zip(*parts, strict=True))
     base_scores = np.log10((trained + 1) / (tree.totals[ROOT] + tree.kinds[ROOT] + 1))
+    weights = [_unpack_floats(answer["paths"]) for answer in answers if answer["paths"]]
+    own, inherited = np.concatenate([np.zeros(0), *weights]).reshape(-1, 2).T
+    in_trunk = costs[path_entries]
+    in_branch = np.rint(-np.log10(own + inherited * 10 ** (-in_trunk * _COST_UNIT)) / _COST_UNIT)
+    saved = np.bincount(path_owners, in_trunk - in_branch, len(doc_ids))
 
     def per_text(of_entry: np.ndarray) -> np.ndarray:
         return np.bincount(owners, np.repeat(of_entry, repeats))
@@ -261,5 +359,5 @@ def _block_scores(answers: list[dict], tree: ContextTree) -> Columns:
         "n_known": per_text(np.repeat(trained > 0, entries_per_token)).astype(np.int64),
         "train_tokens": np.full(len(doc_ids), int(tree.totals[ROOT])),
         "base_score": per_text(np.repeat(base_scores, entries_per_token)),
-        "score": per_text(-costs) * _COST_UNIT,
+        "score": (per_text(-costs) + saved) * _COST_UNIT,
     }

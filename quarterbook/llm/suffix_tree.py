@@ -1,4 +1,4 @@
-"""The parts of a probabilistic suffix tree that one task holds: the contexts, and one shard of the counts."""
+"""The parts of a probabilistic suffix tree that one task holds: its trunk, and one shard of the trunk's counts."""
 
 from dataclasses import dataclass
 from functools import cached_property
@@ -19,6 +19,7 @@ from quarterbook.llm.arrays import (
     take,
     unpack_arrays,
 )
+from quarterbook.llm.sieve import Sieve
 from quarterbook.llm.texts import Texts
 
 ROOT = 0
@@ -53,9 +54,10 @@ class Tokens:
 
 @dataclass(frozen=True)
 class ContextTree:
-    """Contexts by number, the ``ROOT`` first. A context's parent is its suffix: itself less its oldest token.
+    """The trunk's contexts by number, the ``ROOT`` first. A context's parent is its suffix: itself less its oldest token.
 
-    ``totals`` and ``kinds`` say how many tokens, and how many different ones, followed each in training.
+    ``totals`` and ``kinds`` say how many tokens, and how many different ones, followed each in training. Rarer
+    contexts of up to ``max_depth`` tokens lie in branches; once these are trained, all pass the ``branch_sieve``.
     """
 
     hashes: np.ndarray
@@ -64,6 +66,8 @@ class ContextTree:
     totals: np.ndarray
     kinds: np.ndarray
     retained: np.ndarray
+    max_depth: int
+    branch_sieve: Sieve | None = None
 
     def states(self, tokens: Tokens) -> np.ndarray:
         """For each token, the longest retained context that is a suffix of what precedes it."""
@@ -136,6 +140,11 @@ class Counts:
         """The count of each token (-1 for an unknown one) after each context."""
         return take(self.counts, locate(self._entry_keys, _keys(token_of, contexts)))
 
+    def entries_of(self, hashes: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """The place of the entry for each token, given by its hash, after each context."""
+        tokens, places = factorize(hashes)
+        return locate(self._entry_keys, _keys(locate(self.tokens, tokens)[places], contexts))
+
     def probability(
         self, tree: ContextTree, token_of: np.ndarray, contexts: np.ndarray, discount: float, leave_out: int = 0
     ) -> np.ndarray:
@@ -150,8 +159,7 @@ class Counts:
         inner = np.flatnonzero(contexts != ROOT)
         if len(inner):
             shorter = self.probability(tree, token_of[inner], tree.parents[contexts[inner]], discount, leave_out)
-            mass = np.maximum(counts[inner] - discount, 0) + discount * kinds[inner] * shorter
-            probabilities[inner] = np.divide(mass, totals[inner], out=shorter, where=totals[inner] > 0)
+            probabilities[inner] = smoothed(counts[inner], totals[inner], kinds[inner], shorter, discount)
         return probabilities
 
     @cached_property
@@ -162,5 +170,13 @@ class Counts:
 NO_COUNTS = Counts(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)
 
 
+def smoothed(
+    counts: np.ndarray, totals: np.ndarray, kinds: np.ndarray, shorter: np.ndarray, discount: float
+) -> np.ndarray:
+    """Probabilities from discounted counts, with what is freed shared out by the probabilities in ``shorter``."""
+    mass = np.maximum(counts - discount, 0) + discount * kinds * shorter
+    return np.divide(mass, totals, out=shorter.copy(), where=totals > 0)
+
+
 def _keys(token_of: np.ndarray, contexts: np.ndarray | int) -> np.ndarray:
     return token_of.astype(np.int64) << 32 | contexts

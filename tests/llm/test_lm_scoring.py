@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from quarterbook.llm import lm_scoring
+from quarterbook.llm import lm_scoring, sieve
 from quarterbook.llm.arrays import unpack_arrays
 from quarterbook.llm.suffix_tree import Tokens
 from quarterbook.llm.texts import Texts
@@ -19,14 +19,13 @@ DISCOUNT = 0.9
 class PlainTree:
     """The same model, word by word. ``None`` ends a text and stands before it."""
 
-    def __init__(self, texts, depth=3, min_probability=1e-5, min_count=4, min_divergence=4.0):
+    def __init__(self, texts, depth=3, min_count=4, min_divergence=4.0):
         self.depth, self.following = depth, defaultdict(Counter)
         for text in texts:
             for token, history in self.steps(text):
                 for length in range(len(history) + 1):
                     self.following[history[length:]][token] += 1
-        least = max(min_count, min_probability * self.following[()].total())
-        frequent = [context for context, counts in self.following.items() if context and counts.total() >= least]
+        frequent = [context for context, counts in self.following.items() if context and counts.total() >= min_count]
         divergent = [context for context in frequent if self.divergence(context) >= min_divergence]
         self.retained = {()} | {context[cut:] for context in divergent for cut in range(len(context))}
 
@@ -66,13 +65,17 @@ def patterned_texts(count, seed):
     return [" ".join(f"{rng.choice(phrases)} {prose(rng, 2)}" for _ in range(8)) for _ in range(count)]
 
 
-@pytest.mark.parametrize("min_probability", [1e-5, 0.01])
-def test_scores_equal_the_plain_model(spark, min_probability):
+def retained_contexts(model):
+    return model.tree.retained.sum() + model.branches.select(F.explode("contexts")).count()
+
+
+@pytest.mark.parametrize("trunk_share", [1e-5, 0.01])
+def test_scores_equal_the_plain_model(spark, trunk_share):
     training = [*patterned_texts(80, 1), *ODD_TEXTS[:-1]]
     texts = [*training, *patterned_texts(20, 2), ODD_TEXTS[-1]]
-    model = lm_scoring.train_suffix_tree(documents(spark, training), min_probability=min_probability, shard_tokens=500)
-    plain = PlainTree(training, min_probability=min_probability)
-    assert model.tree.retained.sum() == len(plain.retained) < len(model.tree.retained)
+    model = lm_scoring.train_suffix_tree(documents(spark, training), trunk_share=trunk_share, shard_tokens=500)
+    plain = PlainTree(training)
+    assert retained_contexts(model) == len(plain.retained) < len(model.tree.retained)
     assert ("up", "at", "the") in plain.retained
 
     rows = by_id(lm_scoring.score_texts(documents(spark, texts, partitions=4), model))
@@ -82,6 +85,26 @@ def test_scores_equal_the_plain_model(spark, min_probability):
     assert sum(row.score for row in unseen) > 0.8 * sum(row.base_score for row in unseen)
 
 
+def test_a_rare_telling_context_is_retained_however_large_the_corpus(spark):
+    training = [*["tick tock " * 5000] * 60, *["open sesame now"] * 4]
+    model, plain = lm_scoring.train_suffix_tree(documents(spark, training)), PlainTree(training)
+    assert ("open",) in plain.retained
+    [row] = lm_scoring.score_texts(documents(spark, training[-1:]), model).collect()
+    assert row[1:] == pytest.approx(plain.scores(training[-1]), rel=1e-6)
+
+
+@pytest.mark.parametrize("trunk_share, depth, sieve_words", [(0.1, 3, sieve.MAX_WORDS), (1.0, 5, 1)])
+def test_branches_score_as_the_trunk_does_even_behind_a_full_sieve(spark, monkeypatch, trunk_share, depth, sieve_words):
+    monkeypatch.setattr(sieve, "MAX_WORDS", sieve_words)
+    training = [*patterned_texts(80, 1), *ODD_TEXTS[:-1]]
+    texts, plain = [*training, *patterned_texts(20, 2)], PlainTree(training, depth)
+    model = lm_scoring.train_suffix_tree(documents(spark, training), depth, trunk_share, shard_tokens=500)
+    assert model.tree.retained.sum() < retained_contexts(model) == len(plain.retained)
+    rows = by_id(lm_scoring.score_texts(documents(spark, texts, partitions=4), model))
+    for doc_id, text in enumerate(texts):
+        assert rows[doc_id][1:] == pytest.approx(plain.scores(text), rel=1e-6)
+
+
 def test_probabilities_sum_to_one():
     plain = PlainTree(patterned_texts(30, 1))
     for context in plain.retained:
