@@ -7,6 +7,7 @@ code length is exact and independent of any other text. The language that codes
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +15,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.llm.arrays import factorize, locate, run_sums, take, tally
-from quarterbook.llm.texts import Columns, Texts, clean_text, map_batches, with_text_fields
+from quarterbook.llm.arrays import (
+    bounds_of,
+    factorize,
+    list_array,
+    locate,
+    owners_of,
+    pack_arrays,
+    run_bounds,
+    run_sums,
+    take,
+    tally,
+    tally_pairs,
+    unpack_arrays,
+)
+from quarterbook.llm.texts import Columns, Texts, clean_text, map_batches, quoted, text_slices, with_text_fields
+from quarterbook.llm.workers import prepare_workers
 from quarterbook.sources.scratch import spill
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
 WINDOW_BYTES = 3 * 2**20
+_VERDICT_FIELDS = "lang_pred string, score double, code_bits double"
 
 # A gram is a byte (lowest 8 bits) and the bytes before it, the nearest first. Before a text stands 0xFF, which is
 # not UTF-8. Shifting a gram right by 8 gives its context, and masking it gives the gram of a shorter context.
@@ -91,14 +107,21 @@ class LanguageModels:
         return lengths
 
 
-def train_languages(
-    docs: DataFrame, order: int = 3, min_frequency: float = 1e-6, max_entries: int = 5_000_000
-) -> LanguageModels:
+@dataclass(frozen=True)
+class ShardedModels:
+    """Trees too large to broadcast. A row of ``table`` has the packed ``entries`` that code a ``shard``'s grams."""
+
+    order: int
+    languages: list[str]
+    shards: int
+    table: DataFrame
+
+
+def train_languages(docs: DataFrame, order: int = 3, max_entries: int = 5_000_000) -> LanguageModels | ShardedModels:
     """Count the grams of every whole ``text`` that has a ``lang``; repeated rows count each time.
 
-    A branch grows only while it makes up ``min_frequency`` of its language's bytes, so a tree has at most
-    ``(order + 1) / min_frequency`` entries for any corpus; rarer bytes are coded in shorter contexts. Models
-    with more than ``max_entries`` in all are refused, before they are collected.
+    Every gram is kept, however rare. Models with more than ``max_entries`` in all stay in Spark, sharded by
+    context. They give the same code lengths, at the price of a shuffle.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 0 to {MAX_ORDER}.")
@@ -117,38 +140,114 @@ def train_languages(
     suffixes = F.posexplode(F.array(*[F.col("gram").bitwiseAND(_mask(depth)) for depth in range(order + 1)]))
     all_depths = longest.select("lang", "count", suffixes.alias("depth", "gram"))
     entries = spill(all_depths.groupBy("lang", "depth", "gram").agg(total))
-    sizes = entries.where("depth = 0").groupBy("lang").agg(F.sum("count").alias("bytes"))
-    frequent = entries.join(sizes, "lang").where(F.col("count") >= F.col("bytes") * min_frequency).drop("bytes")
-    if frequent.count() > max_entries:
-        raise ValueError(f"The trees would hold over {max_entries} entries; raise min_frequency or lower the order.")
+    languages, size = sorted(row.lang for row in entries.select("lang").distinct().collect()), entries.count()
+    if size <= max_entries:
+        return LanguageModels(order, _trees(languages, *_entry_arrays(entries.toArrow(), languages)))
+
+    def pack_shard(own: pa.Table) -> pa.Table:
+        return pa.table({"shard": own["shard"][:1], "entries": [pack_arrays(*_entry_arrays(own, languages))]})
 
-    table, trees = frequent.toArrow(), {}
-    for lang in sorted(table["lang"].unique().to_pylist()):
-        own = table.filter(pc.equal(table["lang"], lang))
-        trees[lang] = ContextTree(own["depth"].to_numpy(), own["gram"].to_numpy(), own["count"].to_numpy())
-    return LanguageModels(order, trees)
+    prepare_workers(docs.sparkSession)
+    shards = 4 * size // max_entries | 1
+    home = F.array((F.shiftright("gram", 8).bitwiseAND(_mask(1)) % shards).cast("int"))
+    holders = F.when(F.col("depth") >= 2, home).otherwise(F.sequence(F.lit(0), F.lit(shards - 1)))
+    by_shard = entries.withColumn("shard", F.explode(holders)).groupBy("shard")
+    table = spill(by_shard.applyInArrow(pack_shard, "shard int, entries binary"))
+    return ShardedModels(order, languages, shards, table)
 
 
-def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
+def identify_languages(docs: DataFrame, models: LanguageModels | ShardedModels) -> DataFrame:
     """Add ``lang_pred``, its posterior probability ``score`` under equal priors, and the text's ``code_bits`` in it.
 
     Only ``text`` is read, and all of it. A tie goes to the first language in the alphabet. A text that is null
     or has no letter, and any text if nothing was learned, is ``und`` with score 0 and no code length.
     """
+    if isinstance(models, ShardedModels):
+        return _identify_by_shards(docs, models)
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def compute(texts: Texts) -> Columns:
         languages = list(shared.value.trees)
         bits = shared.value.code_lengths(texts) if languages else np.zeros((len(texts), 1))
         has_letter = pc.match_substring_regex(texts.arrow(), r"\pL").to_numpy(zero_copy_only=False)
-        decided, shortest = has_letter & bool(languages), bits.min(axis=1)
-        return {
-            "lang_pred": np.array([*languages, UNDETERMINED], object)[np.where(decided, bits.argmin(axis=1), -1)],
-            "score": decided / np.exp2(shortest[:, None] - bits).sum(axis=1),
-            "code_bits": pa.array(shortest, mask=~decided),
-        }
-
-    return with_text_fields(docs, compute, "lang_pred string, score double, code_bits double", WINDOW_BYTES)
+        return _verdicts(languages, bits, has_letter & bool(languages))
+
+    return with_text_fields(docs, compute, _VERDICT_FIELDS, WINDOW_BYTES)
+
+
+def _identify_by_shards(docs: DataFrame, models: ShardedModels) -> DataFrame:
+    """Each different text sends its grams to the shard of their two nearest context bytes, and adds up the answers."""
+    order, languages, shards = models.order, models.languages, models.shards
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in (batch.filter(pc.match_substring_regex(batch["text"], r"\pL")) for batch in batches):
+            for rows, texts in text_slices(batch["text"], WINDOW_BYTES):
+                for grams, bounds in _gram_windows(texts, order):
+                    distinct, places = factorize(grams)
+                    owners, places, counts = tally_pairs(owners_of(np.diff(bounds)), places)
+                    homes = (distinct[places] >> 8 & _mask(1)) % shards
+                    by_home = np.argsort(homes, kind="stable")
+                    runs = run_bounds(homes[by_home], owners[by_home])
+                    yield {
+                        "shard": homes[by_home[runs[:-1]]],
+                        "digest": batch["digest"][rows].take(owners[by_home[runs[:-1]]]),
+                        "grams": list_array(distinct[places[by_home]], runs),
+                        "counts": list_array(counts[by_home], runs),
+                    }
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        trees = {}
+        for batch in batches:
+            for first, end in pairwise(run_bounds(batch["shard"].to_numpy())):
+                asked = batch.slice(first, end - first)
+                if asked["entries"][0].is_valid:
+                    trees, asked = _trees(languages, *unpack_arrays(asked["entries"][0].as_py())), asked.slice(1)
+                if len(asked):
+                    distinct, places = factorize(asked["grams"].flatten().to_numpy())
+                    counts = asked["counts"].flatten().to_numpy()
+                    runs = bounds_of(asked["counts"].value_lengths().to_numpy())
+                    costs = (tree.code_lengths(distinct)[places] * counts for tree in trees.values())
+                    bits = np.stack([run_sums(cost, runs, float) for cost in costs], axis=1)
+                    yield {"digest": asked["digest"], "bits": bits.tolist()}
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            parts = batch["parts"].flatten().flatten().to_numpy().reshape(-1, len(languages))
+            bits = np.add.reduceat(parts, bounds_of(batch["parts"].value_lengths().to_numpy())[:-1])
+            yield {"digest": batch["digest"], **_verdicts(languages, bits, np.ones(len(bits), bool))}
+
+    digest = F.unhex(F.sha2(clean_text(), 256)).alias("digest")
+    texts = docs.select(digest, clean_text().alias("text")).distinct()
+    questions = map_batches(texts, ask, "shard int, digest binary, grams array<long>, counts array<long>")
+    together = questions.unionByName(models.table, allowMissingColumns=True).repartitionById(shards, "shard")
+    delivered = together.sortWithinPartitions("shard", F.asc_nulls_first("digest"))
+    answers = map_batches(delivered, answer, "digest binary, bits array<double>")
+    # Sorted, so that the order of a floating-point sum cannot decide a tie.
+    gathered = answers.groupBy("digest").agg(F.sort_array(F.collect_list("bits")).alias("parts"))
+    verdicts = map_batches(gathered, decide, f"digest binary, {_VERDICT_FIELDS}")
+
+    added = verdicts.drop("digest").columns
+    carried = F.struct(*[quoted(name) for name in docs.columns if name.lower() not in added])
+    judged = docs.select(digest, carried.alias("document")).join(verdicts, "digest", "left")
+    return judged.fillna({"lang_pred": UNDETERMINED, "score": 0.0}).select("document.*", *added)
+
+
+def _entry_arrays(entries: pa.Table, languages: list[str]) -> list[np.ndarray]:
+    language_of = pc.index_in(entries["lang"], pa.array(languages, entries["lang"].type))
+    return [column.to_numpy() for column in (language_of, entries["depth"], entries["gram"], entries["count"])]
+
+
+def _trees(languages: list[str], language_of: np.ndarray, *entries: np.ndarray) -> dict[str, ContextTree]:
+    return {lang: ContextTree(*[part[language_of == n] for part in entries]) for n, lang in enumerate(languages)}
+
+
+def _verdicts(languages: list[str], bits: np.ndarray, decided: np.ndarray) -> Columns:
+    shortest = bits.min(axis=1)
+    return {
+        "lang_pred": np.array([*languages, UNDETERMINED], object)[np.where(decided, bits.argmin(axis=1), -1)],
+        "score": decided / np.exp2(shortest[:, None] - bits).sum(axis=1),
+        "code_bits": pa.array(shortest, mask=~decided),
+    }
 
 
 def _mask(depth: int) -> int:

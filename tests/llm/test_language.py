@@ -56,14 +56,32 @@ def test_code_lengths_are_exact_also_across_windows(spark, order, monkeypatch):
     assert models.code_lengths(Texts.of(texts)) == pytest.approx(np.array(expected))
 
 
-def test_a_pruned_tree_is_bounded_and_still_a_distribution(spark):
+def test_a_tree_is_a_distribution(spark):
     docs = documents(spark, labelled(30, 1))
-    tree = language.train_languages(docs, min_frequency=0.02, max_entries=3 * 4 * 50).trees["bb"]
+    tree = language.train_languages(docs).trees["bb"]
     for context in (b"sch", b"ka ", b"zzz", b"\xff\xff\xff"):
         grams = (int.from_bytes(context) << 8) + np.arange(256)
         assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
-    with pytest.raises(ValueError, match="over 10 entries"):
-        language.train_languages(docs, max_entries=10)
+
+
+def test_a_letter_seen_once_in_a_large_language_keeps_its_count(spark):
+    models = language.train_languages(documents(spark, [(1, "a" * 2_000_000 + "q", "aa")]), order=0)
+    assert models.code_lengths(Texts.of(["q"]))[0, 0] == pytest.approx(math.log2(2_000_001 + 2))
+
+
+@pytest.mark.parametrize("order, max_entries", [(0, 10), (3, 300)])
+def test_models_too_large_to_broadcast_stay_whole(spark, order, max_entries):
+    training = labelled(10, 1)
+    models = language.train_languages(documents(spark, training), order, max_entries=max_entries)
+    assert models.shards > 1
+    texts = [text for _, text, _ in labelled(2, 2)] * 2 + ODD_TEXTS[:-2]
+    rows = by_id(language.identify_languages(documents(spark, texts).withColumn("score", F.lit("x")), models))
+    known = {lang: [text for _, text, label in training if label == lang] for lang in SYLLABLES}
+    for doc_id, text in enumerate(texts):
+        bits = {lang: code_plainly(known[lang], text or "", order) for lang in SYLLABLES}
+        best = min(bits, key=bits.get)
+        expected = best, 1 / sum(2 ** (bits[best] - other) for other in bits.values()), bits[best]
+        assert rows[doc_id][-3:] == pytest.approx(expected if any(map(str.isalpha, text or "")) else ("und", 0, None))
 
 
 def test_unseen_texts_are_recognized(spark):
