@@ -1,4 +1,4 @@
-"""From a folder of raw documents to the layout of packed training sequences.
+"""From a folder of raw documents to packed training sequences.
 
 Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
@@ -7,7 +7,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.llm import stages
+from quarterbook.llm import packing, stages
 from quarterbook.llm.corpus import read_corpus
 from quarterbook.session import build_session
 from quarterbook.sources.scratch import spill
@@ -22,7 +22,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each result is written to shared storage and read back by the next."""
+    """Apply the stages to a folder's documents. Each result is written to shared storage and read back by the next.
+
+    Gives the token ``ids`` of every piece with its ``sequence_id`` and ``offset``.
+    """
     docs = read_corpus(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = spill(stage(spark, docs, sf_dir))
@@ -30,12 +33,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main() -> None:
-    """Run the pipeline from the command line."""
+    """Run the pipeline from the command line, and write one row per training sequence."""
     parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and pack a corpus.")
     parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
     parser.add_argument("output_dir", help="a new folder for the result")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output_dir)
+    pieces = run(build_session("corpus-pipeline"), arguments.data_dir)
+    packing.build_sequences(pieces).write.parquet(arguments.output_dir)
 
 
 if __name__ == "__main__":

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.llm import language, lm_scoring, near_duplicates, pii, quality, search, stages, tokenization, warc
 from quarterbook.llm.corpus import held_out, read_corpus
+from quarterbook.llm.packing import pack
 from quarterbook.llm.pii_mentions import KINDS
 from quarterbook.llm.toxicity import score_toxicity
 from quarterbook.sources.scratch import new_folder
@@ -52,8 +53,9 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
-    return stages.pack_documents(spark, read_corpus(spark, data_dir, "documents"), data_dir)
+    """The place of every piece of every document in the training sequences, with the CRC-32 of its ids."""
+    pieces = stages.token_pieces(read_corpus(spark, data_dir, "documents"))
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.llm import near_duplicates, packing, pii, quality, tokenization, toxicity
 from quarterbook.llm.corpus import held_out, read_corpus
+from quarterbook.sources.scratch import spill
 
 TOXICITY_FOLDS = 4
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
@@ -40,11 +41,18 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return redacted.select(document.alias("document")).select("document.*")
 
 
-def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One row per piece of every input row, with the CRC-32 of its ids and its place. A null text is one end id."""
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """One row per piece of every input row, with its token ``ids``. A null text is one end id."""
     encoded = tokenization.encode(docs.select("doc_id", "text"), tokenization.tokenizer_file(TRAINING_TOKENIZER))
-    pieces = packing.cut_pieces(encoded)
-    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    return packing.cut_pieces(encoded).select("doc_id", "piece", "start", "length", "ids")
+
+
+def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The ``token_pieces``, each with its ``ids`` and its place in a training sequence."""
+    # The ids join their places afterwards, which spares them the copies that packing makes of its rows.
+    pieces = spill(token_pieces(docs).withColumn("piece_key", F.monotonically_increasing_id()))
+    places = packing.pack(pieces.drop("ids")).select("piece_key", "sequence_id", "offset")
+    return pieces.join(places.hint("shuffle_hash"), "piece_key").drop("piece_key")
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:

@@ -3,13 +3,16 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from quarterbook.llm import queries
+from quarterbook.llm import queries, stages
 from quarterbook.llm.__main__ import main
 from quarterbook.llm.corpus import TABLES, held_out, read_corpus
+from quarterbook.llm.tokenization import tokenizer_file
 from quarterbook.sources.scratch import spill
 from quarterbook.sources.tables import literal_table
 from tests.llm.samples import documents, prose, varied_texts, write_corpus
@@ -58,6 +61,22 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_all_columns(spark, corpus):
     assert Counter(corpus_pipeline.run(spark, corpus).collect()) == Counter(pieces)
 
 
+def test_the_command_writes_sequences_of_the_redacted_tokens(spark, corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", corpus, str(tmp_path / "sequences")])
+    corpus_pipeline.main()
+    written, expected = Counter(), Counter()
+    for row in spark.read.parquet(str(tmp_path / "sequences")).collect():
+        pieces = np.split(np.frombuffer(row.ids, "<u4"), np.cumsum(row.lengths)[:-1])
+        written.update(zip(row.doc_ids, map(tuple, pieces), strict=True))
+
+    library = tokenizers.Tokenizer.from_file(tokenizer_file(stages.TRAINING_TOKENIZER))
+    kept = CLEAN | {300: LONG, 306: PLANTED[306].replace("kim@mail.example", "[EMAIL]"), None: PLANTED[None]}
+    for doc_id, text in kept.items():
+        ids = (*library.encode(text, add_special_tokens=False).ids, 0)
+        expected.update((doc_id, ids[max(end - 2048, 0) : end]) for end in range(len(ids), 0, -2048))
+    assert written == expected
+
+
 def test_held_out_labels_and_languages_are_never_learned(spark, corpus, tmp_path):
     docs = read_corpus(spark, corpus, "documents").withColumn("lang", F.when(held_out(4), "secret").otherwise("known"))
     labels = docs.select("doc_id", F.lit(1).alias("quality"), held_out(4).cast("int").alias("toxic"))
