@@ -3,9 +3,10 @@
 Values that strict rules recognize are the seeds. Every identifier in the corpus is joined to the lexical patterns
 it occurs in, which gives a graph of patterns and instances. Each pass rates the patterns by the known instances
 they hold, and the trusted ones make their other instances known. The graph and all that is learned stay in Spark.
+A caller's seeds and the trusted patterns are also matched against all other tokens of every text.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -15,12 +16,15 @@ from pyspark.sql import functions as F
 
 from quarterbook.llm.arrays import records
 from quarterbook.llm.pii_mentions import KINDS, all_mentions, patterns_of
-from quarterbook.llm.texts import Columns, clean_text, join_to_documents, map_batches, row_key
+from quarterbook.llm.pii_words import key_hashes, word_mentions
+from quarterbook.llm.sieve import Sieve
+from quarterbook.llm.texts import Columns, clean_text, join_to_documents, map_batches, row_key, text_slices
 from quarterbook.llm.workers import prepare_workers
 from quarterbook.operators.frames import join_hot_keys
 from quarterbook.sources.scratch import spill
-from quarterbook.sources.tables import stack
+from quarterbook.sources.tables import literal_table, stack
 
+_WORD_SLICE_BYTES = 3 * 2**20
 _MENTION_FIELDS = {
     "row_key": "struct<doc_id: long, text_hash: long>",
     "start": "long",
@@ -58,11 +62,19 @@ def find_personal_data(
     value in a place where its rule misses it: only rule matches have one of the ``KINDS``. ``seeds`` (``kind``,
     ``value``) may name further known values, of any kind. A null or empty text has no spans. Rows are matched by
     ``doc_id`` and text together, so ids may repeat or be null; copies never count twice for a pattern.
+
+    Values are whole tokens or groups of digits, of any form and length. A token that does not look like an
+    identifier (6 to 128 characters with a digit or "@") may be an ordinary word elsewhere: unless it is a seed,
+    it is a span only in the slot of a pattern that stays trusted when all such tokens there count against it.
     """
     mentions = spill(_mentions(docs))
+    if seeds is not None:
+        named = spill(seeds.dropna(subset=["kind", "value"]).select(F.col("value").cast("string")).distinct())
+        words = spill(_word_mentions(docs, named).drop("keys"))
+        mentions = mentions.unionByName(spill(join_hot_keys(words, named, "value", "row_key", how="left_semi")))
     ruled = mentions.where(F.col("kind").isNotNull())
     all_seeds = stack(*[rows.select("kind", "value") for rows in (ruled, seeds) if rows is not None])
-    learned = learn_instances(mentions, all_seeds, bootstrap)
+    learned, trusted = learn_instances(mentions, all_seeds, bootstrap)
 
     unruled = mentions.where(F.col("kind").isNull()).drop("kind", "patterns")
     named_by_caller = (F.col("pass_no") == 0) & ~F.col("kind").isin(*KINDS)
@@ -71,14 +83,23 @@ def find_personal_data(
     spans = ruled.select("row_key", _ranked_span(F.lit(1.0), True)).union(
         discovered.select("row_key", _ranked_span(F.col("confidence"), False))
     )
+    if not trusted.isEmpty():
+        words = _word_mentions(docs, trusted.select("pattern"))
+        slots = spill(words.select("row_key", "start", "end", "value", F.explode("keys").alias("pattern")))
+        if seeds is not None:
+            slots = spill(join_hot_keys(slots, named, "value", spread_by="row_key", how="left_anti"))
+        spans = spans.union(_slot_spans(slots, trusted, bootstrap))
     listed = spans.groupBy("row_key").agg(F.sort_array(F.collect_set("ranked"))["span"].alias("spans"))
     return join_to_documents(docs, listed).withColumn("spans", F.coalesce("spans", F.array()))
 
 
-def learn_instances(mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def learn_instances(
+    mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstrap = Bootstrap()
+) -> tuple[DataFrame, DataFrame]:
     """Every known ``value`` with its ``kind``, ``confidence``, and the ``pattern`` and ``pass_no`` that found it.
 
-    ``mentions`` has ``value`` and ``patterns``. Seeds have pass number 0 and no pattern.
+    ``mentions`` has ``value`` and ``patterns``. Seeds have pass number 0 and no pattern. The second table has each
+    pass's trusted patterns: ``pattern``, ``kind``, and the ``support`` and ``weight`` of their instances.
     """
     edges = spill(mentions.select("value", F.explode("patterns").alias("pattern")).distinct())
     known = spill(
@@ -87,17 +108,20 @@ def learn_instances(mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstrap
         .agg(F.min("kind").alias("kind"))
         .withColumns({"confidence": F.lit(1.0), "pattern": F.lit(None).cast("string"), "pass_no": F.lit(0)})
     )
+    trusted = literal_table(mentions.sparkSession, [], "pattern string, kind string, support double, weight double")
     for pass_no in range(1, bootstrap.passes + 1):
         rated = known.select("value", "kind", "confidence")
         labelled = spill(join_hot_keys(edges, rated, "value", spread_by="pattern", how="left"))
         unknown = labelled.where(F.col("kind").isNull()).select("value", "pattern")
-        offers = join_hot_keys(unknown, _trusted_patterns(labelled, bootstrap), "pattern", spread_by="value")
+        patterns = spill(_trusted_patterns(labelled, bootstrap))
+        trusted = trusted.unionByName(patterns.drop("confidence"))
+        offers = join_hot_keys(unknown, patterns, "pattern", spread_by="value")
         best = offers.groupBy("value").agg(F.max(F.struct("confidence", "kind", "pattern")).alias("best"))
         found = spill(best.select("value", "best.*", F.lit(pass_no).alias("pass_no")))
         if found.isEmpty():
             break
         known = known.unionByName(found)
-    return known
+    return known, trusted
 
 
 def redact(found: DataFrame) -> DataFrame:
@@ -123,8 +147,34 @@ def _mentions(docs: DataFrame) -> DataFrame:
             if rows:
                 yield dict(zip(_MENTION_FIELDS, zip(*rows, strict=True), strict=True))
 
+    return _scan_texts(docs, scan, _MENTION_FIELDS)
+
+
+def _word_mentions(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The tokens that ``_mentions`` leaves, with the ``keys`` among their value and patterns that may be ``wanted``."""
+
+    def hash_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return ({"hash": key_hashes(batch[0].to_pylist()).view("int64")} for batch in batches)
+
+    sieve = Sieve.of(map_batches(wanted, hash_keys, "hash long"), words_per_hash=256)
+    shared, fields = docs.sparkSession.sparkContext.broadcast(sieve), _MENTION_FIELDS | {"keys": "array<string>"}
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for part, texts in text_slices(batch["text"], _WORD_SLICE_BYTES):
+                row_keys = batch["row_key"][part].to_pylist()
+                rows = [(row_keys[row], *mention, *rest) for row, mention, *rest in word_mentions(texts, shared.value)]
+                if rows:
+                    yield dict(zip(fields, zip(*rows, strict=True), strict=True))
+
+    return _scan_texts(docs, scan, fields)
+
+
+def _scan_texts(
+    docs: DataFrame, scan: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], fields: dict[str, str]
+) -> DataFrame:
     keyed = docs.select(row_key().alias("row_key"), clean_text().alias("text"))
-    return map_batches(keyed, scan, ", ".join(f"`{name}` {kind}" for name, kind in _MENTION_FIELDS.items()))
+    return map_batches(keyed, scan, ", ".join(f"`{name}` {kind}" for name, kind in fields.items()))
 
 
 def _trusted_patterns(labelled: DataFrame, bootstrap: Bootstrap) -> DataFrame:
@@ -136,9 +186,24 @@ def _trusted_patterns(labelled: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     tallied = votes.groupBy("pattern").agg(
         F.max(F.struct("support", "kind")).alias("best"), F.sum(weight * F.col("instances")).alias("weight")
     )
+    return _confident(tallied.select("pattern", "best.kind", "best.support", "weight"), bootstrap)
+
+
+def _slot_spans(slots: DataFrame, trusted: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """The words in the slots of those patterns that stay trusted with each different word as an unknown instance."""
+    words = slots.groupBy("pattern").agg(F.count_distinct("value").alias("words"))
+    weight = F.col("weight") + bootstrap.open_doubt * F.col("words")
+    rated = _confident(trusted.join(words, "pattern").withColumn("weight", weight), bootstrap)
+    offers = join_hot_keys(slots, spill(rated.select("pattern", "kind", "confidence")), "pattern", spread_by="row_key")
+    best = offers.groupBy("row_key", "start", "end").agg(F.max(F.struct("confidence", "kind")).alias("best"))
+    found = best.withColumn("kind", F.concat("best.kind", F.lit("_like")))
+    return found.select("row_key", _ranked_span(F.col("best.confidence"), False))
+
+
+def _confident(patterns: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     # Rounded, so that the order of a floating-point sum cannot decide a tie.
-    confidence = F.round(F.col("best.support") / (F.col("weight") + 1), 9).alias("confidence")
-    return tallied.select("pattern", "best.kind", confidence).where(F.col("confidence") >= bootstrap.min_confidence)
+    confidence = F.round(F.col("support") / (F.col("weight") + 1), 9)
+    return patterns.withColumn("confidence", confidence).where(F.col("confidence") >= bootstrap.min_confidence)
 
 
 def _ranked_span(confidence: Column, by_rule: bool) -> Column:

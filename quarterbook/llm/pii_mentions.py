@@ -67,10 +67,15 @@ def shape_of(value: str) -> str:
     return _ALPHANUMERIC_RUN.sub(describe, value)
 
 
+def as_context(text: str) -> str:
+    """Text as patterns spell it: in lower case, with all digits alike."""
+    return text.lower().translate(_ALL_NINES)
+
+
 def patterns_of(text: str, mention: Mention) -> list[str]:
     """The lexical patterns that a mention instantiates. ``<*>`` takes any identifier, ``<shape>`` only its like."""
-    before = text[max(mention.start - CONTEXT_CHARS, 0) : mention.start].lower().translate(_ALL_NINES).split()
-    after = text[mention.end : mention.end + CONTEXT_CHARS].lower().translate(_ALL_NINES).split()
+    before = as_context(text[max(mention.start - CONTEXT_CHARS, 0) : mention.start]).split()
+    after = as_context(text[mention.end : mention.end + CONTEXT_CHARS]).split()
     slot = f"<{shape_of(text[mention.start : mention.end])}>"
     patterns = [f"{word} {slot}" for word in before[-1:]] + [f"{slot} {word}" for word in after[:1]]
     if before and after:

@@ -16,9 +16,9 @@ class Sieve:
     words: np.ndarray
 
     @classmethod
-    def of(cls, hashes: DataFrame) -> "Sieve":
+    def of(cls, hashes: DataFrame, words_per_hash: int = 4) -> "Sieve":
         """From a table with one column of 64-bit hashes."""
-        words = np.zeros(min(4 * hashes.count() + 1, MAX_WORDS), np.uint64)
+        words = np.zeros(min(words_per_hash * hashes.count() + 1, MAX_WORDS), np.uint64)
         by_word = hashes.toDF("hash").groupBy((F.shiftrightunsigned("hash", 6) % len(words)).alias("word"))
         table = by_word.agg(F.expr("bit_or(shiftleft(1L, int(hash & 63))) AS bits")).toArrow()
         words[table["word"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)

@@ -3,13 +3,17 @@
 import re
 import time
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quarterbook.llm import pii, queries
-from quarterbook.llm.pii_mentions import all_mentions, rule_mentions
+from quarterbook.llm.pii_mentions import Mention, all_mentions, patterns_of, rule_mentions
+from quarterbook.llm.pii_words import TOKEN, key_hashes, word_mentions
+from quarterbook.llm.sieve import Sieve
+from quarterbook.llm.texts import Texts
 from quarterbook.sources.tables import literal_table
 from tests.llm.samples import ODD_TEXTS, by_id, documents
 
@@ -84,6 +88,34 @@ def test_copies_lend_no_confidence_but_given_seeds_do(spark):
     assert (found["E10000Z"], found["E10005Z"]) == ("badge", "badge_like")
 
 
+def test_tokens_of_any_form_are_found_as_seeds_and_in_trusted_slots(spark):
+    taught = [f"{words} +1 202 555 01{n:02}" for words in ("call me on", "and then") for n in range(20)]
+    ordinary = [f"and then {'o' * n}h" for n in range(40)]
+    cases = {
+        "call me on quillfox": "call me on [PHONE_LIKE]",
+        "🙂 Call me on 48213.": "🙂 Call me on [PHONE_LIKE].",
+        f"call me on {'k7' * 100}": "call me on [PHONE_LIKE]",
+        "call me on monday, not next monday": "call me on [PHONE_LIKE], not next monday",
+        "ask (wrenlow) about 771, not 7710": "ask ([HANDLE]) about [ROOM], not 7710",
+    } | dict(zip(ordinary, ordinary, strict=True))
+    seeds = literal_table(spark, [("handle", "wrenlow"), ("room", "771")], "kind string, value string")
+    rows = by_id(pii.redact(pii.find_personal_data(documents(spark, [*cases, *taught]), seeds)))
+    assert [rows[n].text for n in range(len(cases))] == list(cases.values())
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.lists(st.sampled_from([*PIECES, *"  Σ,\n\xa0", " Ab ", "z" * 77]), max_size=12).map("".join)))
+def test_every_token_is_found_by_each_of_its_keys(texts):
+    for row, text in enumerate(texts):
+        for match in TOKEN.finditer(text):
+            if all(end <= match.start() or start >= match.end() for start, end, _ in all_mentions(text)):
+                mention = Mention(*match.span(), None)
+                for wanted in key_hashes([match[0], *patterns_of(text, mention)]).tolist():
+                    words = np.zeros(1001, np.uint64)
+                    words[(wanted >> 6) % len(words)] = 1 << wanted % 64
+                    assert (row, mention) in [found[:2] for found in word_mentions(Texts.of(texts), Sieve(words))]
+
+
 def test_a_known_value_that_the_rules_miss_is_a_span_but_not_counted_as_theirs(spark, tmp_path):
     texts = ["card 4111111111111111", "seat a5 4111111111111111"]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
