@@ -40,6 +40,15 @@ def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, st
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
+def session_like(spark: SparkSession) -> SparkSession:
+    """A new session that has this one's settings but none of its views."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
 @contextmanager
 def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and leave the session as it was found."""

@@ -1,5 +1,6 @@
 """Reading the input tables, and building small ones from values."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -8,8 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quarterbook.session import session_like
 from quarterbook.sources import files, schemas
 
+# A task sorts or hashes all the facts that it reads before it shuffles their winners, and in memory they take thirty
+# times their stored size. Spark's usual share of 128 MB would fill gigabytes.
+FACT_BYTES_PER_TASK = 8 * 2**20
+
+_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies: a Parquet file or folder named after it."""
@@ -17,8 +25,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    """An input table with its declared schema. Raw facts are read by more tasks as they grow, not by larger ones."""
+    path, schema = table_path(data_dir, name), schemas.TABLES[name]
+    if name == "raw_facts" and files.exists(spark, path):
+        tasks = math.ceil(files.size_in_bytes(spark, path) / FACT_BYTES_PER_TASK)
+        if tasks > int(spark.conf.get(_SCAN_TASKS, None) or spark.sparkContext.defaultParallelism):
+            return _read_with_tasks(spark, path, schema, tasks)
+    return spark.read.schema(schema).parquet(path)
 
 
 def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
@@ -37,3 +50,14 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
 def stack(*feeds: DataFrame) -> DataFrame:
     """All rows of several feeds, matched by column name. Repeats stay and absent columns are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), feeds)
+
+
+def _read_with_tasks(spark: SparkSession, path: str, schema: str, tasks: int) -> DataFrame:
+    """Parquet rows dealt over about so many tasks, as far as their row groups allow.
+
+    A scan is split by the settings of the session that opened it. Opening it in another leaves the caller's settings
+    and other scans alone; the union with no rows, which the optimizer drops, brings it into the caller's session.
+    """
+    reading = session_like(spark)
+    reading.conf.set(_SCAN_TASKS, str(tasks))
+    return literal_table(spark, [], schema).unionByName(reading.read.schema(schema).parquet(path))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quarterbook.functions.columns import sql_strings
+from quarterbook.session import session_like
 from quarterbook.sources import files, schemas, scratch
 from quarterbook.sources.keyed_table import BUCKET, KeyedTable
 
@@ -116,11 +117,7 @@ class Warehouse:
 
     def in_new_session(self) -> "Warehouse":
         """The same warehouse in a session that has this one's settings but none of its views."""
-        session = self.spark.newSession()
-        for key, value in self.spark.conf.getAll.items():
-            if session.conf.isModifiable(key):
-                session.conf.set(key, value)
-        return Warehouse(session, self.location, self.lasting)
+        return Warehouse(session_like(self.spark), self.location, self.lasting)
 
     def sandbox(self) -> SparkSession:
         """A separate session whose only views are the two marts, and which reads neither paths nor variables.
