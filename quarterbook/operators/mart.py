@@ -2,8 +2,12 @@
 
 From here on a company has at most one row per calendar quarter, however often it filed. Windows and groups
 by company are therefore bounded by the calendar, and so is the macro table that is broadcast.
+
+Rows that are already shuffled by a column derived from the company stay where they are if ``dealt_by`` names it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,9 +47,9 @@ def with_margins(amounts: DataFrame) -> DataFrame:
     return amounts.withColumns({margin: share_of(amount, "revenue") for margin, amount in MARGIN_NUMERATORS.items()})
 
 
-def with_revenue_yoy(amounts: DataFrame, lag: int = GROWTH_LAG) -> DataFrame:
+def with_revenue_yoy(amounts: DataFrame, lag: int = GROWTH_LAG, dealt_by: Sequence[str] = ()) -> DataFrame:
     """Add growth over the revenue ``lag`` rows earlier. Rows are counted, so a missing quarter shifts the base."""
-    history = Window.partitionBy("company_id").orderBy(F.asc_nulls_last("quarter_start"))
+    history = Window.partitionBy(*dealt_by, "company_id").orderBy(F.asc_nulls_last("quarter_start"))
     return amounts.withColumn("revenue_yoy", growth("revenue", F.lag("revenue", lag).over(history)))
 
 
@@ -56,25 +60,25 @@ def with_macro(rows: DataFrame, macro: DataFrame) -> DataFrame:
     return bare.join(F.broadcast(macro), "quarter_start", "left").select(*bare.columns, *values)
 
 
-def quarterly_metrics(amounts: DataFrame, macro: DataFrame | None = None) -> DataFrame:
+def quarterly_metrics(amounts: DataFrame, macro: DataFrame | None = None, dealt_by: Sequence[str] = ()) -> DataFrame:
     """Derive margins and growth from quarterly amounts, and add macro context if it is given."""
     metrics = (
         amounts.transform(with_calendar)
         .transform(with_gross_profit)
         .transform(with_margins)
-        .transform(with_revenue_yoy)
+        .transform(with_revenue_yoy, dealt_by=dealt_by)
         .select(*METRIC_COLUMNS, *[name for name in amounts.columns if name not in METRIC_COLUMNS])
     )
     return metrics if macro is None else with_macro(metrics, macro)
 
 
-def profitability(metrics: DataFrame, companies: DataFrame) -> DataFrame:
+def profitability(metrics: DataFrame, companies: DataFrame, dealt_by: Sequence[str] = ()) -> DataFrame:
     """The fact table: the metrics of registered companies, with their attributes and a surrogate key.
 
     The registry grows with the data, so Spark broadcasts it only while it is small. Beyond that the join
     reuses the partitioning by company that the growth window has made.
     """
-    return metrics.join(companies.select(*COMPANY_COLUMNS), "company_id").select(
+    return metrics.join(companies.select(*dealt_by, *COMPANY_COLUMNS), [*dealt_by, "company_id"]).select(
         surrogate_key("company_id", "quarter_start").alias("profitability_id"),
         *COMPANY_COLUMNS,
         *[name for name in metrics.columns if name != "company_id"],

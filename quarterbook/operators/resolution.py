@@ -6,7 +6,7 @@ so every task reduces its own rows before the shuffle: a company that refiles co
 group and task, not its history.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,9 +84,15 @@ def best_claims(
     return claims.groupBy(*group).agg(*best)
 
 
-def merge_claims(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The best claims of two sets of facts together. Neither order nor repetition changes the result."""
-    return stored.unionByName(fresh).groupBy(*COMPANY_QUARTER).agg(*[F.min(name).alias(name) for name in METRICS])
+def merge_claims(
+    stored: DataFrame, fresh: DataFrame, deal: Callable[[DataFrame], DataFrame] = lambda claims: claims
+) -> DataFrame:
+    """The best claims of two sets of facts together. Neither order nor repetition changes the result.
+
+    ``deal`` may shuffle them first, by a column that it derives from the company and that the result keeps.
+    """
+    claims = deal(stored.unionByName(fresh))
+    return claims.groupBy(*claims.drop(*METRICS).columns).agg(*[F.min(name).alias(name) for name in METRICS])
 
 
 def claimed_amounts(claims: DataFrame) -> DataFrame:

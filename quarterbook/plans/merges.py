@@ -14,7 +14,7 @@ from quarterbook.plans import ingestion
 from quarterbook.plans.build import RAW_SOURCES
 from quarterbook.session import run_together
 from quarterbook.sources import files, schemas
-from quarterbook.sources.keyed_table import MIN_BUCKETS, KeyedTable, bucket_count
+from quarterbook.sources.keyed_table import MIN_BUCKETS, SLICE, KeyedTable, bucket_count
 from quarterbook.sources.scratch import materialize
 from quarterbook.sources.tables import read_table, table_bytes, table_path
 from quarterbook.sources.warehouse import FACT_TABLE, Warehouse
@@ -26,7 +26,8 @@ class IncrementalMart:
     Beside it lies each company-quarter's best claim for every metric. A delivery is resolved against those
     claims, so a merge never rereads the raw history, and a restatement of any age costs the same as a new
     filing. Keeping the better claim is idempotent and ignores order: a merge can be repeated, or rerun after a
-    stop at any point. Claims and fact table share their buckets, whose number grows with the claims.
+    stop at any point. Claims and fact table share their buckets, whose number grows with the claims. A merge shuffles
+    the claims once for each of the two, straight into the tasks that write them.
     """
 
     def __init__(self, warehouse: Warehouse, data_dir: str):
@@ -70,8 +71,8 @@ class IncrementalMart:
 
         def update_table() -> None:
             fresh = materialize(resolution.best_claims(staging.stage_facts(deliveries)))
-            buckets = self._claims.buckets_of(fresh)
-            self._claims.rewrite(buckets, lambda stored: resolution.merge_claims(stored, fresh))
+            buckets, deal = self._claims.buckets_of(fresh), self._claims.slicer()
+            self._claims.rewrite(buckets, lambda stored: resolution.merge_claims(stored, fresh, deal))
             self._table.overwrite_buckets(self._rows(self._claims.read(buckets)))
 
         run_together(self._spark, [keep_history, update_table])
@@ -86,8 +87,9 @@ class IncrementalMart:
         return materialize(macro.macro_context(raw_rows(self._warehouse, self._data_dir, "raw_series")))
 
     def _rows(self, claims: DataFrame) -> DataFrame:
-        metrics = mart.quarterly_metrics(resolution.claimed_amounts(claims), self._macro)
-        return mart.profitability(metrics, self._companies)
+        deal = self._claims.slicer()
+        metrics = mart.quarterly_metrics(deal(resolution.claimed_amounts(claims)), self._macro, [SLICE])
+        return mart.profitability(metrics, deal(self._companies), [SLICE])
 
 
 def raw_rows(warehouse: Warehouse, data_dir: str, source: str) -> DataFrame:

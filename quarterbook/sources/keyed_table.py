@@ -12,7 +12,9 @@ from quarterbook.sources import files
 from quarterbook.sources.tables import literal_table
 
 BUCKET = "key_bucket"
+SLICE = "key_slice"
 BYTES_PER_BUCKET = 128 * 2**20
+BYTES_PER_SLICE = 16 * 2**20
 MIN_BUCKETS = 8
 
 
@@ -72,6 +74,18 @@ class KeyedTable:
         """The buckets that the given keys fall in."""
         return sorted(row[0] for row in keys.select(self.bucket()).distinct().collect())
 
+    def slicer(self) -> Callable[[DataFrame], DataFrame]:
+        """A function that shuffles rows by their key into tasks of one bucket each, numbered in the column ``SLICE``.
+
+        Groups, windows and joins that name it beside the key need no further shuffle, nor does writing rows that
+        still have it. A key is never divided, so this suits only tables with few rows per key.
+        """
+        stored = files.size_in_bytes(self._spark, self._path) if self.exists() else 0
+        tasks = max(stored / BYTES_PER_SLICE, self._spark.sparkContext.defaultParallelism)
+        slices = self.buckets * math.ceil(tasks / self.buckets)
+        slice_of = F.pmod(F.xxhash64(self._key), F.lit(slices)).cast("int")
+        return lambda rows: rows.withColumn(SLICE, slice_of).repartitionById(slices, SLICE)
+
     def create(self, rows: DataFrame, change: str | None = None) -> None:
         """Write the whole table, in place of any earlier one."""
         self._write(rows, "static")
@@ -118,27 +132,29 @@ class KeyedTable:
             staged = files.write_parquet(transform(self.read(buckets)), self._staging)
             unfilled = sorted(set(buckets) - set(self.buckets_of(staged)))
             self._note("staged", change, emptied=self.buckets_of(self.read(unfilled)) if unfilled else [])
-            self._finish_pending()
+            self._finish_pending(staged)
 
     def overwrite_buckets(self, rows: DataFrame) -> None:
         """Replace the buckets that ``rows`` fall in, unstaged: for rows that a rerun can compute again."""
         self._finish_pending()
         self._write(rows, "dynamic")
 
-    def _finish_pending(self) -> dict | None:
+    def _finish_pending(self, staged: DataFrame | None = None) -> dict | None:
         latest = self._journal.last()
         if latest is not None and latest["state"] == "staged":
             # A dynamic overwrite leaves a partition alone if it has no new rows.
             for bucket in latest["emptied"]:
                 nothing = literal_table(self._spark, [], self._schema)
                 files.write_parquet(nothing, files.child(self._path, f"{BUCKET}={bucket}"))
-            self._write(self._staged(), "dynamic")
+            self._write(self._staged() if staged is None else staged, "dynamic")
             self._note("applied", latest["change"])
         return latest
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        # Rebalancing gives few files per bucket, yet splits the bucket of a hot key between tasks.
-        bucketed = rows.select(*self._schema.names, self.bucket()).hint("rebalance", F.col(BUCKET))
+        bucketed = rows.select(*self._schema.names, self.bucket())
+        if SLICE not in rows.columns:
+            # Rebalancing gives few files per bucket, yet splits the bucket of a hot key between tasks.
+            bucketed = bucketed.hint("rebalance", F.col(BUCKET))
         writer = bucketed.write.option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(self._path, mode="overwrite", partitionBy=BUCKET)
         self._after_change(self._schema)

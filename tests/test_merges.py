@@ -4,8 +4,10 @@ import itertools
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quarterbook.plans import build, merges
+from quarterbook.session import sql_settings
 from quarterbook.sources import keyed_table
 from quarterbook.sources.keyed_table import BUCKET, KeyedTable
 from quarterbook.sources.warehouse import FACT_TABLE, RAW_FACTS, RAW_SERIES
@@ -68,6 +70,23 @@ def test_a_late_quarter_changes_later_growth_and_merging_it_again_changes_nothin
     assert merges.IncrementalMart(warehouse, inputs).raw_history().count() == 6
 
 
+def test_a_merge_shuffles_the_stored_claims_once_for_each_table(spark, warehouse, inputs, monkeypatch):
+    write, shuffles = DataFrameWriter.parquet, {}
+
+    def watched(writer, path, **options):
+        shuffles[path] = writer._df._jdf.queryExecution().executedPlan().toString().count("- Exchange ")
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merged = merges.merge_deliveries(warehouse, inputs)
+    assert history(merged, "revenue") == [(100.0,), (100.0,), (50.0,), (100.0,), (100.0,)]
+    claims = warehouse.path("state", "claims")
+    assert (shuffles[f"{claims}_staging"], shuffles[claims]) == (1, 0)
+    # One for the claims and one for the company registry.
+    assert shuffles[warehouse.table_path(FACT_TABLE)] == 2
+
+
 @pytest.mark.parametrize("overwrite", [1, 2])
 def test_a_stopped_merge_can_be_rerun(warehouse, inputs, monkeypatch, overwrite):
     stop_at_overwrite(monkeypatch, overwrite)
