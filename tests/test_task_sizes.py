@@ -30,7 +30,7 @@ def rows_and_most_tasks(result):
     return found, max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
 
 
-@pytest.mark.parametrize("name", ["concept_conflicts", "resolve_facts"])
+@pytest.mark.parametrize("name", ["concept_conflicts", "resolve_facts", "restatement_history"])
 def test_a_task_reduces_a_bounded_share_of_the_facts(spark, tmp_path, monkeypatch, name):
     query, data_dir, companies = all_queries()[name], str(tmp_path), 4 * spark.sparkContext.defaultParallelism + 8
     write_filings(tmp_path, companies)
