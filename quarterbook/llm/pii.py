@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.llm.arrays import records
 from quarterbook.llm.pii_mentions import KINDS, all_mentions, patterns_of
-from quarterbook.llm.pii_words import key_hashes, word_mentions
+from quarterbook.llm.pii_words import forget_words, key_hashes, word_mentions
 from quarterbook.llm.sieve import Sieve
 from quarterbook.llm.texts import Columns, clean_text, join_to_documents, map_batches, row_key, text_slices
 from quarterbook.llm.workers import prepare_workers
@@ -166,6 +166,7 @@ def _word_mentions(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 rows = [(row_keys[row], *mention, *rest) for row, mention, *rest in word_mentions(texts, shared.value)]
                 if rows:
                     yield dict(zip(fields, zip(*rows, strict=True), strict=True))
+        forget_words()
 
     return _scan_texts(docs, scan, fields)
 

@@ -48,6 +48,12 @@ def word_mentions(texts: Texts, wanted: Sieve) -> Iterator[tuple[int, Mention, s
                 yield row, mention, keys[0], keys[1:], passed
 
 
+def forget_words() -> None:
+    """Free what this worker remembers of words. Spark reuses workers, so it would stay all through later jobs."""
+    _describe.cache_clear()
+    _key_hash.cache_clear()
+
+
 def _promising_words(texts: Texts, wanted: Sieve) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, start and end (in code points) of the words with a key that passes or that cannot be added up."""
     words = texts.words()

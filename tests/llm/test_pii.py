@@ -4,12 +4,13 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quarterbook.llm import pii, queries
+from quarterbook.llm import pii, pii_words, queries
 from quarterbook.llm.pii_mentions import Mention, all_mentions, patterns_of, rule_mentions
 from quarterbook.llm.pii_words import TOKEN, key_hashes, word_mentions
 from quarterbook.llm.sieve import Sieve
@@ -116,6 +117,14 @@ def test_every_token_is_found_by_each_of_its_keys(texts):
                     assert (row, mention) in [found[:2] for found in word_mentions(Texts.of(texts), Sieve(words))]
 
 
+def test_a_finished_scan_leaves_no_words_in_its_worker(spark, monkeypatch):
+    monkeypatch.setattr(pii, "_scan_texts", lambda docs, scan, fields: scan)
+    scan = pii._word_mentions(documents(spark, []), literal_table(spark, [("wrenlow",)], "key string"))
+    [found] = scan(iter([pa.record_batch({"row_key": [1], "text": ["ask wrenlow about it"]})]))
+    assert "wrenlow" in found["value"]
+    assert pii_words._describe.cache_info().currsize == pii_words._key_hash.cache_info().currsize == 0
+
+
 def test_a_known_value_that_the_rules_miss_is_a_span_but_not_counted_as_theirs(spark, tmp_path):
     texts = ["card 4111111111111111", "seat a5 4111111111111111"]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
