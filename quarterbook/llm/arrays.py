@@ -79,6 +79,17 @@ def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct[order], places[encoded.indices.to_numpy()]
 
 
+def factorize_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``factorize`` for 64-bit hashes. Fast also when few repeat, as sorting the high bits leaves little to sort."""
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    rough = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    nearly_ordered = hashes[rough]
+    fine = np.argsort(nearly_ordered, kind="stable")
+    bounds, places = run_bounds(nearly_ordered[fine]), np.empty(len(hashes), np.int32)
+    places[rough[fine]] = owners_of(np.diff(bounds))
+    return nearly_ordered[fine[bounds[:-1]]], places
+
+
 def locate(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The place of each wanted value among ascending values, or -1 where it is absent."""
     if not len(ascending):

@@ -4,29 +4,49 @@ The frequent contexts, whose number is bounded, form a trunk that is broadcast.
 next-token counts grow with the corpus: they stay in Spark, sharded by token hash. So do all rarer contexts, as
 branches sharded by context hash. A block of texts sums up its own tokens and sends each shard one packed message,
 so even the most frequent word costs its shard no more than one entry per block and context.
+
+A token travels with the words before it, which takes several times the space of the texts. A large corpus is therefore
+worked through in waves, of branches in training and of blocks in scoring, and each wave frees its files for the next.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.llm.arrays import factorize, locate, owners_of, pack_arrays, records, run_bounds, unpack_arrays
+from quarterbook.llm.arrays import (
+    factorize,
+    locate,
+    owners_of,
+    pack_arrays,
+    records,
+    run_bounds,
+    tally_pairs,
+    unpack_arrays,
+)
 from quarterbook.llm.sieve import Sieve
 from quarterbook.llm.suffix_branches import Branches, Paths
-from quarterbook.llm.suffix_tree import EMPTY_CONTEXT, NO_COUNTS, ROOT, ContextTree, Counts, Tokens
+from quarterbook.llm.suffix_tree import EMPTY_CONTEXT, NO_COUNTS, ROOT, ContextTree, Counts, Lexicon, Tokens
 from quarterbook.llm.texts import Columns, clean_text, map_batches, text_slices
-from quarterbook.sources.scratch import spill
+from quarterbook.sources.scratch import short_lived_shuffles, spill, spilled
+from quarterbook.sources.tables import stack
 
 BLOCK_BYTES = 12 * 2**20
+WAVE_TOKENS = 2**23
+MAX_WAVES = 4
+LARGE_CORPUS_TOKENS = 2**28
 _MERGE_ENTRIES = 2**20
+_MEASURE_ENTRIES = 2**16
+_BRANCH_FIELDS = "shard int, contexts array<long>, entries binary, states array<int>"
 
 # Costs (-log10 of a probability) travel in fixed point, which also makes their sums independent of order.
 _COST_UNIT = 2.0**-24
@@ -61,24 +81,22 @@ def train_suffix_tree(
     with its suffixes, if its count times the Kullback-Leibler divergence from its parent reaches ``min_divergence``
     nats. That divergence is estimated by leaving each occurrence out, since the plain estimate makes every sparse
     context look informative. Contexts before ``trunk_share`` of all tokens are broadcast, which changes no score.
+    A task tests the contexts of about ``shard_tokens`` tokens at a time.
     """
-    texts, context = docs.select(clean_text().alias("text")), docs.sparkSession.sparkContext
-    tree = _trunk_contexts(texts, max_depth, trunk_share, min_count)
-    shards = math.ceil(tree.totals[ROOT] / shard_tokens) + context.defaultParallelism
-    counted = spill(_count_tokens(texts, tree, shards, min_count))
-    counts = counted.select("shard", "entries")
-
-    def sizes(shard: Counts, _: ContextTree) -> dict[str, np.ndarray]:
-        return {"totals": shard.counts, "kinds": np.ones(len(shard.counts))}
-
-    def gains(shard: Counts, tree: ContextTree) -> dict[str, np.ndarray]:
-        own = shard.probability(tree, shard.token_of, shard.contexts, discount, leave_out=1)
-        shorter = shard.probability(tree, shard.token_of, tree.parents[shard.contexts], discount, leave_out=1)
-        return {"divergence": shard.counts * np.log(own / shorter)}
-
-    tree = replace(tree, **_sums_by_context(counts, tree, sizes))
-    chosen = (tree.totals >= min_count) & (_sums_by_context(counts, tree, gains)["divergence"] >= min_divergence)
-    branches = spill(_grow_branches(counted, tree, shards, discount, min_divergence))
+    spark, texts = docs.sparkSession, docs.select(F.lit(None).alias("doc_id"), "text")
+    with short_lived_shuffles(spark), ExitStack() as tables:
+        with spilled(_token_blocks(texts)) as blocks:
+            tree = _trunk_contexts(blocks, max_depth, trunk_share, min_count)
+            waves, grown = _wave_count(tree.totals[ROOT]), []
+            shards = math.ceil(tree.totals[ROOT] / waves / shard_tokens) + spark.sparkContext.defaultParallelism
+            counts = spill(_count_tokens(blocks, tree, shards))
+            tree, divergences = _measure_trunk(counts, tree, discount)
+            for wave in range(waves):
+                with spilled(_tested_paths(blocks, tree, shards, min_count, wave, waves)) as paths:
+                    retained = _grow_branches(counts, paths, tree, shards, discount, min_divergence)
+                    grown.append(tables.enter_context(spilled(retained)))
+        branches = spill(_merge_branches(grown, shards))
+    chosen = (tree.totals >= min_count) & (divergences >= min_divergence)
     chosen[branches.select(F.explode("states")).distinct().toArrow()[0].to_numpy()] = True
     sieve = Sieve.of(branches.select(F.explode("contexts")))
     tree = replace(tree, retained=tree.with_suffixes(chosen), branch_sieve=sieve)
@@ -92,27 +110,55 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     retained context, and ``base_score`` that from the empty context. ``n_known`` of its ``n_tokens`` were among
     the ``train_tokens``. A model that saw no text gives every token probability 1, as the unknown one.
     """
-    shared, shards, discount = docs.sparkSession.sparkContext.broadcast(model.tree), model.shards, model.discount
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(model.tree)
+    with short_lived_shuffles(spark), spilled(_token_blocks(docs)) as blocks:
+        tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
+        # In a large corpus, more of the tokens meet a branch or slip through the sieve.
+        waves = _wave_count(tokens) * (2 if tokens > LARGE_CORPUS_TOKENS else 1)
+        wave_of = (F.shiftright("block", 32) + F.col("block") % 2**32) % waves
+        return stack(*[spill(_score_blocks(blocks.where(wave_of == wave), model, shared)) for wave in range(waves)])
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+
+def _wave_count(tokens: int) -> int:
+    return min(max(math.ceil(tokens / WAVE_TOKENS), 1), MAX_WAVES)
+
+
+def _token_blocks(docs: DataFrame) -> DataFrame:
+    """The texts as blocks of packed ``tokens``, numbered by task and place. Stored, they survive retries unchanged."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         slices = ((batch, *found) for batch in batches for found in text_slices(batch["text"], BLOCK_BYTES))
         for block, (batch, rows, texts) in enumerate(slices, TaskContext.get().partitionId() << 32):
-            yield _questions(block, batch["doc_id"][rows].to_pylist(), Tokens.of(texts), shared.value, shards)
+            tokens, doc_ids = Tokens.of(texts), batch["doc_id"][rows].to_pylist()
+            yield {"block": [block], "doc_ids": [doc_ids], "n_tokens": [len(tokens.hashes)], "tokens": [tokens.pack()]}
+
+    texts = docs.select(F.col("doc_id").cast("long"), clean_text().alias("text"))
+    return map_batches(texts, cut, "block long, doc_ids array<long>, n_tokens long, tokens binary")
+
+
+def _score_blocks(blocks: DataFrame, model: SuffixTreeModel, shared: Broadcast) -> DataFrame:
+    """The scores of the texts in some blocks; ``shared`` holds the model's trunk."""
+    shards, discount = model.shards, model.discount
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for row in records(batches, step=1):
+            yield _questions(row["block"], row["doc_ids"], Tokens.unpack(row["tokens"]), shared.value, shards)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for _, messages in groupby(records(batches, step=1), itemgetter("shard")):
             known, branches = NO_COUNTS, Branches(NO_COUNTS.tokens, NO_COUNTS)
             for message in messages:
-                entries = Counts.unpack(message["entries"])
                 if message["contexts"] is not None:
-                    branches = Branches(np.array(message["contexts"], np.int64).view(np.uint64), entries)
+                    branches = _unpack_branches(message)
                     continue
+                entries = Counts.unpack(message["entries"])
                 if message["block"] is None:
                     known = entries
                     continue
                 message["entries"] = _look_up(entries, known, shared.value, discount)
                 if message["paths"]:
-                    weights = branches.weights(Paths.unpack(message["paths"]), shared.value, discount)
+                    weights = branches.weights(Paths.unpack(shared.value, message["paths"]), shared.value, discount)
                     message["paths"] = _pack_floats(np.stack(weights, axis=1).ravel())
                 yield {name: [value] for name, value in message.items()}
 
@@ -120,18 +166,16 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
         for _, answers in groupby(records(batches, step=1), itemgetter("block")):
             yield _block_scores(list(answers), shared.value)
 
-    # The sort makes a repeated task cut the same blocks, whatever order its rows arrive in.
-    texts = docs.select(F.col("doc_id").cast("long"), clean_text().alias("text")).sortWithinPartitions("doc_id", "text")
     fields = "shard int, block long, entries binary, paths binary, owners binary, doc_ids array<long>"
     trained = model.counts.unionByName(model.branches, allowMissingColumns=True)
-    messages = map_batches(texts, ask, fields).unionByName(trained, allowMissingColumns=True)
+    messages = map_batches(blocks, ask, fields).unionByName(trained, allowMissingColumns=True)
     delivered = messages.repartitionById(shards, "shard").sortWithinPartitions("shard", F.asc_nulls_first("block"))
     answers = map_batches(delivered, answer, fields)
     scores = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return map_batches(answers.repartition("block").sortWithinPartitions("block", "shard"), add_up, scores)
 
 
-def _trunk_contexts(texts: DataFrame, max_depth: int, trunk_share: float, min_count: int) -> ContextTree:
+def _trunk_contexts(blocks: DataFrame, max_depth: int, trunk_share: float, min_count: int) -> ContextTree:
     """All frequent contexts and some others, at most 2 / ``trunk_share`` per depth, in one pass.
 
     A block reports the contexts that have half that share there. What the blocks keep to themselves
@@ -150,20 +194,24 @@ def _trunk_contexts(texts: DataFrame, max_depth: int, trunk_share: float, min_co
                 frequent = counts >= trunk_share / 2 * len(tokens.hashes)
                 example = np.empty(len(counts), np.int64)
                 example[kinds] = np.arange(len(kinds))
+                words = tokens.hashes[places[example[frequent]] - 1].view(np.int64)
                 yield {
                     "context": contexts[example[frequent]].view(np.int64),
                     "parent": parents[example[frequent]].view(np.int64),
                     "depth": np.full(frequent.sum(), depth),
+                    "word": words if depth == 1 else np.zeros_like(words),
                     "count": counts[frequent],
                 }
                 places, contexts = places[frequent[kinds]], contexts[frequent[kinds]]
 
-    reports = map_batches(texts, report, "context long, parent long, depth int, count long")
-    summed = spill(reports.groupBy("depth", "context", "parent").agg(F.sum("count").alias("count")))
-    total = summed.where("depth = 0").agg(F.sum("count")).first()[0] or 0
-    least = max(min_count, trunk_share * total) - trunk_share / 2 * total
-    table = summed.where((F.col("depth") > 0) & (F.col("count") >= least)).toArrow().sort_by("context")
+    fields = "context long, parent long, depth int, word long, count long"
+    reports = map_batches(blocks.select("tokens"), report, fields)
+    with spilled(reports.groupBy("depth", "context", "parent", "word").agg(F.sum("count").alias("count"))) as summed:
+        total = summed.where("depth = 0").agg(F.sum("count")).first()[0] or 0
+        least = max(min_count, trunk_share * total) - trunk_share / 2 * total
+        table = summed.where((F.col("depth") > 0) & (F.col("count") >= least)).toArrow().sort_by("context")
 
+    single_words = table.filter(pc.field("depth") == 1).sort_by([("count", "descending"), ("word", "ascending")])
     hashes = np.append(EMPTY_CONTEXT, table["context"].to_numpy().view(np.uint64))
     parents = np.append(EMPTY_CONTEXT, table["parent"].to_numpy().view(np.uint64))
     by_hash = np.argsort(hashes)
@@ -175,48 +223,87 @@ def _trunk_contexts(texts: DataFrame, max_depth: int, trunk_share: float, min_co
         kinds=np.zeros(len(hashes)),
         retained=np.ones(len(hashes), bool),
         max_depth=max_depth,
+        lexicon=Lexicon(single_words["word"].to_numpy().view(np.uint64)),
     )
 
 
-def _count_tokens(texts: DataFrame, tree: ContextTree, shards: int, min_count: int) -> DataFrame:
-    """Each shard's ``entries`` of the trunk's counts, and the ``paths`` into its branches that are to be tested."""
-    shared, fields = texts.sparkSession.sparkContext.broadcast(tree), "shard int, entries binary, paths binary"
+def _count_tokens(blocks: DataFrame, tree: ContextTree, shards: int) -> DataFrame:
+    """Each shard's ``entries`` of the trunk's counts."""
+    shared, fields = blocks.sparkSession.sparkContext.broadcast(tree), "shard int, entries binary"
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for tokens in _blocks(batches):
-            states = shared.value.states(tokens)
-            paths, _ = Paths.of(tokens, states, shared.value).by_shard(shared.value, shards)
-            yield _messages(_tally(tokens, states, shared.value)[0], paths, shards)
+            distinct, token_of = factorize(tokens.hashes)
+            yield _messages(Counts(distinct, *tally_pairs(token_of, shared.value.states(tokens))), {}, shards)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard, messages in groupby(records(batches, step=1), itemgetter("shard")):
-            parts, pending, paths = [NO_COUNTS], 0, []
+            parts, pending = [NO_COUNTS], 0
             for message in messages:
-                paths.append(message["paths"])
                 parts.append(Counts.unpack(message["entries"]))
                 pending += len(parts[-1].counts)
                 if pending > _MERGE_ENTRIES + len(parts[0].counts):
                     parts, pending = [Counts.merged(parts)], 0
-            entries = Counts.merged(parts).with_suffixes(shared.value).pack()
-            tested = Paths.unpack(*filter(None, paths)).tested(shared.value, min_count).pack()
-            yield {"shard": [shard], "entries": [entries], "paths": [tested]}
+            parts = [Counts.merged(parts)]
+            yield {"shard": [shard], "entries": [parts.pop().with_suffixes(shared.value).pack()]}
+
+    sent = map_batches(blocks.select("tokens"), send, fields).repartitionById(shards, "shard")
+    return map_batches(sent.sortWithinPartitions("shard"), merge, fields)
+
+
+def _measure_trunk(counts: DataFrame, tree: ContextTree, discount: float) -> tuple[ContextTree, np.ndarray]:
+    """The trunk with its exact ``totals`` and ``kinds``, and each context's divergence from its parent."""
+
+    def sizes(shard: Counts, _: ContextTree) -> dict[str, np.ndarray]:
+        return {"totals": shard.counts, "kinds": np.ones(len(shard.counts))}
 
-    sent = map_batches(texts, send, fields).repartitionById(shards, "shard")
+    def gains(shard: Counts, tree: ContextTree) -> dict[str, np.ndarray]:
+        own = shard.probability(tree, shard.token_of, shard.contexts, discount, leave_out=1)
+        shorter = shard.probability(tree, shard.token_of, tree.parents[shard.contexts], discount, leave_out=1)
+        return {"divergence": shard.counts * np.log(own / shorter)}
+
+    tree = replace(tree, **_sums_by_context(counts, tree, sizes))
+    return tree, _sums_by_context(counts, tree, gains)["divergence"]
+
+
+def _tested_paths(
+    blocks: DataFrame, tree: ContextTree, shards: int, min_count: int, wave: int, waves: int
+) -> DataFrame:
+    """Each shard's ``paths`` that are to be tested in one wave.
+
+    The last word of a context picks its wave. All contexts of a branch share that word, so no branch is divided.
+    """
+    shared, fields = blocks.sparkSession.sparkContext.broadcast(tree), "shard int, paths binary"
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for tokens in _blocks(batches):
+            wanted = np.flatnonzero(np.roll(tokens.hashes, 1) % waves == wave)
+            paths = Paths.of(tokens, shared.value.states(tokens, wanted), shared.value, wanted)
+            packed, _ = paths.by_shard(shared.value, shards)
+            yield {"shard": list(packed), "paths": list(packed.values())}
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for shard, messages in groupby(records(batches, step=1), itemgetter("shard")):
+            tested = Paths.unpack(shared.value, *map(itemgetter("paths"), messages)).tested(shared.value, min_count)
+            yield {"shard": [shard], "paths": [tested.pack(shared.value)]}
+
+    sent = map_batches(blocks.select("tokens"), send, fields).repartitionById(shards, "shard")
     return map_batches(sent.sortWithinPartitions("shard"), merge, fields)
 
 
 def _grow_branches(
-    counted: DataFrame, tree: ContextTree, shards: int, discount: float, min_divergence: float
+    counts: DataFrame, tested: DataFrame, tree: ContextTree, shards: int, discount: float, min_divergence: float
 ) -> DataFrame:
     """Each shard's retained branches and the trunk's ``states`` that they grow from.
 
     A branch is tested against probabilities in the trunk, for which its shard first asks the shards of the tokens.
     """
-    shared, fields = counted.sparkSession.sparkContext.broadcast(tree), "shard int, sender int, body binary"
+    shared, fields = counts.sparkSession.sparkContext.broadcast(tree), "shard int, sender int, body binary"
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for row in records(batches, step=1):
-            parts = _by_shard(Paths.unpack(row["paths"]).trunk_counts(), shards)
+            asked, _ = Paths.unpack(shared.value, row["paths"]).trunk_counts(shared.value)
+            parts = _by_shard(asked, shards)
             bodies = [part.pack() for part in parts.values()]
             yield {"shard": list(parts), "sender": [row["shard"]] * len(parts), "body": bodies}
 
@@ -231,27 +318,46 @@ def _grow_branches(
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard, messages in groupby(records(batches, step=1), itemgetter("shard")):
-            paths = Paths.unpack(next(messages)["body"])
+            paths = Paths.unpack(shared.value, next(messages)["body"])
             in_trunk = np.frombuffer(b"".join(message["body"] for message in messages))
             paths = paths.retained(shared.value, in_trunk, discount, min_divergence)
             if len(paths.tokens):
-                branches = Branches.of(paths, shared.value)
-                yield {
-                    "shard": [shard],
-                    "contexts": [branches.hashes.view(np.int64)],
-                    "entries": [branches.counts.pack()],
-                    "states": [np.unique(paths.states)],
-                }
+                yield _pack_branches(shard, Branches.of(paths, shared.value), paths.states)
 
-    def delivered(messages: DataFrame, stored: str) -> DataFrame:
-        own = counted.select("shard", F.col(stored).alias("body"))
+    def delivered(messages: DataFrame, stored: DataFrame) -> DataFrame:
+        own = stored.toDF("shard", "body")
         together = messages.unionByName(own, allowMissingColumns=True).repartitionById(shards, "shard")
         return together.sortWithinPartitions("shard", F.asc_nulls_first("sender"))
 
-    questions = map_batches(counted.select("shard", "paths"), ask, fields)
-    answers = map_batches(delivered(questions, "entries"), answer, fields)
-    grown = "shard int, contexts array<long>, entries binary, states array<int>"
-    return map_batches(delivered(answers, "paths"), grow, grown)
+    answers = map_batches(delivered(map_batches(tested, ask, fields), counts), answer, fields)
+    return map_batches(delivered(answers, tested), grow, _BRANCH_FIELDS)
+
+
+def _merge_branches(waves: list[DataFrame], shards: int) -> DataFrame:
+    """The branches that the waves have grown, in one row per shard."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for shard, rows in groupby(records(batches, step=1), itemgetter("shard")):
+            parts, states = zip(*[(_unpack_branches(row), row["states"]) for row in rows], strict=True)
+            yield _pack_branches(shard, Branches.merged(list(parts)), np.concatenate(states))
+
+    if len(waves) == 1:
+        return waves[0]
+    together = stack(*waves).repartitionById(shards, "shard").sortWithinPartitions("shard")
+    return map_batches(together, merge, _BRANCH_FIELDS)
+
+
+def _pack_branches(shard: int, branches: Branches, states: np.ndarray) -> Columns:
+    return {
+        "shard": [shard],
+        "contexts": [branches.hashes.view(np.int64)],
+        "entries": [branches.counts.pack()],
+        "states": [np.unique(states)],
+    }
+
+
+def _unpack_branches(row: dict) -> Branches:
+    return Branches(np.array(row["contexts"], np.int64).view(np.uint64), Counts.unpack(row["entries"]))
 
 
 def _sums_by_context(
@@ -264,7 +370,9 @@ def _sums_by_context(
         for row in records(batches, step=1):
             shard = Counts.unpack(row["entries"])
             contexts, places = factorize(shard.contexts)
-            sums = {name: np.bincount(places, values) for name, values in measure(shard, shared.value).items()}
+            cuts = np.append(np.unique(shard.token_of[::_MEASURE_ENTRIES]), len(shard.tokens))
+            parts = [measure(shard.between(first, end), shared.value) for first, end in pairwise(cuts)]
+            sums = {name: np.bincount(places, np.concatenate([part[name] for part in parts])) for name in names}
             yield {"context": contexts, **sums}
 
     partial = map_batches(counts, sum_shards, ", ".join(["context int", *[f"{name} double" for name in names]]))
@@ -273,7 +381,7 @@ def _sums_by_context(
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
-    return (Tokens.of(texts) for batch in batches for _, texts in text_slices(batch["text"], BLOCK_BYTES))
+    return (Tokens.unpack(row["tokens"]) for row in records(batches, step=1))
 
 
 def _tally(tokens: Tokens, states: np.ndarray, tree: ContextTree) -> tuple[Counts, np.ndarray]:

@@ -4,8 +4,8 @@ A branch is a context whose parent is in the broadcast trunk, with all longer co
 in one shard, and being rare it cannot burden that shard.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import pairwise
 
@@ -15,6 +15,7 @@ from quarterbook.llm.arrays import (
     bounds_of,
     chain_hash,
     factorize,
+    factorize_hashes,
     locate,
     pack_arrays,
     ranges,
@@ -22,7 +23,7 @@ from quarterbook.llm.arrays import (
     tally_pairs,
     unpack_arrays,
 )
-from quarterbook.llm.suffix_tree import END, ContextTree, Counts, Tokens, smoothed
+from quarterbook.llm.suffix_tree import EVERYWHERE, ContextTree, Counts, Tokens, smoothed
 
 
 @dataclass(frozen=True)
@@ -35,69 +36,79 @@ class Paths:
     words: np.ndarray
 
     @classmethod
-    def of(cls, tokens: Tokens, states: np.ndarray, tree: ContextTree) -> "Paths":
-        """One for every token, reaching back to the tree's greatest depth or to the start of the text."""
-        places, depths = np.arange(len(states)), tree.depths[states]
-        reach = places + 1 - np.repeat(bounds_of(tokens.counts)[:-1], tokens.counts)
+    def of(
+        cls, tokens: Tokens, states: np.ndarray, tree: ContextTree, wanted: np.ndarray | slice = EVERYWHERE
+    ) -> "Paths":
+        """One for every wanted token, reaching back to the tree's greatest depth or to the start of the text."""
+        places, depths = np.arange(len(tokens.hashes))[wanted], tree.depths[states]
+        reach = places + 1 - np.repeat(bounds_of(tokens.counts)[:-1], tokens.counts)[wanted]
         lengths = np.minimum(reach, tree.max_depth) - depths
-        return cls(tokens.hashes, states, lengths, tokens.hashes[-ranges(depths + 1 - places, lengths)])
+        return cls(tokens.hashes[wanted], states, lengths, tokens.hashes[-ranges(depths + 1 - places, lengths)])
 
     @classmethod
-    def unpack(cls, *packed: bytes) -> "Paths":
+    def unpack(cls, tree: ContextTree, *packed: bytes) -> "Paths":
         """The inverse of ``pack``; several values are joined."""
         parts = []
-        for gaps, tokens, states, lengths, words in map(unpack_arrays, packed):
-            hashes = np.cumsum(gaps.view(np.uint64))
-            parts.append((hashes[tokens], states.astype(np.int32), lengths.astype(np.int32), hashes[words]))
-        return cls(*map(np.concatenate, zip(*parts, strict=True))) if parts else NO_PATHS
+        for codes, uncoded, states, lengths in map(unpack_arrays, packed):
+            hashes, size = tree.lexicon.decode(codes, uncoded), len(states)
+            parts.append((hashes[:size], states.astype(np.int32), lengths.astype(np.int32), hashes[size:]))
+        return cls(*map(np.concatenate, zip(*parts, strict=True)))
 
-    def pack(self) -> bytes:
+    def pack(self, tree: ContextTree) -> bytes:
         """As one compressed value."""
-        hashes, codes = factorize(np.concatenate([self.tokens, self.words]))
-        tokens, words = np.split(codes, [len(self.tokens)])
-        return pack_arrays(np.diff(hashes, prepend=END), tokens, self.states, self.lengths, words)
+        return pack_arrays(*tree.lexicon.encode(np.concatenate([self.tokens, self.words])), self.states, self.lengths)
 
     def select(self, rows: np.ndarray, lengths: np.ndarray) -> "Paths":
         """Some of the paths, each shortened to its entry in ``lengths``."""
         words = self.words[ranges(self._starts[rows], lengths[rows])]
         return Paths(self.tokens[rows], self.states[rows], lengths[rows], words)
 
-    def steps(self, tree: ContextTree) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each distance from the trunk, the paths that reach so far and the hashes of their contexts there."""
+    def steps(
+        self, tree: ContextTree, passes: Callable[[np.ndarray], np.ndarray] | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each distance from the trunk, the paths that reach so far and the hashes of their contexts there.
+
+        A path ends before the first context that ``passes`` rejects.
+        """
         rows, contexts = np.arange(len(self.states)), tree.hashes[self.states]
         for step in range(self.lengths.max(initial=0)):
             longer = self.lengths[rows] > step
             rows = rows[longer]
             contexts = chain_hash(contexts[longer], self.words[self._starts[rows] + step])
+            if passes:
+                passed = passes(contexts)
+                rows, contexts = rows[passed], contexts[passed]
             yield rows, contexts
 
     def by_shard(self, tree: ContextTree, shards: int) -> tuple[dict[int, bytes], np.ndarray]:
         """The paths that may meet a branch, packed for its shard, and their places in the order of the shards."""
-        lengths = self.lengths
-        if tree.branch_sieve is not None:
-            lengths = np.zeros_like(lengths)
-            for step, (rows, contexts) in enumerate(self.steps(tree)):
-                lengths[rows] += (lengths[rows] == step) & tree.branch_sieve.passes(contexts)
+        lengths = self.lengths if tree.branch_sieve is None else self._lengths_while(tree, tree.branch_sieve.passes)
         rows = np.flatnonzero(lengths)
-        branches = chain_hash(tree.hashes[self.states[rows]], self.words[self._starts[rows]])
-        shard_of = (branches % shards).astype(np.min_scalar_type(shards))
+        shard_of = (self._branches(tree, rows) % shards).astype(np.min_scalar_type(shards))
         order = np.argsort(shard_of, kind="stable")
         rows, shard_of = rows[order], shard_of[order]
         runs = pairwise(run_bounds(shard_of))
-        return {int(shard_of[first]): self.select(rows[first:end], lengths).pack() for first, end in runs}, rows
+        return {int(shard_of[first]): self.select(rows[first:end], lengths).pack(tree) for first, end in runs}, rows
 
-    def trunk_counts(self) -> Counts:
-        """How often each token follows each context of the trunk."""
-        tokens, token_of = factorize(self.tokens)
-        return Counts(tokens, *tally_pairs(token_of, self.states))
+    def trunk_counts(self, tree: ContextTree) -> tuple[Counts, np.ndarray]:
+        """The paths whose token recurs in their branch: how often it follows each context of the trunk, and their rows.
+
+        Only these need a probability from the trunk. Any other token, once left out, is unseen all through the branch,
+        so each context scales its probability by a factor that does not depend on it.
+        """
+        _, pair_of = factorize_hashes(chain_hash(self._branches(tree, EVERYWHERE), self.tokens))
+        rows = np.flatnonzero(np.bincount(pair_of)[pair_of] > 1)
+        tokens, token_of = factorize(self.tokens[rows])
+        return Counts(tokens, *tally_pairs(token_of, self.states[rows])), rows
 
     def tested(self, tree: ContextTree, min_count: int) -> "Paths":
         """Of all paths into some branches, the parts in contexts that occur ``min_count`` times."""
-        lengths = np.zeros_like(self.lengths)
-        for step, (rows, contexts) in enumerate(self.steps(tree)):
-            alive = lengths[rows] == step
-            _, context_of = factorize(contexts[alive])
-            lengths[rows[alive]] += np.bincount(context_of)[context_of] >= min_count
+
+        def frequent(contexts: np.ndarray) -> np.ndarray:
+            _, context_of = factorize_hashes(contexts)
+            return (np.bincount(context_of) >= min_count)[context_of]
+
+        lengths = self._lengths_while(tree, frequent)
         return self.select(np.flatnonzero(lengths), lengths)
 
     def retained(self, tree: ContextTree, in_trunk: np.ndarray, discount: float, min_divergence: float) -> "Paths":
@@ -105,14 +116,17 @@ class Paths:
 
         ``in_trunk`` has the probability of each entry of ``trunk_counts``, with one occurrence left out.
         """
-        asked = self.trunk_counts()
-        trunk_entries = asked.entries_of(self.tokens, self.states)
-        probabilities, token_of, levels = in_trunk[trunk_entries], asked.token_of[trunk_entries], []
+        (asked, recurring), probabilities, levels = self.trunk_counts(tree), np.ones(len(self.tokens)), []
+        trunk_entries = asked.entries_of(self.tokens[recurring], self.states[recurring])
+        token_of = np.full(len(self.tokens), -1)
+        probabilities[recurring], token_of[recurring] = in_trunk[trunk_entries], asked.token_of[trunk_entries]
         for rows, contexts in self.steps(tree):
-            _, context_of = factorize(contexts)
-            entries, entry_of = factorize(context_of.astype(np.int64) << 32 | token_of[rows])
-            counts, totals = np.bincount(entry_of)[entry_of] - 1, np.bincount(context_of)[context_of] - 1
-            kinds, shorter = np.bincount(entries >> 32)[context_of] - (counts == 0), probabilities[rows]
+            (hashes, context_of), recurs = factorize_hashes(contexts), token_of[rows] >= 0
+            entries, entry_of = factorize(context_of[recurs].astype(np.int64) << 32 | token_of[rows[recurs]])
+            counts, totals = np.zeros(len(rows), np.int64), np.bincount(context_of)[context_of] - 1
+            counts[recurs] = np.bincount(entry_of)[entry_of] - 1
+            followers = np.bincount(np.concatenate([entries >> 32, context_of[~recurs]]), minlength=len(hashes))
+            kinds, shorter = followers[context_of] - (counts == 0), probabilities[rows]
             probabilities[rows] = own = smoothed(counts, totals, kinds, shorter, discount)
             levels.append((rows, context_of, np.bincount(context_of, np.log(own / shorter)) >= min_divergence))
         lengths = np.zeros_like(self.lengths)
@@ -121,14 +135,20 @@ class Paths:
             lengths[rows] += chosen[context_of]
         return self.select(np.flatnonzero(lengths), lengths)
 
+    def _branches(self, tree: ContextTree, rows: np.ndarray | slice) -> np.ndarray:
+        return chain_hash(tree.hashes[self.states[rows]], self.words[self._starts[rows]])
+
+    def _lengths_while(self, tree: ContextTree, passes: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        lengths = np.zeros_like(self.lengths)
+        for length, (rows, _) in enumerate(self.steps(tree, passes), 1):
+            lengths[rows] = length
+        return lengths
+
     @cached_property
     def _starts(self) -> np.ndarray:
         return bounds_of(self.lengths)[:-1]
 
 
-NO_PATHS = Paths(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))
-
-
 @dataclass(frozen=True)
 class Branches:
     """One shard's contexts by ascending hash, and the ``counts`` of the tokens that followed them."""
@@ -140,9 +160,16 @@ class Branches:
     def of(cls, paths: Paths, tree: ContextTree) -> "Branches":
         """From all occurrences of the contexts; there must be some."""
         rows, contexts = map(np.concatenate, zip(*paths.steps(tree), strict=True))
-        (hashes, context_of), (tokens, token_of) = factorize(contexts), factorize(paths.tokens)
+        (hashes, context_of), (tokens, token_of) = factorize_hashes(contexts), factorize(paths.tokens)
         return cls(hashes, Counts(tokens, *tally_pairs(token_of[rows], context_of)))
 
+    @classmethod
+    def merged(cls, parts: "list[Branches]") -> "Branches":
+        """Several sets of branches as one."""
+        hashes = np.sort(np.concatenate([part.hashes for part in parts]))
+        counts = [replace(part.counts, contexts=locate(hashes, part.hashes)[part.counts.contexts]) for part in parts]
+        return cls(hashes, Counts.merged(counts))
+
     def weights(self, paths: Paths, tree: ContextTree, discount: float) -> tuple[np.ndarray, np.ndarray]:
         """Each token's probability is the first weight, plus the second times its probability in the trunk."""
         own, inherited = np.zeros(len(paths.tokens)), np.ones(len(paths.tokens))

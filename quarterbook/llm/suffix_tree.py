@@ -25,6 +25,7 @@ from quarterbook.llm.texts import Texts
 ROOT = 0
 END = np.uint64(0)
 EMPTY_CONTEXT = np.uint64(1)
+EVERYWHERE = slice(None)
 
 
 @dataclass(frozen=True)
@@ -40,9 +41,21 @@ class Tokens:
         words = texts.lower().words()
         return cls(np.insert(words.hashes(), words.bounds[1:], END), words.counts + 1)
 
-    def empty_contexts(self) -> tuple[np.ndarray, np.ndarray]:
-        """All places, each with the hash of the context of no tokens."""
-        return np.arange(len(self.hashes)), np.full(len(self.hashes), EMPTY_CONTEXT)
+    @classmethod
+    def unpack(cls, packed: bytes) -> "Tokens":
+        """The inverse of ``pack``."""
+        gaps, codes, counts = unpack_arrays(packed)
+        return cls(np.cumsum(gaps.view(np.uint64))[codes], counts)
+
+    def pack(self) -> bytes:
+        """As one compressed value."""
+        distinct, codes = factorize(self.hashes)
+        return pack_arrays(np.diff(distinct, prepend=END), codes, self.counts)
+
+    def empty_contexts(self, wanted: np.ndarray | slice = EVERYWHERE) -> tuple[np.ndarray, np.ndarray]:
+        """The wanted places, each with the hash of the context of no tokens."""
+        places = np.arange(len(self.hashes))[wanted]
+        return places, np.full(len(places), EMPTY_CONTEXT)
 
     def extend(self, places: np.ndarray, contexts: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
         """Lengthen contexts to ``depth`` tokens: the places whose text reaches so far back, their old and new hash."""
@@ -52,12 +65,43 @@ class Tokens:
         return places, contexts, chain_hash(contexts, self.hashes[places - depth])
 
 
+@dataclass(frozen=True)
+class Lexicon:
+    """Short codes for the hashes of frequent ``words``, which so cost little even in a small message."""
+
+    words: np.ndarray
+
+    def encode(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each hash's code, or 0 if it has none, and those hashes that have none."""
+        codes = self._slots[(hashes & (len(self._slots) - 1)).view(np.int64)]
+        codes *= self._by_code[codes] == hashes
+        return codes, hashes[codes == 0]
+
+    def decode(self, codes: np.ndarray, uncoded: np.ndarray) -> np.ndarray:
+        """The inverse of ``encode``."""
+        hashes = self._by_code[codes]
+        hashes[codes == 0] = uncoded.view(np.uint64)
+        return hashes
+
+    @cached_property
+    def _by_code(self) -> np.ndarray:
+        return np.append(END, self.words)
+
+    @cached_property
+    def _slots(self) -> np.ndarray:
+        slots = np.zeros(8 << len(self.words).bit_length(), np.int32)
+        taken, first = np.unique(self.words & (len(slots) - 1), return_index=True)
+        slots[taken] = first + 1
+        return slots
+
+
 @dataclass(frozen=True)
 class ContextTree:
     """The trunk's contexts by number, the ``ROOT`` first. A context's parent is its suffix: itself less its oldest token.
 
     ``totals`` and ``kinds`` say how many tokens, and how many different ones, followed each in training. Rarer
     contexts of up to ``max_depth`` tokens lie in branches; once these are trained, all pass the ``branch_sieve``.
+    The ``lexicon`` has the words that are contexts of the trunk, the most frequent first.
     """
 
     hashes: np.ndarray
@@ -67,19 +111,20 @@ class ContextTree:
     kinds: np.ndarray
     retained: np.ndarray
     max_depth: int
+    lexicon: Lexicon
     branch_sieve: Sieve | None = None
 
-    def states(self, tokens: Tokens) -> np.ndarray:
-        """For each token, the longest retained context that is a suffix of what precedes it."""
+    def states(self, tokens: Tokens, wanted: np.ndarray | slice = EVERYWHERE) -> np.ndarray:
+        """For each wanted token, the longest retained context that is a suffix of what precedes it."""
         states = np.full(len(tokens.hashes), ROOT)
-        places, contexts = tokens.empty_contexts()
+        places, contexts = tokens.empty_contexts(wanted)
         for depth in range(1, self.depths.max() + 1):
             places, _, contexts = tokens.extend(places, contexts, depth)
             level = np.flatnonzero(self.retained & (self.depths == depth))
             found = pc.index_in(contexts, pa.array(self.hashes[level])).fill_null(-1).to_numpy()
             places, contexts = places[found >= 0], contexts[found >= 0]
             states[places] = level[found[found >= 0]]
-        return states
+        return states[wanted]
 
     def with_suffixes(self, chosen: np.ndarray) -> np.ndarray:
         """A mask of contexts, widened by the root and all their suffixes."""

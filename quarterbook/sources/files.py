@@ -4,6 +4,8 @@ import fnmatch
 import json
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,6 +84,17 @@ def temporary_child(spark: SparkSession, folder: str, purpose: str) -> str:
     return path
 
 
+@contextmanager
+def short_lived_child(spark: SparkSession, folder: str, purpose: str) -> Iterator[str]:
+    """A new, unique folder inside another, made for a ``with`` block and removed at its end."""
+    made = temporary_child(spark, folder, purpose)
+    try:
+        yield made
+    finally:
+        file_system, hadoop_path = _locate(spark, made)
+        file_system.delete(hadoop_path, True)
+
+
 class RecordLog:
     """An append-only log of small JSON records in a folder, kept by one process at a time.
 

@@ -5,10 +5,13 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.sources.files import child, qualified, temporary_child, write_parquet
+from quarterbook.session import sql_settings
+from quarterbook.sources.files import child, qualified, short_lived_child, temporary_child, write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -50,6 +53,19 @@ def spill(rows: DataFrame) -> DataFrame:
     return write_parquet(rows, temporary_child(spark, scratch_root(spark), "spill"))
 
 
+@contextmanager
+def spilled(rows: DataFrame) -> Iterator[DataFrame]:
+    """``spill`` for a table that is needed only inside a ``with`` block, and frees its space afterwards."""
+    spark = rows.sparkSession
+    with short_lived_child(spark, scratch_root(spark), "spill") as path:
+        yield write_parquet(rows, path)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside a ``with`` block, Spark frees an action's shuffle files when it ends, not at some garbage collection."""
+    return sql_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def _temporary_folder(master: str) -> str:
     if master != "local" and not master.startswith(("local[", "local-cluster[")):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")

@@ -1,16 +1,20 @@
 """The probabilistic suffix tree against one made of dictionaries."""
 
 import math
+import os
 import random
+import time
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from quarterbook.llm import lm_scoring, sieve
-from quarterbook.llm.arrays import unpack_arrays
-from quarterbook.llm.suffix_tree import Tokens
+from quarterbook.llm.arrays import factorize_hashes, mix, unpack_arrays
+from quarterbook.llm.suffix_tree import Lexicon, Tokens
 from quarterbook.llm.texts import Texts
+from quarterbook.sources import files, scratch
 from tests.llm.samples import ODD_TEXTS, by_id, documents, lowered_words, prose
 
 DISCOUNT = 0.9
@@ -105,6 +109,51 @@ def test_branches_score_as_the_trunk_does_even_behind_a_full_sieve(spark, monkey
         assert rows[doc_id][1:] == pytest.approx(plain.scores(text), rel=1e-6)
 
 
+def shuffle_files(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {name for top in folders for _, _, names in os.walk(top) for name in names if name.startswith("shuffle_")}
+
+
+def test_waves_give_the_same_scores_and_free_their_files(spark, monkeypatch):
+    training = [*patterned_texts(80, 1), *ODD_TEXTS[:-1]]
+    texts, plain = [*training, *patterned_texts(20, 2)], PlainTree(training)
+    monkeypatch.setattr(lm_scoring, "WAVE_TOKENS", 100)
+    monkeypatch.setattr(lm_scoring, "MAX_WAVES", 2)
+    root = scratch.scratch_root(spark)
+    old_tables = set(files.matching(spark, root, "spill-*"))
+    model = lm_scoring.train_suffix_tree(documents(spark, training), trunk_share=0.1)
+    assert model.tree.retained.sum() < retained_contexts(model) == len(plain.retained)
+
+    old_shuffles = shuffle_files(spark)
+    scores = lm_scoring.score_texts(documents(spark, texts, partitions=4), model)
+    rows = sorted(scores.collect())
+    assert [row.doc_id for row in rows] == list(range(len(texts)))
+    for row, text in zip(rows, texts, strict=True):
+        assert row[1:] == pytest.approx(plain.scores(text), rel=1e-6)
+
+    in_use = {path.split("/")[-2] for table in (model.counts, model.branches, scores) for path in table.inputFiles()}
+    assert set(files.matching(spark, root, "spill-*")) - old_tables == in_use
+    deadline = time.monotonic() + 10
+    while shuffle_files(spark) - old_shuffles and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files(spark) - old_shuffles
+
+
+@pytest.mark.parametrize("words", [[], [7, 0, 7 + 2**40]])
+def test_the_lexicon_restores_words_that_it_lacks_or_that_share_a_slot(words):
+    lexicon, hashes = Lexicon(np.array(words, np.uint64)), np.array([0, 7, 7 + 2**40, 2**64 - 1, 7], np.uint64)
+    codes, uncoded = lexicon.encode(hashes)
+    assert len(uncoded) == (2 if words else 5)
+    assert lexicon.decode(codes, uncoded).tolist() == hashes.tolist()
+
+
+def test_hashes_that_differ_only_in_their_low_bits_stay_apart():
+    numbers = np.random.default_rng(3).integers(0, 200, 1000).astype(np.uint64)
+    for hashes in (np.concatenate([numbers, mix(numbers), mix(numbers) ^ 1]), numbers[:0]):
+        distinct, places = factorize_hashes(hashes)
+        assert distinct.tolist() == sorted(set(hashes.tolist())) and distinct[places].tolist() == hashes.tolist()
+
+
 def test_probabilities_sum_to_one():
     plain = PlainTree(patterned_texts(30, 1))
     for context in plain.retained:
