@@ -7,6 +7,7 @@ import pyarrow as pa
 import zstandard
 
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_BY_WIDTH = ("<u1", "<u1", "<u2", "<u4", "<u4", "<u8", "<u8", "<u8", "<u8")
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -69,6 +70,21 @@ def tally_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.nd
     return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
+def sort_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of pairs of integers from 0 to 2**31, and the bounds of the runs of equal pairs in it."""
+    keys, place_bits = major.astype(np.int64), len(major).bit_length()
+    keys <<= int(minor.max(initial=0)).bit_length()
+    keys |= minor
+    if int(keys.max(initial=0)).bit_length() + place_bits > 63:
+        order = np.argsort(keys, kind="stable")
+        return order, run_bounds(keys[order])
+    # Sorting keys that carry their place is several times faster than argsort.
+    keys <<= place_bits
+    keys |= np.arange(len(keys))
+    keys.sort()
+    return keys & (2**place_bits - 1), run_bounds(keys >> place_bits)
+
+
 def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in ascending order, and each value's place among them. Fast when values repeat."""
     encoded = pa.array(values).dictionary_encode()
@@ -126,14 +142,19 @@ def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
 def pack_arrays(*arrays: np.ndarray) -> bytes:
     """Arrays of unsigned integers as one compressed value, for a shuffle that moves blocks in place of rows.
 
-    Each array is stored byte plane by byte plane, without the planes that are all zero.
+    Each array is stored byte plane by byte plane, without the planes that are all zero. One that needs all eight
+    holds hashes or the like, which do not compress, and is stored as it is.
     """
     compressor, header, planes = zstandard.ZstdCompressor(level=1), [len(arrays)], []
     for values in arrays:
         width = (int(values.max(initial=0)).bit_length() + 7) // 8
-        columns = values.astype("<u8").view(np.uint8).reshape(-1, 8)
-        own = [compressor.compress(columns[:, plane].tobytes()) for plane in range(width)]
-        header += [len(values), *map(len, own), *[0] * (8 - width)]
+        narrow = np.ascontiguousarray(values, _BY_WIDTH[width])
+        if width == 8:
+            own = [narrow.tobytes()]
+        else:
+            columns = narrow.view(np.uint8).reshape(-1, narrow.itemsize)
+            own = [compressor.compress(columns[:, plane].copy()) for plane in range(width)]
+        header += [len(values), width, *map(len, own), *[0] * (7 - len(own))]
         planes += own
     return b"".join([np.array(header, "<u4").tobytes(), *planes])
 
@@ -141,13 +162,16 @@ def pack_arrays(*arrays: np.ndarray) -> bytes:
 def unpack_arrays(packed: bytes) -> list[np.ndarray]:
     """The arrays that ``pack_arrays`` was given, as signed 64-bit integers with the same bits."""
     header = np.frombuffer(packed, "<u4", 9 * int.from_bytes(packed[:4], "little"), offset=4).reshape(-1, 9)
-    decompressor, place, arrays = zstandard.ZstdDecompressor(), 4 + header.nbytes, []
-    for length, *sizes in header.tolist():
-        columns = np.zeros((length, 8), np.uint8)
-        for plane, size in enumerate(filter(None, sizes)):
-            columns[:, plane] = np.frombuffer(decompressor.decompress(packed[place : place + size]), np.uint8)
-            place += size
-        arrays.append(columns.view("<i8").ravel())
+    decompressor, rest, arrays = zstandard.ZstdDecompressor(), memoryview(packed)[4 + header.nbytes :], []
+    for length, width, *sizes in header.tolist():
+        if width == 8:
+            narrow, rest = np.frombuffer(rest, "<u8", length), rest[sizes[0] :]
+        else:
+            narrow = np.zeros(length, _BY_WIDTH[width])
+            columns = narrow.view(np.uint8).reshape(-1, narrow.itemsize)
+            for plane, size in enumerate(sizes[:width]):
+                columns[:, plane], rest = np.frombuffer(decompressor.decompress(rest[:size]), np.uint8), rest[size:]
+        arrays.append(narrow.astype(np.int64))
     return arrays
 
 

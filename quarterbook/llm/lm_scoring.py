@@ -24,15 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.llm.arrays import (
-    factorize,
     locate,
     owners_of,
     pack_arrays,
     records,
     run_bounds,
+    sort_pairs,
     tally_pairs,
     unpack_arrays,
 )
+from quarterbook.llm.hash_tables import group_keys
 from quarterbook.llm.sieve import Sieve
 from quarterbook.llm.suffix_branches import Branches, Paths
 from quarterbook.llm.suffix_tree import EMPTY_CONTEXT, NO_COUNTS, ROOT, ContextTree, Counts, Lexicon, Tokens
@@ -131,7 +132,7 @@ def _token_blocks(docs: DataFrame) -> DataFrame:
         slices = ((batch, *found) for batch in batches for found in text_slices(batch["text"], BLOCK_BYTES))
         for block, (batch, rows, texts) in enumerate(slices, TaskContext.get().partitionId() << 32):
             tokens, doc_ids = Tokens.of(texts), batch["doc_id"][rows].to_pylist()
-            yield {"block": [block], "doc_ids": [doc_ids], "n_tokens": [len(tokens.hashes)], "tokens": [tokens.pack()]}
+            yield {"block": [block], "doc_ids": [doc_ids], "n_tokens": [len(tokens.codes)], "tokens": [tokens.pack()]}
 
     texts = docs.select(F.col("doc_id").cast("long"), clean_text().alias("text"))
     return map_batches(texts, cut, "block long, doc_ids array<long>, n_tokens long, tokens binary")
@@ -146,7 +147,7 @@ def _score_blocks(blocks: DataFrame, model: SuffixTreeModel, shared: Broadcast)
             yield _questions(row["block"], row["doc_ids"], Tokens.unpack(row["tokens"]), shared.value, shards)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for _, messages in groupby(records(batches, step=1), itemgetter("shard")):
+        for _, messages in groupby(_branch_records(batches), itemgetter("shard")):
             known, branches = NO_COUNTS, Branches(NO_COUNTS.tokens, NO_COUNTS)
             for message in messages:
                 if message["contexts"] is not None:
@@ -184,25 +185,15 @@ def _trunk_contexts(blocks: DataFrame, max_depth: int, trunk_share: float, min_c
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for tokens in _blocks(batches):
-            places, contexts = tokens.empty_contexts()
-            parents = contexts
-            for depth in range(max_depth + 1):
-                if depth:
-                    places, parents, contexts = tokens.extend(places, contexts, depth)
-                kinds = pa.array(contexts).dictionary_encode().indices.to_numpy()
-                counts = np.bincount(kinds)
-                frequent = counts >= trunk_share / 2 * len(tokens.hashes)
-                example = np.empty(len(counts), np.int64)
-                example[kinds] = np.arange(len(kinds))
-                words = tokens.hashes[places[example[frequent]] - 1].view(np.int64)
+            levels = tokens.frequent_contexts(max_depth, trunk_share / 2 * len(tokens.codes))
+            for depth, (contexts, parents, words, counts) in enumerate(levels):
                 yield {
-                    "context": contexts[example[frequent]].view(np.int64),
-                    "parent": parents[example[frequent]].view(np.int64),
-                    "depth": np.full(frequent.sum(), depth),
-                    "word": words if depth == 1 else np.zeros_like(words),
-                    "count": counts[frequent],
+                    "context": contexts.view(np.int64),
+                    "parent": parents.view(np.int64),
+                    "depth": np.full(len(counts), depth),
+                    "word": words.view(np.int64) if depth == 1 else np.zeros_like(counts),
+                    "count": counts,
                 }
-                places, contexts = places[frequent[kinds]], contexts[frequent[kinds]]
 
     fields = "context long, parent long, depth int, word long, count long"
     reports = map_batches(blocks.select("tokens"), report, fields)
@@ -233,8 +224,8 @@ def _count_tokens(blocks: DataFrame, tree: ContextTree, shards: int) -> DataFram
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for tokens in _blocks(batches):
-            distinct, token_of = factorize(tokens.hashes)
-            yield _messages(Counts(distinct, *tally_pairs(token_of, shared.value.states(tokens))), {}, shards)
+            entries = tally_pairs(tokens.codes, shared.value.states(tokens))
+            yield _messages(Counts(tokens.vocabulary, *entries), {}, shards)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard, messages in groupby(records(batches, step=1), itemgetter("shard")):
@@ -269,7 +260,7 @@ def _measure_trunk(counts: DataFrame, tree: ContextTree, discount: float) -> tup
 def _tested_paths(
     blocks: DataFrame, tree: ContextTree, shards: int, min_count: int, wave: int, waves: int
 ) -> DataFrame:
-    """Each shard's ``paths`` that are to be tested in one wave.
+    """Each shard's ``paths`` that are to be tested in one wave, and the ``entries`` that will be ``asked`` for them.
 
     The last word of a context picks its wave. All contexts of a branch share that word, so no branch is divided.
     """
@@ -277,18 +268,18 @@ def _tested_paths(
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for tokens in _blocks(batches):
-            wanted = np.flatnonzero(np.roll(tokens.hashes, 1) % waves == wave)
-            paths = Paths.of(tokens, shared.value.states(tokens, wanted), shared.value, wanted)
-            packed, _ = paths.by_shard(shared.value, shards)
+            places = np.flatnonzero(np.roll((tokens.vocabulary % waves == wave).take(tokens.codes), 1))
+            packed, _ = Paths.by_shard(tokens, places, shared.value.states(tokens, places), shared.value, shards)
             yield {"shard": list(packed), "paths": list(packed.values())}
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard, messages in groupby(records(batches, step=1), itemgetter("shard")):
             tested = Paths.unpack(shared.value, *map(itemgetter("paths"), messages)).tested(shared.value, min_count)
-            yield {"shard": [shard], "paths": [tested.pack(shared.value)]}
+            (asked, entries), paths = tested.trunk_counts(shared.value), tested.pack(shared.value)
+            yield {"shard": [shard], "paths": [paths], "asked": [asked.pack()], "entries": [pack_arrays(entries)]}
 
     sent = map_batches(blocks.select("tokens"), send, fields).repartitionById(shards, "shard")
-    return map_batches(sent.sortWithinPartitions("shard"), merge, fields)
+    return map_batches(sent.sortWithinPartitions("shard"), merge, f"{fields}, asked binary, entries binary")
 
 
 def _grow_branches(
@@ -302,14 +293,13 @@ def _grow_branches(
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for row in records(batches, step=1):
-            asked, _ = Paths.unpack(shared.value, row["paths"]).trunk_counts(shared.value)
-            parts = _by_shard(asked, shards)
+            parts = _by_shard(Counts.unpack(row["asked"]), shards)
             bodies = [part.pack() for part in parts.values()]
             yield {"shard": list(parts), "sender": [row["shard"]] * len(parts), "body": bodies}
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard, messages in groupby(records(batches, step=1), itemgetter("shard")):
-            known = Counts.unpack(next(messages)["body"])
+            known = Counts.unpack(next(messages)["entries"])
             for message in messages:
                 asked = Counts.unpack(message["body"])
                 token_of = locate(known.tokens, asked.tokens)[asked.token_of]
@@ -318,26 +308,26 @@ def _grow_branches(
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard, messages in groupby(records(batches, step=1), itemgetter("shard")):
-            paths = Paths.unpack(shared.value, next(messages)["body"])
+            stored = next(messages)
+            paths, [entries] = Paths.unpack(shared.value, stored["paths"]), unpack_arrays(stored["entries"])
             in_trunk = np.frombuffer(b"".join(message["body"] for message in messages))
-            paths = paths.retained(shared.value, in_trunk, discount, min_divergence)
+            paths = paths.retained(shared.value, entries, in_trunk, discount, min_divergence)
             if len(paths.tokens):
                 yield _pack_branches(shard, Branches.of(paths, shared.value), paths.states)
 
     def delivered(messages: DataFrame, stored: DataFrame) -> DataFrame:
-        own = stored.toDF("shard", "body")
-        together = messages.unionByName(own, allowMissingColumns=True).repartitionById(shards, "shard")
+        together = messages.unionByName(stored, allowMissingColumns=True).repartitionById(shards, "shard")
         return together.sortWithinPartitions("shard", F.asc_nulls_first("sender"))
 
-    answers = map_batches(delivered(map_batches(tested, ask, fields), counts), answer, fields)
-    return map_batches(delivered(answers, tested), grow, _BRANCH_FIELDS)
+    answers = map_batches(delivered(map_batches(tested.select("shard", "asked"), ask, fields), counts), answer, fields)
+    return map_batches(delivered(answers, tested.drop("asked")), grow, _BRANCH_FIELDS)
 
 
 def _merge_branches(waves: list[DataFrame], shards: int) -> DataFrame:
     """The branches that the waves have grown, in one row per shard."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for shard, rows in groupby(records(batches, step=1), itemgetter("shard")):
+        for shard, rows in groupby(_branch_records(batches), itemgetter("shard")):
             parts, states = zip(*[(_unpack_branches(row), row["states"]) for row in rows], strict=True)
             yield _pack_branches(shard, Branches.merged(list(parts)), np.concatenate(states))
 
@@ -356,8 +346,15 @@ def _pack_branches(shard: int, branches: Branches, states: np.ndarray) -> Column
     }
 
 
+def _branch_records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """``records`` whose ``contexts``, a long list or null, stay in Arrow."""
+    for batch in batches:
+        for row, contexts in zip(records([batch.drop_columns("contexts")], step=1), batch["contexts"], strict=True):
+            yield row | {"contexts": contexts.values if contexts.is_valid else None}
+
+
 def _unpack_branches(row: dict) -> Branches:
-    return Branches(np.array(row["contexts"], np.int64).view(np.uint64), Counts.unpack(row["entries"]))
+    return Branches(row["contexts"].to_numpy().view(np.uint64), Counts.unpack(row["entries"]))
 
 
 def _sums_by_context(
@@ -369,7 +366,7 @@ def _sums_by_context(
     def sum_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for row in records(batches, step=1):
             shard = Counts.unpack(row["entries"])
-            contexts, places = factorize(shard.contexts)
+            contexts, places = group_keys(shard.contexts)
             cuts = np.append(np.unique(shard.token_of[::_MEASURE_ENTRIES]), len(shard.tokens))
             parts = [measure(shard.between(first, end), shared.value) for first, end in pairwise(cuts)]
             sums = {name: np.bincount(places, np.concatenate([part[name] for part in parts])) for name in names}
@@ -384,14 +381,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
     return (Tokens.unpack(row["tokens"]) for row in records(batches, step=1))
 
 
-def _tally(tokens: Tokens, states: np.ndarray, tree: ContextTree) -> tuple[Counts, np.ndarray]:
-    """A block's counts in the longest contexts, and the text of each occurrence in the order of these entries."""
-    distinct, token_of = factorize(tokens.hashes)
-    shape = len(distinct), len(tree.hashes), len(tokens.counts)
-    occurrences = np.sort(np.ravel_multi_index((token_of, states, owners_of(tokens.counts)), shape))
-    entries, owners = np.divmod(occurrences, shape[2])
-    bounds = run_bounds(entries)
-    return Counts(distinct, *np.divmod(entries[bounds[:-1]], shape[1]), np.diff(bounds)), owners
+def _tally(tokens: Tokens, states: np.ndarray) -> tuple[Counts, np.ndarray]:
+    """A block's counts in the longest contexts, and the place of each occurrence in the order of these entries."""
+    order, bounds = sort_pairs(tokens.codes, states)
+    firsts = order[bounds[:-1]]
+    return Counts(tokens.vocabulary, tokens.codes.take(firsts), states.take(firsts), np.diff(bounds)), order
 
 
 def _by_shard(counts: Counts, shards: int) -> dict[int, Counts]:
@@ -417,10 +411,12 @@ def _questions(block: int, doc_ids: list[int | None], tokens: Tokens, tree: Cont
     picked by the block's number, so that the shard of a frequent word is not sent all its occurrences.
     """
     states = tree.states(tokens)
-    counts, owners = _tally(tokens, states, tree)
-    paths, places = Paths.of(tokens, states, tree).by_shard(tree, shards)
-    path_entries, path_owners = counts.entries_of(tokens.hashes[places], states[places]), owners_of(tokens.counts)
-    carried, messages = pack_arrays(owners, path_entries, path_owners[places]), _messages(counts, paths, shards)
+    paths, places = Paths.by_shard(tokens, np.arange(len(states)), states, tree, shards)
+    counts, order = _tally(tokens, states)
+    owners, entries = owners_of(tokens.counts).astype(np.int32), np.empty(len(order), np.int32)
+    entries[order] = owners_of(counts.counts).astype(np.int32)
+    carried = pack_arrays(owners.take(order), entries.take(places), owners.take(places))
+    messages = _messages(counts, paths, shards)
     receivers = messages["shard"]
     carrier = receivers[hash((block, shards)) % len(receivers)]
     return messages | {
@@ -431,7 +427,7 @@ def _questions(block: int, doc_ids: list[int | None], tokens: Tokens, tree: Cont
 
 
 def _pack_floats(values: np.ndarray) -> bytes:
-    return pack_arrays(*factorize(values.view(np.uint64)))
+    return pack_arrays(*group_keys(values.view(np.uint64)))
 
 
 def _unpack_floats(packed: bytes) -> np.ndarray:
@@ -443,7 +439,7 @@ def _look_up(asked: Counts, known: Counts, tree: ContextTree, discount: float) -
     places = locate(known.tokens, asked.tokens)
     probabilities = known.probability(tree, places[asked.token_of], asked.contexts, discount)
     costs = np.rint(-np.log10(probabilities) / _COST_UNIT).astype(np.int64)
-    return pack_arrays(known.count(places, ROOT), np.bincount(asked.token_of), costs, asked.counts)
+    return pack_arrays(known.root_count(places), np.bincount(asked.token_of), costs, asked.counts)
 
 
 def _block_scores(answers: list[dict], tree: ContextTree) -> Columns:

@@ -11,14 +11,17 @@ MAX_WORDS = 2**21
 
 @dataclass(frozen=True)
 class Sieve:
-    """Lets all hashes of a set pass, and some others: the larger the set, the more of those."""
+    """Lets all hashes of a set pass, and some others: the larger the set, the more of those.
+
+    The number of ``words`` is a power of two.
+    """
 
     words: np.ndarray
 
     @classmethod
     def of(cls, hashes: DataFrame, words_per_hash: int = 4) -> "Sieve":
         """From a table with one column of 64-bit hashes."""
-        words = np.zeros(min(words_per_hash * hashes.count() + 1, MAX_WORDS), np.uint64)
+        words = np.zeros(min(2 ** (words_per_hash * hashes.count()).bit_length(), MAX_WORDS), np.uint64)
         by_word = hashes.toDF("hash").groupBy((F.shiftrightunsigned("hash", 6) % len(words)).alias("word"))
         table = by_word.agg(F.expr("bit_or(shiftleft(1L, int(hash & 63))) AS bits")).toArrow()
         words[table["word"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
@@ -26,4 +29,6 @@ class Sieve:
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
         """Whether each hash may be in the set."""
-        return (self.words[(hashes >> 6) % len(self.words)] >> (hashes & 63) & 1).astype(bool)
+        octets, places = self.words.astype("<u8", copy=False).view(np.uint8), hashes.view(np.int64) >> 3
+        places &= len(octets) - 1
+        return (octets.take(places) >> (hashes.astype(np.uint8) & 7) & 1).view(bool)

@@ -12,55 +12,82 @@ from itertools import pairwise
 import numpy as np
 
 from quarterbook.llm.arrays import (
-    bounds_of,
     chain_hash,
-    factorize,
     factorize_hashes,
     locate,
+    owners_of,
     pack_arrays,
-    ranges,
     run_bounds,
+    sort_pairs,
+    take,
     tally_pairs,
     unpack_arrays,
 )
-from quarterbook.llm.suffix_tree import EVERYWHERE, ContextTree, Counts, Tokens, smoothed
+from quarterbook.llm.hash_tables import HashIndex, group_keys, occurrences
+from quarterbook.llm.suffix_tree import ContextTree, Counts, Tokens, pair_keys, smoothed
 
 
 @dataclass(frozen=True)
 class Paths:
-    """Occurrences of ``tokens``, each with its context in the trunk and the ``words`` before that, nearest first."""
+    """Occurrences of ``tokens``, each with its context in the trunk and at least one of the words before that.
+
+    ``words`` has an array for each distance from the trunk, with one word for every path that reaches so far.
+    """
 
     tokens: np.ndarray
     states: np.ndarray
     lengths: np.ndarray
-    words: np.ndarray
+    words: list[np.ndarray]
 
     @classmethod
-    def of(
-        cls, tokens: Tokens, states: np.ndarray, tree: ContextTree, wanted: np.ndarray | slice = EVERYWHERE
-    ) -> "Paths":
-        """One for every wanted token, reaching back to the tree's greatest depth or to the start of the text."""
-        places, depths = np.arange(len(tokens.hashes))[wanted], tree.depths[states]
-        reach = places + 1 - np.repeat(bounds_of(tokens.counts)[:-1], tokens.counts)[wanted]
-        lengths = np.minimum(reach, tree.max_depth) - depths
-        return cls(tokens.hashes[wanted], states, lengths, tokens.hashes[-ranges(depths + 1 - places, lengths)])
+    def by_shard(
+        cls, tokens: Tokens, places: np.ndarray, states: np.ndarray, tree: ContextTree, shards: int
+    ) -> tuple[dict[int, bytes], np.ndarray]:
+        """The paths from some places that may meet a branch, packed for its shard, and their places in that order.
+
+        A path reaches back to the tree's greatest depth, to the start of the text, or as far as the sieve lets it.
+        """
+        hashes, reach, sieve = tokens.hashes, tokens.reach(tree.max_depth), tree.branch_sieve
+        depths = tree.depths.astype(reach.dtype).take(states)
+        lengths, nearest = reach.take(places) - depths, places - depths - 1
+        branches = chain_hash(tree.hashes.take(states), hashes.take(nearest, mode="wrap"))
+        rows = np.flatnonzero(lengths > 0 if sieve is None else (lengths > 0) & sieve.passes(branches))
+        if sieve is not None:
+            going, contexts = rows, branches[rows]
+            for step in range(1, tree.max_depth):
+                longer = np.flatnonzero(lengths[going] > step)
+                going = going[longer]
+                contexts = chain_hash(contexts[longer], hashes[nearest[going] - step])
+                lengths[going.compress(~sieve.passes(contexts))] = step
+        shard_of = ((branches[rows] >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
+        order = np.argsort(shard_of, kind="stable")
+        rows, shard_of, packed = rows[order], shard_of[order], {}
+        places, states, lengths, nearest = (values.take(rows) for values in (places, states, lengths, nearest))
+        for first, end in pairwise(run_bounds(shard_of)):
+            own = slice(first, end)
+            words = [hashes.take(nearest[own].compress(lengths[own] > step) - step) for step in range(tree.max_depth)]
+            packed[int(shard_of[first])] = cls(hashes.take(places[own]), states[own], lengths[own], words).pack(tree)
+        return packed, places
 
     @classmethod
     def unpack(cls, tree: ContextTree, *packed: bytes) -> "Paths":
         """The inverse of ``pack``; several values are joined."""
         parts = []
         for codes, uncoded, states, lengths in map(unpack_arrays, packed):
-            hashes, size = tree.lexicon.decode(codes, uncoded), len(states)
-            parts.append((hashes[:size], states.astype(np.int32), lengths.astype(np.int32), hashes[size:]))
-        return cls(*map(np.concatenate, zip(*parts, strict=True)))
+            lengths = lengths.astype(np.min_scalar_type(tree.max_depth))
+            cuts = np.cumsum([np.count_nonzero(lengths >= length) for length in range(tree.max_depth)])
+            parts.append((states.astype(np.int32), lengths, *np.split(tree.lexicon.decode(codes, uncoded), cuts)))
+        states, lengths, tokens, *words = map(np.concatenate, zip(*parts, strict=True)) if parts[1:] else parts[0]
+        return cls(tokens, states, lengths, words)
 
     def pack(self, tree: ContextTree) -> bytes:
         """As one compressed value."""
-        return pack_arrays(*tree.lexicon.encode(np.concatenate([self.tokens, self.words])), self.states, self.lengths)
+        return pack_arrays(*tree.lexicon.encode(np.concatenate([self.tokens, *self.words])), self.states, self.lengths)
 
-    def select(self, rows: np.ndarray, lengths: np.ndarray) -> "Paths":
-        """Some of the paths, each shortened to its entry in ``lengths``."""
-        words = self.words[ranges(self._starts[rows], lengths[rows])]
+    def shortened(self, lengths: np.ndarray) -> "Paths":
+        """Each path cut to its entry in ``lengths``, without those of which nothing is left."""
+        words = [own.compress(lengths.compress(self.lengths > step) > step) for step, own in enumerate(self.words)]
+        rows = np.flatnonzero(lengths > 0)
         return Paths(self.tokens[rows], self.states[rows], lengths[rows], words)
 
     def steps(
@@ -70,83 +97,63 @@ class Paths:
 
         A path ends before the first context that ``passes`` rejects.
         """
-        rows, contexts = np.arange(len(self.states)), tree.hashes[self.states]
-        for step in range(self.lengths.max(initial=0)):
-            longer = self.lengths[rows] > step
-            rows = rows[longer]
-            contexts = chain_hash(contexts[longer], self.words[self._starts[rows] + step])
+        rows, contexts = np.arange(len(self.states)), tree.hashes.take(self.states)
+        for step, words in enumerate(self.words[: self.lengths.max(initial=0)]):
+            if step:
+                longer = np.flatnonzero(self.lengths[rows] > step)
+                rows, contexts = rows[longer], contexts[longer]
+            if len(rows) < len(words):
+                words = words[np.cumsum(self.lengths > step)[rows] - 1]
+            contexts = chain_hash(contexts, words)
             if passes:
-                passed = passes(contexts)
+                passed = np.flatnonzero(passes(contexts))
                 rows, contexts = rows[passed], contexts[passed]
             yield rows, contexts
 
-    def by_shard(self, tree: ContextTree, shards: int) -> tuple[dict[int, bytes], np.ndarray]:
-        """The paths that may meet a branch, packed for its shard, and their places in the order of the shards."""
-        lengths = self.lengths if tree.branch_sieve is None else self._lengths_while(tree, tree.branch_sieve.passes)
-        rows = np.flatnonzero(lengths)
-        shard_of = (self._branches(tree, rows) % shards).astype(np.min_scalar_type(shards))
-        order = np.argsort(shard_of, kind="stable")
-        rows, shard_of = rows[order], shard_of[order]
-        runs = pairwise(run_bounds(shard_of))
-        return {int(shard_of[first]): self.select(rows[first:end], lengths).pack(tree) for first, end in runs}, rows
-
     def trunk_counts(self, tree: ContextTree) -> tuple[Counts, np.ndarray]:
-        """The paths whose token recurs in their branch: how often it follows each context of the trunk, and their rows.
+        """The paths whose token recurs in their branch: how often it follows each context of the trunk, and each
+        path's entry there, numbered from 1; the other paths have 0.
 
         Only these need a probability from the trunk. Any other token, once left out, is unseen all through the branch,
         so each context scales its probability by a factor that does not depend on it.
         """
-        _, pair_of = factorize_hashes(chain_hash(self._branches(tree, EVERYWHERE), self.tokens))
-        rows = np.flatnonzero(np.bincount(pair_of)[pair_of] > 1)
-        tokens, token_of = factorize(self.tokens[rows])
-        return Counts(tokens, *tally_pairs(token_of, self.states[rows])), rows
+        branches = chain_hash(tree.hashes.take(self.states), self.words[0])
+        rows, entries = np.flatnonzero(occurrences(chain_hash(branches, self.tokens)) > 1), np.zeros_like(self.states)
+        (tokens, token_of), states = _ascending(self.tokens[rows]), self.states[rows]
+        order, bounds = sort_pairs(token_of, states)
+        firsts, counts = order[bounds[:-1]], np.diff(bounds)
+        entries[rows[order]] = owners_of(counts) + 1
+        return Counts(tokens, token_of[firsts], states[firsts], counts), entries
 
     def tested(self, tree: ContextTree, min_count: int) -> "Paths":
         """Of all paths into some branches, the parts in contexts that occur ``min_count`` times."""
+        lengths = np.zeros_like(self.lengths)
+        for length, (rows, _) in enumerate(self.steps(tree, lambda contexts: occurrences(contexts) >= min_count), 1):
+            lengths[rows] = length
+        return self.shortened(lengths)
 
-        def frequent(contexts: np.ndarray) -> np.ndarray:
-            _, context_of = factorize_hashes(contexts)
-            return (np.bincount(context_of) >= min_count)[context_of]
-
-        lengths = self._lengths_while(tree, frequent)
-        return self.select(np.flatnonzero(lengths), lengths)
-
-    def retained(self, tree: ContextTree, in_trunk: np.ndarray, discount: float, min_divergence: float) -> "Paths":
+    def retained(
+        self, tree: ContextTree, entries: np.ndarray, in_trunk: np.ndarray, discount: float, min_divergence: float
+    ) -> "Paths":
         """Of all paths into some branches, the parts in contexts that diverge enough or are suffixes of such.
 
-        ``in_trunk`` has the probability of each entry of ``trunk_counts``, with one occurrence left out.
+        ``in_trunk`` has the probability of each of the ``entries`` of ``trunk_counts``, with one occurrence left out.
         """
-        (asked, recurring), probabilities, levels = self.trunk_counts(tree), np.ones(len(self.tokens)), []
-        trunk_entries = asked.entries_of(self.tokens[recurring], self.states[recurring])
-        token_of = np.full(len(self.tokens), -1)
-        probabilities[recurring], token_of[recurring] = in_trunk[trunk_entries], asked.token_of[trunk_entries]
+        probabilities, levels = np.append(1.0, in_trunk).take(entries), []
         for rows, contexts in self.steps(tree):
-            (hashes, context_of), recurs = factorize_hashes(contexts), token_of[rows] >= 0
-            entries, entry_of = factorize(context_of[recurs].astype(np.int64) << 32 | token_of[rows[recurs]])
-            counts, totals = np.zeros(len(rows), np.int64), np.bincount(context_of)[context_of] - 1
-            counts[recurs] = np.bincount(entry_of)[entry_of] - 1
-            followers = np.bincount(np.concatenate([entries >> 32, context_of[~recurs]]), minlength=len(hashes))
-            kinds, shorter = followers[context_of] - (counts == 0), probabilities[rows]
-            probabilities[rows] = own = smoothed(counts, totals, kinds, shorter, discount)
+            (hashes, context_of), recurs = group_keys(contexts), np.flatnonzero(entries[rows] > 0)
+            pairs, pair_of = group_keys(pair_keys(context_of[recurs], entries[rows[recurs]]))
+            counts, repeats, totals = np.zeros(len(rows)), np.bincount(pair_of) - 1, np.bincount(context_of)
+            counts[recurs] = repeats[pair_of]
+            followers = totals - np.bincount(pairs >> 32, repeats, len(hashes))
+            kinds, shorter = followers.take(context_of) - (counts == 0), probabilities[rows]
+            probabilities[rows] = own = smoothed(counts, (totals - 1.0).take(context_of), kinds, shorter, discount)
             levels.append((rows, context_of, np.bincount(context_of, np.log(own / shorter)) >= min_divergence))
         lengths = np.zeros_like(self.lengths)
         for rows, context_of, chosen in reversed(levels):
-            chosen[context_of[lengths[rows] > 0]] = True
-            lengths[rows] += chosen[context_of]
-        return self.select(np.flatnonzero(lengths), lengths)
-
-    def _branches(self, tree: ContextTree, rows: np.ndarray | slice) -> np.ndarray:
-        return chain_hash(tree.hashes[self.states[rows]], self.words[self._starts[rows]])
-
-    def _lengths_while(self, tree: ContextTree, passes: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        lengths = np.zeros_like(self.lengths)
-        for length, (rows, _) in enumerate(self.steps(tree, passes), 1):
-            lengths[rows] = length
-        return lengths
-
-    @cached_property
-    def _starts(self) -> np.ndarray:
-        return bounds_of(self.lengths)[:-1]
+            chosen[context_of.compress(lengths[rows] > 0)] = True
+            lengths[rows] += chosen.take(context_of)
+        return self.shortened(lengths)
 
 
 @dataclass(frozen=True)
@@ -160,7 +167,7 @@ class Branches:
     def of(cls, paths: Paths, tree: ContextTree) -> "Branches":
         """From all occurrences of the contexts; there must be some."""
         rows, contexts = map(np.concatenate, zip(*paths.steps(tree), strict=True))
-        (hashes, context_of), (tokens, token_of) = factorize_hashes(contexts), factorize(paths.tokens)
+        (hashes, context_of), (tokens, token_of) = _ascending(contexts), _ascending(paths.tokens)
         return cls(hashes, Counts(tokens, *tally_pairs(token_of[rows], context_of)))
 
     @classmethod
@@ -173,15 +180,29 @@ class Branches:
     def weights(self, paths: Paths, tree: ContextTree, discount: float) -> tuple[np.ndarray, np.ndarray]:
         """Each token's probability is the first weight, plus the second times its probability in the trunk."""
         own, inherited = np.zeros(len(paths.tokens)), np.ones(len(paths.tokens))
-        token_of, (totals, kinds) = locate(self.counts.tokens, paths.tokens), self._sizes
+        (context_index, token_index, entry_index), (totals, kinds) = self._indexes, self._sizes
+        token_of = token_index.locate(paths.tokens)
         for rows, hashes in paths.steps(tree):
-            contexts = locate(self.hashes, hashes)
+            contexts = context_index.locate(hashes)
             rows, contexts = rows[contexts >= 0], contexts[contexts >= 0]
-            counts = self.counts.count(token_of[rows], contexts)
-            own[rows] = smoothed(counts, totals[contexts], kinds[contexts], own[rows], discount)
-            inherited[rows] *= discount * kinds[contexts] / totals[contexts]
+            counts = take(self.counts.counts, entry_index.locate(pair_keys(token_of[rows], contexts)))
+            total, followers = totals.take(contexts), kinds.take(contexts)
+            own[rows] = smoothed(counts, total, followers, own[rows], discount)
+            inherited[rows] *= discount * followers / total
         return own, inherited
 
+    @cached_property
+    def _indexes(self) -> list[HashIndex]:
+        entries = pair_keys(self.counts.token_of, self.counts.contexts)
+        return [HashIndex(keys) for keys in (self.hashes, self.counts.tokens, entries)]
+
     @cached_property
     def _sizes(self) -> tuple[np.ndarray, np.ndarray]:
         return np.bincount(self.counts.contexts, self.counts.counts), np.bincount(self.counts.contexts)
+
+
+def _ascending(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``factorize_hashes`` that sorts only the distinct ones."""
+    distinct, groups = group_keys(hashes)
+    distinct, places = factorize_hashes(distinct)
+    return distinct, places.take(groups)

@@ -1,68 +1,97 @@
 """The parts of a probabilistic suffix tree that one task holds: its trunk, and one shard of the trunk's counts."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from quarterbook.llm.arrays import (
+    binary_parts,
     bounds_of,
     chain_hash,
-    factorize,
+    factorize_hashes,
     locate,
+    mix,
     owners_of,
     pack_arrays,
     run_bounds,
-    run_sums,
     take,
     unpack_arrays,
 )
+from quarterbook.llm.hash_tables import HashIndex, group_keys
 from quarterbook.llm.sieve import Sieve
 from quarterbook.llm.texts import Texts
 
 ROOT = 0
 END = np.uint64(0)
 EMPTY_CONTEXT = np.uint64(1)
-EVERYWHERE = slice(None)
 
 
 @dataclass(frozen=True)
 class Tokens:
-    """The hashed words of some texts, each text closed by ``END``, which so also comes before every first word."""
+    """The words of some texts as ``codes`` into their ascending hashes, the ``vocabulary``; ``counts`` are per text.
 
-    hashes: np.ndarray
+    Each text is closed by ``END``, which so also comes before every first word.
+    """
+
+    vocabulary: np.ndarray
+    codes: np.ndarray
     counts: np.ndarray
 
     @classmethod
     def of(cls, texts: Texts) -> "Tokens":
         """From texts, with A to Z in lower case."""
-        words = texts.lower().words()
-        return cls(np.insert(words.hashes(), words.bounds[1:], END), words.counts + 1)
+        # With white space at its end and none at its start, a text splits into its words and one empty word.
+        empty, space = pa.array(["", " "], pa.large_string())
+        closed = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(pc.ascii_lower(texts.arrow()), empty, space))
+        split = pc.ascii_split_whitespace(closed)
+        keys, codes = group_keys(_word_keys(split.flatten()))
+        vocabulary, places = factorize_hashes(mix(keys))
+        return cls(vocabulary, places.take(codes), np.diff(split.offsets).astype(np.int64))
 
     @classmethod
     def unpack(cls, packed: bytes) -> "Tokens":
         """The inverse of ``pack``."""
         gaps, codes, counts = unpack_arrays(packed)
-        return cls(np.cumsum(gaps.view(np.uint64))[codes], counts)
+        return cls(np.cumsum(gaps.view(np.uint64)), codes, counts)
 
     def pack(self) -> bytes:
         """As one compressed value."""
-        distinct, codes = factorize(self.hashes)
-        return pack_arrays(np.diff(distinct, prepend=END), codes, self.counts)
+        return pack_arrays(np.diff(self.vocabulary, prepend=END), self.codes, self.counts)
 
-    def empty_contexts(self, wanted: np.ndarray | slice = EVERYWHERE) -> tuple[np.ndarray, np.ndarray]:
-        """The wanted places, each with the hash of the context of no tokens."""
-        places = np.arange(len(self.hashes))[wanted]
-        return places, np.full(len(places), EMPTY_CONTEXT)
-
-    def extend(self, places: np.ndarray, contexts: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
-        """Lengthen contexts to ``depth`` tokens: the places whose text reaches so far back, their old and new hash."""
-        if depth > 1:
-            inside = self.hashes[places - depth + 1] != END
-            places, contexts = places[inside], contexts[inside]
-        return places, contexts, chain_hash(contexts, self.hashes[places - depth])
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """The hash of every token."""
+        return self.vocabulary.take(self.codes)
+
+    def reach(self, max_depth: int) -> np.ndarray:
+        """How long each token's context can be: ``max_depth``, or less near the start of its text."""
+        reach, starts = np.full(len(self.codes), max_depth, np.min_scalar_type(max_depth)), bounds_of(self.counts)[:-1]
+        for depth in range(1, max_depth):
+            reach[starts[self.counts >= depth] + depth - 1] = depth
+        return reach
+
+    def frequent_contexts(self, max_depth: int, least: float) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each depth from 0, the contexts that occur ``least`` times: hash, parent's hash, oldest word, count."""
+        hashes = np.array([EMPTY_CONTEXT])
+        yield hashes, hashes, np.array([END]), np.array([len(self.codes)])
+        places, keys, kinds = np.arange(len(self.codes)), np.arange(len(self.vocabulary)), np.roll(self.codes, 1)
+        for depth in range(1, max_depth + 1):
+            counts, words = np.bincount(kinds), self.vocabulary.take(keys & 0xFFFFFFFF)
+            frequent = counts >= least
+            parents, hashes = hashes[keys[frequent] >> 32], np.zeros(len(keys), np.uint64)
+            hashes[frequent] = chain_hash(parents, words[frequent])
+            yield hashes[frequent], parents, words[frequent], counts[frequent]
+            if depth < max_depth:
+                # A longer context can be frequent only if the context of the token before is frequent as well.
+                after_frequent = frequent.take(kinds[:-1]) & (np.diff(places) == 1)
+                longer = np.flatnonzero(after_frequent & (frequent & (words != END)).take(kinds[1:])) + 1
+                places = places[longer]
+                keys, kinds = group_keys(pair_keys(kinds[longer], self.codes[places - depth - 1]))
 
 
 @dataclass(frozen=True)
@@ -73,14 +102,14 @@ class Lexicon:
 
     def encode(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each hash's code, or 0 if it has none, and those hashes that have none."""
-        codes = self._slots[(hashes & (len(self._slots) - 1)).view(np.int64)]
-        codes *= self._by_code[codes] == hashes
-        return codes, hashes[codes == 0]
+        codes = self._slots.take((hashes & (len(self._slots) - 1)).view(np.int64))
+        codes *= self._by_code.take(codes) == hashes
+        return codes, hashes.compress(codes == 0)
 
     def decode(self, codes: np.ndarray, uncoded: np.ndarray) -> np.ndarray:
         """The inverse of ``encode``."""
-        hashes = self._by_code[codes]
-        hashes[codes == 0] = uncoded.view(np.uint64)
+        hashes = self._by_code.take(codes)
+        hashes[np.flatnonzero(codes == 0)] = uncoded.view(np.uint64)
         return hashes
 
     @cached_property
@@ -114,17 +143,20 @@ class ContextTree:
     lexicon: Lexicon
     branch_sieve: Sieve | None = None
 
-    def states(self, tokens: Tokens, wanted: np.ndarray | slice = EVERYWHERE) -> np.ndarray:
-        """For each wanted token, the longest retained context that is a suffix of what precedes it."""
-        states = np.full(len(tokens.hashes), ROOT)
-        places, contexts = tokens.empty_contexts(wanted)
-        for depth in range(1, self.depths.max() + 1):
-            places, _, contexts = tokens.extend(places, contexts, depth)
-            level = np.flatnonzero(self.retained & (self.depths == depth))
-            found = pc.index_in(contexts, pa.array(self.hashes[level])).fill_null(-1).to_numpy()
-            places, contexts = places[found >= 0], contexts[found >= 0]
-            states[places] = level[found[found >= 0]]
-        return states[wanted]
+    def states(self, tokens: Tokens, places: np.ndarray | None = None) -> np.ndarray:
+        """For each token, or those at some places, the longest retained context that ends what precedes it."""
+        numbers, index, has_children = self._retained_index
+        after_word = take(numbers, index.locate(chain_hash(self.hashes[[ROOT]], tokens.vocabulary)), ROOT)
+        states = after_word.take(np.roll(tokens.codes, 1) if places is None else tokens.codes[places - 1])
+        rows = np.flatnonzero(has_children.take(states))
+        for depth in range(2, self.max_depth + 1):
+            words = tokens.vocabulary.take(tokens.codes[(rows if places is None else places[rows]) - depth])
+            found = index.locate(chain_hash(self.hashes.take(states[rows]), words))
+            hits = np.flatnonzero(found >= 0)
+            rows, longer = rows[hits], numbers.take(found[hits])
+            states[rows] = longer
+            rows = rows.compress(has_children.take(longer))
+        return states
 
     def with_suffixes(self, chosen: np.ndarray) -> np.ndarray:
         """A mask of contexts, widened by the root and all their suffixes."""
@@ -133,6 +165,13 @@ class ContextTree:
             chosen[self.parents[chosen]] = True
         return chosen
 
+    @cached_property
+    def _retained_index(self) -> tuple[np.ndarray, HashIndex, np.ndarray]:
+        """The retained contexts' numbers, an index of their hashes, and a mask of their parents but the root."""
+        numbers, has_children = np.flatnonzero(self.retained), np.zeros(len(self.hashes), bool)
+        has_children[self.parents[self.retained & (self.depths > 1)]] = True
+        return numbers, HashIndex(self.hashes[numbers]), has_children
+
 
 @dataclass(frozen=True)
 class Counts:
@@ -146,14 +185,19 @@ class Counts:
     @classmethod
     def merged(cls, parts: "list[Counts]") -> "Counts":
         """The sum of several tables, whose own entries need not be in order."""
-        tokens, places = factorize(np.concatenate([part.tokens for part in parts]))
+        tokens, places = factorize_hashes(np.concatenate([part.tokens for part in parts]))
         firsts = bounds_of(np.array([len(part.tokens) for part in parts]))[:-1]
         token_of = places[np.concatenate([part.token_of + first for part, first in zip(parts, firsts, strict=True)])]
-        keys = _keys(token_of, np.concatenate([part.contexts for part in parts]))
+        keys = pair_keys(token_of, np.concatenate([part.contexts for part in parts]))
+        return cls._summed(tokens, keys, np.concatenate([part.counts for part in parts]))
+
+    @classmethod
+    def _summed(cls, tokens: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> "Counts":
         order = np.argsort(keys, kind="stable")
-        bounds = run_bounds(keys[order])
-        distinct, counts = keys[order[bounds[:-1]]], np.concatenate([part.counts for part in parts])[order]
-        return cls(tokens, distinct >> 32, distinct & 0xFFFFFFFF, run_sums(counts, bounds))
+        keys = keys[order]
+        bounds = run_bounds(keys)
+        keys = keys[bounds[:-1]]
+        return cls(tokens, keys >> 32, keys & 0xFFFFFFFF, np.diff(bounds_of(counts[order])[bounds]))
 
     @classmethod
     def unpack(cls, packed: bytes) -> "Counts":
@@ -174,21 +218,22 @@ class Counts:
 
     def with_suffixes(self, tree: ContextTree) -> "Counts":
         """Counts that were taken in the longest context only, added to all its suffixes as well."""
-        parts = [self]
-        while (inner := parts[-1].contexts != ROOT).any():
-            longer = parts[-1]
-            suffixes = tree.parents[longer.contexts[inner]]
-            parts.append(Counts(self.tokens, longer.token_of[inner], suffixes, longer.counts[inner]))
-        return Counts.merged(parts)
-
-    def count(self, token_of: np.ndarray, contexts: np.ndarray | int) -> np.ndarray:
+        token_of, contexts, counts = self.token_of, self.contexts, [self.counts]
+        keys = [pair_keys(token_of, contexts)]
+        while len(inner := np.flatnonzero(contexts != ROOT)):
+            token_of, contexts = token_of[inner], tree.parents[contexts[inner]]
+            keys.append(pair_keys(token_of, contexts))
+            counts.append(counts[-1][inner])
+        keys, counts = np.concatenate(keys), np.concatenate(counts)
+        return self._summed(self.tokens, keys, counts)
+
+    def count(self, token_of: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """The count of each token (-1 for an unknown one) after each context."""
-        return take(self.counts, locate(self._entry_keys, _keys(token_of, contexts)))
+        return take(self.counts, locate(self._entry_keys, pair_keys(token_of, contexts)))
 
-    def entries_of(self, hashes: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-        """The place of the entry for each token, given by its hash, after each context."""
-        tokens, places = factorize(hashes)
-        return locate(self._entry_keys, _keys(locate(self.tokens, tokens)[places], contexts))
+    def root_count(self, token_of: np.ndarray) -> np.ndarray:
+        """``count`` after the empty context."""
+        return self._root_counts.take(token_of)
 
     def probability(
         self, tree: ContextTree, token_of: np.ndarray, contexts: np.ndarray, discount: float, leave_out: int = 0
@@ -198,18 +243,28 @@ class Counts:
         Each count gives up ``discount``, and what is freed is shared out as in the parent context. The root adds
         one to every count, and keeps one more share for the unknown token.
         """
-        counts, totals = self.count(token_of, contexts) - leave_out, tree.totals[contexts] - leave_out
-        kinds = tree.kinds[contexts] - leave_out * (counts == 0)
-        probabilities = (counts + 1) / (totals + kinds + 1)
-        inner = np.flatnonzero(contexts != ROOT)
-        if len(inner):
-            shorter = self.probability(tree, token_of[inner], tree.parents[contexts[inner]], discount, leave_out)
-            probabilities[inner] = smoothed(counts[inner], totals[inner], kinds[inner], shorter, discount)
+        counts = self.root_count(token_of) - leave_out
+        probabilities = (counts + 1) / (tree.totals[ROOT] + tree.kinds[ROOT] + 1 - leave_out * (1 + (counts == 0)))
+        rows, levels = np.arange(len(contexts)), []
+        while len(inner := np.flatnonzero(contexts != ROOT)):
+            rows, contexts = rows[inner], contexts[inner]
+            levels.append((rows, contexts))
+            contexts = tree.parents[contexts]
+        for rows, contexts in reversed(levels):
+            counts, totals = self.count(token_of[rows], contexts) - leave_out, tree.totals[contexts] - leave_out
+            kinds = tree.kinds[contexts] - leave_out * (counts == 0)
+            probabilities[rows] = smoothed(counts, totals, kinds, probabilities[rows], discount)
         return probabilities
 
     @cached_property
     def _entry_keys(self) -> np.ndarray:
-        return _keys(self.token_of, self.contexts)
+        return pair_keys(self.token_of, self.contexts)
+
+    @cached_property
+    def _root_counts(self) -> np.ndarray:
+        counts, rows = np.zeros(len(self.tokens) + 1, np.int64), np.flatnonzero(self.contexts == ROOT)
+        counts[self.token_of[rows]] = self.counts[rows]
+        return counts
 
 
 NO_COUNTS = Counts(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)
@@ -223,5 +278,23 @@ def smoothed(
     return np.divide(mass, totals, out=shorter.copy(), where=totals > 0)
 
 
-def _keys(token_of: np.ndarray, contexts: np.ndarray | int) -> np.ndarray:
-    return token_of.astype(np.int64) << 32 | contexts
+def pair_keys(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
+    """Pairs of 32-bit integers as single keys, which sort as the pairs do."""
+    keys = np.left_shift(major, 32, dtype=np.int64)
+    keys |= minor
+    return keys
+
+
+def _word_keys(words: pa.Array) -> np.ndarray:
+    """A 64-bit key for each word: its length and bytes if they fit, else a hash. The empty word has that of ``END``."""
+    data, bounds = binary_parts(words)
+    sizes, padded = np.diff(bounds), np.append(data, np.zeros(8, np.uint8))
+    eight_bytes_at = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    heads, long = eight_bytes_at[bounds[:-1]], np.flatnonzero(sizes >= 8)
+    keys = heads << (64 - 8 * sizes).view(np.uint64)
+    keys |= sizes.view(np.uint64)
+    keys[long] = chain_hash(mix(heads[long]) ^ sizes[long].view(np.uint64), mix(eight_bytes_at[bounds[long + 1] - 8]))
+    longest = long[sizes[long] > 16]
+    spelled = words.take(longest).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    keys[longest] = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
+    return keys

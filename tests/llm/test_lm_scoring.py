@@ -10,9 +10,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarterbook.llm import lm_scoring, sieve
-from quarterbook.llm.arrays import factorize_hashes, mix, unpack_arrays
-from quarterbook.llm.suffix_tree import Lexicon, Tokens
+from quarterbook.llm import lm_scoring, sieve, suffix_tree
+from quarterbook.llm.arrays import factorize_hashes, mix, sort_pairs, unpack_arrays
+from quarterbook.llm.hash_tables import HashIndex, group_keys, occurrences
+from quarterbook.llm.suffix_branches import Branches, Paths
+from quarterbook.llm.suffix_tree import Counts, Lexicon, Tokens
 from quarterbook.llm.texts import Texts
 from quarterbook.sources import files, scratch
 from tests.llm.samples import ODD_TEXTS, by_id, documents, lowered_words, prose
@@ -154,6 +156,57 @@ def test_hashes_that_differ_only_in_their_low_bits_stay_apart():
         assert distinct.tolist() == sorted(set(hashes.tolist())) and distinct[places].tolist() == hashes.tolist()
 
 
+@pytest.mark.parametrize("size", [0, 1, 5000])
+def test_hash_tables_keep_keys_apart_that_share_a_slot(size):
+    numbers = np.random.default_rng(5).integers(0, 3000, size).astype(np.uint64)
+    keys = np.concatenate([numbers, numbers << 32, numbers << 52, mix(numbers)])
+    (distinct, places), counts = group_keys(keys), Counter(keys.tolist())
+    assert sorted(distinct.tolist()) == sorted(counts) and distinct[places].tolist() == keys.tolist()
+    assert occurrences(keys).tolist() == [counts[key] for key in keys.tolist()]
+    wanted, known = np.append(keys, mix(np.arange(9000))), {key: place for place, key in enumerate(distinct.tolist())}
+    assert HashIndex(distinct).locate(wanted).tolist() == [known.get(key, -1) for key in wanted.tolist()]
+
+
+@pytest.mark.parametrize("step", [1, 2**28])
+def test_pairs_are_sorted_whether_or_not_their_places_fit_into_the_key(step):
+    major, minor = np.random.default_rng(6).integers(0, 8, (2, 300)) * step
+    (order, bounds), pairs = sort_pairs(major, minor), list(zip(major, minor, strict=True))
+    assert order.tolist() == sorted(range(len(pairs)), key=pairs.__getitem__)
+    assert np.diff(bounds).tolist() == [count for _, count in sorted(Counter(pairs).items())]
+
+
+def test_words_of_any_length_are_told_apart_by_every_byte():
+    # Words with control characters, made up for the test.
+    words = ["a" * head + odd + "a" * tail for head in range(20) for tail in range(20) for odd in "aAb\0\x1c\xa0"]
+    texts = ["", " \t", *[f"{edge}{word}{edge}" for word in words for edge in ("", "\r\n")], "\v\f".join(words), ""]
+    tokens = Tokens.unpack(Tokens.of(Texts.of(texts)).pack())
+    spelled = [word for text in texts for word in (*lowered_words(text), None)]
+    pairs = set(zip(spelled, tokens.hashes.tolist(), strict=True))
+    assert len(pairs) == len(set(spelled)) == len(tokens.vocabulary) and (None, suffix_tree.END) in pairs
+    assert tokens.counts.tolist() == [len(lowered_words(text)) + 1 for text in texts]
+
+
+def test_scoring_does_not_hash_the_trunk_or_search_the_branches_once_per_token(spark, monkeypatch):
+    texts, work = patterned_texts(200, 1), Counter()
+    model = lm_scoring.train_suffix_tree(documents(spark, texts), trunk_share=0.5)
+    tokens, stored = Tokens.of(Texts.of(texts)), {row.shard: row for row in model.branches.collect()}
+
+    def count_calls(module, name):
+        plain = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda one, many: work.update({name: len(many)}) or plain(one, many))
+
+    count_calls(np, "searchsorted")
+    count_calls(suffix_tree, "chain_hash")
+    messages = lm_scoring._questions(0, list(range(len(texts))), tokens, model.tree, model.shards)
+    for shard, paths in zip(messages["shard"], messages["paths"], strict=True):
+        if paths and (row := stored.get(shard)):
+            branches = Branches(np.array(row.contexts).view(np.uint64), Counts.unpack(row.entries))
+            own, _ = branches.weights(Paths.unpack(model.tree, paths), model.tree, DISCOUNT)
+            work["predicted"] += np.count_nonzero(own)
+    assert work["predicted"] > len(tokens.hashes) / 4
+    assert max(work["searchsorted"], work["chain_hash"]) < len(tokens.hashes) / 2
+
+
 def test_probabilities_sum_to_one():
     plain = PlainTree(patterned_texts(30, 1))
     for context in plain.retained:
