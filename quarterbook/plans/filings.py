@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.operators import concepts, history
 from quarterbook.plans import models
-from quarterbook.sources.tables import read_table
+from quarterbook.sources.tables import raw_fact_bytes, read_table, with_enough_reducers
 from quarterbook.sources.warehouse import Warehouse
 
 HISTORY_TABLE = "fct_amount_history"
@@ -33,7 +33,8 @@ def concept_tag_switches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def concept_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that depend on the tag ranking, because a lower-ranked tag reports another amount."""
-    return concepts.tag_conflicts(models.stage_facts(spark, data_dir))
+    conflicts = concepts.tag_conflicts(models.stage_facts(spark, data_dir))
+    return with_enough_reducers(conflicts, raw_fact_bytes(spark, data_dir))
 
 
 def approx_tag_adoption(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.operators import fourth_quarter, macro, mart, period_chains, resolution, staging
-from quarterbook.sources.tables import read_table
+from quarterbook.sources.tables import raw_fact_bytes, read_table, with_enough_reducers
 from quarterbook.sources.warehouse import COMPANY_DIMENSION, FACT_TABLE, Warehouse
 
 COMPLETED_TABLE = "fct_profitability_completed"
@@ -17,7 +17,8 @@ def stage_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One value per company, quarter, metric and period type, out of competing tags and restatements."""
-    return resolution.resolve_facts(stage_facts(spark, data_dir))
+    resolved = resolution.resolve_facts(stage_facts(spark, data_dir))
+    return with_enough_reducers(resolved, raw_fact_bytes(spark, data_dir))
 
 
 def quarterly_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,16 @@ from pyspark.sql.types import StructType
 
 from quarterbook.session import session_like
 from quarterbook.sources import files, schemas
+from quarterbook.sources.scratch import spill
 
 # A task sorts or hashes all the facts that it reads before it shuffles their winners, and in memory they take thirty
 # times their stored size. Spark's usual share of 128 MB would fill gigabytes.
 FACT_BYTES_PER_TASK = 8 * 2**20
+# Behind the shuffle, a task holds its whole partition. It may stand for so many stored bytes at most.
+MAX_FACT_BYTES_PER_REDUCER = 24 * 2**20
 
 _SCAN_TASKS = "spark.sql.files.minPartitionNum"
+_SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,8 +31,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema. Raw facts are read by more tasks as they grow, not by larger ones."""
     path, schema = table_path(data_dir, name), schemas.TABLES[name]
-    if name == "raw_facts" and files.exists(spark, path):
-        tasks = math.ceil(files.size_in_bytes(spark, path) / FACT_BYTES_PER_TASK)
+    if name == "raw_facts":
+        tasks = math.ceil(raw_fact_bytes(spark, data_dir) / FACT_BYTES_PER_TASK)
         if tasks > int(spark.conf.get(_SCAN_TASKS, None) or spark.sparkContext.defaultParallelism):
             return _read_with_tasks(spark, path, schema, tasks)
     return spark.read.schema(schema).parquet(path)
@@ -39,6 +43,29 @@ def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
     return files.size_in_bytes(spark, table_path(data_dir, name))
 
 
+def raw_fact_bytes(spark: SparkSession, data_dir: str) -> int:
+    """The stored size of the raw facts, or 0 if there is no file or folder of exactly their name."""
+    path = table_path(data_dir, "raw_facts")
+    return files.size_in_bytes(spark, path) if files.exists(spark, path) else 0
+
+
+def with_enough_reducers(reduced: DataFrame, fact_bytes: int) -> DataFrame:
+    """The rows of a reduction of ``fact_bytes`` of stored raw facts, computed by tasks that do not grow with them.
+
+    If the session has enough shuffle partitions, that is ``reduced`` itself. Otherwise the same plan runs at once, with
+    as many partitions as the facts need, into a scratch table. A ``repartition`` would not do: it shuffles the facts
+    before any are reduced, and so brings all of a hot key's into one task.
+    """
+    spark = reduced.sparkSession
+    if fact_bytes <= MAX_FACT_BYTES_PER_REDUCER * int(spark.conf.get(_SHUFFLE_TASKS)):
+        return reduced
+    reducing = session_like(spark)
+    reducing.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for setting in (_SHUFFLE_TASKS, _SCAN_TASKS):
+        reducing.conf.set(setting, str(math.ceil(fact_bytes / FACT_BYTES_PER_TASK)))
+    return _in_session(spark, spill(_in_session(reducing, reduced)))
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A table of a few given rows. It lives in the plan, so the optimizer knows its size."""
     if isinstance(schema, str):
@@ -56,8 +83,13 @@ def _read_with_tasks(spark: SparkSession, path: str, schema: str, tasks: int) ->
     """Parquet rows dealt over about so many tasks, as far as their row groups allow.
 
     A scan is split by the settings of the session that opened it. Opening it in another leaves the caller's settings
-    and other scans alone; the union with no rows, which the optimizer drops, brings it into the caller's session.
+    and other scans alone.
     """
     reading = session_like(spark)
     reading.conf.set(_SCAN_TASKS, str(tasks))
-    return literal_table(spark, [], schema).unionByName(reading.read.schema(schema).parquet(path))
+    return _in_session(spark, reading.read.schema(schema).parquet(path))
+
+
+def _in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Rows of another session, brought into this one by a union with no rows, which the optimizer drops."""
+    return literal_table(spark, [], rows.schema).unionByName(rows)

@@ -6,7 +6,7 @@ from quarterbook.operators import deliveries, resolution, staging
 from quarterbook.plans.merges import IncrementalMart
 from quarterbook.sources import schemas
 from quarterbook.sources.keyed_table import MIN_BUCKETS, KeyedTable
-from quarterbook.sources.tables import literal_table, read_table
+from quarterbook.sources.tables import literal_table, raw_fact_bytes, read_table, with_enough_reducers
 from quarterbook.sources.warehouse import Warehouse
 from quarterbook.streaming.landing import Landing
 from quarterbook.streaming.sinks import MergedOnRead, append_unseen, keep_totals, read_or_empty
@@ -19,18 +19,19 @@ def refresh_mart(landing: Landing, table: IncrementalMart) -> DataFrame:
     return table.read()
 
 
-def raise_alerts(landing: Landing, raw_facts: DataFrame) -> DataFrame:
+def raise_alerts(landing: Landing, raw_facts: DataFrame, fact_bytes: int = 0) -> DataFrame:
     """Append an alert for every delivered fact that would overturn an amount published from ``raw_facts``.
 
     The amounts are resolved and stored by the first run. Later runs compare with that same baseline. It is
     bucketed by company, as the alerts are, so that a batch reads only the buckets of the companies in it.
+    Given the stored size of the raw facts as ``fact_bytes``, the first run uses as many tasks as they need.
     """
     warehouse, spark = landing.warehouse, landing.warehouse.spark
     amounts = deliveries.published_amounts(resolution.resolve_facts(staging.stage_facts(raw_facts)))
     baseline = KeyedTable(spark, warehouse.path("state", "alert_baseline"), amounts.schema, "company_id", MIN_BUCKETS)
     baseline.arrange()
     if not baseline.exists():
-        baseline.create(amounts)
+        baseline.create(with_enough_reducers(amounts, fact_bytes))
         baseline.arrange()
     path = warehouse.table_path("restatement_alerts")
 
@@ -77,7 +78,8 @@ def stream_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_restatement_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised as arriving facts contradict published amounts."""
-    return raise_alerts(_replay(spark, data_dir), read_table(spark, data_dir, "raw_facts"))
+    landing = _replay(spark, data_dir)
+    return raise_alerts(landing, read_table(spark, data_dir, "raw_facts"), raw_fact_bytes(spark, data_dir))
 
 
 def stream_fact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ import pytest
 
 from quarterbook.queries import all_queries
 from quarterbook.sources import tables
+from tests.awkward import write_awkward_inputs
 from tests.builders import fact, quarter_span, write_rows
-from tests.compare import assert_same_rows, rows
+from tests.compare import assert_matches_sql, assert_same_rows, rows
 
 
 def write_filings(folder, companies):
@@ -43,3 +44,40 @@ def test_a_task_reduces_a_bounded_share_of_the_facts(spark, tmp_path, monkeypatc
     assert tasks == len(found) == companies
     assert_same_rows(in_few_tasks, found)
     assert result.sparkSession is spark and spark.conf.getAll == settings
+
+
+def tasks_behind_shuffles(spark, action):
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    return {stage.numTasks() for stage in map(store.lastStageAttempt, stages) if stage.shuffleReadRecords()}
+
+
+@pytest.mark.parametrize("name", ["concept_conflicts", "resolve_facts"])
+def test_facts_that_outgrow_the_shuffle_partitions_get_more_reducers(spark, tmp_path, monkeypatch, name):
+    query, data_dir, companies = all_queries()[name], str(tmp_path), 12
+    write_filings(tmp_path, companies)
+    expected, settings = rows(query(spark, data_dir)), spark.conf.getAll
+    one_file = tables.table_bytes(spark, data_dir, "raw_facts") // companies
+    monkeypatch.setattr(tables, "FACT_BYTES_PER_TASK", one_file)
+    monkeypatch.setattr(tables, "MAX_FACT_BYTES_PER_REDUCER", one_file, raising=False)
+
+    def run():
+        result = query(spark, data_dir)
+        assert_same_rows(result, expected)
+        assert result.sparkSession is spark and spark.conf.getAll == settings
+
+    assert tasks_behind_shuffles(spark, run) == {companies}
+
+
+@pytest.mark.parametrize("name", ["resolve_facts", "fourth_quarter_flows", "stream_restatement_alerts"])
+def test_more_reducers_give_the_same_rows_for_awkward_facts(spark, tmp_path, monkeypatch, name):
+    data_dir = write_awkward_inputs(tmp_path)
+    monkeypatch.setattr(tables, "MAX_FACT_BYTES_PER_REDUCER", 1)
+    assert_matches_sql(all_queries()[name](spark.newSession(), data_dir), name, data_dir)
