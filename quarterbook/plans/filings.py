@@ -12,7 +12,8 @@ HISTORY_TABLE = "fct_amount_history"
 
 def restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time a company changed a figure that it had already filed."""
-    return history.restatements(models.stage_facts(spark, data_dir))
+    changes = history.restatements(models.stage_facts(spark, data_dir))
+    return with_enough_reducers(changes, raw_fact_bytes(spark, data_dir))
 
 
 def fact_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ def tasks_behind_shuffles(spark, action):
     return {stage.numTasks() for stage in map(store.lastStageAttempt, stages) if stage.shuffleReadRecords()}
 
 
-@pytest.mark.parametrize("name", ["concept_conflicts", "resolve_facts"])
+@pytest.mark.parametrize("name", ["concept_conflicts", "resolve_facts", "restatement_history"])
 def test_facts_that_outgrow_the_shuffle_partitions_get_more_reducers(spark, tmp_path, monkeypatch, name):
     query, data_dir, companies = all_queries()[name], str(tmp_path), 12
     write_filings(tmp_path, companies)
@@ -76,7 +76,9 @@ def test_facts_that_outgrow_the_shuffle_partitions_get_more_reducers(spark, tmp_
     assert tasks_behind_shuffles(spark, run) == {companies}
 
 
-@pytest.mark.parametrize("name", ["resolve_facts", "fourth_quarter_flows", "stream_restatement_alerts"])
+@pytest.mark.parametrize(
+    "name", ["resolve_facts", "fourth_quarter_flows", "stream_restatement_alerts", "restatement_history"]
+)
 def test_more_reducers_give_the_same_rows_for_awkward_facts(spark, tmp_path, monkeypatch, name):
     data_dir = write_awkward_inputs(tmp_path)
     monkeypatch.setattr(tables, "MAX_FACT_BYTES_PER_REDUCER", 1)
