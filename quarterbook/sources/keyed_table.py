refetch_upsert: write and replace facts without sorting them

Symptom: Replacing refetched companies' facts spilled to disk once a task's share of the table outgrew its memory.
Evidence: Whole fact rows were sorted for each of the two bucketed writes, and the upsert's joins sorted their inputs too. On 10 million facts those three stages held 134, 235 and 84 MB in a task.
Fix: A keyed table's writers keep one file open per bucket, and its joins hash the small side while Spark finds its partitions small. Beyond those limits Spark sorts as before. The caller's session is left alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1466 -> 1602 s, shuffle 8.27 -> 8.27 GB, spill 0.30 -> 0.00 GB, read 2.41 -> 2.41 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 906 -> 78 MB; at 6 GB of input CPU 8232 -> 7573 s, shuffle 51.77 -> 51.77 GB, spill 19.16 -> 0.00 GB, read 14.46 -> 14.45 GB, longest task 29 -> 47 s, peak JVM execution memory of a task 1107 -> 113 MB; with hot keys, at 1 GB of input CPU 1830 -> 1808 s, shuffle 11.79 -> 11.79 GB, spill 0.86 -> 0.00 GB, read 3.02 -> 3.00 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 906 -> 78 MB.

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,14 @@ from pyspark.sql.types import StructType
 
 from quarterbook.operators.frames import join_hot_keys
 from quarterbook.sources import files
-from quarterbook.sources.tables import literal_table
+from quarterbook.sources.tables import literal_table, under_defaults
 
 BUCKET = "key_bucket"
 SLICE = "key_slice"
 BYTES_PER_BUCKET = 128 * 2**20
 BYTES_PER_SLICE = 16 * 2**20
 MIN_BUCKETS = 8
+MAX_OPEN_FILES = 16
 
 
 def bucket_count(expected_bytes: int) -> int:
@@ -129,7 +131,7 @@ class KeyedTable:
         if latest is None:
             self.create(transform(self.read()), change)
         elif buckets and (change is None or change != latest["change"]):
-            staged = files.write_parquet(transform(self.read(buckets)), self._staging)
+            staged = files.write_parquet(self._unsorted(transform(self.read(buckets))), self._staging)
             unfilled = sorted(set(buckets) - set(self.buckets_of(staged)))
             self._note("staged", change, emptied=self.buckets_of(self.read(unfilled)) if unfilled else [])
             self._finish_pending(staged)
@@ -155,10 +157,24 @@ class KeyedTable:
         if SLICE not in rows.columns:
             # Rebalancing gives few files per bucket, yet splits the bucket of a hot key between tasks.
             bucketed = bucketed.hint("rebalance", F.col(BUCKET))
-        writer = bucketed.write.option("partitionOverwriteMode", overwrite_mode)
+        writer = self._unsorted(bucketed).write.option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(self._path, mode="overwrite", partitionBy=BUCKET)
         self._after_change(self._schema)
 
+    @cached_property
+    def _unsorted(self) -> Callable[[DataFrame], DataFrame]:
+        """A function that lets rows stream through the tasks that write them, where a sort would hold them all.
+
+        A task keeps a file open for each of its few buckets. A join hashes its smaller side, such as the keys of an
+        upsert, once Spark has seen that no partition of it is oversized. Beyond either limit, Spark sorts as usual.
+        """
+        partition_size = self._spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        defaults = {
+            "spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES),
+            "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": partition_size,
+        }
+        return under_defaults(self._spark, defaults)
+
     def _staged(self) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(self._staging)
 

@@ -1,15 +1,15 @@
 """Reading the input tables, and building small ones from values."""
 
 import math
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quarterbook.session import session_like
+from quarterbook.session import session_like, unless_set
 from quarterbook.sources import files, schemas
 from quarterbook.sources.scratch import spill
 
@@ -66,6 +66,17 @@ def with_enough_reducers(reduced: DataFrame, fact_bytes: int) -> DataFrame:
     return _in_session(spark, spill(_in_session(reducing, reduced)))
 
 
+def under_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that has rows computed with further SQL settings, as far as this session leaves them open.
+
+    The rows move to a session of their own, so actions that run beside them in this one are planned as before.
+    """
+    session = session_like(spark)
+    for key, value in unless_set(spark, defaults).items():
+        session.conf.set(key, value)
+    return partial(_in_session, session)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A table of a few given rows. It lives in the plan, so the optimizer knows its size."""
     if isinstance(schema, str):
