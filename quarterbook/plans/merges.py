@@ -61,10 +61,8 @@ class IncrementalMart:
         """Add deliveries to the history under a name, and rewrite the buckets of the companies they affect.
 
         The default name is a fingerprint of the rows, so merging them again does not store them twice.
+        A fact table that has not been published yet is built just once, from the history with these deliveries in it.
         """
-        self.ensure_published()
-        self._claims.arrange()
-        self._table.arrange(self._claims.buckets)
 
         def keep_history() -> None:
             deliveries.write.parquet(files.child(self._delivered, name or _fingerprint(deliveries)), mode="overwrite")
@@ -72,10 +70,16 @@ class IncrementalMart:
         def update_table() -> None:
             fresh = materialize(resolution.best_claims(staging.stage_facts(deliveries)))
             buckets, deal = self._claims.buckets_of(fresh), self._claims.slicer()
-            self._claims.rewrite(buckets, lambda stored: resolution.merge_claims(stored, fresh, deal))
+            self._claims.rewrite(buckets, lambda stored: resolution.merge_claims(stored, fresh, deal), keeps_keys=True)
             self._table.overwrite_buckets(self._rows(self._claims.read(buckets)))
 
-        run_together(self._spark, [keep_history, update_table])
+        if self._table.exists():
+            self._claims.arrange()
+            self._table.arrange(self._claims.buckets)
+            run_together(self._spark, [keep_history, update_table])
+        else:
+            keep_history()
+            self.ensure_published()
 
     def update_macro(self, raw_series: DataFrame) -> None:
         """Put the series' values into the macro columns of all stored rows, and of the rows merged from now on."""

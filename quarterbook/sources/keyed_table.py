@@ -121,18 +121,23 @@ class KeyedTable:
         self.rewrite(self.buckets_of(keys), lambda stored: without_keys(stored, keys, self._key).unionByName(rows))
 
     def rewrite(
-        self, buckets: Sequence[int], transform: Callable[[DataFrame], DataFrame], change: str | None = None
+        self,
+        buckets: Sequence[int],
+        transform: Callable[[DataFrame], DataFrame],
+        change: str | None = None,
+        keeps_keys: bool = False,
     ) -> None:
         """Replace the content of some buckets by a transformation of it.
 
         Name the ``change`` if it must not be applied twice: repeating the latest change then does nothing.
+        A transformation that ``keeps_keys`` cannot empty a bucket, which saves reading its result to find out.
         """
         latest = self._finish_pending()
         if latest is None:
             self.create(transform(self.read()), change)
         elif buckets and (change is None or change != latest["change"]):
             staged = files.write_parquet(self._unsorted(transform(self.read(buckets))), self._staging)
-            unfilled = sorted(set(buckets) - set(self.buckets_of(staged)))
+            unfilled = [] if keeps_keys else sorted(set(buckets) - set(self.buckets_of(staged)))
             self._note("staged", change, emptied=self.buckets_of(self.read(unfilled)) if unfilled else [])
             self._finish_pending(staged)
 

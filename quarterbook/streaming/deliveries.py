@@ -13,9 +13,12 @@ from quarterbook.streaming.sinks import MergedOnRead, append_unseen, keep_totals
 
 
 def refresh_mart(landing: Landing, table: IncrementalMart) -> DataFrame:
-    """Merge each batch into the stored fact table and keep it in the raw history. Returns the fact table."""
-    table.ensure_published()
+    """Merge each batch into the stored fact table and keep it in the raw history. Returns the fact table.
+
+    A new table is first published with the first batch or, if nothing has landed, from the loaded facts alone.
+    """
     landing.for_each_batch("mart_refresh", table.merge)
+    table.ensure_published()
     return table.read()
 
 

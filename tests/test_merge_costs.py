@@ -2,11 +2,17 @@
 
 import uuid
 
-from quarterbook.plans import merges
+import pytest
+
+from quarterbook.plans import merges, models
 from quarterbook.session import sql_settings
 from quarterbook.sources.tables import literal_table
-from tests.builders import company, fact, facts_document, instant, quarter_span, write_inputs
-from tests.compare import assert_same_rows
+from quarterbook.streaming.deliveries import refresh_mart
+from quarterbook.streaming.landing import Landing
+from tests.awkward import write_awkward_inputs
+from tests.builders import company, fact, facts_document, instant, quarter_span, write_inputs, write_rows
+from tests.compare import assert_matches_sql, assert_same_rows, rows
+from tests.test_merges import stop_while_bucketing
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -25,6 +31,16 @@ def executed_plans(spark, action):
     return [[node.name() for node in listed.asJava(store.planGraph(run).allNodes())] for run in runs]
 
 
+def rows_read(spark, action):
+    """How many stored rows an action read, in its own thread or in that of a stream."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def test_a_refetch_writes_its_facts_without_sorting_them(spark, warehouse, tmp_path):
     inputs = write_inputs(
         tmp_path / "inputs",
@@ -55,3 +71,38 @@ def test_an_upsert_keeps_null_keys_and_repeats_in_more_buckets_than_a_task_opens
         table.upsert(keys, literal_table(spark, [("a", 3), ("a", 3)], pairs))
         table.upsert(keys.limit(0), literal_table(spark, [], pairs))
     assert_same_rows(table.read(), [*kept, ("a", 3), ("a", 3)])
+
+
+def test_a_stream_reads_the_claims_once_to_publish_and_three_times_for_a_later_batch(spark, warehouse, tmp_path):
+    facts = [fact("AAA", "revenue", *quarter_span(number), 1.0) for number in range(400)]
+    inputs = write_inputs(tmp_path / "inputs", companies=[company("AAA")], raw_facts=facts)
+    for number in (0, 1):
+        restated = facts[number] | {"val": 2.0, "filed": "2025-01-01", "delivery_id": number, "landed_at": instant(1)}
+        write_rows(tmp_path / "landing" / f"{number}.parquet", "fact_deliveries", [restated])
+    landing = Landing(warehouse, "fact_deliveries", str(tmp_path / "landing"), files_per_batch=1)
+    table = merges.IncrementalMart(warehouse, inputs)
+
+    # The first pass is over the loaded facts, which are as many as the claims.
+    assert rows_read(spark, lambda: refresh_mart(landing, table)) // len(facts) == 1 + 1 + 3
+    assert_same_rows(table.read().groupBy("revenue").count(), [(1.0, 398), (2.0, 2)])
+    assert table.raw_history().count() == 402
+
+
+@pytest.mark.parametrize("stopped_table", [1, 2])
+def test_a_stream_of_awkward_facts_resumes_its_first_batch(warehouse, tmp_path, monkeypatch, stopped_table):
+    inputs = write_awkward_inputs(tmp_path / "inputs")
+    landing = Landing.replay(warehouse, inputs, "fact_deliveries", batches=1)
+
+    def follow():
+        return refresh_mart(landing, merges.IncrementalMart(warehouse, inputs))
+
+    stop_while_bucketing(monkeypatch, follow, stopped_table)
+    assert_matches_sql(follow(), "stream_mart_refresh", inputs)
+
+
+def test_a_stream_publishes_the_loaded_facts_although_nothing_has_landed(spark, warehouse, tmp_path):
+    inputs = write_awkward_inputs(tmp_path / "inputs")
+    (tmp_path / "landing").mkdir()
+    landing = Landing(warehouse, "fact_deliveries", str(tmp_path / "landing"))
+    published = refresh_mart(landing, merges.IncrementalMart(warehouse, inputs))
+    assert_same_rows(published, rows(models.fact_rows(spark, inputs)))
