@@ -18,7 +18,6 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +44,7 @@ BLOCK_BYTES = 12 * 2**20
 WAVE_TOKENS = 2**23
 MAX_WAVES = 4
 LARGE_CORPUS_TOKENS = 2**28
+LEXICON_WORDS = 2**18 - 1
 _MERGE_ENTRIES = 2**20
 _MEASURE_ENTRIES = 2**16
 _BRANCH_FIELDS = "shard int, contexts array<long>, entries binary, states array<int>"
@@ -92,6 +92,7 @@ def train_suffix_tree(
             shards = math.ceil(tree.totals[ROOT] / waves / shard_tokens) + spark.sparkContext.defaultParallelism
             counts = spill(_count_tokens(blocks, tree, shards))
             tree, divergences = _measure_trunk(counts, tree, discount)
+            tree = replace(tree, lexicon=_frequent_words(counts, shards))
             for wave in range(waves):
                 with spilled(_tested_paths(blocks, tree, shards, min_count, wave, waves)) as paths:
                     retained = _grow_branches(counts, paths, tree, shards, discount, min_divergence)
@@ -133,6 +134,8 @@ def _token_blocks(docs: DataFrame) -> DataFrame:
         for block, (batch, rows, texts) in enumerate(slices, TaskContext.get().partitionId() << 32):
             tokens, doc_ids = Tokens.of(texts), batch["doc_id"][rows].to_pylist()
             yield {"block": [block], "doc_ids": [doc_ids], "n_tokens": [len(tokens.codes)], "tokens": [tokens.pack()]}
+        # The worker is reused, and Arrow would keep the space of the split texts through all later stages.
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), clean_text().alias("text"))
     return map_batches(texts, cut, "block long, doc_ids array<long>, n_tokens long, tokens binary")
@@ -186,23 +189,21 @@ def _trunk_contexts(blocks: DataFrame, max_depth: int, trunk_share: float, min_c
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for tokens in _blocks(batches):
             levels = tokens.frequent_contexts(max_depth, trunk_share / 2 * len(tokens.codes))
-            for depth, (contexts, parents, words, counts) in enumerate(levels):
+            for depth, (contexts, parents, _, counts) in enumerate(levels):
                 yield {
                     "context": contexts.view(np.int64),
                     "parent": parents.view(np.int64),
                     "depth": np.full(len(counts), depth),
-                    "word": words.view(np.int64) if depth == 1 else np.zeros_like(counts),
                     "count": counts,
                 }
 
-    fields = "context long, parent long, depth int, word long, count long"
+    fields = "context long, parent long, depth int, count long"
     reports = map_batches(blocks.select("tokens"), report, fields)
-    with spilled(reports.groupBy("depth", "context", "parent", "word").agg(F.sum("count").alias("count"))) as summed:
+    with spilled(reports.groupBy("depth", "context", "parent").agg(F.sum("count").alias("count"))) as summed:
         total = summed.where("depth = 0").agg(F.sum("count")).first()[0] or 0
         least = max(min_count, trunk_share * total) - trunk_share / 2 * total
         table = summed.where((F.col("depth") > 0) & (F.col("count") >= least)).toArrow().sort_by("context")
 
-    single_words = table.filter(pc.field("depth") == 1).sort_by([("count", "descending"), ("word", "ascending")])
     hashes = np.append(EMPTY_CONTEXT, table["context"].to_numpy().view(np.uint64))
     parents = np.append(EMPTY_CONTEXT, table["parent"].to_numpy().view(np.uint64))
     by_hash = np.argsort(hashes)
@@ -214,7 +215,7 @@ def _trunk_contexts(blocks: DataFrame, max_depth: int, trunk_share: float, min_c
         kinds=np.zeros(len(hashes)),
         retained=np.ones(len(hashes), bool),
         max_depth=max_depth,
-        lexicon=Lexicon(single_words["word"].to_numpy().view(np.uint64)),
+        lexicon=Lexicon(NO_COUNTS.tokens),
     )
 
 
@@ -257,6 +258,24 @@ def _measure_trunk(counts: DataFrame, tree: ContextTree, discount: float) -> tup
     return tree, _sums_by_context(counts, tree, gains)["divergence"]
 
 
+def _frequent_words(counts: DataFrame, shards: int) -> Lexicon:
+    """Codes for about ``LEXICON_WORDS`` frequent words, however large the corpus. Any other travels as its whole hash.
+
+    Words are sharded by hash, so every shard holds an equal share of the most frequent ones.
+    """
+    per_shard = max(LEXICON_WORDS // shards, 1)
+
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for row in records(batches, step=1):
+            shard = Counts.unpack(row["entries"])
+            totals = shard.root_count(np.arange(len(shard.tokens)))
+            frequent = np.argsort(-totals, kind="stable")[:per_shard]
+            yield {"word": shard.tokens[frequent].view(np.int64), "count": totals[frequent]}
+
+    table = map_batches(counts, report, "word long, count long").toArrow()
+    return Lexicon(table.sort_by([("count", "descending"), ("word", "ascending")])["word"].to_numpy().view(np.uint64))
+
+
 def _tested_paths(
     blocks: DataFrame, tree: ContextTree, shards: int, min_count: int, wave: int, waves: int
 ) -> DataFrame:

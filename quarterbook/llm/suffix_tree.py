@@ -130,7 +130,7 @@ class ContextTree:
 
     ``totals`` and ``kinds`` say how many tokens, and how many different ones, followed each in training. Rarer
     contexts of up to ``max_depth`` tokens lie in branches; once these are trained, all pass the ``branch_sieve``.
-    The ``lexicon`` has the words that are contexts of the trunk, the most frequent first.
+    The ``lexicon`` has a bounded number of the words seen in training, the most frequent first.
     """
 
     hashes: np.ndarray

@@ -149,6 +149,18 @@ def test_the_lexicon_restores_words_that_it_lacks_or_that_share_a_slot(words):
     assert lexicon.decode(codes, uncoded).tolist() == hashes.tolist()
 
 
+def test_words_too_rare_for_the_trunk_travel_as_codes_from_a_bounded_lexicon(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "LEXICON_WORDS", 1500, raising=False)
+    recurring = " ".join(f"word{number}" for number in range(500))
+    texts = [recurring, recurring, " ".join(f"once{number}" for number in range(5000)), None, ""]
+    model, plain = lm_scoring.train_suffix_tree(documents(spark, texts)), PlainTree(texts)
+    _, uncoded = model.tree.lexicon.encode(Tokens.of(Texts.of([recurring])).hashes)
+    assert len(uncoded) < 50 and len(model.tree.lexicon.words) <= 1500
+    rows = by_id(lm_scoring.score_texts(documents(spark, texts), model))
+    for doc_id, text in enumerate(texts):
+        assert rows[doc_id][1:] == pytest.approx(plain.scores(text), rel=1e-6)
+
+
 def test_hashes_that_differ_only_in_their_low_bits_stay_apart():
     numbers = np.random.default_rng(3).integers(0, 200, 1000).astype(np.uint64)
     for hashes in (np.concatenate([numbers, mix(numbers), mix(numbers) ^ 1]), numbers[:0]):
